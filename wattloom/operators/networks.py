@@ -5,9 +5,12 @@ grows. So Spark spreads the instants over the cluster and a task solves each sma
 which takes one shuffle where iterating joins would take one per link of the longest chain.
 """
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def connected_groups(nodes: DataFrame) -> DataFrame:
@@ -16,8 +19,8 @@ def connected_groups(nodes: DataFrame) -> DataFrame:
     `nodes` has one row per `for_date` and `node`, with an array of its `neighbours` and a `colour`.
     Two nodes are linked if one lists the other and their colours are equal.
     """
-    kept = nodes.drop("neighbours")
-    return nodes.groupBy("for_date").applyInArrow(_label_groups, f"{kept.schema.toDDL()}, group_name STRING, group_size BIGINT")
+    kept = nodes.drop("for_date", "neighbours").schema.toDDL()
+    return _per_instant(nodes, _label_groups, f"{kept}, group_name STRING, group_size BIGINT")
 
 
 def mix_shares(supplies: DataFrame) -> DataFrame:
@@ -27,8 +30,13 @@ def mix_shares(supplies: DataFrame) -> DataFrame:
     if that is null, from itself, of which `marked` is the marked part. The result has each node's
     `total` supply and its marked `share`, for the nodes that have a row of their own.
     """
-    schema = "for_date TIMESTAMP, node STRING, total DOUBLE, share DOUBLE"
-    return supplies.groupBy("for_date").applyInArrow(_trace_shares, schema)
+    return _per_instant(supplies, _trace_shares, "node STRING, total DOUBLE, share DOUBLE")
+
+
+def _per_instant(rows: DataFrame, solve: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+    """Instants pass through Arrow as plain numbers, which no session time zone can affect."""
+    networks = rows.withColumn("for_date", F.unix_micros("for_date")).groupBy("for_date")
+    return networks.applyInArrow(solve, f"for_date BIGINT, {schema}").withColumn("for_date", F.timestamp_micros("for_date"))
 
 
 def _label_groups(network: pa.Table) -> pa.Table:

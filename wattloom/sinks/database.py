@@ -30,16 +30,18 @@ class Dialect:
         instant: The type of instants; None stores microseconds, for want of a type that ignores local time.
         quote: The character around identifiers.
         pads_text: Whether trailing spaces are ignored in comparisons, so that keys need their length too.
+        nullable_text: The type in which to stage text that may be null, if Spark cannot send that as `text`.
     """
 
     text: str
     instant: str | None
     quote: str = '"'
     pads_text: bool = False
+    nullable_text: str | None = None
 
 
 DIALECTS = {
-    "derby": Dialect("VARCHAR(32672)", None, pads_text=True),
+    "derby": Dialect("VARCHAR(32672)", None, pads_text=True, nullable_text="CLOB"),
     "mysql": Dialect("VARCHAR(255) COLLATE utf8mb4_0900_bin", "TIMESTAMP(6)", quote="`"),
     "postgresql": Dialect("TEXT", "TIMESTAMP WITH TIME ZONE"),
 }
@@ -86,31 +88,40 @@ class Database:
             return sorted(found.getString("TABLE_NAME") for _ in iter(found.next, False))
 
     def _load(self, spec: TableSpec, batch: DataFrame, replace_all: bool) -> None:
+        rows, key = self._as_stored(spec, batch)
+        types = {name: self._type(kind) for name, kind in rows.dtypes}
         target, staging = self._names([spec.name]), self._names([f"staging_{uuid.uuid4().hex}"])
-        types = {name: self._type(kind) for name, kind in spec.columns.items()}
-        lengths = {f"{name}_length": name for name in spec.key if self._dialect.pads_text and spec.columns[name] == "string"}
-        types |= dict.fromkeys(lengths, "INTEGER")
-        key = [*spec.key, *lengths]
-        declared = ", ".join(f"{self._names([name])} {kind}{' NOT NULL' * (name in key)}" for name, kind in types.items())
-
-        rows = keep_first(batch.where(has_key(spec.key)), spec.key, spec.precedence).withColumns(
-            {name: F.length(text) for name, text in lengths.items()} | {name: F.unix_micros(name) for name in self._as_micros(spec)}
-        )
         if spec.name not in self.table_names():
-            self._transaction(f"CREATE TABLE {target} ({declared}, PRIMARY KEY ({self._names(key)}))")
-        self._transaction(f"CREATE TABLE {staging} ({declared})")
+            self._transaction(f"CREATE TABLE {target} ({self._declare(types, key)}, PRIMARY KEY ({self._names(key)}))")
+
+        staged_as = self._dialect.nullable_text
+        converted = [name for name, kind in rows.dtypes if staged_as and kind == "string" and name not in key]
+        values = (f"CAST({self._names([name])} AS {types[name]})" if name in converted else self._names([name]) for name in types)
+        same_key = " AND ".join(f"sent.{self._names([name])} = {target}.{self._names([name])}" for name in key)
+        replaced = "" if replace_all else f"WHERE EXISTS (SELECT 1 FROM {staging} sent WHERE {same_key})"
+
+        self._transaction(f"CREATE TABLE {staging} ({self._declare(types | dict.fromkeys(converted, staged_as), key)})")
         try:
-            writer = rows.select(*types).write.option("numPartitions", self._connections)
-            writer.jdbc(self._url, staging, "append", self._properties)
-            same_key = " AND ".join(f"new.{self._names([name])} = {target}.{self._names([name])}" for name in key)
+            rows.write.option("numPartitions", self._connections).jdbc(self._url, staging, "append", self._properties)
+            self._transaction(f"CREATE INDEX by_key_{uuid.uuid4().hex} ON {staging} ({self._names(key)})")
             self._transaction(
-                f"DELETE FROM {target}" + ("" if replace_all else f" WHERE EXISTS (SELECT 1 FROM {staging} new WHERE {same_key})"),
+                f"DELETE FROM {target} {replaced}",
                 # A task that is repeated after it has committed leaves its rows in the staging table twice.
-                f"INSERT INTO {target} ({self._names(types)}) SELECT DISTINCT {self._names(types)} FROM {staging}",
+                f"INSERT INTO {target} ({self._names(types)}) SELECT DISTINCT {', '.join(values)} FROM {staging}",
             )
         finally:
             self._transaction(f"DROP TABLE {staging}")
 
+    def _as_stored(self, spec: TableSpec, batch: DataFrame) -> tuple[DataFrame, list[str]]:
+        """One row per key in the form that this database stores, and the columns of its primary key."""
+        winners = keep_first(batch.where(has_key(spec.key)), spec.key, spec.precedence).select(*spec.columns)
+        padded = [name for name in spec.key if self._dialect.pads_text and spec.columns[name] == "string"]
+        lengths = {f"{name}_length": F.length(name) for name in padded}
+        return winners.withColumns(lengths | {name: F.unix_micros(name) for name in self._as_micros(spec)}), [*spec.key, *lengths]
+
+    def _declare(self, types: Mapping[str, str], key: Sequence[str]) -> str:
+        return ", ".join(f"{self._names([name])} {kind}{' NOT NULL' if name in key else ''}" for name, kind in types.items())
+
     def _type(self, kind: str) -> str:
         return {**_COMMON_TYPES, "string": self._dialect.text, "timestamp": self._dialect.instant or "BIGINT"}[kind]
 
