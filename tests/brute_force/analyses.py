@@ -20,7 +20,12 @@ def rte_recent_days_job(tables):
         json_feeds.rte_physical_flows_load: "net_imports",
     }
     return [
-        {"load_name": load.__name__, "utc_day": day, "row_count": len(rows), "value_sum": total(row[measure] for row in rows)}
+        {
+            "load_name": load.__name__,
+            "utc_day": day,
+            "row_count": len(rows),
+            "value_sum": total(row[measure] for row in rows),
+        }
         for load, measure in measures.items()
         for day, rows in grouped(load(window), lambda row: (row.get("for_date") or row["start_date"]).date()).items()
     ]
@@ -28,9 +33,16 @@ def rte_recent_days_job(tables):
 
 def esios_resample(tables):
     def minutes(step):
-        return lambda time: time.replace(second=0, microsecond=0) - timedelta(minutes=(time.hour * 60 + time.minute) % step)
+        return lambda time: time.replace(second=0, microsecond=0) - timedelta(
+            minutes=(time.hour * 60 + time.minute) % step
+        )
 
-    starts = {"five_minutes": minutes(5), "ten_minutes": minutes(10), "fifteen_minutes": minutes(15), "hour": minutes(60)}
+    starts = {
+        "five_minutes": minutes(5),
+        "ten_minutes": minutes(10),
+        "fifteen_minutes": minutes(15),
+        "hour": minutes(60),
+    }
     starts["day"] = minutes(1440)
     starts["month"] = lambda time: starts["day"](time).replace(day=1)
     starts["year"] = lambda time: starts["month"](time).replace(month=1)
@@ -41,7 +53,11 @@ def esios_resample(tables):
     ]
     return [
         dict(zip(("time_trunc", "indicator_id", "geo_id", "period_start"), key, strict=True))
-        | {"value_count": len(values), "value_sum": total(values), "value_avg": sum(values) / len(values) if values else None}
+        | {
+            "value_count": len(values),
+            "value_sum": total(values),
+            "value_avg": sum(values) / len(values) if values else None,
+        }
         for key, members in grouped(cells, lambda cell: cell[0]).items()
         for values in [[value for _, value in members if value is not None]]
     ]
@@ -52,7 +68,9 @@ def omie_merit_order(tables):
     offered = [
         row
         for row in flat_feeds.omie_curves_load(tables)
-        if row["bid_offer"] == "O" and row["offer_type"] in ("V", "C") and None not in (row[name] for name in (*curve, "price"))
+        if row["bid_offer"] == "O" and row["offer_type"] in ("V", "C") and None not in (
+            row[name] for name in (*curve, "price")
+        )
     ]
     steps = []
     for key, rows in grouped(offered, lambda row: tuple(row[name] for name in curve)).items():
@@ -78,7 +96,9 @@ def omie_unit_offers_vs_schedule(tables):
         block | {"unit_code": sellers.get((block["for_day"], block["offer_code"], block["version"]))}
         for block in flat_feeds.omie_bid_details(tables)
     ]
-    blocks = [block for block in blocks if None not in (block[name] for name in ("unit_code", "period", "price", "volume"))]
+    blocks = [
+        block for block in blocks if None not in (block[name] for name in ("unit_code", "period", "price", "volume"))
+    ]
     matched = grouped(
         (row for row in flat_feeds.omie_unit_schedules(tables) if row["schedule"] == "pdbc"),
         lambda row: (row["for_day"], row["unit_code"], row["hour_ending"]),
@@ -97,11 +117,28 @@ def plant_capacity_factors(tables):
     entries = sorted(xml_feeds.entsoe_production_units_load(tables), key=lambda entry: entry["implementation_date"])
     registry = grouped(entries, lambda entry: entry["resource_mrid"])
     newest_first = sorted(tables["unit_generation"], key=lambda row: (-row["batch_id"], row["row_no"]))
-    readings = [row for row in first_per_key(newest_first, "for_date", "registered_resource", "psr_mrid") if row["value"] is not None]
+    readings = [
+        row
+        for row in first_per_key(newest_first, "for_date", "registered_resource", "psr_mrid")
+        if row["value"] is not None
+    ]
     instants = []
     for (plant, time), rows in grouped(readings, lambda row: (row["registered_resource"], row["for_date"])).items():
-        in_force = [0, *(entry["nominal_power"] for entry in registry.get(plant, ()) if entry["implementation_date"] <= time.date())]
-        instants.append({"key": (plant, time.date().replace(day=1)), "mw": sum(row["value"] for row in rows), "rating": in_force[-1]})
+        in_force = [
+            0,
+            *(
+                entry["nominal_power"]
+                for entry in registry.get(plant, ())
+                if entry["implementation_date"] <= time.date()
+            ),
+        ]
+        instants.append(
+            {
+                "key": (plant, time.date().replace(day=1)),
+                "mw": sum(row["value"] for row in rows),
+                "rating": in_force[-1],
+            }
+        )
     return [
         {"registered_resource": plant, "for_month": month, "instants": len(rows), "rated_instants": len(rated)}
         | {"avg_mw": sum(row["mw"] for row in rows) / len(rows)}
@@ -114,14 +151,20 @@ def plant_capacity_factors(tables):
 def green_shares(balances, flows):
     """Pass shares along the flows, starting from zero, until nothing changes."""
     imports = grouped(
-        (flow for flow in flows if flow["bidding_zone_from"] not in (None, flow["bidding_zone_to"]) and (flow["value"] or 0) > 0.001),
+        (
+            flow
+            for flow in flows
+            if flow["bidding_zone_from"] not in (None, flow["bidding_zone_to"]) and (flow["value"] or 0) > 0.001
+        ),
         lambda flow: (flow["for_date"], flow["bidding_zone_to"]),
     )
     result = []
     for hour, rows in grouped(balances, lambda row: row["for_date"]).items():
         own = {row["bidding_zone"]: max(row["generation_mw"] or 0.0, 0.0) for row in rows}
         green = {row["bidding_zone"]: min(max(row["wind_solar_mw"], 0), own[row["bidding_zone"]]) for row in rows}
-        inflows = {zone: [(flow["bidding_zone_from"], flow["value"]) for flow in imports.get((hour, zone), ())] for zone in own}
+        inflows = {
+            zone: [(flow["bidding_zone_from"], flow["value"]) for flow in imports.get((hour, zone), ())] for zone in own
+        }
         supply = {zone: own[zone] + sum(mw for _, mw in inflows[zone]) for zone in own}
         shares, change = dict.fromkeys(own, 0.0), 1.0
         while change > 1e-13:
@@ -129,5 +172,8 @@ def green_shares(balances, flows):
             for zone in filter(supply.get, own):
                 shares[zone] = (green[zone] + sum(mw * shares[sender] for sender, mw in inflows[zone])) / supply[zone]
             change = sum(shares.values()) - before
-        result += [{"bidding_zone": zone, "for_date": hour, "supply_mw": supply[zone], "green_share": shares[zone]} for zone in own]
+        result += [
+            {"bidding_zone": zone, "for_date": hour, "supply_mw": supply[zone], "green_share": shares[zone]}
+            for zone in own
+        ]
     return result

@@ -61,7 +61,9 @@ def last_downloads(files, dataset, *key):
 
 
 def meanings(tables, list_name):
-    entries = sorted((entry for entry in tables["code_lists"] if entry["list_name"] == list_name), key=lambda e: e["entry_id"])
+    entries = sorted(
+        (entry for entry in tables["code_lists"] if entry["list_name"] == list_name), key=lambda e: e["entry_id"]
+    )
     return {entry["code"]: entry["meaning"] for entry in first_per_key(entries, "code")}
 
 

@@ -7,7 +7,17 @@ import zipfile
 from datetime import date, datetime, time, timedelta, timezone
 from zoneinfo import ZoneInfo
 
-from tests.brute_force.common import day, first_per_key, integer, last_downloads, lines, long, newest_first, number, or_none
+from tests.brute_force.common import (
+    day,
+    first_per_key,
+    integer,
+    last_downloads,
+    lines,
+    long,
+    newest_first,
+    number,
+    or_none,
+)
 from wattloom.feeds.eco2mix import MEASURES
 from wattloom.feeds.ren import POWER_BALANCE
 
@@ -20,7 +30,12 @@ def mapping_sheets_refresh(tables):
         header, *records = _csv(file) or [[]]
         names = [name.lower().replace(" ", "_") for name in header]
         cells += [
-            {"table_name": file["file_name"][:-4], "row_no": row_no, "column_name": name, "cell": _at(record, names.index(name))}
+            {
+                "table_name": file["file_name"][:-4],
+                "row_no": row_no,
+                "column_name": name,
+                "cell": _at(record, names.index(name)),
+            }
             for row_no, record in enumerate(records, 1)
             for name in set(names)
             if file["file_name"] in ("unit_mapping.csv", "elia_fuel_codes.csv")
@@ -29,26 +44,21 @@ def mapping_sheets_refresh(tables):
 
 
 def eco2mix_zip_landing(tables):
-    archives = [{**file, "region": "FR" if file["region"] is None else file["region"]} for file in tables["market_flat_files"]]
-    rows = []
-    for file in last_downloads(archives, "eco2mix_zip", "for_day", "region"):
-        for _, content in _members(file)[:1]:
-            header, *body = [line.split("\t") for line in lines(content.decode("cp1252", "replace"))] or [[]]
-            rows += [
-                {"for_day": file["for_day"], "region": file["region"], "line_no": line_no}
-                | {name: _at(fields, place) for place, name in enumerate(("perimeter", "nature", "local_date", "local_time"))}
-                | {"measures": [_at(fields, place) for place in range(4, len(header))]}
-                for line_no, fields in enumerate((fields for fields in body[:-1] if _at(fields, 2)), 1)
-            ]
-    return rows
+    return [
+        {"for_day": file["for_day"], "region": file["region"], "line_no": line_no}
+        | {name: _at(fields, place) for place, name in enumerate(("perimeter", "nature", "local_date", "local_time"))}
+        | {"measures": [_at(fields, place) for place in range(4, len(header))]}
+        for file, (header, *records) in _unpacked_mixes(tables)
+        for line_no, fields in enumerate(records, 1)
+    ]
 
 
 def eco2mix_balances_load(tables):
-    rows = []
-    for file in _files(tables, "eco2mix"):
-        balances = or_none(_balances, file) if file["file_name"] == "FR.csv" else None
-        rows += sorted(balances or (), key=lambda row: (row["consumption"] is None, row["consumption"] or 0))
-    return first_per_key(rows, "perimeter", "nature", "for_date")
+    return _stored_balances(_csv(file) for file in _files(tables, "eco2mix") if file["file_name"] == "FR.csv")
+
+
+def eco2mix_archive_job(tables):
+    return _stored_balances(sheet for file, sheet in _unpacked_mixes(tables) if file["region"] == "FR")
 
 
 def omie_archive_landing(tables):
@@ -60,12 +70,21 @@ def omie_archive_landing(tables):
 
 
 def omie_monthly_job(tables):
-    members = (each for each in _landed_members(tables) if each["endpoint"] == "curva_pbc_uof" and each["member_name"].endswith(".1"))
+    members = (
+        each
+        for each in _landed_members(tables)
+        if each["endpoint"] == "curva_pbc_uof" and each["member_name"].endswith(".1")
+    )
     return [row for member in members for row in _curves(member)]
 
 
 def omie_curves_load(tables):
-    return [row for file in _omie_files(tables, "omie_curva_pbc_uof") if file["file_name"].endswith(".1") for row in _curves(file)]
+    return [
+        row
+        for file in _omie_files(tables, "omie_curva_pbc_uof")
+        if file["file_name"].endswith(".1")
+        for row in _curves(file)
+    ]
 
 
 def omie_unit_schedules(tables):
@@ -82,7 +101,11 @@ def omie_unit_schedules(tables):
 def omie_marginal_prices(tables):
     layout = MARKET_HOUR | {"pt": number, "es": number, "_": str}
     return [
-        row | {"for_date": midnight.astimezone(timezone.utc) + timedelta(hours=row["hour_ending"] - 1) if row["hour_ending"] is not None else None}
+        row | {
+            "for_date": midnight.astimezone(timezone.utc) + timedelta(
+                hours=row["hour_ending"] - 1
+            ) if row["hour_ending"] is not None else None
+        }
         for file in _omie_files(tables, "omie_marginalpdbc")
         for row in _dated(_delimited(_lines(file, "latin-1")[1:-1], layout))
         for midnight in [datetime.combine(row["for_day"], time(), ZoneInfo("Europe/Madrid"))]
@@ -92,9 +115,15 @@ def omie_marginal_prices(tables):
 def omie_market_totals(tables):
     labels = dict.fromkeys(("code", "field", "country"), str)
     return [
-        {name: row[name] for name in labels} | {"for_day": file["for_day"], "hour_ending": hour, "value": row[str(hour)]}
+        {name: row[name] for name in labels} | {
+            "for_day": file["for_day"],
+            "hour_ending": hour,
+            "value": row[str(hour)],
+        }
         for file in _omie_files(tables, "omie_pdbc_stota")
-        for row in _delimited(_lines(file, "latin-1")[3:-1], labels | {str(hour): _spanish for hour in range(1, 26)} | {"_": str})
+        for row in _delimited(
+            _lines(file, "latin-1")[3:-1], labels | {str(hour): _spanish for hour in range(1, 26)} | {"_": str}
+        )
         for hour in range(1, 26)
         if row[str(hour)] is not None
     ]
@@ -105,7 +134,12 @@ def omie_bid_headers(tables):
     numbers = {"max_ramp_up": (84, 91), "max_ramp_down": (91, 98), "fixed_term": (98, 115), "variable_term": (115, 132)}
     numbers |= {"max_power": (132, 139), "startup_ramp": (139, 146), "shutdown_ramp": (146, 153)}
     integers = {"interconnection_code": (153, 155), "offer_year": (155, 159), "offer_month": (159, 161)}
-    integers |= {"offer_day": (161, 163), "offer_hour": (163, 165), "offer_minute": (165, 167), "offer_second": (167, 169)}
+    integers |= {
+        "offer_day": (161, 163),
+        "offer_hour": (163, 165),
+        "offer_minute": (165, 167),
+        "offer_second": (167, 169),
+    }
     return _fixed_width(tables, "omie_cab", {str: texts, number: numbers, integer: integers})
 
 
@@ -131,7 +165,9 @@ def ren_capacity_load(tables):
     rows = (
         {"for_day": file["for_day"], **row}
         for file in _files(tables, "ren_capacities")
-        for row in _delimited(_lines(file, "utf-8-sig")[1:], {"field": str, "capacity": number, "_peak": str, "_day": str})
+        for row in _delimited(
+            _lines(file, "utf-8-sig")[1:], {"field": str, "capacity": number, "_peak": str, "_day": str}
+        )
     )
     return first_per_key(rows, "for_day", "field")
 
@@ -143,7 +179,9 @@ def ren_power_balance_load(tables):
     for file in _files(tables, "ren_power_balance"):
         header, *body = _lines(file, "utf-8-sig")[2:] or [""]
         names = header.replace(" - ", " ").replace(" ", "_").lower().split(";")
-        names = [name if name in readers and names.index(name) == place else f"_{place}" for place, name in enumerate(names)]
+        names = [
+            name if name in readers and names.index(name) == place else f"_{place}" for place, name in enumerate(names)
+        ]
         if readers.keys() <= set(names):
             rows += _delimited(body, {name: readers.get(name, str) for name in names})
     return first_per_key(rows, "date_and_time")
@@ -162,7 +200,11 @@ def _lines(file, encoding):
 
 
 def _csv(file):
-    return [row for row in csv.reader(io.StringIO((file["content"] or b"").decode("utf-8-sig", "replace"), newline="")) if row]
+    return [
+        row
+        for row in csv.reader(io.StringIO((file["content"] or b"").decode("utf-8-sig", "replace"), newline=""))
+        if row
+    ]
 
 
 def _at(fields, place):
@@ -183,7 +225,12 @@ def _members(file):
 
 def _landed_members(tables):
     members = (
-        file | {"endpoint": file["region"], "folder_month": f"{file['for_day']:%Y-%m}", "member_name": entry.filename, "content": content}
+        file | {
+            "endpoint": file["region"],
+            "folder_month": f"{file['for_day']:%Y-%m}",
+            "member_name": entry.filename,
+            "content": content,
+        }
         for file in _files(tables, "omie_zip")
         for entry, content in reversed(_members(file))
         if not entry.is_dir()
@@ -210,7 +257,15 @@ def _dated(rows):
 
 def _curves(file):
     layout = {"hour_ending": integer, "for_day": lambda text: datetime.strptime(text, "%d/%m/%Y").date()}
-    layout |= {"country": str, "unit_code": str, "offer_type": str, "volume": _spanish, "price": _spanish, "bid_offer": str, "_": str}
+    layout |= {
+        "country": str,
+        "unit_code": str,
+        "offer_type": str,
+        "volume": _spanish,
+        "price": _spanish,
+        "bid_offer": str,
+        "_": str,
+    }
     rows = _delimited(_lines(file, "latin-1")[3:], layout)
     return [row | {"partition_month": f"{file['for_day']:%Y%m}"} for row in rows if row["volume"] is not None]
 
@@ -230,9 +285,30 @@ def _fixed_width(tables, dataset, slices):
     return [row for row in rows if row["offer_code"] is not None]
 
 
-def _balances(file):
-    header, *records = _csv(file) or [[]]
-    readers = {"Périmètre": str, "Nature": str, "Date": day, "Heures": lambda text: datetime.strptime(text, "%H:%M").time()}
+def _unpacked_mixes(tables):
+    archives = [file | {"region": file["region"] or "FR"} for file in tables["market_flat_files"]]
+    for file in last_downloads(archives, "eco2mix_zip", "for_day", "region"):
+        for _, content in _members(file)[:1]:
+            header, *body = [line.split("\t") for line in lines(content.decode("cp1252", "replace"))] or [[]]
+            yield file, [header, *(fields for fields in body[:-1] if _at(fields, 2))]
+
+
+def _stored_balances(sheets):
+    rows = []
+    for sheet in sheets:
+        balances = or_none(_balances, sheet) or ()
+        rows += sorted(balances, key=lambda row: (row["consumption"] is None, row["consumption"] or 0))
+    return first_per_key(rows, "perimeter", "nature", "for_date")
+
+
+def _balances(sheet):
+    header, *records = sheet or [[]]
+    readers = {
+        "Périmètre": str,
+        "Nature": str,
+        "Date": day,
+        "Heures": lambda text: datetime.strptime(text, "%H:%M").time(),
+    }
     readers |= dict.fromkeys(MEASURES, number)
     places = {name: header.index(name) for name in readers}
     rows = []

@@ -86,7 +86,15 @@ def rte_physical_flows_load(tables):
         for start in {start for start, _ in flows}:
             inward, outward = flows.get((start, True)), flows.get((start, False))
             net = None if None in (inward, outward) else inward - outward
-            rows.append({"counterparty": file["region"], "for_date": start, "imports": inward, "exports": outward, "net_imports": net})
+            rows.append(
+                {
+                    "counterparty": file["region"],
+                    "for_date": start,
+                    "imports": inward,
+                    "exports": outward,
+                    "net_imports": net,
+                }
+            )
     return first_per_key(rows, "counterparty", "for_date")
 
 
@@ -102,11 +110,17 @@ def rte_consolidated_consumption(tables):
 
 def rte_water_reserves(tables):
     files = last_downloads(tables["market_json_files"], "rte_reserves", "for_day")
-    return [{**value, "for_day": file["for_day"]} for file in files for value in _values(_payload(file, "water_reserves", dict))]
+    return [
+        {**value, "for_day": file["for_day"]}
+        for file in files
+        for value in _values(_payload(file, "water_reserves", dict))
+    ]
 
 
 def esios_indicators_load(tables):
-    group = {e["code"] for e in tables["code_lists"] if (e["list_name"], e["meaning"]) == ("esios_group", "REALTIME_HISTORY")}
+    group = {
+        e["code"] for e in tables["code_lists"] if (e["list_name"], e["meaning"]) == ("esios_group", "REALTIME_HISTORY")
+    }
     described = {"short_name": "string", "composited": "boolean", "step_type": "string", "disaggregated": "boolean"}
     rows = []
     for file in _files(tables, "esios_indicator"):
@@ -114,7 +128,9 @@ def esios_indicators_load(tables):
         shared = _typed(indicator, {"id": "int", "values_updated_at": "timestamp", **described})
         shared["indicator_id"] = shared.pop("id")
         for value in reversed(_list(indicator, "values")) if str(shared["indicator_id"]) in group else ():
-            row = _typed(value, {"geo_id": "bigint", "geo_name": "string", "value": "double", "datetime_utc": "timestamp"})
+            row = _typed(
+                value, {"geo_id": "bigint", "geo_name": "string", "value": "double", "datetime_utc": "timestamp"}
+            )
             written = or_none(datetime.fromisoformat, str(_member(value, "datetime"))[:23].split("+")[0].rstrip("Z"))
             rows.append({"for_date": row.pop("datetime_utc"), "for_date_cet": written, **row, **shared})
     return first_per_key(rows, "indicator_id", "geo_id", "for_date")
@@ -123,7 +139,10 @@ def esios_indicators_load(tables):
 def esios_catalogue_refresh(tables):
     catalogues = (_payload(file, "indicators") for file in _files(tables, "esios_catalogue"))
     newest = next((catalogue for catalogue in catalogues if catalogue is not None), [])
-    entries = (_typed(entry, {"id": "int", "short_name": "string", "name": "string", "description": "string"}) for entry in newest)
+    entries = (
+        _typed(entry, {"id": "int", "short_name": "string", "name": "string", "description": "string"})
+        for entry in newest
+    )
     return [
         {
             "indicator_id": entry["id"],
@@ -143,7 +162,9 @@ def ree_day_balances(tables):
             wall_time = or_none(lambda text: datetime.strptime(text, "%Y-%m-%d %H:%M"), str(_member(entry, "ts")))
             measures = _typed(entry, dict.fromkeys(("dem", "eol", "nuc", "hid", "sol", "inter"), "double"))
             if wall_time:
-                rows.append({"ts": wall_time, **measures, "requested_system": file["region"], "requested_date": file["for_day"]})
+                rows.append(
+                    {"ts": wall_time, **measures, "requested_system": file["region"], "requested_date": file["for_day"]}
+                )
     return rows
 
 
@@ -155,6 +176,11 @@ def elia_day_ahead_history_job(tables):
     return [row for feed in elia.DAY_AHEAD_FEEDS for row in _elia_measures(tables, feed)]
 
 
+def belgian_readings(tables):
+    feeds = (*elia.REALTIME_FEEDS, *elia.DAY_AHEAD_FEEDS)
+    return [{"dataset": feed.name, **record} for feed in feeds for record in _elia_records(tables, feed)]
+
+
 def elia_outages_load(tables):
     rows = (
         {"outage_kind": kind, **row}
@@ -166,14 +192,18 @@ def elia_outages_load(tables):
 
 def elia_generation_units_load(tables):
     texts = dict.fromkeys(("technicalunitname", "unittype", "fueltypepublication"), "string")
-    rows = _records(_files(tables, "elia_generation_units"), "results", {"date": "date", "technicalpmax": "double", **texts})
+    rows = _records(
+        _files(tables, "elia_generation_units"), "results", {"date": "date", "technicalpmax": "double", **texts}
+    )
     return first_per_key(({"for_day": row.pop("date"), **row} for row in rows), "for_day", "technicalunitname")
 
 
 def ren_hydro_load(tables):
     rows = []
     for file in _files(tables, "ren_hydro"):
-        sent = [(_member(series, "name"), _numbers(_member(series, "data"))) for series in _payload(file, "series") or ()]
+        sent = [
+            (_member(series, "name"), _numbers(_member(series, "data"))) for series in _payload(file, "series") or ()
+        ]
         chart = {"Pumping" if name is None else name: data for name, data in sent}
         if any(data is None for _, data in sent) or len(set(map(len, chart.values()))) > 1:
             continue
@@ -207,7 +237,9 @@ def ned_generation_load(tables):
         row["row_id"], row["timezone"] = row.pop("id"), row.pop("granularitytimezone")
         codes = {link: or_none(long, (row[link] or "").rpartition("/")[2]) for link in names}
         if codes["type"] not in (23, 31, 53, 54, 55, 56):
-            decoded = {link: None if code is None else names[link].get(str(code)) or str(code) for link, code in codes.items()}
+            decoded = {
+                link: None if code is None else names[link].get(str(code)) or str(code) for link, code in codes.items()
+            }
             rows.append(row | decoded)
     return first_per_key(rows, *links, "validfrom")
 
@@ -263,7 +295,11 @@ def _list(parent, name):
 
 def _typed(record, types):
     values = {name: _member(record, name) for name in types}
-    texts = {name: value if isinstance(value, str) else json.dumps(value) for name, value in values.items() if value is not None}
+    texts = {
+        name: value if isinstance(value, str) else json.dumps(value)
+        for name, value in values.items()
+        if value is not None
+    }
     return {name: or_none(READERS[kind], texts[name]) if name in texts else None for name, kind in types.items()}
 
 
@@ -300,12 +336,16 @@ def _rte_load(tables, dataset):
     return list(dict(reversed(keyed)).values())
 
 
-def _elia_measures(tables, feed):
+def _elia_records(tables, feed):
     def dataset_for(file):
         return f"elia_{feed.name}" + "_old" * (feed.name.endswith("byfuel") and file["for_day"] < date(2024, 5, 22))
 
     files = newest_first(tables["market_json_files"], f"elia_{feed.name}", f"elia_{feed.name}_old")
     records = _records([file for file in files if file["dataset"] == dataset_for(file)], None, feed.table.columns)
+    return first_per_key(records, "datetime", *feed.series)
+
+
+def _elia_measures(tables, feed):
     return [
         {
             "table_name": feed.name,
@@ -315,7 +355,7 @@ def _elia_measures(tables, feed):
             "resolutioncode": record["resolutioncode"],
             "value": record[measure],
         }
-        for record in first_per_key(records, "datetime", *feed.series)
+        for record in _elia_records(tables, feed)
         for measure in feed.measures
     ]
 

@@ -161,7 +161,9 @@ def _points(root, kind):
             first, step = instant(start), timedelta(minutes=integer(digits))
             labels = _labels(root, series, kind) | ({"resolution": f"{digits}min"} if kind == "A44" else {})
             for point in period.findall("Point"):
-                position, value = _text(point, "position"), _text(point, "price.amount" if kind == "A44" else "quantity")
+                position, value = _text(point, "position"), _text(
+                    point, "price.amount" if kind == "A44" else "quantity"
+                )
                 if not lenient or (position and value):
                     time = first + step * (integer(position) - 1)
                     yield {**labels, "for_date": time, VALUE_COLUMNS.get(kind, "value"): number(value)}

@@ -2,6 +2,7 @@
 
 import json
 import math
+import os
 from collections.abc import Iterable, Mapping
 from datetime import date, datetime, timezone
 from functools import cache
@@ -32,11 +33,18 @@ def at(text: str) -> datetime:
     return datetime.fromisoformat(text if "-" in text else f"{DAY}T{text}").replace(tzinfo=timezone.utc)
 
 
+def sample_data(scale: str) -> str:
+    """The folder of sample tables at one scale."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 def arrow_input(name: str, rows: Iterable[Mapping]) -> pa.Table:
     """An input table from partial rows. Ids and row numbers follow the order given; other gaps are null."""
     schema = pa.schema((column, ARROW_TYPES[kind]) for column, kind in columns(SCHEMAS[name]).items())
     defaults = {"batch_id": 1, "loaded_at": at("23:00"), "landed_at": at("23:00"), "for_day": DAY, "file_name": "file"}
-    numbered = [{**defaults, "row_no": place, "file_id": place, "entry_id": place, **row} for place, row in enumerate(rows, 1)]
+    numbered = [
+        {**defaults, "row_no": place, "file_id": place, "entry_id": place, **row} for place, row in enumerate(rows, 1)
+    ]
     return pa.Table.from_pylist(numbered, schema)
 
 

@@ -15,7 +15,9 @@ from wattloom.sources.inputs import KEYS
 def hourly_unavailability(active_outages: DataFrame) -> DataFrame:
     """The capacity that is out at each full hour. Overlapping outages of a unit count as their greatest loss."""
     losses = active_outages.withColumn("loss", F.expr("technicalpmax - availablepowerduringoutage"))
-    by_unit = hourly_cover(losses.where("uniteic IS NOT NULL AND loss > 0"), "uniteic", "startdatetime", "enddatetime", "loss")
+    by_unit = hourly_cover(
+        losses.where("uniteic IS NOT NULL AND loss > 0"), "uniteic", "startdatetime", "enddatetime", "loss"
+    )
     return by_unit.groupBy("for_date").agg(
         F.sum("intervals").alias("outages"), F.count("*").alias("units"), F.sum("loss").alias("unavailable_mw")
     )
@@ -53,7 +55,9 @@ def capacity_factors(unit_generation: DataFrame, registry: DataFrame) -> DataFra
     """Each plant's monthly output against the capacity that the registry gave it on each day."""
     plant = "registered_resource"
     instants = _unit_readings(unit_generation).groupBy(plant, "for_date").agg(F.sum("value").alias("mw"))
-    days = instants.groupBy(plant, utc_day("for_date").alias("day")).agg(F.count("*").alias("instants"), F.sum("mw").alias("mw"))
+    days = instants.groupBy(plant, utc_day("for_date").alias("day")).agg(
+        F.count("*").alias("instants"), F.sum("mw").alias("mw")
+    )
     ratings = registry.selectExpr(f"resource_mrid AS {plant}", "implementation_date AS day", "nominal_power")
     rated = as_of_day(days, ratings, plant, "day", "nominal_power")
     return rated.groupBy(plant, F.trunc("day", "month").alias("for_month")).agg(

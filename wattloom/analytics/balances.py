@@ -6,15 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.models.belgian_feeds import OFFSHORE_TYPE, ONSHORE_TYPE, SOLAR_TYPE
-from wattloom.operators.flows import RECEIVER, SENDER
+from wattloom.operators.flows import NEGLIGIBLE_FLOW, RECEIVER, SENDER
 from wattloom.operators.networks import mix_shares
 from wattloom.operators.reconcile import line_up
 from wattloom.operators.resample import hourly_means
 from wattloom.operators.reshape import stack
 
-# A net flow up to this size, in MW, is the rounding noise of two equal opposite flows.
-NEGLIGIBLE_FLOW = 0.001
-
 PERCENTILES = (5, 25, 50, 75, 95)
 # A quantile's rank is off by at most one in this many.
 _RANK_ACCURACY = 1000
@@ -22,22 +19,29 @@ _RANK_ACCURACY = 1000
 _ZONE_HOUR = ("bidding_zone", "for_date")
 
 
-def hourly_balance(net_generation: DataFrame, zone_demand: DataFrame, flows: DataFrame) -> DataFrame:
+def hourly_balance(hourly_generation: DataFrame, zone_demand: DataFrame, flows: DataFrame) -> DataFrame:
     """Generation, net imports and demand per zone and hour, with what is left over.
 
     `imbalance_mw` would be zero if all feeds were complete and losses nil. `residual_load_mw` is the
-    demand that wind and solar do not cover. Fuels are averaged singly, as their resolutions differ.
+    demand that wind and solar do not cover.
     """
     is_weather_driven = F.col("psr_type").isin(SOLAR_TYPE, OFFSHORE_TYPE, ONSHORE_TYPE)
-    generation = hourly_means(net_generation, ["bidding_zone", "psr_type"], ["generation_mw"]).select(
-        *_ZONE_HOUR, "generation_mw", F.when(is_weather_driven, F.col("generation_mw")).alias("wind_solar_mw")
+    generation = hourly_generation.groupBy(*_ZONE_HOUR).agg(
+        F.sum("generation_mw").alias("generation_mw"),
+        F.sum(F.when(is_weather_driven, F.col("generation_mw"))).alias("wind_solar_mw"),
     )
     demand = hourly_means(zone_demand, ["bidding_zone"], ["load_mw"]).withColumnRenamed("load_mw", "demand_mw")
-    imports = flows.where(F.isnotnull(SENDER)).selectExpr(f"{SENDER} AS bidding_zone", "for_date", "0 - value AS net_import_mw")
+    imports = flows.where(F.isnotnull(SENDER)).selectExpr(
+        f"{SENDER} AS bidding_zone", "for_date", "0 - value AS net_import_mw"
+    )
     return (
         line_up([generation, demand, imports], _ZONE_HOUR)
         .withColumn("wind_solar_mw", F.expr("coalesce(wind_solar_mw, 0D)"))
-        .selectExpr("*", "generation_mw + net_import_mw - demand_mw AS imbalance_mw", "demand_mw - wind_solar_mw AS residual_load_mw")
+        .selectExpr(
+            "*",
+            "generation_mw + net_import_mw - demand_mw AS imbalance_mw",
+            "demand_mw - wind_solar_mw AS residual_load_mw",
+        )
     )
 
 
@@ -57,6 +61,8 @@ def duration_curves(net_generation: DataFrame, percentiles: Sequence[int] = PERC
     """Percentiles of each zone's and fuel's net generation, from mergeable sketches rather than a sort."""
     levels = F.percentile_approx("generation_mw", [percentile / 100 for percentile in percentiles], _RANK_ACCURACY)
     fuels = net_generation.where("generation_mw IS NOT NULL").groupBy("bidding_zone", "psr_type")
-    curves = fuels.agg(F.count("*").alias("points"), F.map_from_arrays(F.lit(list(percentiles)), levels).alias("levels"))
+    curves = fuels.agg(
+        F.count("*").alias("points"), F.map_from_arrays(F.lit(list(percentiles)), levels).alias("levels")
+    )
     steps = curves.select("*", F.explode("levels").alias("percentile", "generation_mw"))
     return steps.select("bidding_zone", "psr_type", "percentile", "points", "generation_mw")

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wattloom.functions.times import utc_month
 from wattloom.models.transmission import BORDER_HOUR, FLOW_TYPES, named_exchanges, netted_flows
-from wattloom.operators.flows import RECEIVER, SENDER
+from wattloom.operators.flows import NEGLIGIBLE_FLOW, RECEIVER, SENDER
 from wattloom.operators.lookups import with_zone_name
 from wattloom.operators.networks import connected_groups
 from wattloom.operators.resample import hourly_means
@@ -17,19 +18,33 @@ def border_report(border_exchanges: DataFrame, hourly_prices: DataFrame, areas:
     Capacity belongs to one direction and is not netted. A spread needs both prices in one currency.
     """
     flows = netted_flows(border_exchanges, areas).where(f"{SENDER} IS NOT NULL AND {RECEIVER} IS NOT NULL")
-    report = flows.groupBy(*BORDER_HOUR).agg(*(sum_where("value", "flow_type", name).alias(name) for name in FLOW_TYPES))
+    report = flows.groupBy(*BORDER_HOUR).agg(
+        *(sum_where("value", "flow_type", name).alias(name) for name in FLOW_TYPES)
+    )
     capacities = hourly_means(named_exchanges(border_exchanges, areas, ["dayahead_ntc"]), [SENDER, RECEIVER], ["value"])
     report = report.join(capacities.withColumnRenamed("value", "ntc_mw"), list(BORDER_HOUR), "left")
-    prices = hourly_prices.select("bidding_zone", "for_date", F.struct("price", "currency"))
-    for zone, market in ((SENDER, "sending"), (RECEIVER, "receiving")):
-        report = report.join(prices.toDF(zone, "for_date", market), [zone, "for_date"], "left")
-    return report.selectExpr(
+    return _with_prices(report, hourly_prices).selectExpr(
         *BORDER_HOUR,
         *FLOW_TYPES,
         "physical_flow - da_total_comex AS unscheduled_mw",
         "ntc_mw",
         "try_divide(da_comex, ntc_mw) AS utilisation",
-        "IF(sending.currency = receiving.currency, receiving.price - sending.price, NULL) AS price_spread",
+        "price_spread",
+    )
+
+
+def congestion_income(day_ahead_flows: DataFrame, hourly_prices: DataFrame) -> DataFrame:
+    """What moving power from one market to the next has earned, per direction of a border and month.
+
+    `adverse_hours` are those in which the schedule ran towards the lower price and so lost money.
+    """
+    exports = _with_prices(day_ahead_flows.where(f"value > {NEGLIGIBLE_FLOW}"), hourly_prices)
+    priced = exports.where("price_spread IS NOT NULL").withColumn("for_month", utc_month("for_date"))
+    return priced.groupBy(SENDER, RECEIVER, "sending.currency", "for_month").agg(
+        F.count("*").alias("hours"),
+        F.expr("count_if(price_spread < 0)").alias("adverse_hours"),
+        F.sum("value").alias("energy_mwh"),
+        F.expr("sum(value * price_spread)").alias("income"),
     )
 
 
@@ -43,3 +58,12 @@ def coupled_regions(hourly_prices: DataFrame, border_exchanges: DataFrame, areas
     return connected_groups(nodes.join(neighbours, "node", "left")).selectExpr(
         "for_date", "node AS bidding_zone", "colour.price", "group_name AS region_name", "group_size AS region_size"
     )
+
+
+def _with_prices(borders: DataFrame, hourly_prices: DataFrame) -> DataFrame:
+    """Add the `sending` and the `receiving` market's price and currency, and the spread between them."""
+    prices = hourly_prices.select("bidding_zone", "for_date", F.struct("price", "currency"))
+    for zone, market in ((SENDER, "sending"), (RECEIVER, "receiving")):
+        borders = borders.join(prices.toDF(zone, "for_date", market), [zone, "for_date"], "left")
+    spread = F.expr("IF(sending.currency = receiving.currency, receiving.price - sending.price, NULL)")
+    return borders.withColumn("price_spread", spread)

@@ -1,16 +1,20 @@
-"""A calendar model of hourly demand: effects of the local hour, the weekday and the month, per zone.
+"""A calendar model of hourly demand: effects of the hour, the weekday and the month, per zone.
 
-Spark reduces the history to a count and a sum per calendar cell, of which a zone has at most
-24 x 7 x 12. Those are sufficient statistics for least squares, so the fit itself is tiny.
+Spark reduces the history to a count and a sum per calendar cell, of which a zone has a few thousand
+at most. Those are sufficient statistics for least squares, so the fit itself is tiny.
 """
 
+from itertools import accumulate
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattloom.functions.times import HOUR, utc_day
 from wattloom.operators.resample import hourly_means
+from wattloom.session import staged
 from wattloom.sinks.specs import TableSpec
 from wattloom.sinks.warehouse import Warehouse
 
@@ -21,12 +25,25 @@ MODEL = TableSpec(
     "demand_model", {"bidding_zone": "string", "mean_mw": "double", "effects": "array<double>"}, ("bidding_zone",)
 )
 
-# The four effects that apply to an hour, as places in a zone's array of `_EFFECTS` numbers:
-# 24 hours, 24 hours each of working days and of weekends, 7 weekdays and 12 months.
-_FEATURES = "array(hour, IF(weekday(day) < 5, 24, 48) + hour, 72 + weekday(day), 78 + month(day))"
-_EFFECTS = 91
-# Each effect is pulled to zero as by this many hours of contrary evidence.
-_SHRINKAGE = 2.0
+
+class _Factor(NamedTuple):
+    """A set of effects, one of which applies to each hour."""
+
+    level: str
+    levels: int
+    # Each effect is pulled to zero as by this many hours of contrary evidence.
+    shrinkage: float
+
+
+# Any day shows the daily pattern. A weekday or a month is trusted only once it has been seen for whole days.
+_FACTORS = (
+    _Factor("local_hour", 24, 0.5),
+    _Factor("utc_hour", 24, 0.5),
+    _Factor("weekend", 2, 2),
+    _Factor("24 * weekend + local_hour", 48, 4),
+    _Factor("weekday(day)", 7, 24),
+    _Factor("month(day) - 1", 12, 24),
+)
 
 
 def split_history(zone_demand: DataFrame) -> DataFrame:
@@ -38,15 +55,21 @@ def split_history(zone_demand: DataFrame) -> DataFrame:
     latest_first = Window.partitionBy("bidding_zone").orderBy(F.desc("for_date"))
     whole = latest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     ranked = hours.withColumns({"age": F.row_number().over(latest_first), "hours": F.count("*").over(whole)})
-    return ranked.where(f"hours >= {LEAST_HOURS}").selectExpr(*hours.columns, f"age <= hours DIV {HELD_OUT_ONE_IN} AS held_out")
+    return ranked.where(f"hours >= {LEAST_HOURS}").selectExpr(
+        *hours.columns, f"age <= hours DIV {HELD_OUT_ONE_IN} AS held_out"
+    )
 
 
 def fit(hours: DataFrame, areas: DataFrame) -> DataFrame:
     """Learn one model per zone from its `load_mw`. Sums are decimal, so that every run gives the same model."""
     cells = _with_features(hours, areas).groupBy("bidding_zone", "features").agg(
-        F.count("*").alias("hours"), F.expr("DOUBLE(sum(coalesce(try_cast(load_mw AS DECIMAL(27, 9)), 0)))").alias("mwh")
+        F.count("*").alias("hours"), F.expr(
+            "DOUBLE(sum(coalesce(try_cast(load_mw AS DECIMAL(27, 9)), 0)))"
+        ).alias("mwh")
+    )
+    return cells.groupBy("bidding_zone").applyInArrow(
+        _fit_zone, "bidding_zone STRING, mean_mw DOUBLE, effects ARRAY<DOUBLE>"
     )
-    return cells.groupBy("bidding_zone").applyInArrow(_fit_zone, "bidding_zone STRING, mean_mw DOUBLE, effects ARRAY<DOUBLE>")
 
 
 def predict(hours: DataFrame, model: DataFrame, areas: DataFrame) -> DataFrame:
@@ -58,18 +81,32 @@ def predict(hours: DataFrame, model: DataFrame, areas: DataFrame) -> DataFrame:
 
 def backtest(zone_demand: DataFrame, areas: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Store a model learned from each zone's earlier hours, and predict the held-out ones from it."""
-    history = split_history(zone_demand)
+    history = staged(split_history(zone_demand))
     model = warehouse.table(MODEL).overwrite(fit(history.where("NOT held_out"), areas)).table.read()
-    return predict(history.where("held_out").selectExpr("bidding_zone", "for_date", "load_mw AS actual_mw"), model, areas)
+    return predict(
+        history.where("held_out").selectExpr("bidding_zone", "for_date", "load_mw AS actual_mw"), model, areas
+    )
 
 
 def _with_features(hours: DataFrame, areas: DataFrame) -> DataFrame:
-    """People follow their local clock; a zone whose time zone is unreadable gets UTC."""
+    """Add the places of the effects that apply to each hour. An unreadable time zone counts as UTC."""
     zone_or_utc = "min(nvl2(try_to_timestamp('2000-01-01 00:00:00 ' || tz, 'yyyy-MM-dd HH:mm:ss VV'), tz, 'UTC'))"
     clocks = areas.groupBy(F.col("name").alias("bidding_zone")).agg(F.expr(zone_or_utc).alias("tz"))
     local = F.from_utc_timestamp("for_date", F.col("tz"))
-    calendar = {"day": utc_day(local), "hour": F.pmod(F.floor(F.unix_seconds(local) / HOUR), F.lit(24)).cast("int")}
-    return hours.join(clocks, "bidding_zone").withColumns(calendar).selectExpr(*hours.columns, f"{_FEATURES} AS features")
+    calendar = {
+        "day": utc_day(local),
+        "weekend": (F.weekday(utc_day(local)) >= 5).cast("int"),
+        "local_hour": _hour_of_day(local),
+        "utc_hour": _hour_of_day(F.col("for_date")),
+    }
+    offsets = accumulate((factor.levels for factor in _FACTORS), initial=0)
+    places = (F.expr(f"{offset} + {factor.level}") for factor, offset in zip(_FACTORS, offsets, strict=False))
+    dated = hours.join(clocks, "bidding_zone").withColumns(calendar)
+    return dated.select(*hours.columns, F.array(*places).alias("features"))
+
+
+def _hour_of_day(instant: Column) -> Column:
+    return F.pmod(F.floor(F.unix_seconds(instant) / HOUR), F.lit(24)).cast("int")
 
 
 def _fit_zone(cells: pa.Table) -> pa.Table:
@@ -77,10 +114,11 @@ def _fit_zone(cells: pa.Table) -> pa.Table:
     features = np.array(cells["features"].to_pylist())
     order = np.lexsort(features.T)
     hours, mwh = cells["hours"].to_numpy()[order], cells["mwh"].to_numpy()[order]
-    design = np.zeros((len(order), _EFFECTS))
+    shrinkage = np.concatenate([np.full(factor.levels, factor.shrinkage) for factor in _FACTORS])
+    design = np.zeros((len(order), len(shrinkage)))
     np.put_along_axis(design, features[order], 1.0, axis=1)
 
     mean = mwh.sum() / hours.sum()
-    normal_matrix = design.T @ (design * hours[:, None]) + _SHRINKAGE * np.eye(_EFFECTS)
+    normal_matrix = design.T @ (design * hours[:, None]) + np.diag(shrinkage)
     effects = np.linalg.solve(normal_matrix, design.T @ (mwh - mean * hours))
     return pa.table({"bidding_zone": cells["bidding_zone"][:1], "mean_mw": [mean], "effects": [effects]})

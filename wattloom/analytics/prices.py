@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.functions.times import utc_month
-from wattloom.operators.resample import hourly_means
+from wattloom.session import staged
 
 # Below this spread of residual load, in MW, a slope would only fit noise.
 LEAST_LOAD_SPAN = 1
@@ -12,9 +12,9 @@ LEAST_LOAD_SPAN = 1
 _ZONE_HOUR = ["bidding_zone", "for_date"]
 
 
-def capture_prices(net_generation: DataFrame, hourly_prices: DataFrame) -> DataFrame:
+def capture_prices(hourly_generation: DataFrame, hourly_prices: DataFrame) -> DataFrame:
     """The generation-weighted price per zone, fuel and month, beside the plain mean of the same hours."""
-    hours = hourly_means(net_generation, ["bidding_zone", "psr_type"], ["generation_mw"]).where("generation_mw IS NOT NULL")
+    hours = hourly_generation.where("generation_mw IS NOT NULL")
     sold = hours.withColumn("mwh", F.expr("greatest(generation_mw, 0D)")).join(_quoted(hourly_prices), _ZONE_HOUR)
     return sold.groupBy("bidding_zone", "psr_type", "currency", utc_month("for_date").alias("for_month")).agg(
         F.count("*").alias("hours"),
@@ -28,24 +28,22 @@ def price_response(hourly_prices: DataFrame, balance: DataFrame) -> DataFrame:
     """The least-squares line of price on residual load, per zone and currency.
 
     The fit needs only running moments, which tasks combine, so no zone's hours are brought together.
+    The error is measured in a second pass: taken from the moments, it would be inexact for a close fit.
     """
-    pairs = balance.where("residual_load_mw IS NOT NULL").join(_quoted(hourly_prices), _ZONE_HOUR)
-    moments = pairs.groupBy("bidding_zone", "currency").agg(
-        F.count("*").alias("hours"),
-        F.expr(f"max(residual_load_mw) - min(residual_load_mw) >= {LEAST_LOAD_SPAN}").alias("varies"),
-        F.avg("residual_load_mw").alias("mean_load"),
-        F.avg("price").alias("mean_price"),
-        F.var_pop("residual_load_mw").alias("load_variance"),
-        F.var_pop("price").alias("price_variance"),
-        F.covar_pop("price", "residual_load_mw").alias("covariance"),
+    market = ["bidding_zone", "currency"]
+    loads = balance.where("residual_load_mw IS NOT NULL").selectExpr(*_ZONE_HOUR, "residual_load_mw AS load")
+    pairs = staged(loads.join(_quoted(hourly_prices), _ZONE_HOUR).drop("for_date"))
+    varies = F.max("load") - F.min("load") >= LEAST_LOAD_SPAN
+    lines = pairs.groupBy(*market).agg(
+        F.when(varies, F.regr_intercept("price", "load")).alias("intercept"),
+        F.when(varies, F.regr_slope("price", "load")).alias("slope"),
     )
-    return moments.withColumn("slope", F.expr("IF(varies, covariance / load_variance, NULL)")).selectExpr(
-        "bidding_zone",
-        "currency",
-        "hours",
-        "mean_price - slope * mean_load AS intercept",
-        "slope",
-        "IF(varies, sqrt(greatest(price_variance - slope * covariance, 0D)), NULL) AS rmse",
+    fitted = pairs.join(lines, market).groupBy(*market)
+    return fitted.agg(
+        F.count("*").alias("hours"),
+        F.min("intercept").alias("intercept"),
+        F.min("slope").alias("slope"),
+        F.expr("sqrt(avg(pow(price - intercept - slope * load, 2)))").alias("rmse"),
     )
 
 

@@ -1,10 +1,14 @@
 """How far the published data can be trusted."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattloom.functions.times import utc_day, utc_month
+from wattloom.functions.times import HOUR, utc_day, utc_hour, utc_month
+from wattloom.models.belgian_balance import BELGIUM, NATIONAL_SOURCES
 from wattloom.operators.dedupe import RECENCY, SENIORITY, has_key
+from wattloom.operators.reshape import melt, stack_named
 from wattloom.sources.inputs import FORECAST_HORIZONS, KEYS
 
 
@@ -45,3 +49,39 @@ def forecast_errors(renewables: DataFrame) -> DataFrame:
         F.expr("sqrt(avg(error * error))").alias("rmse"),
         F.avg("in_band").alias("band_share"),
     )
+
+
+def hourly_gaps(series: Mapping[str, DataFrame]) -> DataFrame:
+    """The runs of whole hours without a value between the first and last hour of each zone's series.
+
+    Each named series has a `bidding_zone`, a `for_date` and a `value`. They are reduced to distinct
+    hours first, so the calendar bounds what one task has to sort.
+    """
+    present = stack_named(series, "series").where("value IS NOT NULL")
+    hours = present.select("series", "bidding_zone", F.unix_seconds(utc_hour("for_date")).alias("start")).distinct()
+    previous = F.lag("start").over(Window.partitionBy("series", "bidding_zone").orderBy("start"))
+    gaps = hours.withColumn("first", previous + HOUR).where("first < start")
+    return gaps.selectExpr(
+        "series",
+        "bidding_zone",
+        "timestamp_seconds(first) AS gap_start",
+        "timestamp_seconds(start) AS gap_end",
+        f"(start - first) DIV {HOUR} AS missing_hours",
+    )
+
+
+def source_agreement(hourly_generation: DataFrame, national_hours: DataFrame) -> DataFrame:
+    """How far each Belgian feed lies from the European hourly mean, per fuel and month.
+
+    It shows which feed is the better stand-in for a fuel, and so whether its priority rule still holds.
+    """
+    european = hourly_generation.where(f"bidding_zone = '{BELGIUM}'")
+    national = melt(national_hours, ["psr_type", "for_date"], {name: name for name in NATIONAL_SOURCES}, "source", "mw")
+    pairs = european.join(national, ["psr_type", "for_date"]).withColumn("difference", F.expr("mw - generation_mw"))
+    months = pairs.where("difference IS NOT NULL").withColumn("for_month", utc_month("for_date"))
+    return months.groupBy("psr_type", "source", "for_month").agg(
+        F.count("*").alias("hours"),
+        F.avg("generation_mw").alias("european_mw"),
+        F.avg("difference").alias("bias_mw"),
+        F.expr("avg(abs(difference))").alias("mean_distance_mw"),
+    )

@@ -7,9 +7,20 @@ from wattloom.feeds import spain
 from wattloom.feeds.entsoe.plants import plant_registry
 from wattloom.feeds.omie import bids, results
 from wattloom.models import outages, zones
-from wattloom.models.queries import demand_by_zone, elia_renewables_staging, hourly_prices, interchange_multisource
+from wattloom.models.belgian_balance import BELGIUM, national_hours
+from wattloom.models.queries import (
+    da_comex_netted,
+    demand_by_zone,
+    elia_generation_multisource,
+    elia_renewables_staging,
+    hourly_prices,
+    interchange_multisource,
+)
+from wattloom.models.transmission import BORDER_HOUR
+from wattloom.operators.lookups import in_zones
 from wattloom.operators.records import usable
 from wattloom.operators.resample import resample
+from wattloom.session import staged
 from wattloom.sinks.warehouse import Warehouse
 from wattloom.sources.inputs import read_input, read_inputs
 
@@ -21,13 +32,13 @@ def zone_hourly_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def renewable_flow_tracing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of wind and solar power in each zone's hourly supply, imports included."""
-    flows = interchange_multisource(spark, data_dir)
+    flows = staged(interchange_multisource(spark, data_dir).select(*BORDER_HOUR, "value"))
     return balances.green_shares(_balance(spark, data_dir, flows), flows)
 
 
 def generation_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The duration curve of every zone and fuel over the whole history."""
-    return balances.duration_curves(_net_generation(spark, data_dir))
+    return balances.duration_curves(zones.net_generation(*_generation_inputs(spark, data_dir)))
 
 
 def border_hourly_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,14 +47,22 @@ def border_hourly_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return borders.border_report(exchanges, hourly_prices(spark, data_dir), areas)
 
 
+def border_congestion_income(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly income from day-ahead exchanges between markets of different prices."""
+    return borders.congestion_income(da_comex_netted(spark, data_dir), hourly_prices(spark, data_dir))
+
+
 def price_coupled_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of neighbouring zones that shared one price, per hour."""
-    return borders.coupled_regions(hourly_prices(spark, data_dir), *read_inputs(spark, data_dir, "border_exchanges", "areas"))
+    return borders.coupled_regions(
+        hourly_prices(spark, data_dir), *read_inputs(spark, data_dir, "border_exchanges", "areas")
+    )
 
 
 def fuel_capture_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price that each fuel earned per zone and month."""
-    return prices.capture_prices(_net_generation(spark, data_dir), hourly_prices(spark, data_dir))
+    generation = zones.hourly_net_generation(*_generation_inputs(spark, data_dir))
+    return prices.capture_prices(generation, hourly_prices(spark, data_dir))
 
 
 def price_demand_regression(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,14 +116,31 @@ def renewable_forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.forecast_errors(elia_renewables_staging(spark, data_dir))
 
 
+def hourly_series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The runs of hours for which a zone has no demand, or no hourly price."""
+    demand = demand_by_zone(spark, data_dir).withColumnRenamed("load_mw", "value")
+    price = hourly_prices(spark, data_dir).withColumnRenamed("price", "value")
+    return quality.hourly_gaps({"demand": demand, "price": price})
+
+
+def be_source_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How closely each Belgian generation feed follows the European one, per fuel and month."""
+    batches, areas, code_lists = _generation_inputs(spark, data_dir)
+    european = zones.hourly_net_generation(in_zones(batches, "bidding_zone", areas, [BELGIUM]), areas, code_lists)
+    return quality.source_agreement(european, national_hours(elia_generation_multisource(spark, data_dir)))
+
+
 def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each zone's latest hours of demand, predicted by a model stored from its earlier ones."""
-    return forecast.backtest(demand_by_zone(spark, data_dir), read_input(spark, data_dir, "areas"), Warehouse.scratch(spark))
+    return forecast.backtest(
+        demand_by_zone(spark, data_dir), read_input(spark, data_dir, "areas"), Warehouse.scratch(spark)
+    )
 
 
-def _net_generation(spark: SparkSession, data_dir: str) -> DataFrame:
-    return zones.net_generation(*read_inputs(spark, data_dir, "fuel_generation", "areas", "code_lists"))
+def _generation_inputs(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    return read_inputs(spark, data_dir, "fuel_generation", "areas", "code_lists")
 
 
 def _balance(spark: SparkSession, data_dir: str, flows: DataFrame) -> DataFrame:
-    return balances.hourly_balance(_net_generation(spark, data_dir), demand_by_zone(spark, data_dir), flows)
+    generation = zones.hourly_net_generation(*_generation_inputs(spark, data_dir))
+    return balances.hourly_balance(generation, demand_by_zone(spark, data_dir), flows)

@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.functions.times import utc_midnight
@@ -25,16 +25,14 @@ class DayRange:
         """The window that a daily job reloads to pick up revised values."""
         return cls(run_day - timedelta(days_back), run_day + timedelta(days_forward))
 
-    def __contains__(self, day: date) -> bool:
-        return (self.first or date.min) <= day <= (self.last or date.max)
+    def covers(self, day: Column) -> Column:
+        """True where the date lies in the range."""
+        from_first = day >= self.first if self.first else F.lit(True)
+        return from_first & (day <= self.last) if self.last else from_first
 
-    def select(self, rows: DataFrame, day: str = "for_day") -> DataFrame:
-        """Keep the rows whose date column `day` lies in the range."""
-        if self.first:
-            rows = rows.where(F.col(day) >= self.first)
-        if self.last:
-            rows = rows.where(F.col(day) <= self.last)
-        return rows
+    def select(self, files: DataFrame) -> DataFrame:
+        """Keep the rows whose `for_day` lies in the range."""
+        return files.where(self.covers(F.col("for_day"))) if self.first or self.last else files
 
     def select_instants(self, rows: DataFrame, instant: str) -> DataFrame:
         """Keep the rows whose instant lies in the range's UTC days, by a filter that reaches the scan."""

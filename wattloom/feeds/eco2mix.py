@@ -13,7 +13,7 @@ from wattloom.sinks.specs import ByPeriod, TableSpec, columns
 from wattloom.sinks.tables import Load
 from wattloom.sinks.warehouse import Warehouse
 from wattloom.sources.archives import unpack
-from wattloom.sources.files import newest_files, select_files
+from wattloom.sources.files import Regions, in_regions, newest_files, select_files
 from wattloom.sources.text_files import (
     csv_rows_of,
     csv_text_of,
@@ -103,11 +103,12 @@ def land_archives(flat_files: DataFrame, warehouse: Warehouse, days: DayRange =
     return index.upsert(warehouse.files(DATASET).write(converted))
 
 
-def landed_csv_files(warehouse: Warehouse, days: DayRange = ALL_DAYS) -> DataFrame:
+def landed_csv_files(warehouse: Warehouse, days: DayRange = ALL_DAYS, regions: Regions = None) -> DataFrame:
     """The files that `land_archives` wrote, with the columns that `load_balances` needs."""
-    index = warehouse.table(CSV_INDEX)
-    listed = days.select(index.read(index.partitions(days), provenance=True))
-    named = listed.selectExpr("file_id", f"'{DATASET}' AS dataset", "for_day", "region", "region || '.csv' AS file_name", LOCATION)
+    listed = in_regions(warehouse.table(CSV_INDEX).read_days(days, provenance=True), regions)
+    named = listed.selectExpr(
+        "file_id", f"'{DATASET}' AS dataset", "for_day", "region", "region || '.csv' AS file_name", LOCATION
+    )
     return warehouse.files(DATASET).read(named).drop(LOCATION)
 
 
@@ -132,7 +133,9 @@ def read_balances(flat_files: DataFrame) -> DataFrame:
     """
     national = select_files(flat_files, DATASET).where(F.col("file_name") == f"{WHOLE_COUNTRY}.csv")
     placed = with_parsed(_read_rows(national), {"places": header_places(F.get("rows", 0), [*LABEL_HEADERS, *MEASURES])})
-    texts = F.transform(without_ends(F.col("rows"), 1), lambda row: F.transform(fields_at(row, F.col("places")), _given))
+    texts = F.transform(
+        without_ends(F.col("rows"), 1), lambda row: F.transform(fields_at(row, F.col("places")), _given)
+    )
     checked = flag(
         with_parsed(placed, {"lines": F.transform(texts, _typed_line)}),
         {
@@ -154,6 +157,12 @@ def load_balances(flat_files: DataFrame, warehouse: Warehouse, days: DayRange =
     return warehouse.table(BALANCES).upsert(read_balances(days.select(flat_files)))
 
 
+def load_archives(flat_files: DataFrame, warehouse: Warehouse, days: DayRange = ALL_DAYS) -> Load:
+    """Unpack the French generation mix archives, then load the national files among them."""
+    land_archives(flat_files, warehouse, days)
+    return load_balances(landed_csv_files(warehouse, days, [WHOLE_COUNTRY]), warehouse)
+
+
 def _read_rows(csv_files: DataFrame) -> DataFrame:
     return with_parsed(read_text(csv_files, "utf-8"), {"rows": csv_rows_of(F.col("text"))}).drop("text")
 

@@ -42,7 +42,12 @@ def inspect_files(xml_files: DataFrame) -> DataFrame:
     parsed = with_periods(documents, list(LAYOUTS)).withColumn("plants", plants_of(F.col("document")))
     counted = flag(with_parsed(parsed, {"row_count": F.expr(_ROW_COUNT)}), {NO_RECORDS: F.expr("row_count = 0")})
     return counted.withColumn("reason", F.when(known, F.col(PROBLEM)).otherwise(UNKNOWN_KIND)).selectExpr(
-        "file_id", "file_name", "doc_kind", f"{_STATUS} AS status", "IF(reason IS NULL, row_count, 0) AS row_count", "reason"
+        "file_id",
+        "file_name",
+        "doc_kind",
+        f"{_STATUS} AS status",
+        "IF(reason IS NULL, row_count, 0) AS row_count",
+        "reason",
     )
 
 

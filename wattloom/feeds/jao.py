@@ -52,10 +52,11 @@ def read_items(json_files: DataFrame) -> DataFrame:
         *PROVENANCE,
         "region AS resource",
         "try_variant_get(item, '$.id') AS given_id",
-        "map_filter(try_cast(item AS MAP<STRING, VARIANT>), (name, v) -> name != 'id' AND NOT is_variant_null(v)) AS members",
+        "try_cast(item AS MAP<STRING, VARIANT>) AS members",
     )
     item_id = F.expr("IF(schema_of_variant(given_id) = 'BIGINT', try_cast(given_id AS BIGINT), NULL)")
-    fields = F.when(item_id.isNotNull(), F.transform_values("members", lambda _, value: _classified(value)))
+    given = F.expr("map_filter(members, (name, value) -> name != 'id' AND NOT is_variant_null(value))")
+    fields = F.when(item_id.isNotNull(), F.transform_values(given, lambda _, value: _classified(value)))
     return members.select(*PROVENANCE, "resource", item_id.alias("id"), fields.alias("fields"))
 
 
@@ -72,7 +73,9 @@ def merge_resources(
     items.write.partitionBy("bucket").parquet(staging)
     staged = spark.read.schema(items.schema).parquet(staging)
 
-    found = staged.select("resource", F.explode_outer("fields").alias("field", "cell")).select("resource", "field", "cell.kind")
+    found = staged.select("resource", F.explode_outer("fields").alias("field", "cell")).select(
+        "resource", "field", "cell.kind"
+    )
     fields_of: dict[str, list[Field]] = defaultdict(list)
     for resource, field, kind in fetch_column_list(found.distinct()):
         fields_of[resource] += [(field, kind)] if kind else []
@@ -80,7 +83,9 @@ def merge_resources(
     def merge(resource: str) -> tuple[str, Load]:
         table = resource_table(warehouse, resource)
         own = staged.where((F.col("bucket") == F.xxhash64(F.lit(resource))) & (F.col("resource") == resource))
-        return resource, table.upsert(own.select("id", *_typed_columns(table, sorted(fields_of[resource])), *PROVENANCE))
+        return resource, table.upsert(
+            own.select("id", *_typed_columns(table, sorted(fields_of[resource])), *PROVENANCE)
+        )
 
     return dict(side_by_side(spark, merge, sorted(fields_of)))
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattloom.feeds.omie.results import CURVES, FIRST_EDITION, Months, in_months, read_curves, replace_months
+from wattloom.feeds.omie.results import FIRST_EDITION, Months, in_months, read_curves, replace_curves
 from wattloom.operators.records import PROBLEM, keep_winners
 from wattloom.sinks.file_store import LOCATION, safe_name
 from wattloom.sinks.specs import ByPeriod, TableSpec
@@ -47,4 +47,4 @@ def load_month_archives(flat_files: DataFrame, warehouse: Warehouse, months: Mon
     members = land_archives(flat_files, warehouse, months).table.read(provenance=True)
     curves = members.where((F.col("endpoint") == CURVES_ENDPOINT) & F.col("member_name").endswith(FIRST_EDITION))
     listed = in_months(curves, months).select("file_id", "for_day", LOCATION)
-    return replace_months(listed, lambda files: read_curves(warehouse.files(FILE_TREE).read(files)), warehouse, CURVES)
+    return replace_curves(read_curves(warehouse.files(FILE_TREE).read(listed)), listed, warehouse)

@@ -14,7 +14,7 @@ _MARKET_HOUR = [Field("year", to_int), Field("month", to_int), Field("day", to_i
 CURVES = Delimited(
     [
         Field("hour_ending", to_int),
-        Field("market_day", partial(to_day, pattern="dd/MM/yyyy")),
+        Field("for_day", partial(to_day, pattern="dd/MM/yyyy")),
         Field("country"),
         Field("unit_code"),
         Field("offer_type"),
@@ -47,7 +47,13 @@ MARGINAL_PRICES = Delimited(
 )
 
 TOTALS = Delimited(
-    [Field("code"), Field("field"), Field("country"), *(Field(name, to_spanish_number) for name in HOUR_COLUMNS), UNUSED],
+    [
+        Field("code"),
+        Field("field"),
+        Field("country"),
+        *(Field(name, to_spanish_number) for name in HOUR_COLUMNS),
+        UNUSED,
+    ],
     ENCODING,
     title_lines=3,
     footer_lines=1,

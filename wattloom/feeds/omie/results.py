@@ -1,7 +1,7 @@
 """Day-ahead market results: bid curves, unit schedules, marginal prices and totals by technology.
 
-Their lines have no key, so a table is replaced a month at a time: the month that a file was
-downloaded for, its `partition_month` as yyyyMM.
+Their lines have no key, so loads replace rows by where they came from: the curves a whole month at a
+time, the others file by file. The day and month of a file are those that it was downloaded for.
 """
 
 from collections.abc import Callable, Sequence
@@ -12,12 +12,13 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wattloom.days import ALL_DAYS, DayRange
 from wattloom.feeds.omie import layouts
 from wattloom.functions.parsing import calendar_day
 from wattloom.functions.times import HOUR, MADRID, local_hour_start, plus_seconds
 from wattloom.operators.records import PROBLEM, PROVENANCE, flag, keep_where
-from wattloom.sinks.specs import ByValue, TableSpec, columns
-from wattloom.sinks.tables import Load
+from wattloom.sinks.specs import ByPeriod, ByValue, TableSpec, columns
+from wattloom.sinks.tables import Load, Table
 from wattloom.sinks.warehouse import Warehouse
 from wattloom.sources.files import newest_files
 from wattloom.sources.text_files import Delimited, read_delimited
@@ -27,33 +28,33 @@ SCHEDULE_DATASETS = ("omie_pdbc", "omie_pdbf")
 # A file's extension is its edition; only the first edition of the curves is loaded.
 FIRST_EDITION = ".1"
 
-_BY_MONTH = ByValue("partition_month")
 _BY_HOUR = ("for_day", "hour_ending")
+_DOWNLOAD = ("dataset", "download_day", "file_name")
 
 CURVES = TableSpec(
     "omie_curves",
     columns("""partition_month string, for_day date, hour_ending int, country string, unit_code string,
         offer_type string, volume double, price double, bid_offer string"""),
-    partitioning=_BY_MONTH,
-    sorted_by=_BY_HOUR,
+    partitioning=ByValue("partition_month"),
+    arrives_grouped=True,
 )
 SCHEDULES = TableSpec(
     "omie_unit_schedules",
     columns("""schedule string, for_day date, hour_ending int, unit_code string, assigned_energy double,
         bilateral_counterparty_id string, offer_type int, offer_code bigint"""),
-    partitioning=_BY_MONTH,
-    sorted_by=_BY_HOUR,
+    partitioning=ByPeriod("download_day", "month"),
+    arrives_grouped=True,
 )
 MARGINAL_PRICES = TableSpec(
     "omie_marginal_prices",
     columns("for_day date, hour_ending int, for_date timestamp, pt double, es double"),
-    partitioning=_BY_MONTH,
+    partitioning=ByPeriod("download_day", "year"),
     sorted_by=_BY_HOUR,
 )
 TOTALS = TableSpec(
     "omie_market_totals",
     columns("for_day date, code string, field string, country string, hour_ending int, value double"),
-    partitioning=_BY_MONTH,
+    partitioning=ByPeriod("download_day", "year"),
     sorted_by=_BY_HOUR,
 )
 
@@ -87,8 +88,8 @@ def curve_files(flat_files: DataFrame) -> DataFrame:
 
 def read_curves(files: DataFrame) -> DataFrame:
     """One record per step of a unit's offered or matched curve. Lines without volume are filler."""
-    lines = _read_lines(files, layouts.CURVES).withColumn("for_day", F.col("market_day"))
-    return _as_batch(keep_where(lines, F.isnotnull("volume")), CURVES)
+    lines = read_delimited(files.select("file_id", _partition_month(), "content"), layouts.CURVES)
+    return keep_where(lines, F.isnotnull("volume")).select(*PROVENANCE, *CURVES.columns)
 
 
 def read_schedules(files: DataFrame) -> DataFrame:
@@ -113,45 +114,66 @@ def read_totals(files: DataFrame) -> DataFrame:
     """One record per technology, country and hour that has a value."""
     hours = F.when(F.isnull(PROBLEM), F.array(*layouts.HOUR_COLUMNS))
     cells = _read_lines(files, layouts.TOTALS).select("*", F.posexplode_outer(hours).alias("hour", "value"))
-    return _as_batch(keep_where(cells, F.isnotnull("value")).withColumn("hour_ending", F.expr("hour + 1")), TOTALS)
+    placed = {"for_day": F.col("download_day"), "hour_ending": F.expr("hour + 1")}
+    return _as_batch(keep_where(cells, F.isnotnull("value")).withColumns(placed), TOTALS)
 
 
 def load_curves(flat_files: DataFrame, warehouse: Warehouse, months: Months = None) -> Load:
     """Replace months of the Iberian bid curves from loose daily files."""
-    return replace_months(curve_files(in_months(flat_files, months)), read_curves, warehouse, CURVES)
+    files = curve_files(in_months(flat_files, months))
+    return replace_curves(read_curves(files), files, warehouse)
 
 
-def load_schedules(flat_files: DataFrame, warehouse: Warehouse, months: Months = None) -> Load:
-    """Replace months of both Iberian unit schedules."""
-    files = last_downloads(in_months(flat_files, months), *SCHEDULE_DATASETS)
-    return replace_months(files, read_schedules, warehouse, SCHEDULES)
+def replace_curves(curves: DataFrame, files: DataFrame, warehouse: Warehouse) -> Load:
+    """Replace every month that one of the files is for, even if it no longer has any curve."""
+    table = warehouse.table(CURVES)
+    months = files.select(_partition_month()).distinct().collect() if table.exists() else []
+    return table.replace_partitions(curves, emptied=[month for (month,) in months])
 
 
-def load_marginal_prices(flat_files: DataFrame, warehouse: Warehouse, months: Months = None) -> Load:
-    """Replace months of the cleared Iberian prices."""
-    files = last_downloads(in_months(flat_files, months), "omie_marginalpdbc")
-    return replace_months(files, read_marginal_prices, warehouse, MARGINAL_PRICES)
+def load_schedules(flat_files: DataFrame, warehouse: Warehouse, days: DayRange = ALL_DAYS) -> Load:
+    """Load both Iberian unit schedules."""
+    return _replace_files(
+        last_downloads(days.select(flat_files), *SCHEDULE_DATASETS), read_schedules, warehouse.table(SCHEDULES)
+    )
 
 
-def load_totals(flat_files: DataFrame, warehouse: Warehouse, months: Months = None) -> Load:
-    """Replace months of the Iberian market totals by technology."""
-    files = last_downloads(in_months(flat_files, months), "omie_pdbc_stota")
-    return replace_months(files, read_totals, warehouse, TOTALS)
+def load_marginal_prices(flat_files: DataFrame, warehouse: Warehouse, days: DayRange = ALL_DAYS) -> Load:
+    """Load the cleared Iberian prices."""
+    files = last_downloads(days.select(flat_files), "omie_marginalpdbc")
+    return _replace_files(files, read_marginal_prices, warehouse.table(MARGINAL_PRICES))
 
 
-def replace_months(files: DataFrame, read: Callable[[DataFrame], DataFrame], warehouse: Warehouse, spec: TableSpec) -> Load:
-    """Replace every month that has a file, even if its files no longer give a row."""
-    table = warehouse.table(spec)
-    months = files.select(_partition_month()).distinct().collect() if table.exists() else []
-    return table.replace_partitions(read(files), emptied=[month for (month,) in months])
+def load_totals(flat_files: DataFrame, warehouse: Warehouse, days: DayRange = ALL_DAYS) -> Load:
+    """Load the Iberian market totals by technology."""
+    return _replace_files(
+        last_downloads(days.select(flat_files), "omie_pdbc_stota"), read_totals, warehouse.table(TOTALS)
+    )
+
+
+def _replace_files(files: DataFrame, read: Callable[[DataFrame], DataFrame], table: Table) -> Load:
+    """Put the rows of the files in place of those from any other download of them."""
+    downloads = _with_download_day(files).select(*_DOWNLOAD)
+    first, last = downloads.agg(
+        F.min("download_day"), F.max("download_day")
+    ).first() if table.exists() else (None, None)
+    if first is None:
+        return table.replace_partitions(read(files))
+    return table.rewrite_days(
+        DayRange(first, last), read(files), lambda stored: stored.join(downloads, list(_DOWNLOAD), "left_anti")
+    )
 
 
 def _partition_month() -> Column:
-    return F.date_format("for_day", "yyyyMM")
+    return F.date_format("for_day", "yyyyMM").alias("partition_month")
+
+
+def _with_download_day(files: DataFrame) -> DataFrame:
+    return files.withColumnRenamed("for_day", "download_day")
 
 
 def _read_lines(files: DataFrame, layout: Delimited) -> DataFrame:
-    return read_delimited(files.withColumn("partition_month", _partition_month()), layout)
+    return read_delimited(_with_download_day(files), layout)
 
 
 def _with_market_day(lines: DataFrame) -> DataFrame:
@@ -160,4 +182,4 @@ def _with_market_day(lines: DataFrame) -> DataFrame:
 
 
 def _as_batch(lines: DataFrame, spec: TableSpec) -> DataFrame:
-    return lines.select(*dict.fromkeys([*PROVENANCE, "partition_month", *spec.columns]))
+    return lines.select(*PROVENANCE, *_DOWNLOAD, *spec.columns)

@@ -83,6 +83,11 @@ def eco2mix_balances_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return eco2mix.load_balances(_flat(spark, data_dir), Warehouse.scratch(spark)).table.read()
 
 
+def eco2mix_archive_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The French national balance, all the way from the downloaded archives."""
+    return eco2mix.load_archives(_flat(spark, data_dir), Warehouse.scratch(spark)).table.read()
+
+
 def rte_unit_generation_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """French generation per unit."""
     return rte.load_unit_generation(_json(spark, data_dir), Warehouse.scratch(spark)).table.read()

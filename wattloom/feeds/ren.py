@@ -33,7 +33,12 @@ HYDRO_TYPES = ("reservoir", "run_of_river", "small_hydro", "total_hydro")
 PERCENT_LINE = "[%]"
 # The series of the hydro chart, and their columns. The pumping series is sent without a name.
 PUMPING = "Pumping"
-HYDRO_SERIES = {PUMPING: "pumped_storage", "Small Hydro": "small_hydro", "Run-of-River": "run_of_river", "Reservoirs": "reservoir"}
+HYDRO_SERIES = {
+    PUMPING: "pumped_storage",
+    "Small Hydro": "small_hydro",
+    "Run-of-River": "run_of_river",
+    "Reservoirs": "reservoir",
+}
 
 WATER_BALANCE = TableSpec(
     "ren_water_balance",
@@ -42,7 +47,9 @@ WATER_BALANCE = TableSpec(
     ByPeriod("for_day", "year"),
 )
 CAPACITY = TableSpec(
-    "ren_capacity", columns("for_day date, field string, capacity double"), ("for_day", "field"), ByPeriod("for_day", "year")
+    "ren_capacity", columns(
+        "for_day date, field string, capacity double"
+    ), ("for_day", "field"), ByPeriod("for_day", "year")
 )
 POWER_BALANCE = TableSpec(
     "ren_power_balance",
@@ -90,7 +97,9 @@ def read_power_balance(flat_files: DataFrame) -> DataFrame:
     placed = with_parsed(files, {"places": header_places(header, POWER_BALANCE.columns), "width": F.size(header)})
     valid = flag(placed, {invalid("a header is missing"): F.expr("coalesce(array_min(places), -1) < 0")})
     lines = unnest(valid, without_ends(F.col("lines"), _POWER_TITLE_LINES + 1), "line")
-    split = flag(with_parsed(lines, {"given": F.split("line", ";")}), {WRONG_FIELD_COUNT: F.expr("size(given) != width")})
+    split = flag(
+        with_parsed(lines, {"given": F.split("line", ";")}), {WRONG_FIELD_COUNT: F.expr("size(given) != width")}
+    )
     ordered = with_parsed(split, {"fields": fields_at(F.col("given"), F.col("places"))})
     return type_fields(ordered, _POWER_FIELDS).select(*PROVENANCE, *POWER_BALANCE.columns)
 
@@ -103,7 +112,9 @@ def read_hydro(json_files: DataFrame) -> DataFrame:
     charts = parse_json(select_files(json_files, "ren_hydro"), array_of(object_of(["name", "data"])), "series")
     typed = F.transform(
         "payload",
-        lambda each: F.struct(F.coalesce(each["name"], F.lit(PUMPING)).alias("name"), _numbers(each["data"]).alias("data")),
+        lambda each: F.struct(
+            F.coalesce(each["name"], F.lit(PUMPING)).alias("name"), _numbers(each["data"]).alias("data")
+        ),
     )
     last_of_each_name = F.expr("filter(reverse(sent), (s, i) -> array_position(reverse(sent.name), s.name) = i + 1)")
     checked = flag(
@@ -149,4 +160,6 @@ def load_hydro(json_files: DataFrame, warehouse: Warehouse, days: DayRange = ALL
 
 def _numbers(text: Column) -> Column:
     """A JSON array of numbers and nulls, or null if the text is anything else."""
-    return F.from_json(F.when(text.rlike(r'^\s*\[[^\[\]"]*+\]\s*$'), text), "ARRAY<DOUBLE>", {"allowNonNumericNumbers": "false"})
+    return F.from_json(
+        F.when(text.rlike(r'^\s*\[[^\[\]"]*+\]\s*$'), text), "ARRAY<DOUBLE>", {"allowNonNumericNumbers": "false"}
+    )

@@ -19,7 +19,6 @@ from wattloom.operators.records import (
     REPEATED_KEY,
     flag,
     invalid,
-    keep_where,
     unnest,
     usable,
     with_parsed,
@@ -49,13 +48,13 @@ GENERATION_15MIN = TableSpec(
     "rte_generation_15min",
     _VALUE | columns("production_type string, production_subtype string"),
     ("start_date", "production_type", "production_subtype"),
-    ByPeriod("start_date", "month"),
+    ByPeriod("start_date", "year"),
 )
 GENERATION_BY_TYPE = TableSpec(
     "rte_generation_by_type",
     {"production_type": "string"} | _VALUE,
     ("start_date", "production_type"),
-    ByPeriod("start_date", "month"),
+    ByPeriod("start_date", "year"),
 )
 CONSUMPTION = TableSpec(
     "rte_consumption",
@@ -67,14 +66,16 @@ PHYSICAL_FLOWS = TableSpec(
     "rte_physical_flows",
     columns("counterparty string, for_date timestamp, imports double, exports double, net_imports double"),
     ("for_date", "counterparty"),
-    ByPeriod("for_date", "month"),
+    ByPeriod("for_date", "year"),
 )
 
 
 def read_unit_generation(json_files: DataFrame) -> DataFrame:
     """Generation per unit, trimmed to the day that was asked for."""
     unit = {"unit": object_of(["eic_code", "name", "production_type"])}
-    series = _read_series(select_files(json_files, "rte_units"), "actual_generations_per_unit", object_of((), unit | _VALUES))
+    series = _read_series(
+        select_files(json_files, "rte_units"), "actual_generations_per_unit", object_of((), unit | _VALUES)
+    )
     labels = {
         "production_type": "series.unit.production_type",
         "unit_name": "series.unit.name",
@@ -115,8 +116,9 @@ def read_physical_flows(json_files: DataFrame) -> DataFrame:
     values = _read_values(series, {"counterparty": "region", "inward": f"series.receiver_country_name <=> '{HOME}'"})
     instants = (
         flag(values, {NULL_KEY: F.isnull("start_date")})
+        .withColumns({"for_date": F.col("start_date"), "apart": F.nvl2(PROBLEM, "row_no", F.lit(None))})
         .repartition("file_id")
-        .groupBy("file_id", PROBLEM, "counterparty", F.col("start_date").alias("for_date"))
+        .groupBy("file_id", PROBLEM, "apart", "counterparty", "for_date")
         .agg(
             F.min("row_no").alias("row_no"),
             F.expr("max(value) FILTER (WHERE inward)").alias("imports"),
@@ -126,7 +128,7 @@ def read_physical_flows(json_files: DataFrame) -> DataFrame:
     )
     ambiguous = F.max("given").over(Window.partitionBy("file_id")) > 1
     checked = flag(instants, {invalid("a direction has two values for one instant"): ambiguous})
-    return checked.withColumn("net_imports", F.expr("imports - exports")).drop("given")
+    return checked.withColumn("net_imports", F.expr("imports - exports")).drop("apart", "given")
 
 
 def consolidated_consumption(json_files: DataFrame) -> DataFrame:

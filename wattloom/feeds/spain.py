@@ -29,11 +29,12 @@ INDICATORS = TableSpec(
     ByPeriod("for_date", "month"),
     precedence="file_id DESC, row_no DESC",
 )
-CATALOGUE = TableSpec("esios_catalogue", columns("indicator_id int, short_name string, long_name string, description string"))
-
-_INDICATOR = columns(
-    "id int, short_name string, composited boolean, step_type string, disaggregated boolean, values_updated_at timestamp"
+CATALOGUE = TableSpec(
+    "esios_catalogue", columns("indicator_id int, short_name string, long_name string, description string")
 )
+
+_INDICATOR = columns("""id int, short_name string, composited boolean, step_type string, disaggregated boolean,
+    values_updated_at timestamp""")
 _VALUE = columns("value double, datetime string, datetime_utc timestamp, geo_id bigint, geo_name string")
 # Demand, wind, nuclear, hydro, solar and international exchanges.
 _BALANCE_MEASURES = dict.fromkeys(("dem", "eol", "nuc", "hid", "sol", "inter"), "double")
@@ -43,12 +44,18 @@ def read_indicators(json_files: DataFrame, code_lists: DataFrame, groups: Sequen
     """One record per value of the indicators that list 'esios_group' puts in one of the groups."""
     schema = object_of(_INDICATOR, {"values": array_of(object_of(_VALUE))})
     responses = parse_json(select_files(json_files, "esios_indicator"), schema, "indicator")
-    indicators = responses.withColumns(read_fields("payload", _INDICATOR)).select(*PROVENANCE, *_INDICATOR, "payload.values")
+    indicators = responses.withColumns(read_fields("payload", _INDICATOR)).select(
+        *PROVENANCE, *_INDICATOR, "payload.values"
+    )
     members = code_lists.where((F.col("list_name") == "esios_group") & F.col("meaning").isin(*groups))
     listed = indicators.join(members.select("code").distinct(), F.expr("CAST(id AS STRING) = code"), "left")
-    values = with_parsed(unnest(keep_where(listed, F.isnotnull("code")), "values", "entry"), read_fields("entry", _VALUE))
+    values = with_parsed(
+        unnest(keep_where(listed, F.isnotnull("code")), "values", "entry"), read_fields("entry", _VALUE)
+    )
     renamed = values.withColumnsRenamed({"id": "indicator_id", "datetime_utc": "for_date"})
-    return renamed.withColumn("for_date_cet", to_written_time(F.col("datetime"))).select(*PROVENANCE, *INDICATORS.columns)
+    return renamed.withColumn("for_date_cet", to_written_time(F.col("datetime"))).select(
+        *PROVENANCE, *INDICATORS.columns
+    )
 
 
 def indicator_values(json_files: DataFrame, code_lists: DataFrame, groups: Sequence[str] = DEFAULT_GROUPS) -> DataFrame:
@@ -97,6 +104,8 @@ def day_balances(json_files: DataFrame) -> DataFrame:
 
 
 def _read_catalogues(files: DataFrame) -> DataFrame:
-    entries = read_json_records(files, columns("id int, short_name string, name string, description string"), "indicators")
+    entries = read_json_records(
+        files, columns("id int, short_name string, name string, description string"), "indicators"
+    )
     renamed = entries.withColumnsRenamed({"id": "indicator_id", "name": "long_name"})
     return renamed.withColumn("description", strip_markup(F.col("description")))

@@ -25,7 +25,7 @@ GENERATION_PRIORITY = {
     "B20": ("entsoe", "elia_rt"),
 }
 
-_NATIONAL_SOURCES = ("elia_rt", "elia_da", "elia_rt_wind", "elia_rt_solar")
+NATIONAL_SOURCES = ("elia_rt", "elia_da", "elia_rt_wind", "elia_rt_solar")
 
 
 def reconciled_demand(zone_demand: DataFrame, belgian_loads: DataFrame) -> DataFrame:
@@ -33,21 +33,27 @@ def reconciled_demand(zone_demand: DataFrame, belgian_loads: DataFrame) -> DataF
     european = zone_demand.where(f"bidding_zone = '{BELGIUM}'").selectExpr("for_date", "load_mw AS entsoe")
     national = belgian_loads.selectExpr("for_date", "grid_load AS elia_grid_load", "total_load AS elia_total_load")
     chosen = first_available(["entsoe", "elia_total_load"])
-    return european.join(national, "for_date", "left").withColumns({"demand": chosen["value"], "data_source": chosen["source"]})
+    return european.join(national, "for_date", "left").withColumns(
+        {"demand": chosen["value"], "data_source": chosen["source"]}
+    )
+
+
+def national_hours(generation_sources: DataFrame) -> DataFrame:
+    """The hourly mean of each national source per fuel type."""
+    quarters = generation_sources.withColumnsRenamed({"elia_rt_generation": "elia_rt", "elia_da_generation": "elia_da"})
+    return hourly_means(quarters, ["psr_type"], NATIONAL_SOURCES)
 
 
 def reconciled_generation(net_generation: DataFrame, generation_sources: DataFrame) -> DataFrame:
     """Belgian generation per fuel by `GENERATION_PRIORITY`; a fuel without a rule gets no value and no source."""
     european = net_generation.where(f"bidding_zone = '{BELGIUM}'").withColumnRenamed("generation_mw", "entsoe")
-    quarters = generation_sources.withColumnsRenamed({"elia_rt_generation": "elia_rt", "elia_da_generation": "elia_da"})
-    national = hourly_means(quarters, ["psr_type"], _NATIONAL_SOURCES)
     chosen = first_available_by_code("psr_type", GENERATION_PRIORITY)
-    return european.join(national, ["psr_type", "for_date"], "left").select(
+    return european.join(national_hours(generation_sources), ["psr_type", "for_date"], "left").select(
         "bidding_zone",
         "psr_type",
         "for_date",
         "entsoe",
-        *_NATIONAL_SOURCES,
+        *NATIONAL_SOURCES,
         chosen["value"].alias("generation_mw"),
         chosen["source"].alias("generation_source"),
     )

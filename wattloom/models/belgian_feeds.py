@@ -19,7 +19,7 @@ WIND, SOLAR = "wind_generation_hist", "solar_generation_hist"
 SOLAR_TYPE, OFFSHORE_TYPE, ONSHORE_TYPE = "B16", "B18", "B19"
 
 FUEL_PIVOTS = {
-    dataset: TableSpec(f"{dataset}_wide", partitioning=ByPeriod("for_date", "month"), sorted_by=("psr_type", "for_date"))
+    dataset: TableSpec(f"{dataset}_wide", partitioning=ByPeriod("for_date", "year"), sorted_by=("psr_type", "for_date"))
     for dataset in (REAL_TIME, DAY_AHEAD)
 }
 
@@ -27,7 +27,9 @@ _WIND_SERIES = ("offshoreonshore", "region", "gridconnectiontype")
 _RENEWABLE_MEASURES = ("measured", *FORECASTS, "monitoredcapacity", "loadfactor")
 
 
-def quarter_hours(readings: DataFrame, datasets: Sequence[str], series: Sequence[str], columns: Sequence[str]) -> DataFrame:
+def quarter_hours(
+    readings: DataFrame, datasets: Sequence[str], series: Sequence[str], columns: Sequence[str]
+) -> DataFrame:
     """The current reading per dataset, series and instant (`for_date`), if it is a quarter-hour one.
 
     The resolution is tested last, so that a newer reading of another resolution withdraws an older one.
@@ -41,7 +43,9 @@ def quarter_hours(readings: DataFrame, datasets: Sequence[str], series: Sequence
 def fuel_generation(readings: DataFrame, code_lists: DataFrame) -> DataFrame:
     """Real-time and day-ahead generation per fuel code of the feed; an unmapped code has no `psr_type`."""
     measure = F.expr(f"IF(dataset = '{REAL_TIME}', generatedpower, dayaheadgenerationschedule)")
-    current = quarter_hours(readings.withColumn("generation", measure), [REAL_TIME, DAY_AHEAD], ["fuelcode"], ["generation"])
+    current = quarter_hours(
+        readings.withColumn("generation", measure), [REAL_TIME, DAY_AHEAD], ["fuelcode"], ["generation"]
+    )
     mapped = with_meaning(current, "fuelcode", first_entries(code_lists, "elia_fuel"), "psr_type", "left")
     return mapped.selectExpr("dataset", "for_date", "fuelcode AS elia_fuel_code", "psr_type", "generation")
 
@@ -72,7 +76,9 @@ def fuel_pivot_cells(real_time_pivot: DataFrame, day_ahead_pivot: DataFrame) ->
 def fuel_pivot_totals(real_time_pivot: DataFrame, day_ahead_pivot: DataFrame) -> DataFrame:
     """The totals of both fuel pivots, which can stand in for `fuel_generation` in `generation_sources`."""
     pivots = {REAL_TIME: real_time_pivot, DAY_AHEAD: day_ahead_pivot}
-    totals = {name: wide.selectExpr("for_date", "psr_type", "total_generation AS generation") for name, wide in pivots.items()}
+    totals = {
+        name: wide.selectExpr("for_date", "psr_type", "total_generation AS generation") for name, wide in pivots.items()
+    }
     return stack_named(totals, "dataset")
 
 

@@ -45,7 +45,9 @@ def elia_fuel_pivots(spark: SparkSession, data_dir: str) -> DataFrame:
         table = warehouse.table(belgian_feeds.FUEL_PIVOTS[dataset])
         return table.overwrite(belgian_feeds.fuel_pivot(fuels, dataset)).table.read()
 
-    return belgian_feeds.fuel_pivot_cells(*side_by_side(spark, store, [belgian_feeds.REAL_TIME, belgian_feeds.DAY_AHEAD]))
+    return belgian_feeds.fuel_pivot_cells(
+        *side_by_side(spark, store, [belgian_feeds.REAL_TIME, belgian_feeds.DAY_AHEAD])
+    )
 
 
 def elia_renewables_staging(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +69,9 @@ def elia_generation_multisource(spark: SparkSession, data_dir: str) -> DataFrame
     """The four Belgian generation feeds side by side, per fuel type and quarter-hour."""
     readings, code_lists = read_inputs(spark, data_dir, "belgian_readings", "code_lists")
     fuels = belgian_feeds.fuel_generation(readings, code_lists)
-    return belgian_feeds.generation_sources(fuels, belgian_feeds.wind_totals(readings), belgian_feeds.solar_totals(readings))
+    return belgian_feeds.generation_sources(
+        fuels, belgian_feeds.wind_totals(readings), belgian_feeds.solar_totals(readings)
+    )
 
 
 def elia_demand(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,6 +103,16 @@ def physical_flows_netted(spark: SparkSession, data_dir: str) -> DataFrame:
     return transmission.netted_flows(*read_inputs(spark, data_dir, "border_exchanges", "areas"), ["physical_flow"])
 
 
+def da_comex_netted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hourly net day-ahead schedule between each pair of zones, in both directions."""
+    return transmission.netted_flows(*read_inputs(spark, data_dir, "border_exchanges", "areas"), ["da_comex"])
+
+
+def da_total_comex_netted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hourly net total schedule between each pair of zones, in both directions."""
+    return transmission.netted_flows(*read_inputs(spark, data_dir, "border_exchanges", "areas"), ["da_total_comex"])
+
+
 def historic_transmission(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly net day-ahead schedules, total schedules and physical flows in one history."""
     return transmission.netted_flows(*read_inputs(spark, data_dir, "border_exchanges", "areas"))

@@ -24,17 +24,27 @@ FLOW_TYPES = {
     "physical_flow": "crossborder_flows",
 }
 # The bidding zone of each control area that borders on Belgium.
-NEIGHBOUR_ZONES = {"France": "FR", "Germany": "DE_LU", "Luxembourg": "DE_LU", "Netherlands": "NL", "UnitedKingdom": "GB"}
+NEIGHBOUR_ZONES = {
+    "France": "FR",
+    "Germany": "DE_LU",
+    "Luxembourg": "DE_LU",
+    "Netherlands": "NL",
+    "UnitedKingdom": "GB",
+}
 
 
 def named_exchanges(border_exchanges: DataFrame, areas: DataFrame, exchange_types: Sequence[str]) -> DataFrame:
     """Current exchanges of some types, with sender and receiver by name; an unlisted zone is null."""
     chosen = border_exchanges.where(F.col("exchange_type").isin(*exchange_types))
     current = current_rows(chosen, KEYS["border_exchanges"], ["value"])
-    return with_zone_name(with_zone_name(current, "out_domain", areas, SENDER, "left"), "in_domain", areas, RECEIVER, "left")
+    return with_zone_name(
+        with_zone_name(current, "out_domain", areas, SENDER, "left"), "in_domain", areas, RECEIVER, "left"
+    )
 
 
-def netted_flows(border_exchanges: DataFrame, areas: DataFrame, flow_types: Sequence[str] = tuple(FLOW_TYPES)) -> DataFrame:
+def netted_flows(
+    border_exchanges: DataFrame, areas: DataFrame, flow_types: Sequence[str] = tuple(FLOW_TYPES)
+) -> DataFrame:
     """The net flow per kind, hour and pair of zones, in both directions."""
     flow_type_of = {FLOW_TYPES[flow_type]: flow_type for flow_type in flow_types}
     exchanges = named_exchanges(border_exchanges, areas, list(flow_type_of))
@@ -56,6 +66,8 @@ def belgian_border_flows(readings: DataFrame) -> DataFrame:
 def reconciled_flows(european_flows: DataFrame, belgian_flows: DataFrame) -> DataFrame:
     """Physical flows of both sources, the European one preferred, with the `data_source` of each value."""
     sources = {"entsoe": european_flows, "elia": belgian_flows}
-    merged = full_merge([flows.selectExpr(*BORDER_HOUR, f"value AS {name}") for name, flows in sources.items()], BORDER_HOUR)
+    merged = full_merge(
+        [flows.selectExpr(*BORDER_HOUR, f"value AS {name}") for name, flows in sources.items()], BORDER_HOUR
+    )
     chosen = first_available(list(sources))
     return merged.withColumns({"value": chosen["value"], "data_source": chosen["source"]})

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wattloom.functions.times import utc_hour
 from wattloom.operators.dedupe import current_rows
 from wattloom.operators.lookups import first_entries, with_meaning, with_zone_name
 from wattloom.sinks.specs import ByPeriod, TableSpec
@@ -19,7 +20,13 @@ _SIGNED_MW = "IF(flow_type = 'generation', generation_mw, 0 - generation_mw)"
 def signed_generation(generation: DataFrame, areas: DataFrame, code_lists: DataFrame) -> DataFrame:
     """Keyed generation rows of known zones and fuels, named, with everything but generation negated."""
     return _with_names(generation, areas, code_lists).selectExpr(
-        "bidding_zone_code", "psr_type", "bidding_zone", "fuel", "flow_type", "for_date", f"{_SIGNED_MW} AS generation_mw"
+        "bidding_zone_code",
+        "psr_type",
+        "bidding_zone",
+        "fuel",
+        "flow_type",
+        "for_date",
+        f"{_SIGNED_MW} AS generation_mw",
     )
 
 
@@ -31,6 +38,20 @@ def net_generation(fuel_generation: DataFrame, areas: DataFrame, code_lists: Dat
     return named.select("bidding_zone_code", "bidding_zone", "psr_type", "fuel", "for_date", "generation_mw")
 
 
+def hourly_net_generation(fuel_generation: DataFrame, areas: DataFrame, code_lists: DataFrame) -> DataFrame:
+    """The hourly means of `net_generation` per zone name and fuel.
+
+    Once revisions are gone, a zone's hour holds only a few rows per listed fuel. Rows are clustered by
+    it once, so that netting, averaging and any later step per zone and hour need no shuffle of their own.
+    """
+    current = current_rows(fuel_generation, KEYS["fuel_generation"], ["generation_mw"])
+    signed = signed_generation(current, areas, code_lists).withColumnRenamed("for_date", "instant")
+    hours = signed.withColumn("for_date", utc_hour("instant")).repartition("bidding_zone", "for_date")
+    fuel_hour = ["bidding_zone", "psr_type", "for_date"]
+    net = hours.groupBy(*fuel_hour, "instant").agg(F.sum("generation_mw").alias("generation_mw"))
+    return net.groupBy(*fuel_hour).agg(F.avg("generation_mw").alias("generation_mw"))
+
+
 def demand(zone_demand: DataFrame, areas: DataFrame) -> DataFrame:
     """Current demand of each known zone, at the zone's own resolution."""
     current = current_rows(zone_demand, KEYS["zone_demand"], ["load_mw"])
@@ -55,4 +76,6 @@ def _with_zone(rows: DataFrame, code: str, areas: DataFrame) -> DataFrame:
 
 
 def _with_names(generation: DataFrame, areas: DataFrame, code_lists: DataFrame) -> DataFrame:
-    return with_meaning(_with_zone(generation, "bidding_zone", areas), "psr_type", first_entries(code_lists, "psr_type"), "fuel")
+    return with_meaning(
+        _with_zone(generation, "bidding_zone", areas), "psr_type", first_entries(code_lists, "psr_type"), "fuel"
+    )

@@ -14,9 +14,11 @@ _HOUR_MICROS = HOUR * 1_000_000
 
 def join_covered(intervals: DataFrame, points: DataFrame, key: str, start: str, end: str) -> DataFrame:
     """Pair each interval with the points of its key whose `for_date` it covers."""
-    days = points.withColumn("_day", F.unix_date(utc_day("for_date")))
-    pairs = _by_day(intervals, start, end).join(days, [key, "_day"])
-    return pairs.where(f"for_date >= {start} AND for_date < {end}").drop("_day")
+    same_day = F.col("_day") == F.unix_date(utc_day("for_date"))
+    covers = F.expr(f"_key = {key} AND for_date >= {start} AND for_date < {end}")
+    return _by_day(intervals, start, end).withColumnRenamed(key, "_key").join(
+        points, same_day & covers
+    ).drop("_key", "_day")
 
 
 def hourly_cover(intervals: DataFrame, key: str, start: str, end: str, value: str) -> DataFrame:

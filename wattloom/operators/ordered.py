@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 from wattloom.operators.reshape import stack
 
 
-def running_total(rows: DataFrame, key: Sequence[str], order: Column, value: str, total: str, band_width: float) -> DataFrame:
+def running_total(
+    rows: DataFrame, key: Sequence[str], order: Column, value: str, total: str, band_width: float
+) -> DataFrame:
     """Add `total`: the sum of `value` over the key's rows up to and including this one in numeric `order`.
 
     Each band of the order is summed on its own and then raised by the bands before it, so a large
-    group is split over as many tasks as it has bands. Keys and the order must not be null.
+    group is split over as many tasks as it has bands. Keys and the order must not be null. The rows are
+    read twice.
     """
     band = [*key, "_band"]
     banded = rows.withColumn("_band", F.floor(order / band_width))
@@ -28,7 +31,9 @@ def as_of_day(daily: DataFrame, changes: DataFrame, key: str, day: str, value: s
     Both inputs have at most one row per key and day, so the calendar bounds a key's rows. They are
     sorted into one time line, which avoids pairing every day with every change.
     """
-    timeline = stack([changes.selectExpr(key, day, value, "false AS _is_daily"), daily.withColumn("_is_daily", F.lit(True))])
+    timeline = stack(
+        [changes.selectExpr(key, day, value, "false AS _is_daily"), daily.withColumn("_is_daily", F.lit(True))]
+    )
     so_far = Window.partitionBy(key).orderBy(day, "_is_daily").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     carried = timeline.withColumn(value, F.last(value, ignorenulls=True).over(so_far))
     return carried.where("_is_daily").drop("_is_daily")

@@ -26,5 +26,7 @@ def resample(series: DataFrame, key: Sequence[str], periods: Sequence[str] = PER
     return (
         series.select(*key, "value", F.inline(F.array(*buckets)))
         .groupBy("time_trunc", *key, "period_start")
-        .agg(F.count("value").alias("value_count"), F.avg("value").alias("value_avg"), F.sum("value").alias("value_sum"))
+        .agg(
+            F.count("value").alias("value_count"), F.avg("value").alias("value_avg"), F.sum("value").alias("value_sum")
+        )
     )

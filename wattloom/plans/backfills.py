@@ -22,7 +22,7 @@ DEMAND_HISTORY = TableSpec(
     "demand_history",
     columns("for_day date, out_bidding_zone_mrid string, for_date timestamp, load_mw double, batch_id bigint"),
     KEYS["zone_demand"],
-    ByPeriod("for_day", "day"),
+    ByPeriod("for_day"),
     sorted_by=("out_bidding_zone_mrid", "for_date"),
 )
 
@@ -35,11 +35,15 @@ def missing_windows(file_tables: Mapping[str, DataFrame], days_per_request: int
     """
     feed = ["source", "dataset", "region"]
     has_content = "coalesce(octet_length(content) > 0, false) AS has_content"
-    files = stack_named({name: rows.selectExpr(*feed[1:], "for_day", has_content) for name, rows in file_tables.items()}, "source")
+    files = stack_named(
+        {name: rows.selectExpr(*feed[1:], "for_day", has_content) for name, rows in file_tables.items()}, "source"
+    )
     days = files.groupBy(*feed, "for_day").agg(F.bool_or("has_content").alias("present"))
 
     in_order = Window.partitionBy(*feed).orderBy("for_day")
-    last_present = F.max(F.when(F.col("present"), F.col("for_day"))).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    last_present = F.max(F.when(F.col("present"), F.col("for_day"))).over(
+        in_order.rowsBetween(Window.unboundedPreceding, -1)
+    )
     # A hole ends on the eve of a present day, or with the feed's last day.
     holes = days.select(
         *feed,
@@ -76,7 +80,9 @@ def backfill_demand(
     chosen = in_zones(days.select_instants(zone_demand, "for_date"), zone, areas, zone_names)
     current = _as_history(current_rows(chosen, DEMAND_HISTORY.key, ["load_mw", "batch_id"]))
     codes = areas.where(F.col("name").isin(*zone_names)).select("code").toDF(zone)
-    return warehouse.table(DEMAND_HISTORY).rewrite_days(days, current, kept=lambda stored: stored.join(codes, zone, "left_anti"))
+    return warehouse.table(DEMAND_HISTORY).rewrite_days(
+        days, current, kept=lambda stored: stored.join(codes, zone, "left_anti")
+    )
 
 
 def _as_history(demand: DataFrame) -> DataFrame:

@@ -21,7 +21,10 @@ def run_sql(spark: SparkSession, text: str, parameters: Mapping[str, object] | N
     for name in _TABLE_PARAMETER.findall(text):
         if name in parameters and not _is_table(spark, parameters[name]):
             raise ValueError(f"parameter {name} names no table: {parameters[name]!r}")
-    bound = {name: F.lit(list(value)) if isinstance(value, list | tuple | set) else value for name, value in parameters.items()}
+    bound = {
+        name: F.lit(list(value)) if isinstance(value, list | tuple | set) else value
+        for name, value in parameters.items()
+    }
     return spark.sql(text, args=bound)
 
 

@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattloom.days import DayRange
+from wattloom.days import ALL_DAYS, DayRange
 from wattloom.feeds import eco2mix, rte
 from wattloom.operators.reshape import stack_named
 from wattloom.session import side_by_side
@@ -26,7 +26,13 @@ def load_recent_french_days(
     days_forward: int = 0,
 ) -> dict[str, Load]:
     """Run all six French loads on the files for the days around `run_day`; other stored rows stay."""
-    days = DayRange.around(run_day, days_back, days_forward)
+    return load_french_days(json_files, flat_files, warehouse, DayRange.around(run_day, days_back, days_forward))
+
+
+def load_french_days(
+    json_files: DataFrame, flat_files: DataFrame, warehouse: Warehouse, days: DayRange = ALL_DAYS
+) -> dict[str, Load]:
+    """Run all six French loads side by side; one that fails does not hold up the others."""
     loads = {
         "eco2mix_balances_load": (eco2mix.load_balances, flat_files),
         "rte_unit_generation_load": (rte.load_unit_generation, json_files),
@@ -52,4 +58,6 @@ def daily_totals(loads: Mapping[str, Load]) -> DataFrame:
         return rows.select(spec.partitioning.day(rows).alias("utc_day"), measure.alias("value"))
 
     stacked = stack_named({name: measures(load) for name, load in loads.items()}, "load_name")
-    return stacked.groupBy("load_name", "utc_day").agg(F.count("*").alias("row_count"), F.sum("value").alias("value_sum"))
+    return stacked.groupBy("load_name", "utc_day").agg(
+        F.count("*").alias("row_count"), F.sum("value").alias("value_sum")
+    )

@@ -1,7 +1,7 @@
 """Building the models together: each after those that it reads, and each readable by name afterwards."""
 
 import logging
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Container, Iterable, Mapping, Sequence
 from concurrent.futures import Future
 from dataclasses import dataclass, field
 from functools import partial
@@ -15,10 +15,11 @@ from wattloom.operators.flows import net_imports
 from wattloom.session import side_by_side
 from wattloom.sinks.specs import TableSpec
 from wattloom.sinks.warehouse import Warehouse
+from wattloom.sources.inputs import SCHEMAS, read_input
 
 log = logging.getLogger(__name__)
 
-INPUTS = ("fuel_generation", "zone_demand", "day_ahead_prices", "border_exchanges", "belgian_readings", "areas", "code_lists")
+Selection = Sequence[str] | None
 
 _SUMMARY = {"model": pa.string(), "row_count": pa.int64(), "first_micros": pa.int64(), "last_micros": pa.int64()}
 
@@ -41,7 +42,9 @@ def _sources_from_pivots(real_time: DataFrame, day_ahead: DataFrame, wind: DataF
 
 
 def _pivot(dataset: str) -> Model:
-    return Model(partial(belgian_feeds.fuel_pivot, dataset=dataset), ["elia_fuel_staging"], FUEL_PIVOTS[dataset], part=True)
+    return Model(
+        partial(belgian_feeds.fuel_pivot, dataset=dataset), ["elia_fuel_staging"], FUEL_PIVOTS[dataset], part=True
+    )
 
 
 def _netted(*flow_types: str, part: bool = False) -> Model:
@@ -49,7 +52,9 @@ def _netted(*flow_types: str, part: bool = False) -> Model:
 
 
 MODELS = {
-    "net_generation_by_fuel": Model(zones.net_generation, ["fuel_generation", "areas", "code_lists"], zones.NET_GENERATION),
+    "net_generation_by_fuel": Model(
+        zones.net_generation, ["fuel_generation", "areas", "code_lists"], zones.NET_GENERATION
+    ),
     "elia_fuel_staging": Model(belgian_feeds.fuel_generation, ["belgian_readings", "code_lists"]),
     "elia_renewables_staging": Model(belgian_feeds.renewables, ["belgian_readings"]),
     "elia_wind_clean": Model(belgian_feeds.wind_totals, ["belgian_readings"]),
@@ -90,20 +95,32 @@ class Build:
     def report(self) -> DataFrame:
         """The number of rows and the span of time of each model that was built."""
         return self.spark.createDataFrame(pa.Table.from_pylist(self.summaries, pa.schema(_SUMMARY))).selectExpr(
-            "model", "row_count", "timestamp_micros(first_micros) AS first_for_date", "timestamp_micros(last_micros) AS last_for_date"
+            "model",
+            "row_count",
+            "timestamp_micros(first_micros) AS first_for_date",
+            "timestamp_micros(last_micros) AS last_for_date",
         )
 
     def raise_on_failure(self) -> "Build":
         """Fail if any model has."""
         if self.failed:
-            raise RuntimeError(f"failed: {sorted(self.failed)}; skipped: {sorted(self.skipped)}") from next(iter(self.failed.values()))
+            raise RuntimeError(f"failed: {sorted(self.failed)}; skipped: {sorted(self.skipped)}") from next(
+                iter(self.failed.values())
+            )
         return self
 
 
+def read_model_inputs(spark: SparkSession, data_dir: str, selection: Selection = None) -> dict[str, DataFrame]:
+    """Read the input tables that the selected models need."""
+    reads = {read for name in _in_reading_order(selection or MODELS, MODELS, SCHEMAS) for read in MODELS[name].reads}
+    return {name: read_input(spark, data_dir, name) for name in reads & SCHEMAS.keys()}
+
+
 def build_models(
     inputs: Mapping[str, DataFrame],
     warehouse: Warehouse,
-    selection: Sequence[str] | None = None,
+    selection: Selection = None,
+    *,
     models: Mapping[str, Model] = MODELS,
 ) -> Build:
     """Build the selected models, by default all, and those that they read; each becomes a temporary view.
@@ -141,11 +158,14 @@ def build_models(
     return build
 
 
-def _in_reading_order(names: Iterable[str], models: Mapping[str, Model], inputs: Mapping[str, DataFrame]) -> list[str]:
+def _in_reading_order(names: Iterable[str], models: Mapping[str, Model], inputs: Container[str]) -> list[str]:
     """The named models, each preceded by the models that it reads."""
     ordered = []
     for name in names:
         if name not in models:
             raise ValueError(f"{name!r} is no model; choose from {', '.join(sorted(models))}")
-        ordered += [*_in_reading_order((read for read in models[name].reads if read not in inputs), models, inputs), name]
+        ordered += [
+            *_in_reading_order((read for read in models[name].reads if read not in inputs), models, inputs),
+            name,
+        ]
     return list(dict.fromkeys(ordered))

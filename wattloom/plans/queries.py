@@ -15,10 +15,11 @@ from wattloom.days import DayRange
 from wattloom.feeds.entsoe.loads import DEMAND
 from wattloom.models.queries import hourly_prices
 from wattloom.operators.dedupe import NEWEST_BATCH
-from wattloom.plans import backfills, change_sets, daily, model_build
+from wattloom.plans import backfills, change_sets, daily, end_to_end, model_build
 from wattloom.plans.bound_sql import run_sql
 from wattloom.session import staged
 from wattloom.sinks.database import Database, embedded_database
+from wattloom.sinks.tables import problem_counts
 from wattloom.sinks.warehouse import Warehouse
 from wattloom.sources.inputs import read_file_tables, read_input, read_inputs
 
@@ -44,16 +45,30 @@ GROUP BY 1, 2
 
 def models_build(spark: SparkSession, data_dir: str, selection: Sequence[str] | None = None) -> DataFrame:
     """Build the models from the batch tables, and report how many rows and what span of time each holds."""
-    inputs = {name: read_input(spark, data_dir, name) for name in model_build.INPUTS}
+    inputs = model_build.read_model_inputs(spark, data_dir, selection)
     return model_build.build_models(inputs, Warehouse.scratch(spark), selection).raise_on_failure().report()
 
 
+def files_to_models_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the European and Belgian files, build the models from the loaded tables, and report on each."""
+    inputs = read_inputs(spark, data_dir, "market_xml_files", "market_json_files", "areas", "code_lists")
+    return end_to_end.files_to_models(*inputs, Warehouse.scratch(spark)).raise_on_failure().report()
+
+
+def french_load_problems(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the six French loads on all files, and count what each has set aside and why."""
+    files = read_inputs(spark, data_dir, "market_json_files", "market_flat_files")
+    return problem_counts(daily.load_french_days(*files, Warehouse.scratch(spark)).values())
+
+
 def rte_recent_days_job(
     spark: SparkSession, data_dir: str, run_day: date = RUN_DAY, days_back: int = 10, days_forward: int = 0
 ) -> DataFrame:
     """Run the daily French job, and total what each of its six tables holds per day."""
     files = read_inputs(spark, data_dir, "market_json_files", "market_flat_files")
-    return daily.daily_totals(daily.load_recent_french_days(*files, Warehouse.scratch(spark), run_day, days_back, days_forward))
+    return daily.daily_totals(
+        daily.load_recent_french_days(*files, Warehouse.scratch(spark), run_day, days_back, days_forward)
+    )
 
 
 def generation_batch_upsert(spark: SparkSession, data_dir: str, last_merge: datetime = LAST_MERGE) -> DataFrame:

@@ -18,7 +18,13 @@ from wattloom.operators.dedupe import has_key, keep_first
 from wattloom.session import runs_in_one_process
 from wattloom.sinks.specs import TableSpec
 
-_COMMON_TYPES = {"boolean": "BOOLEAN", "int": "INTEGER", "bigint": "BIGINT", "double": "DOUBLE PRECISION", "date": "DATE"}
+_COMMON_TYPES = {
+    "boolean": "BOOLEAN",
+    "int": "INTEGER",
+    "bigint": "BIGINT",
+    "double": "DOUBLE PRECISION",
+    "date": "DATE",
+}
 
 
 @dataclass(frozen=True)
@@ -50,7 +56,9 @@ DIALECTS = {
 class Database:
     """A database named by a JDBC URL. At most `connections` tasks use it at a time."""
 
-    def __init__(self, spark: SparkSession, url: str, properties: Mapping[str, str] | None = None, connections: int = 8):
+    def __init__(
+        self, spark: SparkSession, url: str, properties: Mapping[str, str] | None = None, connections: int = 8
+    ):
         scheme = url.removeprefix("jdbc:").partition(":")[0]
         if scheme not in DIALECTS:
             raise ValueError(f"unsupported database {scheme!r}; choose from {', '.join(DIALECTS)}")
@@ -74,8 +82,12 @@ class Database:
             bounds = self.query(f"SELECT MIN({column}) AS low, MAX({column}) AS high FROM {self._names([spec.name])}")
             low, high = bounds.selectExpr("STRING(low)", "STRING(high)").first()
             if low is not None:
-                reader = reader.options(partitionColumn=spec.key[0], lowerBound=low, upperBound=high, numPartitions=self._connections)
-        return reader.load().withColumns({name: F.timestamp_micros(name) for name in self._as_micros(spec)}).select(*spec.columns)
+                reader = reader.options(
+                    partitionColumn=spec.key[0], lowerBound=low, upperBound=high, numPartitions=self._connections
+                )
+        return reader.load().withColumns(
+            {name: F.timestamp_micros(name) for name in self._as_micros(spec)}
+        ).select(*spec.columns)
 
     def query(self, sql: str) -> DataFrame:
         """The result of a query that the database runs itself."""
@@ -96,7 +108,10 @@ class Database:
 
         staged_as = self._dialect.nullable_text
         converted = [name for name, kind in rows.dtypes if staged_as and kind == "string" and name not in key]
-        values = (f"CAST({self._names([name])} AS {types[name]})" if name in converted else self._names([name]) for name in types)
+        values = (
+            f"CAST({self._names([name])} AS {types[name]})" if name in converted else self._names([name])
+            for name in types
+        )
         same_key = " AND ".join(f"sent.{self._names([name])} = {target}.{self._names([name])}" for name in key)
         replaced = "" if replace_all else f"WHERE EXISTS (SELECT 1 FROM {staging} sent WHERE {same_key})"
 
@@ -117,10 +132,14 @@ class Database:
         winners = keep_first(batch.where(has_key(spec.key)), spec.key, spec.precedence).select(*spec.columns)
         padded = [name for name in spec.key if self._dialect.pads_text and spec.columns[name] == "string"]
         lengths = {f"{name}_length": F.length(name) for name in padded}
-        return winners.withColumns(lengths | {name: F.unix_micros(name) for name in self._as_micros(spec)}), [*spec.key, *lengths]
+        return winners.withColumns(
+            lengths | {name: F.unix_micros(name) for name in self._as_micros(spec)}
+        ), [*spec.key, *lengths]
 
     def _declare(self, types: Mapping[str, str], key: Sequence[str]) -> str:
-        return ", ".join(f"{self._names([name])} {kind}{' NOT NULL' if name in key else ''}" for name, kind in types.items())
+        return ", ".join(
+            f"{self._names([name])} {kind}{' NOT NULL' if name in key else ''}" for name, kind in types.items()
+        )
 
     def _type(self, kind: str) -> str:
         return {**_COMMON_TYPES, "string": self._dialect.text, "timestamp": self._dialect.instant or "BIGINT"}[kind]

@@ -1,7 +1,7 @@
 """Declarations of stored tables: columns, key, partitioning and who wins a key."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -12,6 +12,7 @@ from wattloom.functions.times import utc_day
 from wattloom.operators.dedupe import NEWEST_FILE
 
 _START_OF = {"day": {}, "month": {"day": 1}, "year": {"month": 1, "day": 1}}
+GRAINS = tuple(_START_OF)
 
 
 @dataclass(frozen=True)
@@ -19,7 +20,7 @@ class ByPeriod:
     """One partition per day, month or year of a time column, named by its first day. Instants count in UTC."""
 
     column: str
-    grain: str
+    grain: str = "day"
 
     def day(self, rows: DataFrame) -> Column:
         """The date of each row."""
@@ -59,6 +60,7 @@ class TableSpec:
         partitioning: The unit that a load rewrites. In a keyed table it must follow from the key.
         precedence: An SQL sort order; of several rows with one key, the first wins.
         sorted_by: The order within files, which lets lookups skip row groups. The key by default.
+        arrives_grouped: Whether each task of a batch holds few partitions already, so that writing needs no shuffle.
     """
 
     name: str
@@ -67,6 +69,14 @@ class TableSpec:
     partitioning: ByPeriod | ByValue | None = None
     precedence: str = NEWEST_FILE
     sorted_by: Sequence[str] = ()
+    arrives_grouped: bool = False
+
+    def no_finer_than(self, grain: str) -> "TableSpec":
+        """The same table with time partitions of at least that length."""
+        if not isinstance(self.partitioning, ByPeriod):
+            return self
+        coarser = max(grain, self.partitioning.grain, key=GRAINS.index)
+        return replace(self, partitioning=replace(self.partitioning, grain=coarser))
 
 
 def columns(declaration: str) -> dict[str, str]:

@@ -16,7 +16,7 @@ import json
 import logging
 import uuid
 from collections.abc import Callable, Iterable
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +27,7 @@ from wattloom.folders import Folder
 from wattloom.functions.text import quoted
 from wattloom.operators.dedupe import keep_first
 from wattloom.operators.records import PROBLEM, PROVENANCE, keep_winners
+from wattloom.operators.reshape import stack, stack_named
 from wattloom.sinks.specs import ByPeriod, TableSpec
 
 log = logging.getLogger(__name__)
@@ -46,6 +47,7 @@ class _Snapshot:
     number: int = 0
     schema: StructType = field(default_factory=StructType)
     hidden: list[str] = field(default_factory=list)
+    partitioning: dict[str, str] = field(default_factory=dict)
     loads: dict[str, str] = field(default_factory=dict)
 
 
@@ -76,7 +78,7 @@ class Table:
 
     def partitions(self, days: DayRange = ALL_DAYS) -> list[str]:
         """The names of the stored partitions, or of those that hold any of the days."""
-        names = sorted(self._snapshot().loads)
+        names = sorted(self._as_declared(self._snapshot()).loads)
         return names if days == ALL_DAYS else [name for name in names if self._periods().overlaps(name, days)]
 
     def read(self, partitions: Iterable[str] | None = None, provenance: bool = False) -> DataFrame:
@@ -85,10 +87,11 @@ class Table:
         rows = self._scan(self._locations(snapshot.loads, partitions), snapshot.schema)
         return rows if provenance else rows.drop(*snapshot.hidden)
 
-    def read_days(self, days: DayRange) -> DataFrame:
+    def read_days(self, days: DayRange, provenance: bool = False) -> DataFrame:
         """The rows of some days, without opening the partitions of other days."""
-        rows = self.read(self.partitions(days))
-        return days.select(rows.withColumn("_day", self._periods().day(rows)), "_day").drop("_day")
+        rows = self.read(self.partitions(days), provenance=True)
+        chosen = rows.where(days.covers(self._periods().day(rows)))
+        return chosen if provenance else chosen.drop(*self._published().hidden)
 
     def rejects(self, load: str = "*") -> DataFrame:
         """The records that loads have set aside, each with its `problem`; a rerun adds none."""
@@ -117,8 +120,7 @@ class Table:
 
         Precedence is stored with the rows, so neither the order of loads nor repeating one matters.
         """
-        spec = self.spec
-        return self.merge(batch, lambda stored, new: keep_first(stored.union(new), spec.key, spec.precedence))
+        return self.merge(batch, self._by_precedence)
 
     def insert_absent(self, batch: DataFrame) -> Load:
         """Add the keys that the table lacks; a stored row never changes."""
@@ -134,8 +136,13 @@ class Table:
         return self._commit(batch, dropped=emptied)
 
     def rewrite_days(self, days: DayRange, batch: DataFrame, kept: Callable[[DataFrame], DataFrame]) -> Load:
-        """Rewrite the partitions that hold `days` as the batch together with `kept(stored rows)`."""
-        return self._commit(batch, lambda stored, new: kept(stored).unionByName(new), revisited=self.partitions(days))
+        """Let the rows of `days` be the batch together with `kept(their stored rows)`; other days stay."""
+
+        def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
+            in_range = days.covers(self._periods().day(stored))
+            return stack([stored.where(~in_range), kept(stored.where(in_range)), new])
+
+        return self._commit(batch, combine, revisited=self.partitions(days))
 
     def overwrite(self, batch: DataFrame) -> Load:
         """Replace the whole table, its columns included."""
@@ -151,7 +158,7 @@ class Table:
         revisited: Iterable[str] = (),
     ) -> Load:
         """Write the batch once, rewrite the partitions where it meets stored rows, and publish."""
-        base = base or self._snapshot()
+        base = base or self._as_declared(self._snapshot())
         batch, hidden = self._conform(batch)
         schema = _widened(base.schema, batch.drop(PROBLEM).schema)
         load, written = self._write(batch)
@@ -163,7 +170,7 @@ class Table:
             _, merged = self._write(combine(stored, new))
 
         loads = _without(_without(base.loads, set(dropped)) | written, contested) | merged
-        self._publish(_Snapshot(base.number + 1, schema, sorted({*base.hidden, *hidden}), loads))
+        self._publish(_Snapshot(base.number + 1, schema, sorted({*base.hidden, *hidden}), self._partitioning(), loads))
         return Load(self, load, sorted(written))
 
     def _conform(self, batch: DataFrame) -> tuple[DataFrame, list[str]]:
@@ -177,18 +184,29 @@ class Table:
         further = [name for name in given if name not in declared]
         return batch.select(*declared, *further), further
 
-    def _write(self, rows: DataFrame) -> tuple[str, dict[str, str]]:
-        """Write rows to a new folder; return its name, and that name by partition written."""
+    def _by_precedence(self, stored: DataFrame, new: DataFrame) -> DataFrame:
+        """No key has more than two rows here, so one range shuffle can both pick the winners and lay out the files."""
+        place = [PARTITION, *self.spec.key]
+        return keep_first(
+            self._with_partition(stored.union(new)).repartitionByRange(*place), place, self.spec.precedence
+        )
+
+    def _with_partition(self, rows: DataFrame) -> DataFrame:
         partitioning = self.spec.partitioning
-        partition = partitioning.name(rows).cast("string") if partitioning else F.lit(_WHOLE_TABLE)
-        if PROBLEM in rows.columns:
-            partition = F.when(F.isnull(PROBLEM), partition).otherwise(_REJECTED)
-        rows = rows.withColumn(PARTITION, partition)
-        if partitioning:
-            # Gathers each partition into files of a good size, and splits a large one over many tasks.
-            rows = rows.hint("rebalance", F.col(PARTITION))
-        ordered = rows.sortWithinPartitions(PARTITION, *map(quoted, self.spec.sorted_by or self.spec.key))
+        name = partitioning.name(rows).cast("string") if partitioning else F.lit(_WHOLE_TABLE)
+        return rows.withColumn(PARTITION, F.nvl2(PROBLEM, F.lit(_REJECTED), name) if PROBLEM in rows.columns else name)
+
+    def _grouped(self, rows: DataFrame) -> DataFrame:
+        """Gather each partition into files of a good size; a large one is split over many tasks."""
+        placed = self._with_partition(rows)
+        return placed.hint(
+            "rebalance", PARTITION
+        ) if self.spec.partitioning and not self.spec.arrives_grouped else placed
 
+    def _write(self, rows: DataFrame) -> tuple[str, dict[str, str]]:
+        """Write rows to a new folder; return its name, and that name by partition written."""
+        grouped = rows if PARTITION in rows.columns else self._grouped(rows)
+        ordered = grouped.sortWithinPartitions(PARTITION, *map(quoted, self.spec.sorted_by or self.spec.key))
         load = uuid.uuid4().hex
         ordered.write.partitionBy(PARTITION).parquet(f"{self.folder.uri}/data/{load}")
         written = {path.partition("=")[2]: load for path in self.folder.find(f"data/{load}/{PARTITION}=*")}
@@ -196,6 +214,14 @@ class Table:
             log.info("%s: load %s set some of its input aside", self.spec.name, load)
         return load, written
 
+    def _partitioning(self) -> dict[str, str]:
+        return asdict(self.spec.partitioning) if self.spec.partitioning else {}
+
+    def _as_declared(self, snapshot: _Snapshot) -> _Snapshot:
+        if snapshot.number and snapshot.partitioning != self._partitioning():
+            raise ValueError(f"{self.spec.name} is partitioned by {snapshot.partitioning}, not {self._partitioning()}")
+        return snapshot
+
     def _periods(self) -> ByPeriod:
         if not isinstance(self.spec.partitioning, ByPeriod):
             raise ValueError(f"{self.spec.name} is not partitioned by time")
@@ -230,6 +256,12 @@ class Table:
         self.folder.publish_text(f"snapshots/{snapshot.number:010d}.json", json.dumps(state))
 
 
+def problem_counts(loads: Iterable[Load]) -> DataFrame:
+    """How many records the loads have set aside, per table and problem."""
+    problems = stack_named({load.table.spec.name: load.rejects().select(PROBLEM) for load in loads}, "table_name")
+    return problems.groupBy("table_name", PROBLEM).agg(F.count("*").alias("records"))
+
+
 def _without(loads: dict[str, str], partitions: set[str]) -> dict[str, str]:
     return {name: load for name, load in loads.items() if name not in partitions}
 

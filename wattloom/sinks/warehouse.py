@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wattloom.folders import Folder
+from wattloom.functions.text import quoted
 from wattloom.session import scratch_folder
 from wattloom.sinks.file_store import FileStore
 from wattloom.sinks.specs import TableSpec
@@ -10,22 +11,30 @@ from wattloom.sinks.tables import Table
 
 
 class Warehouse:
-    """The tables under `<root>/tables`, the plain files under `<root>/files`, and stream progress."""
+    """The tables under `<root>/tables`, the plain files under `<root>/files`, and stream progress.
 
-    def __init__(self, spark: SparkSession, root: str):
+    `grain` is the shortest time partition of any table. Days keep the rewrites of a large history small;
+    months suit data whose days would make tiny files. It cannot be changed once a table has been written.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, grain: str = "day"):
         self.spark = spark
         self.folder = Folder(spark, root)
+        self.grain = grain
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
-        """An empty warehouse in the cluster's checkpoint folder, which lasts as long as the application."""
-        return cls(spark, scratch_folder(spark).uri)
+        """An empty warehouse in the cluster's checkpoint folder, which lasts as long as the application.
+
+        It gets no daily loads, so it is partitioned by month.
+        """
+        return cls(spark, scratch_folder(spark).uri, grain="month")
 
     def table(self, spec: TableSpec) -> Table:
         """The table with this declaration; its first load creates it."""
         if spec.name in ("", ".", "..") or "/" in spec.name:
             raise ValueError(f"{spec.name!r} cannot name a table")
-        return Table(self.spark, self.folder / f"tables/{spec.name}", spec)
+        return Table(self.spark, self.folder / f"tables/{spec.name}", spec.no_finer_than(self.grain))
 
     def table_names(self, pattern: str = "*") -> list[str]:
         """The names of the stored tables that match a glob."""
@@ -35,6 +44,11 @@ class Warehouse:
         """Read a stored table by name."""
         return self.table(TableSpec(name)).read()
 
+    def register_views(self) -> None:
+        """Make every stored table, as it is now, readable by name in SQL."""
+        for name in self.table_names():
+            self.read(name).createOrReplaceTempView(quoted(name))
+
     def files(self, name: str) -> FileStore:
         """A named tree of plain files."""
         return FileStore(f"{self.folder.uri}/files/{name}")

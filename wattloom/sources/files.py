@@ -11,13 +11,15 @@ from wattloom.functions.parsing import to_day
 
 _PATH_HASH_BITS = 30
 
+Regions = Sequence[str] | None
+
 
 def select_files(files: DataFrame, dataset: str, days: DayRange = ALL_DAYS) -> DataFrame:
     """The files of one dataset that were downloaded for the given days."""
     return days.select(files.where(F.col("dataset") == dataset))
 
 
-def in_regions(files: DataFrame, regions: Sequence[str] | None) -> DataFrame:
+def in_regions(files: DataFrame, regions: Regions) -> DataFrame:
     """The files of the given regions; None stands for all files, those without a region included."""
     return files if regions is None else files.where(F.col("region").isin(*regions))
 
@@ -35,7 +37,9 @@ def spread(files: DataFrame) -> DataFrame:
     many pieces is parsed where it is read, without a shuffle.
     """
     cores = files.sparkSession.sparkContext.defaultParallelism
-    return files.repartition(cores, "file_id") if 0 < len(files.inputFiles()) < cores else files
+    # Counted on the JVM's side: a large table has too many paths to copy.
+    pieces = len(files._jdf.inputFiles())
+    return files.repartition(cores, "file_id") if 0 < pieces < cores else files
 
 
 def read_download_folder(spark: SparkSession, root: str) -> DataFrame:

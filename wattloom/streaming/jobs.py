@@ -27,7 +27,7 @@ from wattloom.sinks.warehouse import Warehouse
 from wattloom.sources.inputs import KEYS
 
 _BY_OUTAGE = ByValue("pmod(xxhash64(mrid), 16)")
-_MONTHLY = ByPeriod("for_date", "month")
+_YEARLY = ByPeriod("for_date", "year")
 
 UNIT_GENERATION = TableSpec(
     "streamed_unit_generation",
@@ -38,58 +38,77 @@ UNIT_GENERATION = TableSpec(
 )
 EXCHANGE_POINTS = TableSpec("exchange_points", None, KEYS["border_exchanges"], loads.DAILY, NEWEST_BATCH)
 EXCHANGE_MEANS = TableSpec(
-    "hourly_exchange_means", None, ("hour_start", "exchange_type", "in_domain", "out_domain"), ByPeriod("hour_start", "day")
+    "hourly_exchange_means", None, ("hour_start", "exchange_type", "in_domain", "out_domain"), ByPeriod("hour_start")
 )
 OUTAGE_VERSIONS = TableSpec("outage_versions", None, KEYS["outage_messages"], _BY_OUTAGE, NEWEST_BATCH)
 OUTAGE_STATES = TableSpec("outage_states", None, outages.OUTAGE, _BY_OUTAGE)
-DEMAND_READINGS = TableSpec("belgian_demand_readings", None, ("for_date", "dataset", "zone_code"), _MONTHLY, NEWEST_BATCH)
-BELGIAN_DEMAND = TableSpec("belgian_demand", None, ("for_date",), _MONTHLY)
+DEMAND_READINGS = TableSpec(
+    "belgian_demand_readings", None, ("for_date", "dataset", "zone_code"), _YEARLY, NEWEST_BATCH
+)
+BELGIAN_DEMAND = TableSpec("belgian_demand", None, ("for_date",), _YEARLY)
 
 
 def ingest_generation_files(xml_files: DataFrame, warehouse: Warehouse, interval: str | None = None) -> Table:
     """Upsert generation documents as they land; a bad file is reported and does not stop the stream."""
     table = warehouse.table(loads.GENERATION)
     documents = xml_files.where(named_as([series.GENERATION]))
-    return _follow(documents, lambda piece: table.upsert(series.read_points(piece, series.GENERATION)), table, warehouse, interval)
+    return _follow(
+        documents, lambda piece: table.upsert(series.read_points(piece, series.GENERATION)), table, warehouse, interval
+    )
 
 
-def upsert_unit_generation(batches: DataFrame, warehouse: Warehouse, interval: str | None = None) -> Table:
+def upsert_unit_generation(unit_generation: DataFrame, warehouse: Warehouse, interval: str | None = None) -> Table:
     """Keep generation per unit current; an older batch that arrives later replaces nothing."""
     table = warehouse.table(UNIT_GENERATION)
-    return _follow(batches.drop("loaded_at"), table.upsert, table, warehouse, interval)
+    return _follow(unit_generation.drop("loaded_at"), table.upsert, table, warehouse, interval)
 
 
-def track_exchange_means(batches: DataFrame, warehouse: Warehouse, interval: str | None = None) -> Table:
+def track_exchange_means(border_exchanges: DataFrame, warehouse: Warehouse, interval: str | None = None) -> Table:
     """Keep hourly means of border exchanges current; a point that is published again is not counted twice."""
 
     def means(points: DataFrame) -> DataFrame:
         hours = points.groupBy("exchange_type", "in_domain", "out_domain", utc_hour("for_date").alias("hour_start"))
         return hours.agg(F.count("value").alias("points"), F.avg("value").alias("avg_value"))
 
-    points = batches.select(*EXCHANGE_POINTS.key, "value", "batch_id", "row_no")
+    points = border_exchanges.select(*EXCHANGE_POINTS.key, "value", "batch_id", "row_no")
     return _maintain(points, EXCHANGE_POINTS, means, EXCHANGE_MEANS, warehouse, interval)
 
 
-def track_outages(messages: DataFrame, warehouse: Warehouse, interval: str | None = None) -> Table:
+def track_outages(outage_messages: DataFrame, warehouse: Warehouse, interval: str | None = None) -> Table:
     """Keep each outage's latest status and the shift of its end current, as versions arrive in any order."""
-    versions = messages.select(*OUTAGE_VERSIONS.key, "outagestatus", "enddatetime", "batch_id", "row_no")
+    versions = outage_messages.select(*OUTAGE_VERSIONS.key, "outagestatus", "enddatetime", "batch_id", "row_no")
     return _maintain(versions, OUTAGE_VERSIONS, outages.outage_states, OUTAGE_STATES, warehouse, interval)
 
 
 def track_belgian_demand(
-    zone_demand: DataFrame, belgian_readings: DataFrame, areas: DataFrame, warehouse: Warehouse, interval: str | None = None
+    zone_demand: DataFrame,
+    belgian_readings: DataFrame,
+    areas: DataFrame,
+    warehouse: Warehouse,
+    interval: str | None = None,
 ) -> Table:
     """Keep the reconciled Belgian demand current from two streams, either of which may be first with an instant."""
     european = in_zones(zone_demand, "out_bidding_zone_mrid", areas, [belgian_balance.BELGIUM]).selectExpr(
         "batch_id", "row_no", "for_date", "'entsoe' AS dataset", "out_bidding_zone_mrid AS zone_code", "load_mw"
     )
     national = belgian_readings.where("dataset IN ('grid_load', 'total_load')").selectExpr(
-        "batch_id", "row_no", "datetime AS for_date", "dataset", "'' AS zone_code", "resolutioncode", "eliagridload", "totalload"
+        "batch_id",
+        "row_no",
+        "datetime AS for_date",
+        "dataset",
+        "'' AS zone_code",
+        "resolutioncode",
+        "eliagridload",
+        "totalload",
     )
 
     def reconcile(readings: DataFrame) -> DataFrame:
-        demand = zones.demand(readings.where("dataset = 'entsoe'").withColumnRenamed("zone_code", "out_bidding_zone_mrid"), areas)
-        return belgian_balance.reconciled_demand(demand, belgian_feeds.loads(readings.withColumnRenamed("for_date", "datetime")))
+        demand = zones.demand(
+            readings.where("dataset = 'entsoe'").withColumnRenamed("zone_code", "out_bidding_zone_mrid"), areas
+        )
+        return belgian_balance.reconciled_demand(
+            demand, belgian_feeds.loads(readings.withColumnRenamed("for_date", "datetime"))
+        )
 
     both = european.unionByName(national, allowMissingColumns=True)
     return _maintain(both, DEMAND_READINGS, reconcile, BELGIAN_DEMAND, warehouse, interval)
@@ -113,7 +132,9 @@ def _maintain(
     return _follow(stream, apply, result, warehouse, interval)
 
 
-def _follow(stream: DataFrame, apply: Callable[[DataFrame], object], result: Table, warehouse: Warehouse, interval: str | None) -> Table:
+def _follow(
+    stream: DataFrame, apply: Callable[[DataFrame], object], result: Table, warehouse: Warehouse, interval: str | None
+) -> Table:
     writer = stream.writeStream.foreachBatch(lambda piece, _: apply(piece))
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
     writer.option("checkpointLocation", warehouse.stream_progress(result.spec.name)).start().awaitTermination()
