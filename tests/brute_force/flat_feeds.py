@@ -99,16 +99,15 @@ def omie_unit_schedules(tables):
 
 
 def omie_marginal_prices(tables):
+    def start(row):
+        midnight = datetime.combine(row["for_day"], time(), ZoneInfo("Europe/Madrid")).astimezone(timezone.utc)
+        return None if row["hour_ending"] is None else midnight + timedelta(hours=row["hour_ending"] - 1)
+
     layout = MARKET_HOUR | {"pt": number, "es": number, "_": str}
     return [
-        row | {
-            "for_date": midnight.astimezone(timezone.utc) + timedelta(
-                hours=row["hour_ending"] - 1
-            ) if row["hour_ending"] is not None else None
-        }
+        row | {"for_date": start(row)}
         for file in _omie_files(tables, "omie_marginalpdbc")
         for row in _dated(_delimited(_lines(file, "latin-1")[1:-1], layout))
-        for midnight in [datetime.combine(row["for_day"], time(), ZoneInfo("Europe/Madrid"))]
     ]
 
 

@@ -105,9 +105,12 @@ BATCH_TABLES = {
         out_domain=ZONES,
     ),
     "unit_generation": drawn(
-        120, for_date=TIMES, value=POWERS, registered_resource=[
-            "P1", "P2", "P9", None
-        ], psr_mrid=["U1", "U2", None], psr_name=["A", None]
+        120,
+        for_date=TIMES,
+        value=POWERS,
+        registered_resource=["P1", "P2", "P9", None],
+        psr_mrid=["U1", "U2", None],
+        psr_name=["A", None],
     ),
     "belgian_readings": drawn(
         600,

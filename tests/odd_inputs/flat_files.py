@@ -73,9 +73,15 @@ SCHEDULE = iberian(
     "2024;10;27;1;U1;1,5;0;8;100;",
     "2024;10;27;1;U1;999;0;8;100;",
 )
-TABS = "\t".join(
-    [*LABEL_HEADERS, *MEASURES]
-) + '\nFrance\tRelevé, "réel" €\t2024-10-27\t02:30\t5\tND\t\n\t\t\t\nFrance\t\t2024-10-27\nFooter'
+TABS = "\n".join(
+    [
+        "\t".join([*LABEL_HEADERS, *MEASURES]),
+        'France\tRelevé, "réel" €\t2024-10-27\t02:30\t5\tND\t',
+        "\t\t\t",
+        "France\t\t2024-10-27",
+        "Footer",
+    ]
+)
 DAMAGED = zipped(("b.1", b"good"), ("c.1", b"will be changed")).replace(b"will be", b"was not")
 
 FLAT_FILES = [

@@ -3,9 +3,12 @@ import os
 
 import pytest
 
+from tests.brute_force.common import first_per_key
 from tests.odd_inputs import xml_files as xml
-from tests.support import tuples_of
+from tests.support import assert_same_rows, input_rows, tuples_of
 from wattloom import cli
+from wattloom.plans.change_sets import SYNCED_DEMAND
+from wattloom.sinks.database import SETTINGS_PREFIX, Database, embedded_database
 from wattloom.sources.inputs import SCHEMAS
 
 
@@ -13,7 +16,7 @@ from wattloom.sources.inputs import SCHEMAS
 def test_every_parameter_of_a_job_can_be_given(command):
     inputs = {*SCHEMAS, "xml_files", "json_files", "flat_files", "file_tables", "inputs"}
     parameters = inspect.getfullargspec((cli.JOBS | cli.STREAMS)[command]).args
-    assert set(parameters) <= {"warehouse", "days", *inputs, *cli.OPTIONS}
+    assert set(parameters) <= {"warehouse", "database", "days", *inputs, *cli.OPTIONS}
 
 
 def test_loose_downloads_are_loaded_and_can_be_queried(spark, tmp_path, capsys):
@@ -62,3 +65,17 @@ def test_models_are_built_and_queries_shown(spark, odd_dir, tmp_path, capsys):
     assert "hourly_prices" in capsys.readouterr().out
     cli.main(["query", "demand_by_zone", "--data", odd_dir])
     assert "DE_LU" in capsys.readouterr().out
+
+
+def test_demand_goes_to_the_database_that_the_settings_name(spark, odd_dir, request):
+    with pytest.raises(SystemExit, match="to name the database"):
+        cli.main(["sync-demand", "--data", odd_dir])
+    newest_first = sorted(input_rows(odd_dir)["zone_demand"], key=lambda row: (-row["batch_id"], row["row_no"]))
+    current = first_per_key(newest_first, *SYNCED_DEMAND.key)
+
+    request.addfinalizer(lambda: spark.conf.unset(f"{SETTINGS_PREFIX}url"))
+    with embedded_database(spark) as database:
+        spark.conf.set(f"{SETTINGS_PREFIX}url", database.url)
+        cli.main(["sync-demand", "--data", odd_dir])
+        stored = Database.configured(spark).read(SYNCED_DEMAND)
+        assert_same_rows(stored, ({name: row[name] for name in stored.columns} for row in current))

@@ -6,15 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import at, frame, tuples_of
-from wattloom.feeds.entsoe.loads import DEMAND
-from wattloom.operators.dedupe import NEWEST_BATCH
 from wattloom.plans import change_sets
 from wattloom.plans.bound_sql import run_sql
+from wattloom.plans.change_sets import SYNCED_DEMAND
 from wattloom.plans.model_build import Model, build_models, read_model_inputs
 from wattloom.sinks.database import embedded_database
 
-DEMAND_BATCHES = replace(DEMAND, precedence=NEWEST_BATCH)
-
 
 def generation(spark, *points):
     shared = {"for_date": at("00:00"), "psr_type": "B04", "flow_type": "generation"}
@@ -76,9 +73,8 @@ def test_bound_values_are_only_ever_data(spark, areas):
     text = "SELECT code FROM IDENTIFIER(:table) WHERE array_contains(:names, name) OR name = :name"
     # A made-up injection attempt.
     hostile = "x' OR '1'='1"
-    assert tuples_of(
-        run_sql(spark, text, {"table": "known_areas", "names": ["BE", hostile], "name": hostile})
-    ) == [("be",)]
+    parameters = {"table": "known_areas", "names": ["BE", hostile], "name": hostile}
+    assert tuples_of(run_sql(spark, text, parameters)) == [("be",)]
 
 
 @pytest.mark.parametrize(
@@ -96,20 +92,20 @@ def test_a_table_parameter_can_only_name_a_table(spark, odd_dir, table):
 def test_the_database_keeps_like_keys_and_both_autumn_hours_apart(spark):
     points = [("BE", "00:30", 1.0), ("be", "00:30", None), ("be", "01:30", 3.0), ("be ", "00:30", 4.0)]
     with embedded_database(spark) as database:
-        database.upsert(DEMAND_BATCHES, demand(spark, ("be", "00:30", 9), *points[2:]))
-        database.upsert(DEMAND_BATCHES, demand(spark, *points[:2]))
-        stored = tuples_of(database.read(DEMAND), "out_bidding_zone_mrid", "for_date", "load_mw")
+        database.upsert(SYNCED_DEMAND, demand(spark, ("be", "00:30", 9), *points[2:]))
+        database.upsert(SYNCED_DEMAND, demand(spark, *points[:2]))
+        stored = tuples_of(database.read(SYNCED_DEMAND), "out_bidding_zone_mrid", "for_date", "load_mw")
         assert stored == [(zone, at(time), mw) for zone, time, mw in points]
-        database.overwrite(DEMAND_BATCHES, demand(spark, points[0]))
+        database.overwrite(SYNCED_DEMAND, demand(spark, points[0]))
         assert tuples_of(database.query('SELECT COUNT(*) AS n FROM "entsoe_demand"')) == [(1,)]
 
 
 def test_a_failed_database_load_leaves_neither_changes_nor_a_staging_table(spark):
     with embedded_database(spark) as database:
-        database.upsert(DEMAND_BATCHES, demand(spark, ("be", "00:00", 1)))
+        database.upsert(SYNCED_DEMAND, demand(spark, ("be", "00:00", 1)))
         # The target lacks this column, so the insert fails after the old row has been deleted.
-        wider = replace(DEMAND_BATCHES, columns={**DEMAND.columns, "batch_id": "bigint"})
+        wider = replace(SYNCED_DEMAND, columns={**SYNCED_DEMAND.columns, "batch_id": "bigint"})
         with pytest.raises(Exception, match="batch_id"):
             database.upsert(wider, demand(spark, ("be", "00:00", 2)))
-        assert database.table_names() == [DEMAND.name]
-        assert tuples_of(database.read(DEMAND), "load_mw") == [(1.0,)]
+        assert database.table_names() == [SYNCED_DEMAND.name]
+        assert tuples_of(database.read(SYNCED_DEMAND), "load_mw") == [(1.0,)]

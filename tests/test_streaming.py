@@ -9,9 +9,10 @@ from pyspark.errors import StreamingQueryException
 
 from tests.brute_force import xml_feeds
 from tests.support import arrow_input, assert_same_rows, at, defined_rows, input_rows, tuples_of
+from wattloom.feeds.entsoe.loads import GENERATION
 from wattloom.sinks.tables import Table
 from wattloom.sources.inputs import stream_input
-from wattloom.streaming import jobs
+from wattloom.streaming import outages, series
 from wattloom.streaming.windows import settled_hourly_means
 
 
@@ -36,9 +37,9 @@ def halves(data_dir, table):
 @pytest.mark.parametrize(
     ("job", "table", "expected"),
     [
-        (jobs.upsert_unit_generation, "unit_generation", "current_unit_generation"),
-        (jobs.track_exchange_means, "border_exchanges", "hourly_exchange_means"),
-        (jobs.track_outages, "outage_messages", "outage_states"),
+        (series.upsert_unit_generation, "unit_generation", "current_unit_generation"),
+        (series.track_exchange_means, "border_exchanges", "hourly_exchange_means"),
+        (outages.track_outages, "outage_messages", "outage_states"),
     ],
 )
 def test_shuffled_pieces_with_a_restart_between_give_the_batch_result(
@@ -48,16 +49,16 @@ def test_shuffled_pieces_with_a_restart_between_give_the_batch_result(
     for piece in halves(odd_dir, table):
         inbox.deliver(piece)
         result = job(inbox.stream, warehouse)
-    assert_same_rows(result.read(), defined_rows(odd_dir, expected))
+    assert_same_rows(result, defined_rows(odd_dir, expected))
 
 
 def test_the_newest_document_wins_even_if_it_arrives_first(spark, odd_dir, tmp_path, warehouse):
     inbox, tables = Inbox(spark, tmp_path, "market_xml_files"), input_rows(odd_dir)
     for piece in (tables["market_xml_files"][1:], tables["market_xml_files"][:1]):
         inbox.deliver(piece)
-        result = jobs.ingest_generation_files(inbox.stream, warehouse)
-    assert_same_rows(result.read(), xml_feeds.entsoe_generation_load(tables))
-    assert result.rejects().where("problem = 'malformed file'").count() == 7
+        result = series.ingest_generation_files(inbox.stream, warehouse)
+    assert_same_rows(result, xml_feeds.entsoe_generation_load(tables))
+    assert warehouse.table(GENERATION).rejects().where("problem = 'malformed file'").count() == 7
 
 
 def test_either_belgian_source_may_come_first(spark, odd_dir, tmp_path, areas, warehouse):
@@ -66,8 +67,8 @@ def test_either_belgian_source_may_come_first(spark, odd_dir, tmp_path, areas, w
     for deliveries in ([(national, early)], [(european, first)], [(european, last), (national, late)]):
         for inbox, piece in deliveries:
             inbox.deliver(piece)
-        result = jobs.track_belgian_demand(european.stream, national.stream, areas, warehouse)
-    assert_same_rows(result.read(), defined_rows(odd_dir, "be_demand_multisource"))
+        result = series.track_belgian_demand(european.stream, national.stream, areas, warehouse)
+    assert_same_rows(result, defined_rows(odd_dir, "be_demand_multisource"))
 
 
 def test_a_stop_between_the_state_and_the_result_is_made_good(spark, odd_dir, tmp_path, warehouse, monkeypatch):
@@ -78,21 +79,31 @@ def test_a_stop_between_the_state_and_the_result_is_made_good(spark, odd_dir, tm
     inbox.deliver(input_rows(odd_dir)["border_exchanges"])
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
         patch.setattr(Table, "replace_partitions", stop)
-        jobs.track_exchange_means(inbox.stream, warehouse)
-    result = jobs.track_exchange_means(inbox.stream, warehouse)
-    assert_same_rows(result.read(), defined_rows(odd_dir, "hourly_exchange_means"))
+        series.track_exchange_means(inbox.stream, warehouse)
+    result = series.track_exchange_means(inbox.stream, warehouse)
+    assert_same_rows(result, defined_rows(odd_dir, "hourly_exchange_means"))
+
+
+def test_versions_are_counted_across_blocks_and_foldings_of_the_log(spark, tmp_path, warehouse, monkeypatch):
+    monkeypatch.setattr(outages, "PIECES_BEFORE_FOLDING", 1)
+    inbox = Inbox(spark, tmp_path, "outage_messages")
+    for versions in ([(63, "05:00"), (2**40, "01:00:00.900")], [(63, "05:00"), (64, "05:00")], [(-1, "02:00")]):
+        inbox.deliver(
+            {"outage_kind": "forced", "mrid": "1", "version": n, "enddatetime": at(end)} for n, end in versions
+        )
+    states = outages.track_outages(inbox.stream, warehouse)
+    assert tuples_of(states, "version", "version_count", "end_shift_seconds") == [(2**40, 4, -3599)]
+    assert warehouse.table(outages.SUMMARY_LOG).partitions() == ["-1"]
 
 
 def test_a_stream_without_input_gives_an_empty_table(spark, tmp_path, warehouse):
-    assert jobs.upsert_unit_generation(Inbox(spark, tmp_path, "unit_generation").stream, warehouse).read().isEmpty()
+    assert series.upsert_unit_generation(Inbox(spark, tmp_path, "unit_generation").stream, warehouse).isEmpty()
 
 
 def test_an_hour_takes_revisions_until_it_is_settled(spark, tmp_path):
     inbox = Inbox(spark, tmp_path, "zone_demand")
     means = settled_hourly_means(inbox.stream, ["out_bidding_zone_mrid"], "load_mw", "2 hours")
-    query = means.writeStream.format("memory").queryName("settled").option(
-        "checkpointLocation", str(tmp_path / "progress")
-    ).start()
+    query = means.writeStream.start(format="memory", queryName="settled", checkpointLocation=str(tmp_path / "progress"))
     for batch_id, points in enumerate([[("00:00", 1), ("00:15", 3)], [("00:00", 5), ("04:00", 7)], [("00:30", 999)]]):
         inbox.deliver(
             {"batch_id": batch_id, "out_bidding_zone_mrid": "be", "for_date": at(time), "load_mw": mw}

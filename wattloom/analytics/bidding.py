@@ -19,10 +19,9 @@ def merit_order(curves: DataFrame) -> DataFrame:
     `cumulative_volume` is what sellers offer at or below the price, or buyers bid for at or above it.
     """
     curve = ["for_day", "hour_ending", "country", "offer_type"]
-    offered = curves.where(f"bid_offer = '{OFFERED}' AND offer_type IN ('{SELL}', '{BUY}')").where(
-        has_key([*curve, "price"])
-    )
-    steps = offered.groupBy(*curve, "price").agg(F.count("*").alias("bids"), F.sum("volume").alias("volume"))
+    offered = curves.where(f"bid_offer = '{OFFERED}' AND offer_type IN ('{SELL}', '{BUY}')")
+    by_price = offered.where(has_key([*curve, "price"])).groupBy(*curve, "price")
+    steps = by_price.agg(F.count("*").alias("bids"), F.sum("volume").alias("volume"))
     best_first = F.expr(f"IF(offer_type = '{SELL}', price, -price)")
     return running_total(staged(steps), curve, best_first, "volume", "cumulative_volume", _PRICE_BAND)
 
@@ -32,18 +31,15 @@ def offers_against_schedule(headers: DataFrame, details: DataFrame, schedules: D
     offer, unit_hour = ["offer_code", "for_day"], ["for_day", "unit_code", "hour_ending"]
     latest = keep_first(headers.where("version IS NOT NULL"), offer, "version DESC, file_id DESC, line_no")
     sales = latest.where(f"cv = '{SELL}' AND code IS NOT NULL").selectExpr(*offer, "version", "code AS unit_code")
-    blocks = details.where(has_key(["period", "price", "volume"])).groupBy(
-        *offer, "version", F.col("period").alias("hour_ending")
-    )
-    offer_hours = blocks.agg(
+    blocks = details.where(has_key(["period", "price", "volume"])).withColumnRenamed("period", "hour_ending")
+    offer_hours = blocks.groupBy(*offer, "version", "hour_ending").agg(
         F.count("*").alias("blocks"), F.sum("volume").alias("volume"), F.expr("sum(price * volume)").alias("amount")
     )
-    offered = offer_hours.join(sales, [*offer, "version"]).groupBy(*unit_hour).agg(
+    by_unit = offer_hours.join(sales, [*offer, "version"]).groupBy(*unit_hour)
+    offered = by_unit.agg(
         F.sum("blocks").alias("blocks"),
         F.sum("volume").alias("offered_volume"),
         F.expr("try_divide(sum(amount), sum(volume))").alias("avg_price"),
     )
-    matched = schedules.where("schedule = 'pdbc'").groupBy(*unit_hour).agg(
-        F.sum("assigned_energy").alias("assigned_energy")
-    )
-    return offered.join(matched, unit_hour, "left")
+    matched = schedules.where("schedule = 'pdbc'").groupBy(*unit_hour)
+    return offered.join(matched.agg(F.sum("assigned_energy").alias("assigned_energy")), unit_hour, "left")

@@ -62,14 +62,11 @@ def split_history(zone_demand: DataFrame) -> DataFrame:
 
 def fit(hours: DataFrame, areas: DataFrame) -> DataFrame:
     """Learn one model per zone from its `load_mw`. Sums are decimal, so that every run gives the same model."""
-    cells = _with_features(hours, areas).groupBy("bidding_zone", "features").agg(
-        F.count("*").alias("hours"), F.expr(
-            "DOUBLE(sum(coalesce(try_cast(load_mw AS DECIMAL(27, 9)), 0)))"
-        ).alias("mwh")
-    )
-    return cells.groupBy("bidding_zone").applyInArrow(
-        _fit_zone, "bidding_zone STRING, mean_mw DOUBLE, effects ARRAY<DOUBLE>"
-    )
+    exact_sum = F.expr("DOUBLE(sum(coalesce(try_cast(load_mw AS DECIMAL(27, 9)), 0)))")
+    by_cell = _with_features(hours, areas).groupBy("bidding_zone", "features")
+    cells = by_cell.agg(F.count("*").alias("hours"), exact_sum.alias("mwh"))
+    schema = ", ".join(f"{name} {kind}" for name, kind in MODEL.columns.items())
+    return cells.groupBy("bidding_zone").applyInArrow(_fit_zone, schema)
 
 
 def predict(hours: DataFrame, model: DataFrame, areas: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ has its entry in `OPTIONS`.
 import argparse
 import inspect
 import json
+import sys
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
@@ -24,12 +25,13 @@ from wattloom.plans import backfills, change_sets, daily, end_to_end, model_buil
 from wattloom.plans import queries as plan_queries
 from wattloom.plans.bound_sql import run_sql
 from wattloom.session import build_session
+from wattloom.sinks.database import SETTINGS_PREFIX, Database
 from wattloom.sinks.specs import GRAINS
 from wattloom.sinks.tables import Load, problem_counts
 from wattloom.sinks.warehouse import Warehouse
 from wattloom.sources.files import read_download_folder
 from wattloom.sources.inputs import FILE_TABLES, SCHEMAS, read_file_tables, read_input, stream_input
-from wattloom.streaming import jobs as streams
+from wattloom.streaming import outages, series
 
 JOBS = {
     "raw-zone": raw_zone.land_files,
@@ -71,17 +73,18 @@ JOBS = {
     "ned-generation": ned.load_generation,
     "jao-resources": jao.merge_resources,
     "merge-generation": change_sets.merge_generation,
+    "sync-demand": change_sets.sync_demand,
     "demand-history": backfills.store_first_publications,
     "backfill-demand": backfills.backfill_demand,
     "build-models": model_build.build_models,
     "files-to-models": end_to_end.files_to_models,
 }
 STREAMS = {
-    "stream-generation-files": streams.ingest_generation_files,
-    "stream-unit-generation": streams.upsert_unit_generation,
-    "stream-exchange-means": streams.track_exchange_means,
-    "stream-outages": streams.track_outages,
-    "stream-belgian-demand": streams.track_belgian_demand,
+    "stream-generation-files": series.ingest_generation_files,
+    "stream-unit-generation": series.upsert_unit_generation,
+    "stream-exchange-means": series.track_exchange_means,
+    "stream-outages": outages.track_outages,
+    "stream-belgian-demand": series.track_belgian_demand,
 }
 QUERIES = {
     name: function
@@ -146,9 +149,10 @@ def _parser() -> argparse.ArgumentParser:
 
 def _add_job_options(command: argparse.ArgumentParser, job: Callable, is_stream: bool) -> None:
     command.set_defaults(job=job, downloads=None)
-    command.add_argument("--warehouse", required=True, help="the folder of stored tables")
-    command.add_argument("--grain", choices=GRAINS, default="day", help="the warehouse's shortest time partition")
     parameters = inspect.signature(job).parameters
+    if "warehouse" in parameters:
+        command.add_argument("--warehouse", required=True, help="the folder of stored tables")
+        command.add_argument("--grain", choices=GRAINS, default="day", help="the warehouse's shortest time partition")
     if is_stream:
         command.add_argument("--files-per-piece", type=int, help="take this many input files at a time")
     elif parameters.keys() & {*_FILE_INPUTS, "file_tables"}:
@@ -177,6 +181,8 @@ def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> None:
 def _argument(spark: SparkSession, arguments: argparse.Namespace, name: str) -> object:
     if name == "warehouse":
         return Warehouse(spark, arguments.warehouse, arguments.grain)
+    if name == "database":
+        return Database.configured(spark) or sys.exit(f"set {SETTINGS_PREFIX}url to name the database")
     if name == "days":
         return DayRange(arguments.first_day, arguments.last_day)
     if name == "inputs":

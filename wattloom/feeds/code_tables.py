@@ -59,6 +59,5 @@ def read_sheet(file: DataFrame) -> DataFrame:
 def sheet_cells(table: Table) -> DataFrame:
     """A stored sheet as one row per record, counted from 1, and column."""
     wide = table.read(provenance=True).withColumn("row_no", F.expr("CAST(row_no + 1 AS INT)"))
-    return melt(wide, ["row_no"], labels_of(wide), "column_name", "cell").withColumn(
-        "cell", F.col("cell").cast("string")
-    )
+    cells = melt(wide, ["row_no"], labels_of(wide), "column_name", "cell")
+    return cells.withColumn("cell", F.col("cell").cast("string"))

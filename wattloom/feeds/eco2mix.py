@@ -90,7 +90,7 @@ def land_archives(flat_files: DataFrame, warehouse: Warehouse, days: DayRange =
     """
     archives = select_files(flat_files, "eco2mix_zip", days).fillna({"region": WHOLE_COUNTRY})
     index = warehouse.table(CSV_INDEX)
-    newest = index.unless_superseded(newest_files(archives, CSV_INDEX.key))
+    newest = index.newer_than_stored(newest_files(archives, CSV_INDEX.key), days)
     members = unpack(newest.select("file_id", "for_day", "region", "content"), first_only=True)
     rows = F.transform(lines_of(decode(F.col("content"), "windows-1252")), lambda line: F.split(line, "\t"))
     converted = with_parsed(members, {"rows": rows}).select(

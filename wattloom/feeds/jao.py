@@ -17,7 +17,7 @@ from wattloom.functions.parsing import ISO_TIME_WITH_SECONDS, to_instant
 from wattloom.functions.text import distinct_names, quoted
 from wattloom.operators.records import PROVENANCE, unnest
 from wattloom.operators.reshape import LABEL, fetch_column_list, labels_of, stack
-from wattloom.session import scratch_folder, side_by_side
+from wattloom.session import side_by_side, staged
 from wattloom.sinks.specs import ByValue, TableSpec
 from wattloom.sinks.tables import RESERVED_COLUMNS, Load, Table
 from wattloom.sinks.warehouse import Warehouse
@@ -67,27 +67,22 @@ def merge_resources(
 
     Files are parsed once, into a staging table from which the fields are listed and each resource is loaded.
     """
-    spark = warehouse.spark
-    items = read_items(in_regions(days.select(json_files), resources)).withColumn("bucket", F.xxhash64("resource"))
-    staging = f"{scratch_folder(spark).uri}/items"
-    items.write.partitionBy("bucket").parquet(staging)
-    staged = spark.read.schema(items.schema).parquet(staging)
-
-    found = staged.select("resource", F.explode_outer("fields").alias("field", "cell")).select(
-        "resource", "field", "cell.kind"
-    )
+    parsed = read_items(in_regions(days.select(json_files), resources))
+    # Staged by a hash of the resource, since not every text survives as the name of a partition.
+    items = staged(parsed.withColumn("bucket", F.xxhash64("resource")), "bucket")
+
+    cells = items.select("resource", F.explode_outer("fields").alias("field", "cell"))
     fields_of: dict[str, list[Field]] = defaultdict(list)
-    for resource, field, kind in fetch_column_list(found.distinct()):
+    for resource, field, kind in fetch_column_list(cells.select("resource", "field", "cell.kind").distinct()):
         fields_of[resource] += [(field, kind)] if kind else []
 
     def merge(resource: str) -> tuple[str, Load]:
         table = resource_table(warehouse, resource)
-        own = staged.where((F.col("bucket") == F.xxhash64(F.lit(resource))) & (F.col("resource") == resource))
-        return resource, table.upsert(
-            own.select("id", *_typed_columns(table, sorted(fields_of[resource])), *PROVENANCE)
-        )
+        own = items.where((F.col("bucket") == F.xxhash64(F.lit(resource))) & (F.col("resource") == resource))
+        wide = own.select("id", *_typed_columns(table, sorted(fields_of[resource])), *PROVENANCE)
+        return resource, table.upsert(wide)
 
-    return dict(side_by_side(spark, merge, sorted(fields_of)))
+    return dict(side_by_side(warehouse.spark, merge, sorted(fields_of)))
 
 
 def stored_fields(warehouse: Warehouse) -> DataFrame:

@@ -32,7 +32,7 @@ def land_archives(flat_files: DataFrame, warehouse: Warehouse, months: Months =
         "file_id", "for_day", "region AS endpoint", "date_format(for_day, 'yyyy-MM') AS folder_month", "content"
     )
     index = warehouse.table(MEMBERS)
-    members = index.unless_superseded(keep_winners(unpack(archives), MEMBERS.key, MEMBERS.precedence))
+    members = index.newer_than_stored(keep_winners(unpack(archives), MEMBERS.key, MEMBERS.precedence))
     placed = members.withColumns(
         {
             LOCATION: F.concat_ws("/", safe_name("endpoint"), "folder_month", safe_name("member_name")),

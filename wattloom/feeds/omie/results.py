@@ -154,14 +154,10 @@ def load_totals(flat_files: DataFrame, warehouse: Warehouse, days: DayRange = AL
 def _replace_files(files: DataFrame, read: Callable[[DataFrame], DataFrame], table: Table) -> Load:
     """Put the rows of the files in place of those from any other download of them."""
     downloads = _with_download_day(files).select(*_DOWNLOAD)
-    first, last = downloads.agg(
-        F.min("download_day"), F.max("download_day")
-    ).first() if table.exists() else (None, None)
-    if first is None:
+    if not table.exists() or downloads.isEmpty():
         return table.replace_partitions(read(files))
-    return table.rewrite_days(
-        DayRange(first, last), read(files), lambda stored: stored.join(downloads, list(_DOWNLOAD), "left_anti")
-    )
+    days = DayRange(*downloads.agg(F.min("download_day"), F.max("download_day")).first())
+    return table.rewrite_days(days, read(files), lambda stored: stored.join(downloads, list(_DOWNLOAD), "left_anti"))
 
 
 def _partition_month() -> Column:

@@ -47,9 +47,10 @@ WATER_BALANCE = TableSpec(
     ByPeriod("for_day", "year"),
 )
 CAPACITY = TableSpec(
-    "ren_capacity", columns(
-        "for_day date, field string, capacity double"
-    ), ("for_day", "field"), ByPeriod("for_day", "year")
+    "ren_capacity",
+    columns("for_day date, field string, capacity double"),
+    ("for_day", "field"),
+    ByPeriod("for_day", "year"),
 )
 POWER_BALANCE = TableSpec(
     "ren_power_balance",

@@ -44,18 +44,13 @@ def read_indicators(json_files: DataFrame, code_lists: DataFrame, groups: Sequen
     """One record per value of the indicators that list 'esios_group' puts in one of the groups."""
     schema = object_of(_INDICATOR, {"values": array_of(object_of(_VALUE))})
     responses = parse_json(select_files(json_files, "esios_indicator"), schema, "indicator")
-    indicators = responses.withColumns(read_fields("payload", _INDICATOR)).select(
-        *PROVENANCE, *_INDICATOR, "payload.values"
-    )
+    indicators = responses.withColumns({**read_fields("payload", _INDICATOR), "values": F.col("payload.values")})
     members = code_lists.where((F.col("list_name") == "esios_group") & F.col("meaning").isin(*groups))
     listed = indicators.join(members.select("code").distinct(), F.expr("CAST(id AS STRING) = code"), "left")
-    values = with_parsed(
-        unnest(keep_where(listed, F.isnotnull("code")), "values", "entry"), read_fields("entry", _VALUE)
-    )
-    renamed = values.withColumnsRenamed({"id": "indicator_id", "datetime_utc": "for_date"})
-    return renamed.withColumn("for_date_cet", to_written_time(F.col("datetime"))).select(
-        *PROVENANCE, *INDICATORS.columns
-    )
+    entries = unnest(keep_where(listed, F.isnotnull("code")), "values", "entry")
+    fields = {**read_fields("entry", _VALUE), "for_date_cet": to_written_time(F.col("entry.datetime"))}
+    values = with_parsed(entries, fields).withColumnsRenamed({"id": "indicator_id", "datetime_utc": "for_date"})
+    return values.select(*PROVENANCE, *INDICATORS.columns)
 
 
 def indicator_values(json_files: DataFrame, code_lists: DataFrame, groups: Sequence[str] = DEFAULT_GROUPS) -> DataFrame:

@@ -33,18 +33,5 @@ def active_outages(messages: DataFrame) -> DataFrame:
     return _latest(messages).where("outagestatus = 'Active'").select(*OUTAGE, *_DETAILS)
 
 
-def outage_states(versions: DataFrame) -> DataFrame:
-    """From one row per version: each outage's latest status, and how far its announced end has moved."""
-    states = versions.groupBy("outage_kind", "mrid").agg(
-        F.max("version").alias("version"),
-        F.count("*").alias("version_count"),
-        F.max_by("outagestatus", "version").alias("outagestatus"),
-        F.max_by("enddatetime", "version").alias("enddatetime"),
-        F.min_by("enddatetime", "version").alias("first_end"),
-    )
-    shift = F.expr("(unix_micros(enddatetime) - unix_micros(first_end)) DIV 1000000")
-    return states.withColumn("end_shift_seconds", shift).drop("first_end")
-
-
 def _latest(messages: DataFrame) -> DataFrame:
     return keep_first(messages.where(has_key(KEYS["outage_messages"])), OUTAGE, f"version DESC, {NEWEST_BATCH}")

@@ -16,9 +16,8 @@ def join_covered(intervals: DataFrame, points: DataFrame, key: str, start: str,
     """Pair each interval with the points of its key whose `for_date` it covers."""
     same_day = F.col("_day") == F.unix_date(utc_day("for_date"))
     covers = F.expr(f"_key = {key} AND for_date >= {start} AND for_date < {end}")
-    return _by_day(intervals, start, end).withColumnRenamed(key, "_key").join(
-        points, same_day & covers
-    ).drop("_key", "_day")
+    days = _by_day(intervals, start, end).withColumnRenamed(key, "_key")
+    return days.join(points, same_day & covers).drop("_key", "_day")
 
 
 def hourly_cover(intervals: DataFrame, key: str, start: str, end: str, value: str) -> DataFrame:

@@ -36,9 +36,8 @@ def mix_shares(supplies: DataFrame) -> DataFrame:
 def _per_instant(rows: DataFrame, solve: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
     """Instants pass through Arrow as plain numbers, which no session time zone can affect."""
     networks = rows.withColumn("for_date", F.unix_micros("for_date")).groupBy("for_date")
-    return networks.applyInArrow(solve, f"for_date BIGINT, {schema}").withColumn(
-        "for_date", F.timestamp_micros("for_date")
-    )
+    solved = networks.applyInArrow(solve, f"for_date BIGINT, {schema}")
+    return solved.withColumn("for_date", F.timestamp_micros("for_date"))
 
 
 def _label_groups(network: pa.Table) -> pa.Table:
@@ -70,10 +69,9 @@ def _trace_shares(network: pa.Table) -> pa.Table:
     np.add.at(inflow, (rows[is_own], size + 1), network["marked"].to_numpy()[is_own])
     totals, shares = inflow[:, :-1].sum(axis=1), _solve_shares(inflow)
 
-    own = network.filter(is_own).select(["for_date", "node"])
-    return own.append_column("total", pa.array(totals[rows[is_own]])).append_column(
-        "share", pa.array(shares[rows[is_own]])
-    )
+    own, places = network.filter(is_own), rows[is_own]
+    traced = {"total": totals[places], "share": shares[places]}
+    return pa.table({"for_date": own["for_date"], "node": own["node"], **traced})
 
 
 def _solve_shares(inflow: np.ndarray) -> np.ndarray:

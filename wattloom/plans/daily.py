@@ -55,7 +55,7 @@ def daily_totals(loads: Mapping[str, Load]) -> DataFrame:
     def measures(load: Load) -> DataFrame:
         spec, rows = load.table.spec, load.table.read()
         measure = F.col(_HEADLINE_MEASURES.get(spec.name, "value")).cast("double")
-        return rows.select(spec.partitioning.day(rows).alias("utc_day"), measure.alias("value"))
+        return rows.select(spec.periods.day(rows).alias("utc_day"), measure.alias("value"))
 
     stacked = stack_named({name: measures(load) for name, load in loads.items()}, "load_name")
     return stacked.groupBy("load_name", "utc_day").agg(

@@ -104,9 +104,8 @@ class Build:
     def raise_on_failure(self) -> "Build":
         """Fail if any model has."""
         if self.failed:
-            raise RuntimeError(f"failed: {sorted(self.failed)}; skipped: {sorted(self.skipped)}") from next(
-                iter(self.failed.values())
-            )
+            cause = next(iter(self.failed.values()))
+            raise RuntimeError(f"failed: {sorted(self.failed)}; skipped: {sorted(self.skipped)}") from cause
         return self
 
 
@@ -154,6 +153,7 @@ def build_models(
             build.failed[name] = error
             built[name].set_result(None)
 
+    # Models start in reading order, so one that waits for another always waits for one that has started.
     side_by_side(warehouse.spark, attempt, built)
     return build
 

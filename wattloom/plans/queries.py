@@ -5,16 +5,13 @@ The default arguments describe a worked example around the clock change of Octob
 
 from collections.abc import Sequence
 from contextlib import nullcontext
-from dataclasses import replace
 from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattloom.days import DayRange
-from wattloom.feeds.entsoe.loads import DEMAND
 from wattloom.models.queries import hourly_prices
-from wattloom.operators.dedupe import NEWEST_BATCH
 from wattloom.plans import backfills, change_sets, daily, end_to_end, model_build
 from wattloom.plans.bound_sql import run_sql
 from wattloom.session import staged
@@ -80,18 +77,16 @@ def generation_batch_upsert(spark: SparkSession, data_dir: str, last_merge: date
     return change_sets.merge_outcomes(warehouse, "later")
 
 
-def database_demand_sync(
-    spark: SparkSession, data_dir: str, database: Database | None = None, last_merge: datetime = LAST_MERGE
-) -> DataFrame:
+def database_demand_sync(spark: SparkSession, data_dir: str, last_merge: datetime = LAST_MERGE) -> DataFrame:
     """Upsert the demand delivered before and since `last_merge` into a database table, and read it back.
 
-    Without a `database` an embedded one is used, which works in local mode only.
+    The session's settings name the database. Without them an embedded one is used, in local mode only.
     """
-    spec = replace(DEMAND, precedence=NEWEST_BATCH)
-    with nullcontext(database) if database else embedded_database(spark) as target:
+    configured = Database.configured(spark)
+    with nullcontext(configured) if configured else embedded_database(spark) as database:
         for delivery in _split_deliveries(read_input(spark, data_dir, "zone_demand"), last_merge):
-            target.upsert(spec, delivery)
-        return staged(target.read(spec))
+            change_sets.sync_demand(delivery, database)
+        return staged(database.read(change_sets.SYNCED_DEMAND))
 
 
 def demand_partition_backfill(

@@ -52,10 +52,10 @@ def scratch_folder(spark: SparkSession) -> Folder:
     return Folder(spark, shared).make_temporary(f"wattloom-{uuid.uuid4().hex}")
 
 
-def staged(rows: DataFrame) -> DataFrame:
+def staged(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Compute rows once into shared scratch space, where they outlive any executor, and read them from there."""
     location = f"{scratch_folder(rows.sparkSession).uri}/rows"
-    rows.write.parquet(location)
+    rows.write.parquet(location, partitionBy=list(partition_by) or None)
     return rows.sparkSession.read.schema(rows.schema).parquet(location)
 
 

@@ -9,22 +9,18 @@ from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager, suppress
 from dataclasses import dataclass
 
+from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from wattloom.operators.dedupe import has_key, keep_first
 from wattloom.session import runs_in_one_process
 from wattloom.sinks.specs import TableSpec
 
-_COMMON_TYPES = {
-    "boolean": "BOOLEAN",
-    "int": "INTEGER",
-    "bigint": "BIGINT",
-    "double": "DOUBLE PRECISION",
-    "date": "DATE",
-}
+SETTINGS_PREFIX = "spark.wattloom.jdbc."
+
+_COMMON_TYPES = {"boolean": "BOOLEAN", "int": "INT", "bigint": "BIGINT", "double": "DOUBLE PRECISION", "date": "DATE"}
 
 
 @dataclass(frozen=True)
@@ -45,6 +41,24 @@ class Dialect:
     pads_text: bool = False
     nullable_text: str | None = None
 
+    def names(self, *names: str) -> str:
+        """A list of quoted identifiers."""
+        return ", ".join(self.quote + name.replace(self.quote, self.quote * 2) + self.quote for name in names)
+
+    def columns(self, rows: DataFrame, key: Sequence[str], nullable_text: str | None = None) -> str:
+        """The column definitions of a table for these rows."""
+        key_types = {**_COMMON_TYPES, "string": self.text, "timestamp": self.instant}
+        other_types = {**key_types, "string": nullable_text or self.text}
+        return ", ".join(
+            f"{self.names(name)} {key_types[kind] + ' NOT NULL' if name in key else other_types[kind]}"
+            for name, kind in rows.dtypes
+        )
+
+    def unstaged(self, name: str, kind: str) -> str:
+        """A column of a staging table in the type that the target has."""
+        convert = kind == "string" and self.nullable_text
+        return f"CAST({self.names(name)} AS {self.text})" if convert else self.names(name)
+
 
 DIALECTS = {
     "derby": Dialect("VARCHAR(32672)", None, pads_text=True, nullable_text="CLOB"),
@@ -56,16 +70,26 @@ DIALECTS = {
 class Database:
     """A database named by a JDBC URL. At most `connections` tasks use it at a time."""
 
-    def __init__(
-        self, spark: SparkSession, url: str, properties: Mapping[str, str] | None = None, connections: int = 8
-    ):
+    def __init__(self, spark: SparkSession, url: str, connections: int = 8, **properties: str):
         scheme = url.removeprefix("jdbc:").partition(":")[0]
         if scheme not in DIALECTS:
             raise ValueError(f"unsupported database {scheme!r}; choose from {', '.join(DIALECTS)}")
-        self._spark, self._url, self._connections = spark, url, connections
-        self._properties = dict(properties or {})
+        self._spark = spark
+        self.url = url
+        self._connections = int(connections)
+        self._properties = properties
         self._dialect = DIALECTS[scheme]
 
+    @classmethod
+    def configured(cls, spark: SparkSession) -> "Database | None":
+        """The database of the settings `spark.wattloom.jdbc.url`, `.user`, `.password` and so on, if any."""
+        settings = {
+            name.removeprefix(SETTINGS_PREFIX): value
+            for name, value in spark.conf.getAll.items()
+            if name.startswith(SETTINGS_PREFIX)
+        }
+        return cls(spark, **settings) if "url" in settings else None
+
     def upsert(self, spec: TableSpec, batch: DataFrame) -> None:
         """Create the table if absent, replace the rows of known keys and insert the rest: all or nothing."""
         self._load(spec, batch, replace_all=False)
@@ -76,18 +100,15 @@ class Database:
 
     def read(self, spec: TableSpec) -> DataFrame:
         """Read a table, in parallel ranges of its first key column unless that is text."""
-        reader = self._reader().option("dbtable", self._names([spec.name]))
+        table, first = self._dialect.names(spec.name), self._dialect.names(spec.key[0])
+        reader = self._reader().options(dbtable=table, numPartitions=self._connections)
         if spec.columns[spec.key[0]] != "string":
-            column = self._names(spec.key[:1])
-            bounds = self.query(f"SELECT MIN({column}) AS low, MAX({column}) AS high FROM {self._names([spec.name])}")
+            bounds = self.query(f"SELECT MIN({first}) AS low, MAX({first}) AS high FROM {table}")
             low, high = bounds.selectExpr("STRING(low)", "STRING(high)").first()
             if low is not None:
-                reader = reader.options(
-                    partitionColumn=spec.key[0], lowerBound=low, upperBound=high, numPartitions=self._connections
-                )
-        return reader.load().withColumns(
-            {name: F.timestamp_micros(name) for name in self._as_micros(spec)}
-        ).select(*spec.columns)
+                reader = reader.options(partitionColumn=spec.key[0], lowerBound=low, upperBound=high)
+        instants = {name: F.timestamp_micros(name) for name in self._stored_as_micros(spec)}
+        return reader.load().withColumns(instants).select(*spec.columns)
 
     def query(self, sql: str) -> DataFrame:
         """The result of a query that the database runs itself."""
@@ -100,59 +121,47 @@ class Database:
             return sorted(found.getString("TABLE_NAME") for _ in iter(found.next, False))
 
     def _load(self, spec: TableSpec, batch: DataFrame, replace_all: bool) -> None:
+        sql = self._dialect
         rows, key = self._as_stored(spec, batch)
-        types = {name: self._type(kind) for name, kind in rows.dtypes}
-        target, staging = self._names([spec.name]), self._names([f"staging_{uuid.uuid4().hex}"])
+        target = sql.names(spec.name)
         if spec.name not in self.table_names():
-            self._transaction(f"CREATE TABLE {target} ({self._declare(types, key)}, PRIMARY KEY ({self._names(key)}))")
-
-        staged_as = self._dialect.nullable_text
-        converted = [name for name, kind in rows.dtypes if staged_as and kind == "string" and name not in key]
-        values = (
-            f"CAST({self._names([name])} AS {types[name]})" if name in converted else self._names([name])
-            for name in types
-        )
-        same_key = " AND ".join(f"sent.{self._names([name])} = {target}.{self._names([name])}" for name in key)
-        replaced = "" if replace_all else f"WHERE EXISTS (SELECT 1 FROM {staging} sent WHERE {same_key})"
+            self._transaction(f"CREATE TABLE {target} ({sql.columns(rows, key)}, PRIMARY KEY ({sql.names(*key)}))")
 
-        self._transaction(f"CREATE TABLE {staging} ({self._declare(types | dict.fromkeys(converted, staged_as), key)})")
-        try:
-            rows.write.option("numPartitions", self._connections).jdbc(self._url, staging, "append", self._properties)
-            self._transaction(f"CREATE INDEX by_key_{uuid.uuid4().hex} ON {staging} ({self._names(key)})")
+        same_key = " AND ".join(f"sent.{name} = {target}.{name}" for name in map(sql.names, key))
+        values = ", ".join(sql.unstaged(name, kind) for name, kind in rows.dtypes)
+        with self._staged(rows, key) as staging:
+            replaced = "" if replace_all else f"WHERE EXISTS (SELECT 1 FROM {staging} sent WHERE {same_key})"
             self._transaction(
                 f"DELETE FROM {target} {replaced}",
                 # A task that is repeated after it has committed leaves its rows in the staging table twice.
-                f"INSERT INTO {target} ({self._names(types)}) SELECT DISTINCT {', '.join(values)} FROM {staging}",
+                f"INSERT INTO {target} ({sql.names(*rows.columns)}) SELECT DISTINCT {values} FROM {staging}",
             )
-        finally:
-            self._transaction(f"DROP TABLE {staging}")
 
     def _as_stored(self, spec: TableSpec, batch: DataFrame) -> tuple[DataFrame, list[str]]:
         """One row per key in the form that this database stores, and the columns of its primary key."""
         winners = keep_first(batch.where(has_key(spec.key)), spec.key, spec.precedence).select(*spec.columns)
         padded = [name for name in spec.key if self._dialect.pads_text and spec.columns[name] == "string"]
         lengths = {f"{name}_length": F.length(name) for name in padded}
-        return winners.withColumns(
-            lengths | {name: F.unix_micros(name) for name in self._as_micros(spec)}
-        ), [*spec.key, *lengths]
-
-    def _declare(self, types: Mapping[str, str], key: Sequence[str]) -> str:
-        return ", ".join(
-            f"{self._names([name])} {kind}{' NOT NULL' if name in key else ''}" for name, kind in types.items()
-        )
+        micros = {name: F.unix_micros(name) for name in self._stored_as_micros(spec)}
+        return winners.withColumns(lengths | micros), [*spec.key, *lengths]
 
-    def _type(self, kind: str) -> str:
-        return {**_COMMON_TYPES, "string": self._dialect.text, "timestamp": self._dialect.instant or "BIGINT"}[kind]
-
-    def _as_micros(self, spec: TableSpec) -> list[str]:
+    def _stored_as_micros(self, spec: TableSpec) -> list[str]:
         return [name for name, kind in spec.columns.items() if kind == "timestamp" and not self._dialect.instant]
 
-    def _names(self, names: Sequence[str]) -> str:
-        quote = self._dialect.quote
-        return ", ".join(quote + name.replace(quote, quote * 2) + quote for name in names)
+    @contextmanager
+    def _staged(self, rows: DataFrame, key: Sequence[str]) -> Iterator[str]:
+        """Copy rows to a new table, which is dropped afterwards whatever happens."""
+        sql, table = self._dialect, f"staging_{uuid.uuid4().hex}"
+        self._transaction(f"CREATE TABLE {table} ({sql.columns(rows, key, sql.nullable_text)})")
+        try:
+            rows.write.option("numPartitions", self._connections).jdbc(self.url, table, "append", self._properties)
+            self._transaction(f"CREATE INDEX {table}_key ON {table} ({sql.names(*key)})")
+            yield table
+        finally:
+            self._transaction(f"DROP TABLE {table}")
 
-    def _reader(self):
-        return self._spark.read.format("jdbc").options(url=self._url, fetchsize=10_000, **self._properties)
+    def _reader(self) -> DataFrameReader:
+        return self._spark.read.format("jdbc").options(url=self.url, fetchsize=10_000).options(**self._properties)
 
     def _transaction(self, *statements: str) -> None:
         with self._connect() as connection:
@@ -161,8 +170,8 @@ class Database:
             connection.commit()
 
     @contextmanager
-    def _connect(self) -> Iterator:
-        connection = _open(self._spark, self._url, self._properties)
+    def _connect(self) -> Iterator[JavaObject]:
+        connection = _open(self._spark, self.url, self._properties)
         connection.setAutoCommit(False)
         try:
             yield connection
@@ -175,7 +184,8 @@ class Database:
 def embedded_database(spark: SparkSession) -> Iterator[Database]:
     """A new in-memory Derby database for trying a job out. Only the session's own process can see it."""
     if not runs_in_one_process(spark):
-        raise ValueError("executors cannot reach an embedded database; name a shared one by its JDBC URL")
+        raise ValueError(f"executors cannot reach an embedded database; name a shared one in {SETTINGS_PREFIX}url")
+    # Without this, Derby leaves a log file in the working directory.
     spark._jvm.System.getProperties().putIfAbsent("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
     url = f"jdbc:derby:memory:{uuid.uuid4().hex}"
     _open(spark, url, {"create": "true"}).close()
@@ -183,11 +193,11 @@ def embedded_database(spark: SparkSession) -> Iterator[Database]:
         yield Database(spark, url)
     finally:
         # Derby confirms that it has dropped a database by raising an exception.
-        with suppress(Py4JJavaError, PySparkException):
+        with suppress(Py4JJavaError):
             _open(spark, url, {"drop": "true"})
 
 
-def _open(spark: SparkSession, url: str, properties: Mapping[str, str]):
+def _open(spark: SparkSession, url: str, properties: Mapping[str, str]) -> JavaObject:
     settings = spark._jvm.java.util.Properties()
     settings.putAll(dict(properties))
     return spark._jvm.java.sql.DriverManager.getConnection(url, settings)

@@ -71,6 +71,13 @@ class TableSpec:
     sorted_by: Sequence[str] = ()
     arrives_grouped: bool = False
 
+    @property
+    def periods(self) -> ByPeriod:
+        """The partitioning, for operations that need it to be by time."""
+        if not isinstance(self.partitioning, ByPeriod):
+            raise ValueError(f"{self.name} is not partitioned by time")
+        return self.partitioning
+
     def no_finer_than(self, grain: str) -> "TableSpec":
         """The same table with time partitions of at least that length."""
         if not isinstance(self.partitioning, ByPeriod):

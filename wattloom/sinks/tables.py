@@ -1,22 +1,14 @@
 """Parquet tables with upsert, insert-if-absent, partition replacement and full refresh.
 
-Spark's own overwrite deletes old files before the new ones are in place, so a stop can lose rows.
-Here every load writes a new folder, and then publishes a small snapshot file that names the folder of
-each partition:
-
-    <table>/data/<load>/_partition=2024-10-27/*.parquet
-    <table>/data/<load>/_partition=rejected/*.parquet
-    <table>/snapshots/0000000007.json
-
-Readers see all of a load or none of it, a load rewrites only the partitions that it touches, and
-nothing is ever deleted. A table takes one writer at a time.
+A load computes its batch once. Usable rows go to their partitions and problems to a folder of rejects
+in the same write; then only the partitions that held rows already are merged. The load takes effect
+when its snapshot is published. A table takes one writer at a time.
 """
 
-import json
 import logging
 import uuid
 from collections.abc import Callable, Iterable
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,11 +20,12 @@ from wattloom.functions.text import quoted
 from wattloom.operators.dedupe import keep_first
 from wattloom.operators.records import PROBLEM, PROVENANCE, keep_winners
 from wattloom.operators.reshape import stack, stack_named
-from wattloom.sinks.specs import ByPeriod, TableSpec
+from wattloom.sinks.snapshots import PARTITION, Snapshot, location, locations
+from wattloom.sinks.specs import TableSpec
 
 log = logging.getLogger(__name__)
 
-PARTITION = "_partition"
+# Columns that are named after data must avoid the names that a load uses itself.
 RESERVED_COLUMNS = (*PROVENANCE, PARTITION, "_apart", "_place")
 _REJECTED = "rejected"
 _WHOLE_TABLE = "all"
@@ -40,17 +33,6 @@ _WHOLE_TABLE = "all"
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 
-@dataclass(frozen=True)
-class _Snapshot:
-    """A published state of a table. `loads` maps each partition to the load that wrote it last."""
-
-    number: int = 0
-    schema: StructType = field(default_factory=StructType)
-    hidden: list[str] = field(default_factory=list)
-    partitioning: dict[str, str] = field(default_factory=dict)
-    loads: dict[str, str] = field(default_factory=dict)
-
-
 @dataclass(frozen=True)
 class Load:
     """The outcome of one write: the partitions that its rows fell into, and what it set aside."""
@@ -64,6 +46,12 @@ class Load:
         return self.table.rejects(self.name)
 
 
+def problem_counts(loads: Iterable[Load]) -> DataFrame:
+    """How many records the loads have set aside, per table and problem."""
+    problems = stack_named({load.table.spec.name: load.rejects().select(PROBLEM) for load in loads}, "table_name")
+    return problems.groupBy("table_name", PROBLEM).agg(F.count("*").alias("records"))
+
+
 class Table:
     """A stored table. A batch is a DataFrame with the table's columns; its problems are set aside."""
 
@@ -71,56 +59,63 @@ class Table:
         self.spark = spark
         self.folder = folder
         self.spec = spec
+        self._partitioning = asdict(spec.partitioning) if spec.partitioning else {}
 
     def exists(self) -> bool:
         """Tell whether any load has been published."""
-        return self._snapshot().number > 0
+        return Snapshot.latest(self.folder).number > 0
 
     def partitions(self, days: DayRange = ALL_DAYS) -> list[str]:
         """The names of the stored partitions, or of those that hold any of the days."""
-        names = sorted(self._as_declared(self._snapshot()).loads)
-        return names if days == ALL_DAYS else [name for name in names if self._periods().overlaps(name, days)]
+        names = sorted(self._as_declared().loads)
+        return names if days == ALL_DAYS else [name for name in names if self.spec.periods.overlaps(name, days)]
 
     def read(self, partitions: Iterable[str] | None = None, provenance: bool = False) -> DataFrame:
         """The table as it is now, or some partitions of it. Later loads do not change the result."""
         snapshot = self._published()
-        rows = self._scan(self._locations(snapshot.loads, partitions), snapshot.schema)
+        rows = self._scan(locations(snapshot.loads, partitions), snapshot.schema)
         return rows if provenance else rows.drop(*snapshot.hidden)
 
     def read_days(self, days: DayRange, provenance: bool = False) -> DataFrame:
         """The rows of some days, without opening the partitions of other days."""
         rows = self.read(self.partitions(days), provenance=True)
-        chosen = rows.where(days.covers(self._periods().day(rows)))
+        chosen = rows.where(days.covers(self.spec.periods.day(rows)))
         return chosen if provenance else chosen.drop(*self._published().hidden)
 
     def rejects(self, load: str = "*") -> DataFrame:
         """The records that loads have set aside, each with its `problem`; a rerun adds none."""
         schema = StructType([*self._published().schema, StructField(PROBLEM, StringType())])
-        return self._scan(self.folder.find(f"data/{load}/{PARTITION}={_REJECTED}"), schema).distinct()
+        return self._scan(self.folder.find(location(load, _REJECTED)), schema).distinct()
 
     def obsolete_folders(self) -> list[str]:
         """Folders that the table no longer uses, for a retention policy to remove while nothing runs."""
-        in_use = set(self._locations(self._snapshot().loads))
-        written = self.folder.find(f"data/*/{PARTITION}=*")
-        return [f"{self.folder.uri}/{path}" for path in written if path not in in_use and not path.endswith(_REJECTED)]
+        in_use = {*locations(Snapshot.latest(self.folder).loads), *self.folder.find(location("*", _REJECTED))}
+        return [f"{self.folder.uri}/{path}" for path in self.folder.find(location("*", "*")) if path not in in_use]
 
-    def unless_superseded(self, batch: DataFrame) -> DataFrame:
-        """Leave out the rows whose key the table holds from a newer file.
+    def newer_than_stored(self, batch: DataFrame, days: DayRange = ALL_DAYS) -> DataFrame:
+        """The rows of a batch for `days` whose key the table lacks or holds from an older file.
 
         A job that writes files needs this beforehand; `upsert` alone would keep only its index right.
         """
         if not self.exists():
             return batch
-        stored = self.read(provenance=True).select(*self.spec.key, F.col("file_id").alias("_stored_file"))
+        stored = self.read(self.partitions(days), provenance=True).selectExpr(*self.spec.key, "file_id AS _stored")
         compared = batch.join(stored, list(self.spec.key), "left")
-        return compared.where("_stored_file IS NULL OR _stored_file <= file_id").drop("_stored_file")
+        return compared.where("_stored IS NULL OR _stored < file_id").drop("_stored")
 
     def upsert(self, batch: DataFrame) -> Load:
         """Keep, for each key, the stored or new row that has precedence.
 
         Precedence is stored with the rows, so neither the order of loads nor repeating one matters.
         """
-        return self.merge(batch, self._by_precedence)
+        place = [PARTITION, *self.spec.key]
+
+        def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
+            # No key has over two rows here, so one range shuffle can both pick the winners and lay out the files.
+            in_order = self._with_partition(stored.union(new)).repartitionByRange(*place)
+            return keep_first(in_order, place, self.spec.precedence)
+
+        return self.merge(batch, combine)
 
     def insert_absent(self, batch: DataFrame) -> Load:
         """Add the keys that the table lacks; a stored row never changes."""
@@ -129,48 +124,42 @@ class Table:
 
     def merge(self, batch: DataFrame, combine: Combine) -> Load:
         """Reduce the batch to one row per key; a partition that has rows already gets `combine(stored, new)`."""
-        return self._commit(keep_winners(batch, self.spec.key, self.spec.precedence), combine)
+        return self._commit(self._as_declared(), keep_winners(batch, self.spec.key, self.spec.precedence), combine)
 
     def replace_partitions(self, batch: DataFrame, emptied: Iterable[str] = ()) -> Load:
         """Replace the partitions that the batch has rows for, and those in `emptied` even if it has none."""
-        return self._commit(batch, dropped=emptied)
+        return self._commit(self._as_declared(), batch, also_touched=emptied)
 
     def rewrite_days(self, days: DayRange, batch: DataFrame, kept: Callable[[DataFrame], DataFrame]) -> Load:
         """Let the rows of `days` be the batch together with `kept(their stored rows)`; other days stay."""
 
         def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
-            in_range = days.covers(self._periods().day(stored))
+            in_range = days.covers(self.spec.periods.day(stored))
             return stack([stored.where(~in_range), kept(stored.where(in_range)), new])
 
-        return self._commit(batch, combine, revisited=self.partitions(days))
+        return self._commit(self._as_declared(), batch, combine, also_touched=self.partitions(days))
 
     def overwrite(self, batch: DataFrame) -> Load:
         """Replace the whole table, its columns included."""
-        return self._commit(batch, base=_Snapshot(self._snapshot().number))
+        return self._commit(Snapshot(Snapshot.latest(self.folder).number), batch)
 
     def _commit(
-        self,
-        batch: DataFrame,
-        combine: Combine | None = None,
-        *,
-        base: _Snapshot | None = None,
-        dropped: Iterable[str] = (),
-        revisited: Iterable[str] = (),
+        self, base: Snapshot, batch: DataFrame, combine: Combine | None = None, also_touched: Iterable[str] = ()
     ) -> Load:
-        """Write the batch once, rewrite the partitions where it meets stored rows, and publish."""
-        base = base or self._as_declared(self._snapshot())
+        """Write the batch, and publish it in place of the touched partitions or combined with them."""
         batch, hidden = self._conform(batch)
-        schema = _widened(base.schema, batch.drop(PROBLEM).schema)
+        schema = base.schema_with(batch.drop(PROBLEM).schema)
         load, written = self._write(batch)
 
-        contested = {*written, *revisited} & base.loads.keys() if combine else set()
-        merged = {}
-        if contested:
-            stored, new = (self._scan(self._locations(loads, contested), schema) for loads in (base.loads, written))
+        contested = {*written, *also_touched} & base.loads.keys()
+        loads = _without(base.loads, contested) | written
+        if combine and contested:
+            stored, new = (self._scan(locations(side, contested), schema) for side in (base.loads, written))
             _, merged = self._write(combine(stored, new))
+            loads = _without(loads, contested) | merged
 
-        loads = _without(_without(base.loads, set(dropped)) | written, contested) | merged
-        self._publish(_Snapshot(base.number + 1, schema, sorted({*base.hidden, *hidden}), self._partitioning(), loads))
+        hidden = sorted({*base.hidden, *hidden})
+        Snapshot(base.number + 1, schema, hidden, self._partitioning, loads).publish(self.folder)
         return Load(self, load, sorted(written))
 
     def _conform(self, batch: DataFrame) -> tuple[DataFrame, list[str]]:
@@ -182,94 +171,50 @@ class Table:
         if misfits:
             raise ValueError(f"a batch for {self.spec.name} lacks the columns {', '.join(misfits)}")
         further = [name for name in given if name not in declared]
-        return batch.select(*declared, *further), further
-
-    def _by_precedence(self, stored: DataFrame, new: DataFrame) -> DataFrame:
-        """No key has more than two rows here, so one range shuffle can both pick the winners and lay out the files."""
-        place = [PARTITION, *self.spec.key]
-        return keep_first(
-            self._with_partition(stored.union(new)).repartitionByRange(*place), place, self.spec.precedence
-        )
+        return batch.selectExpr(*declared, *further), further
 
     def _with_partition(self, rows: DataFrame) -> DataFrame:
         partitioning = self.spec.partitioning
         name = partitioning.name(rows).cast("string") if partitioning else F.lit(_WHOLE_TABLE)
         return rows.withColumn(PARTITION, F.nvl2(PROBLEM, F.lit(_REJECTED), name) if PROBLEM in rows.columns else name)
 
-    def _grouped(self, rows: DataFrame) -> DataFrame:
-        """Gather each partition into files of a good size; a large one is split over many tasks."""
-        placed = self._with_partition(rows)
-        return placed.hint(
-            "rebalance", PARTITION
-        ) if self.spec.partitioning and not self.spec.arrives_grouped else placed
-
     def _write(self, rows: DataFrame) -> tuple[str, dict[str, str]]:
-        """Write rows to a new folder; return its name, and that name by partition written."""
-        grouped = rows if PARTITION in rows.columns else self._grouped(rows)
-        ordered = grouped.sortWithinPartitions(PARTITION, *map(quoted, self.spec.sorted_by or self.spec.key))
+        """Write rows to a new folder; return its name, and that name by partition written.
+
+        Rows that carry their partition have been arranged for writing already.
+        """
+        if PARTITION not in rows.columns:
+            rows = self._with_partition(rows)
+            if self.spec.partitioning and not self.spec.arrives_grouped:
+                # Gathers each partition into files of a good size, and splits a large one over many tasks.
+                rows = rows.hint("rebalance", PARTITION)
+        ordered = rows.sortWithinPartitions(PARTITION, *map(quoted, self.spec.sorted_by or self.spec.key))
+
         load = uuid.uuid4().hex
         ordered.write.partitionBy(PARTITION).parquet(f"{self.folder.uri}/data/{load}")
-        written = {path.partition("=")[2]: load for path in self.folder.find(f"data/{load}/{PARTITION}=*")}
+        written = {path.partition("=")[2]: load for path in self.folder.find(location(load, "*"))}
         if written.pop(_REJECTED, None):
             log.info("%s: load %s set some of its input aside", self.spec.name, load)
         return load, written
 
-    def _partitioning(self) -> dict[str, str]:
-        return asdict(self.spec.partitioning) if self.spec.partitioning else {}
-
-    def _as_declared(self, snapshot: _Snapshot) -> _Snapshot:
-        if snapshot.number and snapshot.partitioning != self._partitioning():
-            raise ValueError(f"{self.spec.name} is partitioned by {snapshot.partitioning}, not {self._partitioning()}")
-        return snapshot
-
-    def _periods(self) -> ByPeriod:
-        if not isinstance(self.spec.partitioning, ByPeriod):
-            raise ValueError(f"{self.spec.name} is not partitioned by time")
-        return self.spec.partitioning
-
-    @staticmethod
-    def _locations(loads: dict[str, str], partitions: Iterable[str] | None = None) -> list[str]:
-        names = loads.keys() if partitions is None else loads.keys() & partitions
-        return [f"data/{loads[name]}/{PARTITION}={name}" for name in sorted(names)]
-
-    def _scan(self, locations: list[str], schema: StructType) -> DataFrame:
-        if not locations:
+    def _scan(self, folders: list[str], schema: StructType) -> DataFrame:
+        if not folders:
             nulls = (F.lit(None).cast(each.dataType).alias(each.name, metadata=each.metadata) for each in schema)
             return self.spark.range(1).select(*nulls).where("false")
-        return self.spark.read.schema(schema).parquet(*(f"{self.folder.uri}/{path}" for path in locations))
-
-    def _snapshot(self) -> _Snapshot:
-        published = self.folder.find("snapshots/*.json")
-        if not published:
-            return _Snapshot()
-        state = json.loads(self.folder.read_text(published[-1]))
-        return _Snapshot(**{**state, "schema": StructType.fromJson(state["schema"])})
+        return self.spark.read.schema(schema).parquet(*(f"{self.folder.uri}/{path}" for path in folders))
 
-    def _published(self) -> _Snapshot:
-        snapshot = self._snapshot()
+    def _published(self) -> Snapshot:
+        snapshot = Snapshot.latest(self.folder)
         if not snapshot.number:
             raise FileNotFoundError(f"no table has been written to {self.folder.uri}")
         return snapshot
 
-    def _publish(self, snapshot: _Snapshot) -> None:
-        state = {**vars(snapshot), "schema": snapshot.schema.jsonValue()}
-        self.folder.publish_text(f"snapshots/{snapshot.number:010d}.json", json.dumps(state))
-
-
-def problem_counts(loads: Iterable[Load]) -> DataFrame:
-    """How many records the loads have set aside, per table and problem."""
-    problems = stack_named({load.table.spec.name: load.rejects().select(PROBLEM) for load in loads}, "table_name")
-    return problems.groupBy("table_name", PROBLEM).agg(F.count("*").alias("records"))
+    def _as_declared(self) -> Snapshot:
+        snapshot = Snapshot.latest(self.folder)
+        if snapshot.number and snapshot.partitioning != self._partitioning:
+            raise ValueError(f"{self.spec.name} is partitioned by {snapshot.partitioning}, not {self._partitioning}")
+        return snapshot
 
 
 def _without(loads: dict[str, str], partitions: set[str]) -> dict[str, str]:
     return {name: load for name, load in loads.items() if name not in partitions}
-
-
-def _widened(stored: StructType, new: StructType) -> StructType:
-    """The stored columns and those that are new; older files read null for the new ones."""
-    types = {column.name: column.dataType.simpleString() for column in stored}
-    changed = [column.name for column in new if types.get(column.name) not in (None, column.dataType.simpleString())]
-    if changed:
-        raise ValueError(f"the columns {', '.join(changed)} are stored with another type")
-    return StructType([*stored, *(column for column in new if column.name not in types)])

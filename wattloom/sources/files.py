@@ -33,13 +33,13 @@ def newest_files(files: DataFrame, key: Sequence[str]) -> DataFrame:
 def spread(files: DataFrame) -> DataFrame:
     """Deal files out to all cores if their table is stored in fewer pieces than there are cores.
 
-    Documents compress so well that one small Parquet file can hold minutes of parsing. A table of
-    many pieces is parsed where it is read, without a shuffle.
+    Documents compress so well that one small Parquet file can hold minutes of parsing; so can one
+    piece of a stream. A table of many pieces is parsed where it is read, without a shuffle.
     """
     cores = files.sparkSession.sparkContext.defaultParallelism
     # Counted on the JVM's side: a large table has too many paths to copy.
     pieces = len(files._jdf.inputFiles())
-    return files.repartition(cores, "file_id") if 0 < pieces < cores else files
+    return files.repartition(cores, "file_id") if pieces < cores else files
 
 
 def read_download_folder(spark: SparkSession, root: str) -> DataFrame:

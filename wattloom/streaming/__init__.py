@@ -1 +1,5 @@
-"""Structured Streaming jobs that keep tables current as files and batches arrive."""
+"""Structured Streaming jobs that keep tables current as files and batches arrive.
+
+A job takes streaming DataFrames, works off what is available, and returns its result as stored. With
+an `interval` such as '5 minutes' it keeps running instead.
+"""
