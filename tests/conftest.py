@@ -15,6 +15,8 @@ from wattloom.sinks.warehouse import Warehouse
 def spark():
     settings = {
         "spark.driver.memory": "4g",
+        # Inputs are tiny, so quick compilation matters more than fast compiled code.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         # Half an hour off UTC, with clock changes of its own: anything that follows the session's zone shows.

@@ -6,7 +6,7 @@ field that appears. A field that holds values of several kinds gets one column p
 """
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from urllib.parse import quote, unquote
 
 from pyspark.sql import Column, DataFrame
@@ -91,23 +91,28 @@ def stored_fields(warehouse: Warehouse) -> DataFrame:
     parts = [warehouse.spark.range(0).selectExpr(*(f"CAST(NULL AS {kind}) AS {name}" for name, kind in layout.items()))]
     for name in warehouse.table_names(f"{TABLE_PREFIX}*"):
         wide = warehouse.read(name)
-        if cells := [_cell(column, *field) for field, column in _columns_by_field(wide).items()]:
-            resource = F.lit(unquote(name.removeprefix(TABLE_PREFIX))).alias("resource")
-            parts.append(wide.select(resource, "id", F.inline(F.array(*cells))).where("field IS NOT NULL"))
-    return stack(parts)
+        if columns := _columns_by_field(wide):
+            resource = F.lit(unquote(name.removeprefix(TABLE_PREFIX)))
+            parts.append(wide.select(resource, "id", F.inline(_cells(columns))).toDF(*layout))
+    return stack(parts).dropna("all", subset=list(KINDS))
 
 
 def _classified(value: Column) -> Column:
-    """A JSON value as its `kind` and its `text`; objects and arrays become JSON text."""
+    """A JSON value as a struct of its `kind` and one member per kind; objects and arrays become JSON text."""
     json_type, text = F.schema_of_variant(value), value.try_cast("string")
-    is_time = text.rlike(ISO_TIME_WITH_SECONDS) & to_instant(text).isNotNull()
-    kind = (
-        F.when(json_type.rlike("^(BIGINT|DECIMAL|DOUBLE)"), "number_value")
-        .when(json_type == "STRING", F.when(is_time, "time_value").otherwise("text_value"))
-        .when(json_type == "BOOLEAN", "flag_value")
-        .otherwise("json_value")
+    time = F.when(text.rlike(ISO_TIME_WITH_SECONDS), to_instant(text))
+
+    def cell(kind: str, content: Column) -> Column:
+        members = ((content if name == kind else F.lit(None)).try_cast(KINDS[name]).alias(name) for name in KINDS)
+        return F.struct(F.lit(kind).alias(KIND), *members)
+
+    return (
+        F.when(json_type.rlike("^(BIGINT|DECIMAL|DOUBLE)"), cell("number_value", value))
+        .when(json_type == "BOOLEAN", cell("flag_value", value))
+        .when(json_type != "STRING", cell("json_value", text))
+        .when(time.isNotNull(), cell("time_value", time))
+        .otherwise(cell("text_value", text))
     )
-    return F.struct(kind.alias(KIND), text.alias("text"))
 
 
 def _columns_by_field(wide: DataFrame) -> dict[Field, str]:
@@ -120,16 +125,14 @@ def _typed_columns(table: Table, fields: Sequence[Field]) -> list[Column]:
     new = [field for field in fields if field not in names]
     taken = ["id", *RESERVED_COLUMNS, *names.values()]
     names |= zip(new, distinct_names((label for label, _ in new), taken), strict=True)
+    given = F.col("fields")
+    return [given[label][kind].alias(names[label, kind], metadata={LABEL: label, KIND: kind}) for label, kind in fields]
 
-    def typed(label: str, kind: str) -> Column:
-        cell = F.try_element_at("fields", F.lit(label))
-        text = F.when(cell[KIND] == kind, cell["text"])
-        value = to_instant(text) if kind == "time_value" else text.try_cast(KINDS[kind])
-        return value.alias(names[label, kind], metadata={LABEL: label, KIND: kind})
 
-    return [typed(*field) for field in fields]
-
-
-def _cell(column: str, label: str, kind: str) -> Column:
-    values = (f"{quoted(column) if name == kind else f'CAST(NULL AS {KINDS[name]})'} AS {name}" for name in KINDS)
-    return F.struct(F.when(F.isnotnull(quoted(column)), label).alias("field"), *map(F.expr, values))
+def _cells(columns: Mapping[Field, str]) -> Column:
+    """An array with a struct per column: the field's name, then the value under its kind and nulls under the others."""
+    values = (
+        f"array({', '.join(quoted(name) if kind == wanted else 'NULL' for (_, kind), name in columns.items())})"
+        for wanted in KINDS
+    )
+    return F.arrays_zip(F.lit([label for label, _ in columns]), *map(F.expr, values))

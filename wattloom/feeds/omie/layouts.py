@@ -7,7 +7,7 @@ from wattloom.sources.text_files import UNUSED, Delimited, Field
 
 ENCODING = "latin-1"
 # A market day has 25 hours when the clocks go back.
-HOUR_COLUMNS = tuple(f"hour_{hour}" for hour in range(1, 26))
+MOST_HOURS = 25
 
 _MARKET_HOUR = [Field("year", to_int), Field("month", to_int), Field("day", to_int), Field("hour_ending", to_int)]
 
@@ -47,13 +47,7 @@ MARGINAL_PRICES = Delimited(
 )
 
 TOTALS = Delimited(
-    [
-        Field("code"),
-        Field("field"),
-        Field("country"),
-        *(Field(name, to_spanish_number) for name in HOUR_COLUMNS),
-        UNUSED,
-    ],
+    [Field("code"), Field("field"), Field("country"), Field("hours", to_spanish_number, MOST_HOURS), UNUSED],
     ENCODING,
     title_lines=3,
     footer_lines=1,

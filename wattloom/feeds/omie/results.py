@@ -112,7 +112,7 @@ def read_marginal_prices(files: DataFrame) -> DataFrame:
 
 def read_totals(files: DataFrame) -> DataFrame:
     """One record per technology, country and hour that has a value."""
-    hours = F.when(F.isnull(PROBLEM), F.array(*layouts.HOUR_COLUMNS))
+    hours = F.when(F.isnull(PROBLEM), F.col("hours"))
     cells = _read_lines(files, layouts.TOTALS).select("*", F.posexplode_outer(hours).alias("hour", "value"))
     placed = {"for_day": F.col("download_day"), "hour_ending": F.expr("hour + 1")}
     return _as_batch(keep_where(cells, F.isnotnull("value")).withColumns(placed), TOTALS)

@@ -12,7 +12,7 @@ _NUMBER = r"^\s*+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\s*+$"
 _TO_THE_MINUTE = r"\d{4}-\d\d-\d\d[T ]\d\d:\d\d"
 _SECONDS = r":\d\d(?:\.\d+)?"
 _OFFSET = r"Z|[+-]\d\d(?::?\d\d)?"
-_ISO_TIME = rf"^\s*({_TO_THE_MINUTE})({_SECONDS})?({_OFFSET})?\s*$"
+_ISO_TIME = rf"^\s*({_TO_THE_MINUTE}(?:{_SECONDS})?)(?:{_OFFSET})?\s*$"
 
 ISO_TIME_WITH_SECONDS = rf"^{_TO_THE_MINUTE}{_SECONDS}(?:{_OFFSET})?\z"
 
@@ -59,14 +59,15 @@ def to_wall_time(text: Column, pattern: str) -> Column:
 
 def to_instant(text: Column) -> Column:
     """An ISO date and time. Seconds may be missing, and a missing offset means UTC."""
-    complete = text.rlike(rf"^{_TO_THE_MINUTE}{_SECONDS}(?:{_OFFSET})$")
-    completed = F.concat(_iso_part(text, 1), _iso_part(text, 2, ":00"), _iso_part(text, 3, "Z"))
-    return F.when(complete, text).when(text.rlike(_ISO_TIME), completed).try_cast("timestamp")
+    with_seconds = F.regexp_replace(text, rf"^\s*({_TO_THE_MINUTE})(?!:)", "$1:00")
+    with_offset = F.regexp_replace(with_seconds, rf"({_TO_THE_MINUTE}{_SECONDS})\s*$", "$1Z")
+    is_complete = text.rlike(rf"^{_TO_THE_MINUTE}{_SECONDS}(?:{_OFFSET})$")
+    return F.when(is_complete, text).when(text.rlike(_ISO_TIME), with_offset).try_cast("timestamp")
 
 
 def to_written_time(text: Column) -> Column:
     """The wall time that an ISO date and time shows, its offset ignored."""
-    return F.concat(_iso_part(text, 1), _iso_part(text, 2)).try_cast("timestamp_ntz")
+    return F.regexp_extract(text, _ISO_TIME, 1).try_cast("timestamp_ntz")
 
 
 def calendar_day(year: Column, month: Column, day: Column) -> Column:
@@ -78,8 +79,3 @@ def calendar_day(year: Column, month: Column, day: Column) -> Column:
 
 def _shaped_like(text: Column, pattern: str) -> Column:
     return F.when(text.rlike("^" + re.sub("[A-Za-z]", "[0-9]", pattern) + r"\z"), text)
-
-
-def _iso_part(text: Column, group: int, default: str = "") -> Column:
-    part = F.regexp_extract(text, _ISO_TIME, group)
-    return F.regexp_replace(part, "^$", default) if default else part

@@ -32,14 +32,10 @@ def as_records(files: DataFrame) -> DataFrame:
     return files.selectExpr("*", "0L AS row_no", f"CAST(NULL AS STRING) AS {PROBLEM}")
 
 
-def first_problem(checks: Mapping[str, Column]) -> Column:
-    """The first problem whose condition holds, or null."""
-    return F.coalesce(*(F.when(condition, problem) for problem, condition in checks.items()))
-
-
 def flag(records: DataFrame, checks: Mapping[str, Column]) -> DataFrame:
     """Give each record that is still usable the first problem whose condition holds."""
-    return records.withColumn(PROBLEM, F.coalesce(PROBLEM, first_problem(checks)))
+    problems = (F.when(condition, problem) for problem, condition in checks.items())
+    return records.withColumn(PROBLEM, F.coalesce(PROBLEM, *problems))
 
 
 def usable(records: DataFrame) -> DataFrame:

@@ -24,8 +24,10 @@ _SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Unlike the default INT96, this type has the statistics that let time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Recording the call site of every expression triples the time it takes to build a wide plan.
+    # Recording the call site of every expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # No job adds jars, and a class loader per session slows the compilation of generated code.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

@@ -25,11 +25,15 @@ _CSV_RECORD = rf"\G(?!\z)({_CSV_FIELD}(?:,{_CSV_FIELD})*+)(?:\r?\n|\z)"
 
 @dataclass(frozen=True)
 class Field:
-    """One field of a line. A field without a name is skipped; `width` is for fixed-width lines."""
+    """One field of a line; without a name it is skipped.
+
+    `width` counts characters in a fixed-width line. In a delimited line it counts fields, and several
+    are read into one array.
+    """
 
     name: str | None
     read: Reader = to_text
-    width: int = 0
+    width: int = 1
 
 
 UNUSED = Field(None)
@@ -109,29 +113,38 @@ def read_lines(files: DataFrame, encoding: str, title_lines: int = 0, footer_lin
 
 def type_fields(lines: DataFrame, fields: Sequence[Field]) -> DataFrame:
     """Turn the array column `fields` into typed columns, and flag lines with an unreadable one."""
-    named = [(field, f"get(fields, {place})") for place, field in enumerate(fields) if field.name]
-    typed = with_parsed(lines, {field.name: field.read(F.expr(text)) for field, text in named})
-    unreadable = {
-        f"unreadable {field.name}": F.expr(f"{text} != '' AND {field.name} IS NULL")
-        for field, text in named
-        if field.read is not to_text
-    }
-    return (flag(typed, unreadable) if unreadable else typed).drop("fields")
+    typed, unreadable = {}, {}
+    for field, start in _named_with_starts(fields):
+        if field.width == 1:
+            text = f"get(fields, {start})"
+            typed[field.name] = field.read(F.expr(text))
+            lost = f"{text} != '' AND {field.name} IS NULL"
+        else:
+            texts = f"slice(fields, {start + 1}, {field.width})"
+            typed[field.name] = F.transform(F.expr(texts), field.read)
+            lost = f"size(array_remove({texts}, '')) > size(array_compact({field.name}))"
+        if field.read is not to_text:
+            unreadable[f"unreadable {field.name}"] = F.expr(lost)
+    return flag(with_parsed(lines, typed), unreadable).drop("fields")
 
 
 def read_delimited(files: DataFrame, layout: Delimited) -> DataFrame:
     """One typed record per line. Empty fields are null; a wrong field count is a problem."""
     lines = read_lines(files, layout.encoding, layout.title_lines, layout.footer_lines)
     split = with_parsed(lines, {"fields": F.split("line", layout.separator)}).drop("line")
-    return type_fields(flag(split, {WRONG_FIELD_COUNT: F.size("fields") != len(layout.fields)}), layout.fields)
+    expected = sum(field.width for field in layout.fields)
+    return type_fields(flag(split, {WRONG_FIELD_COUNT: F.size("fields") != expected}), layout.fields)
 
 
 def read_fixed_width(files: DataFrame, fields: Sequence[Field], encoding: str) -> DataFrame:
     """One typed record per line. Fields are trimmed; blank, absent or unreadable ones are null."""
-    starts = accumulate((field.width for field in fields), initial=1)
     typed = {
-        field.name: field.read(F.expr(f"nullif(trim(substring(line, {start}, {field.width})), '')"))
-        for field, start in zip(fields, starts, strict=False)
-        if field.name
+        field.name: field.read(F.expr(f"nullif(trim(substring(line, {start + 1}, {field.width})), '')"))
+        for field, start in _named_with_starts(fields)
     }
     return read_lines(files, encoding).withColumns(typed).drop("line")
+
+
+def _named_with_starts(fields: Sequence[Field]) -> list[tuple[Field, int]]:
+    starts = accumulate((field.width for field in fields), initial=0)
+    return [(field, start) for field, start in zip(fields, starts, strict=False) if field.name]
