@@ -4,6 +4,7 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.brute_force import xml_feeds
 from tests.odd_inputs import flat_files as flat
@@ -16,6 +17,7 @@ from wattloom.feeds.entsoe import audit, loads
 from wattloom.feeds.omie import archives, bids, results
 from wattloom.plans.queries import french_load_problems
 from wattloom.sources.inputs import read_input
+from wattloom.sources.text_files import LINES_PER_RUN
 
 
 def files_under(folder: Path) -> dict[str, bytes]:
@@ -167,6 +169,15 @@ def test_an_older_archive_overwrites_no_member_and_no_member_leaves_its_folder(s
     }
 
 
+def test_a_long_file_is_parsed_by_several_tasks_and_keeps_its_line_numbers(spark):
+    numbers = range(1, 10 * LINES_PER_RUN + 2)
+    content = flat.iberian(*(flat.block_line(number, 1, 1, 0, 0) for number in numbers))
+    blocks = bids.bid_details(frame(spark, "market_flat_files", [flat.landed("omie_det", content)]))
+    assert tuples_of(blocks, "line_no", "offer_code") == [(number, number) for number in numbers]
+    tasks = blocks.select(F.spark_partition_id()).distinct().count()
+    assert tasks >= min(2, spark.sparkContext.defaultParallelism)
+
+
 def test_intraday_blocks_are_placed_in_time_and_joined_to_their_header(spark):
     header = f"  {100:7}{2:3}{'U1':7}{1:3}{'AÑIL':30}VON{'':4}{12.5:6} {'':35}{'':34}"
     header += f"{3.25:17}{'':17}S{'':7}{4:2}20241026080713N"

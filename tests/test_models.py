@@ -78,21 +78,18 @@ def test_a_newer_reading_of_another_resolution_withdraws_the_older_one(spark):
     assert belgian_feeds.loads(frame(spark, "belgian_readings", readings)).isEmpty()
 
 
-def test_the_national_load_fills_null_demand_but_adds_no_rows(spark, areas):
+def test_the_national_load_fills_null_demand_but_adds_rows_only_on_request(spark, areas):
     demand = [
         {"out_bidding_zone_mrid": "be", "for_date": at(time), "load_mw": mw}
         for time, mw in (("01:00", 10), ("02:00", None))
     ]
     loads = [reading("total_load", "02:00", totalload=8), reading("total_load", "03:00", totalload=7)]
-    result = belgian_balance.reconciled_demand(
-        zones.demand(frame(spark, "zone_demand", demand), areas), belgian_feeds.loads(
-            frame(spark, "belgian_readings", loads)
-        )
-    )
-    assert tuples_of(result, "for_date", "demand", "data_source") == [
-        (at("01:00"), 10.0, "entsoe"),
-        (at("02:00"), 8.0, "elia_total_load"),
-    ]
+    european = zones.demand(frame(spark, "zone_demand", demand), areas)
+    national = belgian_feeds.loads(frame(spark, "belgian_readings", loads))
+    rows = [(at("01:00"), 10.0, "entsoe"), (at("02:00"), 8.0, "elia_total_load"), (at("03:00"), 7.0, "elia_total_load")]
+    for add_missing, expected in ((False, rows[:2]), (True, rows)):
+        result = belgian_balance.reconciled_demand(european, national, add_missing)
+        assert tuples_of(result, "for_date", "demand", "data_source") == expected
 
 
 def test_each_fuel_follows_its_own_priority_rule(spark, areas, code_lists):

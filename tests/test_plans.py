@@ -5,8 +5,10 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import at, frame, tuples_of
+from tests.support import DAY, at, frame, tuples_of
+from wattloom.days import DayRange
 from wattloom.plans import change_sets
+from wattloom.plans.backfills import rebuild_net_generation
 from wattloom.plans.bound_sql import run_sql
 from wattloom.plans.change_sets import SYNCED_DEMAND
 from wattloom.plans.model_build import Model, build_models, read_model_inputs
@@ -68,6 +70,16 @@ def test_a_merge_can_refuse_repeated_keys_before_writing(spark, warehouse):
     assert warehouse.table_names() == []
 
 
+def test_net_generation_can_be_rebuilt_for_some_days_only(spark, areas, code_lists, warehouse):
+    def published(mw, *times):
+        point = {"bidding_zone": "be", "psr_type": "B04", "flow_type": "generation", "generation_mw": mw}
+        return frame(spark, "fuel_generation", [{**point, "for_date": at(time)} for time in times])
+
+    rebuild_net_generation(published(1, "00:00", "23:45", "2024-10-28"), areas, code_lists, warehouse)
+    load = rebuild_net_generation(published(2, "23:45", "2024-10-28"), areas, code_lists, warehouse, DayRange(DAY, DAY))
+    assert tuples_of(load.table.read(), "for_date", "generation_mw") == [(at("23:45"), 2.0), (at("2024-10-28"), 1.0)]
+
+
 def test_bound_values_are_only_ever_data(spark, areas):
     areas.createOrReplaceTempView("known_areas")
     text = "SELECT code FROM IDENTIFIER(:table) WHERE array_contains(:names, name) OR name = :name"

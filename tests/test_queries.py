@@ -2,6 +2,7 @@
 
 import math
 from bisect import bisect_left, bisect_right
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -37,18 +38,28 @@ WITH_OWN_TESTS = {
 }
 
 
-@pytest.mark.parametrize("name", BRUTE_FORCE)
-def test_query_equals_brute_force(spark, data_dir, name):
-    expected = BRUTE_FORCE[name](input_rows(data_dir))
-    assert expected
-    assert_same_rows(QUERIES[name](spark, data_dir), expected)
+@pytest.fixture(scope="module")
+def started(request, spark, odd_dir, sample_dir):
+    """The selected queries by data folder and name, running a few at a time ahead of their tests.
+
+    Each has a session of its own, since some create temporary views.
+    """
+    folders = {"odd_dir": odd_dir, "sample_dir": sample_dir}
+    cases = [item.callspec.params for item in request.session.items if "started" in item.fixturenames]
+    runs = [(folders[case["data_dir"]], case["name"]) for case in cases]
+    pool = ThreadPoolExecutor(4)
+    yield {(folder, name): pool.submit(QUERIES[name], spark.newSession(), folder) for folder, name in runs}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", sorted(QUERIES.keys() - BRUTE_FORCE.keys() - WITH_OWN_TESTS))
-def test_query_equals_sql_definition(spark, data_dir, name):
-    expected = defined_rows(data_dir, DEFINITION_NAMES.get(name, name))
+@pytest.mark.parametrize("name", sorted(QUERIES.keys() - WITH_OWN_TESTS))
+def test_query_equals_its_plain_version(started, data_dir, name):
+    if name in BRUTE_FORCE:
+        expected = BRUTE_FORCE[name](input_rows(data_dir))
+    else:
+        expected = defined_rows(data_dir, DEFINITION_NAMES.get(name, name))
     assert expected
-    assert_same_rows(QUERIES[name](spark, data_dir), expected)
+    assert_same_rows(started[data_dir, name].result(), expected)
 
 
 def test_flow_tracing_equals_fixed_point_iteration(spark, data_dir):

@@ -15,9 +15,8 @@ from wattloom.sources.inputs import KEYS
 def hourly_unavailability(active_outages: DataFrame) -> DataFrame:
     """The capacity that is out at each full hour. Overlapping outages of a unit count as their greatest loss."""
     losses = active_outages.withColumn("loss", F.expr("technicalpmax - availablepowerduringoutage"))
-    by_unit = hourly_cover(
-        losses.where("uniteic IS NOT NULL AND loss > 0"), "uniteic", "startdatetime", "enddatetime", "loss"
-    )
+    real_losses = losses.where("uniteic IS NOT NULL AND loss > 0")
+    by_unit = hourly_cover(real_losses, "uniteic", "startdatetime", "enddatetime", "loss")
     return by_unit.groupBy("for_date").agg(
         F.sum("intervals").alias("outages"), F.count("*").alias("units"), F.sum("loss").alias("unavailable_mw")
     )

@@ -80,9 +80,8 @@ def backtest(zone_demand: DataFrame, areas: DataFrame, warehouse: Warehouse) ->
     """Store a model learned from each zone's earlier hours, and predict the held-out ones from it."""
     history = staged(split_history(zone_demand))
     model = warehouse.table(MODEL).overwrite(fit(history.where("NOT held_out"), areas)).table.read()
-    return predict(
-        history.where("held_out").selectExpr("bidding_zone", "for_date", "load_mw AS actual_mw"), model, areas
-    )
+    held_out = history.where("held_out").selectExpr("bidding_zone", "for_date", "load_mw AS actual_mw")
+    return predict(held_out, model, areas)
 
 
 def _with_features(hours: DataFrame, areas: DataFrame) -> DataFrame:

@@ -76,7 +76,7 @@ def source_agreement(hourly_generation: DataFrame, national_hours: DataFrame) ->
     It shows which feed is the better stand-in for a fuel, and so whether its priority rule still holds.
     """
     european = hourly_generation.where(f"bidding_zone = '{BELGIUM}'")
-    national = melt(national_hours, ["psr_type", "for_date"], {name: name for name in NATIONAL_SOURCES}, "source", "mw")
+    national = melt(national_hours, ["psr_type", "for_date"], NATIONAL_SOURCES, "source", "mw")
     pairs = european.join(national, ["psr_type", "for_date"]).withColumn("difference", F.expr("mw - generation_mw"))
     months = pairs.where("difference IS NOT NULL").withColumn("for_month", utc_month("for_date"))
     return months.groupBy("psr_type", "source", "for_month").agg(

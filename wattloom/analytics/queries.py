@@ -54,9 +54,8 @@ def border_congestion_income(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_coupled_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of neighbouring zones that shared one price, per hour."""
-    return borders.coupled_regions(
-        hourly_prices(spark, data_dir), *read_inputs(spark, data_dir, "border_exchanges", "areas")
-    )
+    exchanges, areas = read_inputs(spark, data_dir, "border_exchanges", "areas")
+    return borders.coupled_regions(hourly_prices(spark, data_dir), exchanges, areas)
 
 
 def fuel_capture_prices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,9 +131,8 @@ def be_source_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each zone's latest hours of demand, predicted by a model stored from its earlier ones."""
-    return forecast.backtest(
-        demand_by_zone(spark, data_dir), read_input(spark, data_dir, "areas"), Warehouse.scratch(spark)
-    )
+    areas = read_input(spark, data_dir, "areas")
+    return forecast.backtest(demand_by_zone(spark, data_dir), areas, Warehouse.scratch(spark))
 
 
 def _generation_inputs(spark: SparkSession, data_dir: str) -> list[DataFrame]:

@@ -76,6 +76,7 @@ JOBS = {
     "sync-demand": change_sets.sync_demand,
     "demand-history": backfills.store_first_publications,
     "backfill-demand": backfills.backfill_demand,
+    "net-generation": backfills.rebuild_net_generation,
     "build-models": model_build.build_models,
     "files-to-models": end_to_end.files_to_models,
 }

@@ -133,9 +133,8 @@ def read_balances(flat_files: DataFrame) -> DataFrame:
     """
     national = select_files(flat_files, DATASET).where(F.col("file_name") == f"{WHOLE_COUNTRY}.csv")
     placed = with_parsed(_read_rows(national), {"places": header_places(F.get("rows", 0), [*LABEL_HEADERS, *MEASURES])})
-    texts = F.transform(
-        without_ends(F.col("rows"), 1), lambda row: F.transform(fields_at(row, F.col("places")), _given)
-    )
+    body = without_ends(F.col("rows"), 1)
+    texts = F.transform(body, lambda row: F.transform(fields_at(row, F.col("places")), _given))
     checked = flag(
         with_parsed(placed, {"lines": F.transform(texts, _typed_line)}),
         {

@@ -95,9 +95,8 @@ OUTAGES = {
 }
 GENERATION_UNITS = TableSpec(
     "elia_generation_units",
-    columns(
-        "for_day date, technicalunitname string, unittype string, technicalpmax double, fueltypepublication string"
-    ),
+    columns("""for_day date, technicalunitname string, unittype string, technicalpmax double,
+        fueltypepublication string"""),
     ("for_day", "technicalunitname"),
     ByPeriod("for_day", "year"),
 )
@@ -135,9 +134,7 @@ def stored_measures(warehouse: Warehouse, feeds: Sequence[SeriesFeed]) -> DataFr
 
     def long_form(feed: SeriesFeed) -> DataFrame:
         wide = warehouse.table(feed.table).read().withColumn("series", F.concat_ws("|", *feed.series))
-        cells = melt(
-            wide, ["datetime", "series", "resolutioncode"], {name: name for name in feed.measures}, "measure", "value"
-        )
+        cells = melt(wide, ["datetime", "series", "resolutioncode"], feed.measures, "measure", "value")
         return cells.select("datetime", "series", "measure", "resolutioncode", "value")
 
     return stack_named({feed.name: long_form(feed) for feed in feeds}, "table_name")

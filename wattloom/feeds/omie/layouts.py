@@ -25,6 +25,7 @@ CURVES = Delimited(
     ],
     ENCODING,
     title_lines=3,
+    long_files=True,
 )
 
 SCHEDULES = Delimited(
@@ -40,6 +41,7 @@ SCHEDULES = Delimited(
     ENCODING,
     title_lines=1,
     footer_lines=1,
+    long_files=True,
 )
 
 MARGINAL_PRICES = Delimited(

@@ -133,9 +133,8 @@ def replace_curves(curves: DataFrame, files: DataFrame, warehouse: Warehouse) ->
 
 def load_schedules(flat_files: DataFrame, warehouse: Warehouse, days: DayRange = ALL_DAYS) -> Load:
     """Load both Iberian unit schedules."""
-    return _replace_files(
-        last_downloads(days.select(flat_files), *SCHEDULE_DATASETS), read_schedules, warehouse.table(SCHEDULES)
-    )
+    files = last_downloads(days.select(flat_files), *SCHEDULE_DATASETS)
+    return _replace_files(files, read_schedules, warehouse.table(SCHEDULES))
 
 
 def load_marginal_prices(flat_files: DataFrame, warehouse: Warehouse, days: DayRange = ALL_DAYS) -> Load:
@@ -146,9 +145,8 @@ def load_marginal_prices(flat_files: DataFrame, warehouse: Warehouse, days: DayR
 
 def load_totals(flat_files: DataFrame, warehouse: Warehouse, days: DayRange = ALL_DAYS) -> Load:
     """Load the Iberian market totals by technology."""
-    return _replace_files(
-        last_downloads(days.select(flat_files), "omie_pdbc_stota"), read_totals, warehouse.table(TOTALS)
-    )
+    files = last_downloads(days.select(flat_files), "omie_pdbc_stota")
+    return _replace_files(files, read_totals, warehouse.table(TOTALS))
 
 
 def _replace_files(files: DataFrame, read: Callable[[DataFrame], DataFrame], table: Table) -> Load:

@@ -98,10 +98,9 @@ def read_power_balance(flat_files: DataFrame) -> DataFrame:
     placed = with_parsed(files, {"places": header_places(header, POWER_BALANCE.columns), "width": F.size(header)})
     valid = flag(placed, {invalid("a header is missing"): F.expr("coalesce(array_min(places), -1) < 0")})
     lines = unnest(valid, without_ends(F.col("lines"), _POWER_TITLE_LINES + 1), "line")
-    split = flag(
-        with_parsed(lines, {"given": F.split("line", ";")}), {WRONG_FIELD_COUNT: F.expr("size(given) != width")}
-    )
-    ordered = with_parsed(split, {"fields": fields_at(F.col("given"), F.col("places"))})
+    split = with_parsed(lines, {"given": F.split("line", ";")})
+    counted = flag(split, {WRONG_FIELD_COUNT: F.expr("size(given) != width")})
+    ordered = with_parsed(counted, {"fields": fields_at(F.col("given"), F.col("places"))})
     return type_fields(ordered, _POWER_FIELDS).select(*PROVENANCE, *POWER_BALANCE.columns)
 
 
@@ -111,32 +110,17 @@ def read_hydro(json_files: DataFrame) -> DataFrame:
     Pumping is made positive and is not part of the total, which counts unknown series too.
     """
     charts = parse_json(select_files(json_files, "ren_hydro"), array_of(object_of(["name", "data"])), "series")
-    typed = F.transform(
-        "payload",
-        lambda each: F.struct(
-            F.coalesce(each["name"], F.lit(PUMPING)).alias("name"), _numbers(each["data"]).alias("data")
-        ),
-    )
-    last_of_each_name = F.expr("filter(reverse(sent), (s, i) -> array_position(reverse(sent.name), s.name) = i + 1)")
-    checked = flag(
-        with_parsed(with_parsed(charts, {"sent": typed}), {"series": last_of_each_name}),
-        {
-            invalid("unreadable series"): F.expr("exists(sent, s -> s.data IS NULL)"),
-            invalid("series differ in length"): F.expr("exists(series, s -> size(s.data) != size(series[0].data))"),
-        },
-    )
-    arrays = [
+    known = [
         f"coalesce(try_element_at(map_from_entries(series), '{name}'), array()) AS {column}"
         for name, column in HYDRO_SERIES.items()
     ]
     total = f"""aggregate(filter(series, s -> s.name != '{PUMPING}'), CAST(array() AS ARRAY<DOUBLE>),
         (sums, s) -> zip_with(sums, s.data, (sum, value) -> coalesce(sum, 0) + coalesce(value, 0))) AS total_hydro"""
-    parallel = checked.selectExpr(*PROVENANCE, "for_day", *arrays, total)
-    quarters = unnest(parallel, F.arrays_zip(*HYDRO_SERIES.values(), "total_hydro"), "quarter")
+    arrays = _with_series(charts).selectExpr(*PROVENANCE, "for_day", *known, total)
+    quarters = unnest(arrays, F.arrays_zip(*HYDRO_SERIES.values(), "total_hydro"), "quarter")
     wall_time = "CAST(for_day AS TIMESTAMP_NTZ) + row_no * INTERVAL 15 MINUTES AS for_date"
-    return quarters.selectExpr(*PROVENANCE, wall_time, "quarter.*").withColumns(
-        {"pumped_storage": F.abs("pumped_storage"), "total_hydro": F.expr("coalesce(total_hydro, 0D)")}
-    )
+    tidied = {"pumped_storage": F.abs("pumped_storage"), "total_hydro": F.expr("coalesce(total_hydro, 0D)")}
+    return quarters.selectExpr(*PROVENANCE, wall_time, "quarter.*").withColumns(tidied)
 
 
 def load_water_balance(flat_files: DataFrame, warehouse: Warehouse, days: DayRange = ALL_DAYS) -> Load:
@@ -159,8 +143,22 @@ def load_hydro(json_files: DataFrame, warehouse: Warehouse, days: DayRange = ALL
     return warehouse.table(HYDRO).upsert(read_hydro(days.select(json_files)))
 
 
+def _with_series(charts: DataFrame) -> DataFrame:
+    """Add each chart's typed `series`, the last of each name, and flag charts whose series do not line up."""
+
+    def typed(sent: Column) -> Column:
+        return F.struct(F.coalesce(sent["name"], F.lit(PUMPING)).alias("name"), _numbers(sent["data"]).alias("data"))
+
+    last_first = with_parsed(charts, {"sent": F.reverse(F.transform("payload", typed))})
+    distinct = F.expr("filter(sent, (s, place) -> array_position(sent.name, s.name) = place + 1)")
+    checks = {
+        invalid("unreadable series"): F.expr("exists(sent, s -> s.data IS NULL)"),
+        invalid("series differ in length"): F.expr("exists(series, s -> size(s.data) != size(series[0].data))"),
+    }
+    return flag(with_parsed(last_first, {"series": distinct}), checks)
+
+
 def _numbers(text: Column) -> Column:
     """A JSON array of numbers and nulls, or null if the text is anything else."""
-    return F.from_json(
-        F.when(text.rlike(r'^\s*\[[^\[\]"]*+\]\s*$'), text), "ARRAY<DOUBLE>", {"allowNonNumericNumbers": "false"}
-    )
+    flat_array = F.when(text.rlike(r'^\s*\[[^\[\]"]*+\]\s*$'), text)
+    return F.from_json(flat_array, "ARRAY<DOUBLE>", {"allowNonNumericNumbers": "false"})

@@ -73,9 +73,8 @@ PHYSICAL_FLOWS = TableSpec(
 def read_unit_generation(json_files: DataFrame) -> DataFrame:
     """Generation per unit, trimmed to the day that was asked for."""
     unit = {"unit": object_of(["eic_code", "name", "production_type"])}
-    series = _read_series(
-        select_files(json_files, "rte_units"), "actual_generations_per_unit", object_of((), unit | _VALUES)
-    )
+    files = select_files(json_files, "rte_units")
+    series = _read_series(files, "actual_generations_per_unit", object_of((), unit | _VALUES))
     labels = {
         "production_type": "series.unit.production_type",
         "unit_name": "series.unit.name",

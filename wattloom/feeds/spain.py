@@ -99,8 +99,7 @@ def day_balances(json_files: DataFrame) -> DataFrame:
 
 
 def _read_catalogues(files: DataFrame) -> DataFrame:
-    entries = read_json_records(
-        files, columns("id int, short_name string, name string, description string"), "indicators"
-    )
+    fields = columns("id int, short_name string, name string, description string")
+    entries = read_json_records(files, fields, "indicators")
     renamed = entries.withColumnsRenamed({"id": "indicator_id", "name": "long_name"})
     return renamed.withColumn("description", strip_markup(F.col("description")))

@@ -1,9 +1,10 @@
 """Belgian demand and generation from the European source, with its null values filled from national feeds.
 
-The European source decides which rows exist; the national feeds never add any.
+The European source decides which rows exist; the national feeds add rows only with `add_missing`.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wattloom.operators.reconcile import first_available, first_available_by_code
 from wattloom.operators.resample import hourly_means
@@ -28,14 +29,13 @@ GENERATION_PRIORITY = {
 NATIONAL_SOURCES = ("elia_rt", "elia_da", "elia_rt_wind", "elia_rt_solar")
 
 
-def reconciled_demand(zone_demand: DataFrame, belgian_loads: DataFrame) -> DataFrame:
+def reconciled_demand(zone_demand: DataFrame, belgian_loads: DataFrame, add_missing: bool = False) -> DataFrame:
     """One Belgian demand series, with the `data_source` of each value."""
     european = zone_demand.where(f"bidding_zone = '{BELGIUM}'").selectExpr("for_date", "load_mw AS entsoe")
     national = belgian_loads.selectExpr("for_date", "grid_load AS elia_grid_load", "total_load AS elia_total_load")
+    both = european.join(national, "for_date", "full" if add_missing else "left")
     chosen = first_available(["entsoe", "elia_total_load"])
-    return european.join(national, "for_date", "left").withColumns(
-        {"demand": chosen["value"], "data_source": chosen["source"]}
-    )
+    return both.withColumns({"demand": chosen["value"], "data_source": chosen["source"]})
 
 
 def national_hours(generation_sources: DataFrame) -> DataFrame:
@@ -44,12 +44,16 @@ def national_hours(generation_sources: DataFrame) -> DataFrame:
     return hourly_means(quarters, ["psr_type"], NATIONAL_SOURCES)
 
 
-def reconciled_generation(net_generation: DataFrame, generation_sources: DataFrame) -> DataFrame:
+def reconciled_generation(
+    net_generation: DataFrame, generation_sources: DataFrame, add_missing: bool = False
+) -> DataFrame:
     """Belgian generation per fuel by `GENERATION_PRIORITY`; a fuel without a rule gets no value and no source."""
     european = net_generation.where(f"bidding_zone = '{BELGIUM}'").withColumnRenamed("generation_mw", "entsoe")
+    national = national_hours(generation_sources)
+    both = european.join(national, ["psr_type", "for_date"], "full" if add_missing else "left")
     chosen = first_available_by_code("psr_type", GENERATION_PRIORITY)
-    return european.join(national_hours(generation_sources), ["psr_type", "for_date"], "left").select(
-        "bidding_zone",
+    return both.select(
+        F.lit(BELGIUM).alias("bidding_zone"),
         "psr_type",
         "for_date",
         "entsoe",

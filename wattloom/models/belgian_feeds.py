@@ -43,9 +43,8 @@ def quarter_hours(
 def fuel_generation(readings: DataFrame, code_lists: DataFrame) -> DataFrame:
     """Real-time and day-ahead generation per fuel code of the feed; an unmapped code has no `psr_type`."""
     measure = F.expr(f"IF(dataset = '{REAL_TIME}', generatedpower, dayaheadgenerationschedule)")
-    current = quarter_hours(
-        readings.withColumn("generation", measure), [REAL_TIME, DAY_AHEAD], ["fuelcode"], ["generation"]
-    )
+    measured = readings.withColumn("generation", measure)
+    current = quarter_hours(measured, [REAL_TIME, DAY_AHEAD], ["fuelcode"], ["generation"])
     mapped = with_meaning(current, "fuelcode", first_entries(code_lists, "elia_fuel"), "psr_type", "left")
     return mapped.selectExpr("dataset", "for_date", "fuelcode AS elia_fuel_code", "psr_type", "generation")
 

@@ -6,7 +6,7 @@ from wattloom.models import belgian_balance, belgian_feeds, outages, transmissio
 from wattloom.models.belgian_balance import BELGIUM
 from wattloom.operators.flows import net_imports
 from wattloom.operators.lookups import in_zones
-from wattloom.session import side_by_side
+from wattloom.session import side_by_side, staged
 from wattloom.sinks.warehouse import Warehouse
 from wattloom.sources.inputs import read_input, read_inputs
 
@@ -39,15 +39,14 @@ def elia_fuel_staging(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def elia_fuel_pivots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write both Belgian tables with a column per fuel code, and return their cells."""
-    fuels, warehouse = elia_fuel_staging(spark, data_dir), Warehouse.scratch(spark)
+    fuels, warehouse = staged(elia_fuel_staging(spark, data_dir)), Warehouse.scratch(spark)
 
     def store(dataset: str) -> DataFrame:
         table = warehouse.table(belgian_feeds.FUEL_PIVOTS[dataset])
         return table.overwrite(belgian_feeds.fuel_pivot(fuels, dataset)).table.read()
 
-    return belgian_feeds.fuel_pivot_cells(
-        *side_by_side(spark, store, [belgian_feeds.REAL_TIME, belgian_feeds.DAY_AHEAD])
-    )
+    real_time, day_ahead = side_by_side(spark, store, [belgian_feeds.REAL_TIME, belgian_feeds.DAY_AHEAD])
+    return belgian_feeds.fuel_pivot_cells(real_time, day_ahead)
 
 
 def elia_renewables_staging(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,9 +68,8 @@ def elia_generation_multisource(spark: SparkSession, data_dir: str) -> DataFrame
     """The four Belgian generation feeds side by side, per fuel type and quarter-hour."""
     readings, code_lists = read_inputs(spark, data_dir, "belgian_readings", "code_lists")
     fuels = belgian_feeds.fuel_generation(readings, code_lists)
-    return belgian_feeds.generation_sources(
-        fuels, belgian_feeds.wind_totals(readings), belgian_feeds.solar_totals(readings)
-    )
+    wind, solar = belgian_feeds.wind_totals(readings), belgian_feeds.solar_totals(readings)
+    return belgian_feeds.generation_sources(fuels, wind, solar)
 
 
 def elia_demand(spark: SparkSession, data_dir: str) -> DataFrame:

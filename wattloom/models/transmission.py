@@ -37,9 +37,8 @@ def named_exchanges(border_exchanges: DataFrame, areas: DataFrame, exchange_type
     """Current exchanges of some types, with sender and receiver by name; an unlisted zone is null."""
     chosen = border_exchanges.where(F.col("exchange_type").isin(*exchange_types))
     current = current_rows(chosen, KEYS["border_exchanges"], ["value"])
-    return with_zone_name(
-        with_zone_name(current, "out_domain", areas, SENDER, "left"), "in_domain", areas, RECEIVER, "left"
-    )
+    with_sender = with_zone_name(current, "out_domain", areas, SENDER, "left")
+    return with_zone_name(with_sender, "in_domain", areas, RECEIVER, "left")
 
 
 def netted_flows(
@@ -66,8 +65,7 @@ def belgian_border_flows(readings: DataFrame) -> DataFrame:
 def reconciled_flows(european_flows: DataFrame, belgian_flows: DataFrame) -> DataFrame:
     """Physical flows of both sources, the European one preferred, with the `data_source` of each value."""
     sources = {"entsoe": european_flows, "elia": belgian_flows}
-    merged = full_merge(
-        [flows.selectExpr(*BORDER_HOUR, f"value AS {name}") for name, flows in sources.items()], BORDER_HOUR
-    )
+    named = [flows.selectExpr(*BORDER_HOUR, f"value AS {name}") for name, flows in sources.items()]
+    merged = full_merge(named, BORDER_HOUR)
     chosen = first_available(list(sources))
     return merged.withColumns({"value": chosen["value"], "data_source": chosen["source"]})

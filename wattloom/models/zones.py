@@ -10,7 +10,7 @@ from wattloom.sinks.specs import ByPeriod, TableSpec
 from wattloom.sources.inputs import KEYS
 
 NET_GENERATION = TableSpec(
-    "net_generation_by_fuel", partitioning=ByPeriod("for_date", "month"), sorted_by=("bidding_zone", "for_date")
+    "net_generation_by_fuel", partitioning=ByPeriod("for_date"), sorted_by=("bidding_zone", "for_date")
 )
 
 # Power of unknown direction is counted as taken from the grid, like consumption.
@@ -76,6 +76,5 @@ def _with_zone(rows: DataFrame, code: str, areas: DataFrame) -> DataFrame:
 
 
 def _with_names(generation: DataFrame, areas: DataFrame, code_lists: DataFrame) -> DataFrame:
-    return with_meaning(
-        _with_zone(generation, "bidding_zone", areas), "psr_type", first_entries(code_lists, "psr_type"), "fuel"
-    )
+    zoned = _with_zone(generation, "bidding_zone", areas)
+    return with_meaning(zoned, "psr_type", first_entries(code_lists, "psr_type"), "fuel")

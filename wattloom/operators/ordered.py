@@ -31,9 +31,8 @@ def as_of_day(daily: DataFrame, changes: DataFrame, key: str, day: str, value: s
     Both inputs have at most one row per key and day, so the calendar bounds a key's rows. They are
     sorted into one time line, which avoids pairing every day with every change.
     """
-    timeline = stack(
-        [changes.selectExpr(key, day, value, "false AS _is_daily"), daily.withColumn("_is_daily", F.lit(True))]
-    )
+    marked_changes = changes.selectExpr(key, day, value, "false AS _is_daily")
+    timeline = stack([marked_changes, daily.withColumn("_is_daily", F.lit(True))])
     so_far = Window.partitionBy(key).orderBy(day, "_is_daily").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     carried = timeline.withColumn(value, F.last(value, ignorenulls=True).over(so_far))
     return carried.where("_is_daily").drop("_is_daily")

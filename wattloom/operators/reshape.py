@@ -26,11 +26,13 @@ def stack_named(parts: Mapping[str, DataFrame], name: str) -> DataFrame:
     return stack(rows.select(F.lit(part).alias(name), "*") for part, rows in parts.items())
 
 
-def melt(wide: DataFrame, keep: Sequence[str], columns: Mapping[str, str], label: str, value: str) -> DataFrame:
-    """Give one row per row and column, nulls included. `columns` maps each column to its label."""
-    values = F.array(*map(quoted, columns))
-    cells = wide.select(*keep, F.posexplode(values).alias("_column", value))
-    return cells.select(*keep, F.get(F.lit(list(columns.values())), "_column").cast("string").alias(label), value)
+def melt(
+    wide: DataFrame, keep: Sequence[str], columns: Sequence[str] | Mapping[str, str], label: str, value: str
+) -> DataFrame:
+    """Give one row per row and column, nulls included, labelled by the column's name or what that maps to."""
+    labels = F.lit(list(columns.values() if isinstance(columns, Mapping) else columns))
+    cells = wide.select(*keep, F.posexplode(F.array(*map(quoted, columns))).alias("_column", value))
+    return cells.select(*keep, F.get(labels, "_column").cast("string").alias(label), value)
 
 
 def labels_of(wide: DataFrame) -> dict[str, str]:

@@ -5,8 +5,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattloom.days import DayRange
+from wattloom.days import ALL_DAYS, DayRange
 from wattloom.functions.times import PARIS, local_hour_start, ticks_since_year_one, utc_day
+from wattloom.models import zones
 from wattloom.operators.dedupe import OLDEST_BATCH, current_rows, has_key, keep_first
 from wattloom.operators.lookups import in_zones
 from wattloom.operators.reshape import stack_named
@@ -18,6 +19,8 @@ from wattloom.sources.inputs import KEYS
 # The longest span that the providers answer in one request.
 DAYS_PER_REQUEST = 5
 
+_FEED = ("source", "dataset", "region")
+
 DEMAND_HISTORY = TableSpec(
     "demand_history",
     columns("for_day date, out_bidding_zone_mrid string, for_date timestamp, load_mw double, batch_id bigint"),
@@ -28,36 +31,16 @@ DEMAND_HISTORY = TableSpec(
 
 
 def missing_windows(file_tables: Mapping[str, DataFrame], days_per_request: int = DAYS_PER_REQUEST) -> DataFrame:
-    """The requests that would fill each feed's holes between its first and last day, with their bounds.
-
-    A day counts as present only if it has a file with content. Files are reduced to a row per feed and
-    day first, so the calendar bounds what one task has to sort.
-    """
-    feed = ["source", "dataset", "region"]
+    """The requests that would fill each feed's holes between its first and last day, with their bounds."""
     has_content = "coalesce(octet_length(content) > 0, false) AS has_content"
-    files = stack_named(
-        {name: rows.selectExpr(*feed[1:], "for_day", has_content) for name, rows in file_tables.items()}, "source"
-    )
-    days = files.groupBy(*feed, "for_day").agg(F.bool_or("has_content").alias("present"))
-
-    in_order = Window.partitionBy(*feed).orderBy("for_day")
-    last_present = F.max(F.when(F.col("present"), F.col("for_day"))).over(
-        in_order.rowsBetween(Window.unboundedPreceding, -1)
-    )
-    # A hole ends on the eve of a present day, or with the feed's last day.
-    holes = days.select(
-        *feed,
-        F.coalesce(F.date_add(last_present, 1), F.min("for_day").over(in_order)).alias("hole_start"),
-        F.when(F.col("present"), F.date_sub("for_day", 1))
-        .when(F.lead("for_day").over(in_order).isNull(), F.col("for_day"))
-        .alias("hole_end"),
-    ).where("hole_start <= hole_end")
+    listed = {name: rows.selectExpr("dataset", "region", "for_day", has_content) for name, rows in file_tables.items()}
+    holes = _holes(stack_named(listed, "source"))
 
     offsets = F.sequence(F.lit(0), F.date_diff("hole_end", "hole_start"), F.lit(days_per_request))
     first_day = F.date_add("hole_start", F.col("offset"))
     last_day = F.least(F.date_add(first_day, days_per_request - 1), "hole_end")
     return holes.withColumn("offset", F.explode(offsets)).select(
-        *feed,
+        *_FEED,
         first_day.alias("first_day"),
         last_day.alias("last_day"),
         local_hour_start(first_day, PARIS).alias("from_utc"),
@@ -80,9 +63,32 @@ def backfill_demand(
     chosen = in_zones(days.select_instants(zone_demand, "for_date"), zone, areas, zone_names)
     current = _as_history(current_rows(chosen, DEMAND_HISTORY.key, ["load_mw", "batch_id"]))
     codes = areas.where(F.col("name").isin(*zone_names)).select("code").toDF(zone)
-    return warehouse.table(DEMAND_HISTORY).rewrite_days(
-        days, current, kept=lambda stored: stored.join(codes, zone, "left_anti")
-    )
+    history = warehouse.table(DEMAND_HISTORY)
+    return history.rewrite_days(days, current, kept=lambda stored: stored.join(codes, zone, "left_anti"))
+
+
+def rebuild_net_generation(
+    fuel_generation: DataFrame, areas: DataFrame, code_lists: DataFrame, warehouse: Warehouse, days: DayRange = ALL_DAYS
+) -> Load:
+    """Replace the stored net generation: all of it, or only some days, reading only their batches."""
+    net = zones.net_generation(days.select_instants(fuel_generation, "for_date"), areas, code_lists)
+    table = warehouse.table(zones.NET_GENERATION)
+    return table.overwrite(net) if days == ALL_DAYS else table.rewrite_days(days, net, lambda old: old.where("false"))
+
+
+def _holes(files: DataFrame) -> DataFrame:
+    """Each feed's runs of days without a file that has content, from `hole_start` to `hole_end`.
+
+    Files are reduced to a row per feed and day first, so the calendar bounds what one task has to sort.
+    """
+    days = files.groupBy(*_FEED, "for_day").agg(F.bool_or("has_content").alias("present"))
+    day, present = F.col("for_day"), F.col("present")
+    in_order = Window.partitionBy(*_FEED).orderBy(day)
+    last_present = F.max(F.when(present, day)).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    start = F.coalesce(F.date_add(last_present, 1), F.min(day).over(in_order))
+    # A hole ends on the eve of a present day, or with the feed's last day.
+    end = F.when(present, F.date_sub(day, 1)).when(F.lead(day).over(in_order).isNull(), day)
+    return days.select(*_FEED, start.alias("hole_start"), end.alias("hole_end")).where("hole_start <= hole_end")
 
 
 def _as_history(demand: DataFrame) -> DataFrame:

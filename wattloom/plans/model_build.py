@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wattloom.models import belgian_balance, belgian_feeds, transmission, zones
 from wattloom.models.belgian_feeds import DAY_AHEAD, FUEL_PIVOTS, REAL_TIME
 from wattloom.operators.flows import net_imports
-from wattloom.session import side_by_side
+from wattloom.session import side_by_side, staged
 from wattloom.sinks.specs import TableSpec
 from wattloom.sinks.warehouse import Warehouse
 from wattloom.sources.inputs import SCHEMAS, read_input
@@ -26,42 +26,54 @@ _SUMMARY = {"model": pa.string(), "row_count": pa.int64(), "first_micros": pa.in
 
 @dataclass(frozen=True)
 class Model:
-    """A function of the inputs and models in `reads`. With a `table` it is stored; otherwise it is a view.
-
-    A `part` is built and named with the others but not reported, being a piece of one that is.
+    """A function of the inputs and models that it reads.
+
+    Attributes:
+        derive: Takes the DataFrames of `reads`, in that order.
+        reads: Names of input tables and of other models.
+        table: Where it is stored; without one it is a view.
+        shared: Whether it is a costly view with several readers, and so computed once into scratch space.
+        part: Whether it is a piece of another model, and so not reported unless selected.
     """
 
     derive: Callable[..., DataFrame]
     reads: Sequence[str]
     table: TableSpec | None = None
+    shared: bool = False
     part: bool = False
 
+    def build(self, sources: Sequence[DataFrame], warehouse: Warehouse) -> DataFrame:
+        """The model's rows, as later models should read them."""
+        rows = self.derive(*sources)
+        if self.table:
+            return warehouse.table(self.table).overwrite(rows).table.read()
+        return staged(rows) if self.shared else rows
+
 
 def _sources_from_pivots(real_time: DataFrame, day_ahead: DataFrame, wind: DataFrame, solar: DataFrame) -> DataFrame:
     return belgian_feeds.generation_sources(belgian_feeds.fuel_pivot_totals(real_time, day_ahead), wind, solar)
 
 
 def _pivot(dataset: str) -> Model:
-    return Model(
-        partial(belgian_feeds.fuel_pivot, dataset=dataset), ["elia_fuel_staging"], FUEL_PIVOTS[dataset], part=True
-    )
+    derive = partial(belgian_feeds.fuel_pivot, dataset=dataset)
+    return Model(derive, ["elia_fuel_staging"], FUEL_PIVOTS[dataset], part=True)
 
 
-def _netted(*flow_types: str, part: bool = False) -> Model:
-    return Model(partial(transmission.netted_flows, flow_types=flow_types), ["border_exchanges", "areas"], part=part)
+def _netted(*flow_types: str, **traits: bool) -> Model:
+    return Model(partial(transmission.netted_flows, flow_types=flow_types), ["border_exchanges", "areas"], **traits)
 
 
 MODELS = {
     "net_generation_by_fuel": Model(
         zones.net_generation, ["fuel_generation", "areas", "code_lists"], zones.NET_GENERATION
     ),
-    "elia_fuel_staging": Model(belgian_feeds.fuel_generation, ["belgian_readings", "code_lists"]),
+    "elia_fuel_staging": Model(belgian_feeds.fuel_generation, ["belgian_readings", "code_lists"], shared=True),
     "elia_renewables_staging": Model(belgian_feeds.renewables, ["belgian_readings"]),
     "elia_wind_clean": Model(belgian_feeds.wind_totals, ["belgian_readings"]),
     "elia_solar_clean": Model(belgian_feeds.solar_totals, ["belgian_readings"]),
     "elia_demand": Model(belgian_feeds.loads, ["belgian_readings"]),
     "elia_border_flows": Model(transmission.belgian_border_flows, ["belgian_readings"]),
-    "physical_flows_netted": _netted("physical_flow"),
+    "physical_flows_netted": _netted("physical_flow", shared=True),
     "rt_gen_byfuel_wide": _pivot(REAL_TIME),
     "da_gen_byfuel_wide": _pivot(DAY_AHEAD),
     "da_comex_netted": _netted("da_comex", part=True),
@@ -136,9 +148,7 @@ def build_models(
         if any(source is None for source in sources):
             build.skipped.append(name)
             return None
-        rows = model.derive(*sources)
-        if model.table:
-            rows = warehouse.table(model.table).overwrite(rows).table.read()
+        rows = model.build(sources, warehouse)
         if name in reported:
             summary = rows.selectExpr("count(*)", "unix_micros(min(for_date))", "unix_micros(max(for_date))").first()
             build.summaries.append(dict(zip(_SUMMARY, (name, *summary), strict=True)))
@@ -164,8 +174,6 @@ def _in_reading_order(names: Iterable[str], models: Mapping[str, Model], inputs:
     for name in names:
         if name not in models:
             raise ValueError(f"{name!r} is no model; choose from {', '.join(sorted(models))}")
-        ordered += [
-            *_in_reading_order((read for read in models[name].reads if read not in inputs), models, inputs),
-            name,
-        ]
+        upstream = (read for read in models[name].reads if read not in inputs)
+        ordered += [*_in_reading_order(upstream, models, inputs), name]
     return list(dict.fromkeys(ordered))

@@ -63,9 +63,8 @@ def rte_recent_days_job(
 ) -> DataFrame:
     """Run the daily French job, and total what each of its six tables holds per day."""
     files = read_inputs(spark, data_dir, "market_json_files", "market_flat_files")
-    return daily.daily_totals(
-        daily.load_recent_french_days(*files, Warehouse.scratch(spark), run_day, days_back, days_forward)
-    )
+    loads = daily.load_recent_french_days(*files, Warehouse.scratch(spark), run_day, days_back, days_forward)
+    return daily.daily_totals(loads)
 
 
 def generation_batch_upsert(spark: SparkSession, data_dir: str, last_merge: datetime = LAST_MERGE) -> DataFrame:

@@ -30,7 +30,7 @@ def newest_files(files: DataFrame, key: Sequence[str]) -> DataFrame:
     return files.join(winners.select("file_id"), "file_id", "left_semi")
 
 
-def spread(files: DataFrame) -> DataFrame:
+def spread(files: DataFrame, identity: Sequence[str] = ("file_id",)) -> DataFrame:
     """Deal files out to all cores if their table is stored in fewer pieces than there are cores.
 
     Documents compress so well that one small Parquet file can hold minutes of parsing; so can one
@@ -39,7 +39,7 @@ def spread(files: DataFrame) -> DataFrame:
     cores = files.sparkSession.sparkContext.defaultParallelism
     # Counted on the JVM's side: a large table has too many paths to copy.
     pieces = len(files._jdf.inputFiles())
-    return files.repartition(cores, "file_id") if pieces < cores else files
+    return files.repartition(cores, *identity) if pieces < cores else files
 
 
 def read_download_folder(spark: SparkSession, root: str) -> DataFrame:

@@ -17,6 +17,7 @@ from wattloom.operators.records import MALFORMED, as_records, flag, unnest, with
 from wattloom.sources.files import spread
 
 WRONG_FIELD_COUNT = "wrong number of fields"
+LINES_PER_RUN = 2_000
 
 _QUOTED_BODY = r'(?:[^"]++|"")*+'
 _CSV_FIELD = rf'(?:"{_QUOTED_BODY}"?)?+(?:[^,\r\n]++|\r(?!\n))*+'
@@ -48,11 +49,12 @@ class Delimited:
     title_lines: int = 0
     footer_lines: int = 0
     separator: str = ";"
+    long_files: bool = False
 
 
 def lines_of(text: Column) -> Column:
     """Cut text at LF or CRLF; a final line end starts no new line."""
-    return F.split(F.regexp_replace(text, r"\r?\n\z", ""), r"\r?\n")
+    return F.split(F.regexp_replace(F.replace(text, F.lit("\r\n"), F.lit("\n")), r"\n\z", ""), "\n")
 
 
 def without_ends(items: Column, head: int, tail: int = 0) -> Column:
@@ -105,10 +107,21 @@ def read_text(files: DataFrame, encoding: str) -> DataFrame:
     return flag(decoded.drop("content"), {MALFORMED: F.expr("text IS NULL OR text = ''")})
 
 
-def read_lines(files: DataFrame, encoding: str, title_lines: int = 0, footer_lines: int = 0) -> DataFrame:
-    """One record per `line` between the title and the footer; `row_no` counts them from 0."""
+def read_lines(
+    files: DataFrame, encoding: str, title_lines: int = 0, footer_lines: int = 0, long_files: bool = False
+) -> DataFrame:
+    """One record per `line` between the title and the footer; `row_no` counts them from 0.
+
+    With `long_files`, runs of lines are dealt out to the cores, so that one file is not left to one task.
+    """
     cut = read_text(files, encoding).withColumn("_lines", lines_of(F.col("text"))).drop("text")
-    return unnest(cut, without_ends(F.col("_lines"), title_lines, footer_lines), "line").drop("_lines")
+    bodies = cut.withColumn("_lines", without_ends(F.col("_lines"), title_lines, footer_lines))
+    if not long_files:
+        return unnest(bodies, "_lines", "line").drop("_lines")
+    starts = f"sequence(1, greatest(size(_lines), 1), {LINES_PER_RUN})"
+    runs = unnest(bodies, F.expr(f"transform({starts}, start -> slice(_lines, start, {LINES_PER_RUN}))"), "_run")
+    lines = unnest(spread(runs.drop("_lines"), ["file_id", "row_no"]), "_run", "line").drop("_run")
+    return lines.withColumn("row_no", F.expr(f"shiftright(row_no, 32) * {LINES_PER_RUN} + row_no % {2**32}"))
 
 
 def type_fields(lines: DataFrame, fields: Sequence[Field]) -> DataFrame:
@@ -130,7 +143,7 @@ def type_fields(lines: DataFrame, fields: Sequence[Field]) -> DataFrame:
 
 def read_delimited(files: DataFrame, layout: Delimited) -> DataFrame:
     """One typed record per line. Empty fields are null; a wrong field count is a problem."""
-    lines = read_lines(files, layout.encoding, layout.title_lines, layout.footer_lines)
+    lines = read_lines(files, layout.encoding, layout.title_lines, layout.footer_lines, layout.long_files)
     split = with_parsed(lines, {"fields": F.split("line", layout.separator)}).drop("line")
     expected = sum(field.width for field in layout.fields)
     return type_fields(flag(split, {WRONG_FIELD_COUNT: F.size("fields") != expected}), layout.fields)
@@ -142,7 +155,7 @@ def read_fixed_width(files: DataFrame, fields: Sequence[Field], encoding: str) -
         field.name: field.read(F.expr(f"nullif(trim(substring(line, {start + 1}, {field.width})), '')"))
         for field, start in _named_with_starts(fields)
     }
-    return read_lines(files, encoding).withColumns(typed).drop("line")
+    return read_lines(files, encoding, long_files=True).withColumns(typed).drop("line")
 
 
 def _named_with_starts(fields: Sequence[Field]) -> list[tuple[Field, int]]:
