@@ -4,10 +4,13 @@ import re
 
 import pytest
 
+from tests.support import DAY, tuples_of
 from wattloom.cli import QUERIES
+from wattloom.days import DayRange
 from wattloom.feeds import eco2mix, rte
 from wattloom.feeds.entsoe import series
 from wattloom.operators.records import usable
+from wattloom.sources.files import read_download_folder, select_files
 from wattloom.sources.inputs import read_input
 
 
@@ -77,3 +80,15 @@ def test_a_file_is_parsed_once_in_the_jvm_and_its_rows_are_not_shuffled(spark, o
     assert plan.count(parser) == 1
     assert "Python" not in plan
     assert "Exchange" not in plan[: plan.index(parser)]
+
+
+def test_loose_files_of_other_datasets_and_days_are_never_opened(spark, tmp_path, request):
+    contents = {"a/20241027/é +%.xml": "ok", "a/20241028/x": "too long", "b/20241027/x": "too long"}
+    for name, content in contents.items():
+        (tmp_path / name).parent.mkdir(parents=True)
+        (tmp_path / name).write_text(content)
+    limit = "spark.sql.sources.binaryFile.maxLength"
+    request.addfinalizer(lambda: spark.conf.unset(limit))
+    spark.conf.set(limit, "2")
+    files = select_files(read_download_folder(spark, str(tmp_path)), "a", DayRange(last=DAY))
+    assert tuples_of(files, "file_name", "content") == [("é +%.xml", b"ok")]

@@ -91,9 +91,11 @@ def test_versions_are_counted_across_blocks_and_foldings_of_the_log(spark, tmp_p
         inbox.deliver(
             {"outage_kind": "forced", "mrid": "1", "version": n, "enddatetime": at(end)} for n, end in versions
         )
-    states = outages.track_outages(inbox.stream, warehouse)
+        states = outages.track_outages(inbox.stream, warehouse, state_partitions=3)
     assert tuples_of(states, "version", "version_count", "end_shift_seconds") == [(2**40, 4, -3599)]
     assert warehouse.table(outages.SUMMARY_LOG).partitions() == ["-1"]
+    assert len(list((tmp_path / "warehouse/streams/outage_summaries/state/0").glob("[0-9]*"))) == 3
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
 
 
 def test_a_stream_without_input_gives_an_empty_table(spark, tmp_path, warehouse):

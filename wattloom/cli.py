@@ -109,6 +109,7 @@ OPTIONS = {
     "change_set": {"help": "a name for this merge; give the same one to repeat it"},
     "fail_on_repeats": {"action": "store_true"},
     "interval": {"help": "keep running, and look for input this often, e.g. '5 minutes'"},
+    "state_partitions": {"type": int},
 }
 
 _FILE_INPUTS = {f"{source}_files": table for source, table in FILE_TABLES.items()}

@@ -2,6 +2,7 @@
 
 import uuid
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -21,8 +22,12 @@ class Folder:
 
     def find(self, pattern: str) -> list[str]:
         """The sorted paths, relative to the folder, that match a glob; a missing folder has none."""
-        matches = self._files.globStatus(self._child(pattern)) or ()
-        return sorted(match.getPath().toString()[len(self.uri) + 1 :] for match in matches)
+        return sorted(map(self._relative, self._files.globStatus(self._child(pattern)) or ()))
+
+    def find_last(self, pattern: str) -> str | None:
+        """The last path that `find` would give, without copying all the others out of the JVM."""
+        matches = self._files.globStatus(self._child(pattern))
+        return self._relative(matches[-1]) if matches else None
 
     def read_text(self, name: str) -> str:
         """Read a small UTF-8 file."""
@@ -51,5 +56,8 @@ class Folder:
         self._files.deleteOnExit(child)
         return self / name
 
-    def _child(self, name: str):
+    def _relative(self, status: JavaObject) -> str:
+        return status.getPath().toString()[len(self.uri) + 1 :]
+
+    def _child(self, name: str) -> JavaObject:
         return self._new_path(self._path, name)

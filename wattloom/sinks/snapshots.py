@@ -40,10 +40,10 @@ class Snapshot:
     @classmethod
     def latest(cls, table: Folder) -> "Snapshot":
         """The current state of the table in a folder."""
-        published = table.find("snapshots/*.json")
+        published = table.find_last("snapshots/*.json")
         if not published:
             return cls()
-        state = json.loads(table.read_text(published[-1]))
+        state = json.loads(table.read_text(published))
         return cls(**{**state, "schema": StructType.fromJson(state["schema"])})
 
     def publish(self, table: Folder) -> None:

@@ -38,7 +38,8 @@ class Warehouse:
 
     def table_names(self, pattern: str = "*") -> list[str]:
         """The names of the stored tables that match a glob."""
-        return sorted({path.split("/")[1] for path in self.folder.find(f"tables/{pattern}/snapshots/*.json")})
+        names = (path.removeprefix("tables/") for path in self.folder.find(f"tables/{pattern}"))
+        return [name for name in names if self.table(TableSpec(name)).exists()]
 
     def read(self, name: str) -> DataFrame:
         """Read a stored table by name."""

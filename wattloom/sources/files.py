@@ -50,7 +50,9 @@ def read_download_folder(spark: SparkSession, root: str) -> DataFrame:
     """
     root = Folder(spark, root).uri
     found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
-    relative = F.substr("path", F.lit(len(root) + 2))
+    # Filters on columns that stem from the metadata skip files without opening them; those on `path` do not.
+    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    relative = F.substr(path, F.lit(len(root) + 2))
     parts = F.split(relative, "/")
     tie_breaker = F.pmod(F.xxhash64(relative), F.lit(2**_PATH_HASH_BITS))
     files = found.where(F.size(parts).between(3, 4)).select(

@@ -22,8 +22,13 @@ SUMMARY_LOG = TableSpec(
 PIECES_BEFORE_FOLDING = 32
 
 
-def track_outages(outage_messages: DataFrame, warehouse: Warehouse, interval: str | None = None) -> DataFrame:
-    """Keep each outage's latest status and the shift of its end current."""
+def track_outages(
+    outage_messages: DataFrame, warehouse: Warehouse, interval: str | None = None, state_partitions: int | None = None
+) -> DataFrame:
+    """Keep each outage's latest status and the shift of its end current.
+
+    The first run fixes the number of `state_partitions`, by default one per core.
+    """
     log = warehouse.table(SUMMARY_LOG)
 
     def record(changed: DataFrame, number: int) -> None:
@@ -31,7 +36,8 @@ def track_outages(outage_messages: DataFrame, warehouse: Warehouse, interval: st
         if len(log.partitions()) > PIECES_BEFORE_FOLDING:
             log.overwrite(_current_summaries(log).withColumn("piece", F.lit(-1).cast("bigint")))
 
-    follow(_summaries(outage_messages), record, log, warehouse, interval)
+    partitions = state_partitions or warehouse.spark.sparkContext.defaultParallelism
+    follow(_summaries(outage_messages), record, log, warehouse, interval, partitions)
     return outage_states(warehouse)
 
 
