@@ -1,6 +1,6 @@
 """Records: parsed rows that remember where they came from and what is wrong with them.
 
-Parsers drop nothing. Every record has a `file_id`, a `row_no` that rises through its file, and a
+Parsers keep bad input. Every record has a `file_id`, a `row_no` that rises through its file, and a
 `problem` that is null if the record is usable. A file that yields nothing gives one record that
 holds only its problem. So a single pass over the files produces both the data and the report.
 """
