@@ -48,16 +48,25 @@ class Folder:
         if self._files.exists(final) or not self._files.rename(draft, final):
             raise FileExistsError(f"{self.uri}/{name} was published by another run")
 
-    def make_temporary(self, name: str) -> "Folder":
+    def make_temporary(self, name: str) -> "TemporaryFolder":
         """Create a subfolder that did not exist before, to be removed when the application ends."""
         child = self._child(name)
         if self._files.exists(child) or not self._files.mkdirs(child):
             raise FileExistsError(f"cannot create {self.uri}/{name} as a new folder")
         self._files.deleteOnExit(child)
-        return self / name
+        return TemporaryFolder(self._spark, f"{self.uri}/{name}")
 
     def _relative(self, status: JavaObject) -> str:
         return status.getPath().toString()[len(self.uri) + 1 :]
 
     def _child(self, name: str) -> JavaObject:
         return self._new_path(self._path, name)
+
+
+class TemporaryFolder(Folder):
+    """A folder that this application made for itself with `Folder.make_temporary`."""
+
+    def remove(self) -> None:
+        """Free its space now instead of when the application ends."""
+        self._files.delete(self._path, True)
+        self._files.cancelDeleteOnExit(self._path)

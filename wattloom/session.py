@@ -2,17 +2,19 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from wattloom.folders import Folder
+from wattloom.folders import Folder, TemporaryFolder
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
+Stage = Callable[[DataFrame], DataFrame]
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 CONCURRENT_JOBS = 8
@@ -42,21 +44,31 @@ def runs_in_one_process(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
-def scratch_folder(spark: SparkSession) -> Folder:
+def scratch_folder(spark: SparkSession) -> TemporaryFolder:
     """Make a new folder that all executors can reach and that lasts as long as the application."""
-    context = spark.sparkContext
-    shared = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if not shared:
-        if not runs_in_one_process(spark):
-            raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="wattloom-"))
-        shared = context.getCheckpointDir()
-    return Folder(spark, shared).make_temporary(f"wattloom-{uuid.uuid4().hex}")
+    shared = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if not shared and not runs_in_one_process(spark):
+        raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
+    return Folder(spark, shared or tempfile.gettempdir()).make_temporary(f"wattloom-{uuid.uuid4().hex}")
 
 
 def staged(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Compute rows once into shared scratch space, where they outlive any executor, and read them from there."""
-    location = f"{scratch_folder(rows.sparkSession).uri}/rows"
+    return _through_table(rows, scratch_folder(rows.sparkSession), *partition_by)
+
+
+@contextmanager
+def staging(spark: SparkSession) -> Iterator[Stage]:
+    """Give a function like `staged` for intermediate results, whose tables are removed when the block ends."""
+    folder = scratch_folder(spark)
+    try:
+        yield lambda rows: _through_table(rows, folder)
+    finally:
+        folder.remove()
+
+
+def _through_table(rows: DataFrame, folder: Folder, *partition_by: str) -> DataFrame:
+    location = f"{folder.uri}/rows-{uuid.uuid4().hex}"
     rows.write.parquet(location, partitionBy=list(partition_by) or None)
     return rows.sparkSession.read.schema(rows.schema).parquet(location)
 
