@@ -1,6 +1,6 @@
 """The tables of a corpus, and the DataFrame steps that its operators have in common."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -43,6 +43,13 @@ def identified(docs: DataFrame) -> DataFrame:
     return staged(winners.select("row.*"))
 
 
+def with_results(rows: DataFrame, original: str, results: Mapping[str, Column]) -> DataFrame:
+    """Unpack the struct `original`, in which the input was kept safe from working columns, and add the results."""
+    names = (name for name in rows.schema[original].dataType.names if name.lower() not in results)
+    kept = (F.col(original)[name].alias(name) for name in names)
+    return rows.select(*kept, *(value.alias(name) for name, value in results.items()))
+
+
 def text_bytes(docs: DataFrame) -> int:
     """The size of all texts in UTF-8."""
     return docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0

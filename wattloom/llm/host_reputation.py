@@ -13,6 +13,7 @@ from statistics import NormalDist
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wattloom.llm.corpus import with_results
 from wattloom.session import staged
 
 # Common public suffixes of more than one label. Any other suffix is taken to be a host's last label.
@@ -109,10 +110,7 @@ def judge_urls(
     bound = _lower_bound(F.col("bad_share"), 1 / F.col("spread") - 1, confidence)
     verdict = F.coalesce(ruling, F.when(bound > max_bad_share, "block").otherwise("allow"))
     results = {"host": host, "path": path, "rule": rule, "verdict": verdict}
-    page = F.col("page")
-    for name, value in {**results, "bad_share": F.col("bad_share"), "bad_share_bound": bound}.items():
-        page = page.withField(name, value)
-    return rows.select(page.alias("page")).select("page.*")
+    return with_results(rows, "page", {**results, "bad_share": F.col("bad_share"), "bad_share_bound": bound})
 
 
 def _url_part(group: int) -> Column:

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattloom.llm.corpus import WORD, identified, whole_text, with_running_total
+from wattloom.llm.corpus import WORD, identified, whole_text, with_results, with_running_total
 from wattloom.session import staged
 
 _MAX_RANGE_DOCUMENTS = 1_000_000
@@ -50,8 +50,7 @@ def mix_sources(docs: DataFrame, weights: DataFrame, share: float = 1.0, max_epo
     copies = copies.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.expr("int((taken - 1) div size)"))))
     text, wanted = F.col("doc.text"), F.col("taken") - F.col("epoch") * F.col("size")
     text = F.when(wanted >= F.col("size"), text).otherwise(_first_words(text, wanted))
-    doc = F.col("doc").withField("text", text).withField("epoch", F.col("epoch"))
-    return copies.select(doc.alias("doc")).select("doc.*")
+    return with_results(copies, "doc", {"text": text, "epoch": F.col("epoch")})
 
 
 def _plan(docs: DataFrame, weights: DataFrame, share: float, max_epochs: int, seed: int) -> DataFrame:

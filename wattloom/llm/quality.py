@@ -5,12 +5,15 @@ much likelier their hashed words and word pairs are among trusted documents than
 """
 
 import json
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattloom.llm.corpus import WORD, bounded_sample, whole_text
+from wattloom.llm.corpus import WORD, bounded_sample, whole_text, with_results
+from wattloom.operators.records import with_parsed
 from wattloom.session import staging
 
 MIN_WORDS = 50
@@ -77,33 +80,34 @@ def judge_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     A null or empty text has measures and a score of 0 and is not kept. Every row is judged, whatever its id.
     The results replace columns of the same names; an empty table gives an empty result.
     """
-    words, hashes, lines = F.col("words"), F.col("hashes"), F.col("lines")
-    # Each array is a column of its own before a lambda refers to it; otherwise it would be rebuilt per element.
-    rows = docs.select(
-        F.struct("*").alias("doc"),
-        _words().alias("words"),
-        F.filter(F.split(whole_text(), "\n"), lambda line: line.rlike(WORD)).alias("lines"),
-        F.regexp_count(whole_text(), F.lit(SYMBOLS)).alias("n_symbols"),
-    ).withColumn("hashes", _hashed(words))
-    measures = {
-        "n_words": F.size(words),
-        "word_chars": F.length(F.array_join(words, "")),
-        "n_symbols": F.col("n_symbols"),
-        "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
-        "n_repeat_words": F.col("n_repeat_words"),
-    }
-    rows = _with_repeat_words(rows).select(
-        "doc",
-        *(value.cast("bigint").alias(name) for name, value in measures.items()),
-        _score(hashes, model.weights).alias("score"),
-    )
-    n_words, score = F.col("n_words"), F.col("score")
+    rows = docs.select(F.struct("*").alias("doc"), whole_text().alias("text"))
+    measures = _let(_words(), partial(_measures, F.col("text"), model.weights))
+    rows = with_parsed(rows, {"measures": measures}).select("doc", "measures.*")
+    n_words = F.col("n_words")
     failed = (n_words < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * n_words)
-    verdicts = {"base_failed": failed, "kept": ~failed & (score >= model.threshold), "score": score}
-    doc = F.col("doc")
-    for name, value in {**{name: F.col(name) for name in measures}, **verdicts}.items():
-        doc = doc.withField(name, value)
-    return rows.select(doc.alias("doc")).select("doc.*")
+    verdicts = {"base_failed": failed, "kept": ~failed & (F.col("score") >= model.threshold)}
+    return with_results(rows, "doc", {name: F.col(name) for name in rows.columns[1:]} | verdicts)
+
+
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """`body(value)` with the value computed once. An array that a lambda names is otherwise rebuilt per element."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
+def _measures(text: Column, weights: tuple[int, ...], words: Column) -> Column:
+    def from_hashes(hashes: Column) -> Column:
+        lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
+        counts = {
+            "n_words": F.size(words),
+            "word_chars": F.length(F.array_join(words, "")),
+            "n_symbols": F.regexp_count(text, F.lit(SYMBOLS)),
+            "n_dup_lines": _let(lines, lambda worded: F.size(worded) - F.size(F.array_distinct(worded))),
+            "n_repeat_words": _n_repeat_words(words, hashes),
+        }
+        named = (count.cast("bigint").alias(name) for name, count in counts.items())
+        return F.struct(*named, _score(hashes, weights).alias("score"))
+
+    return _let(_hashed(words), from_hashes)
 
 
 def _words() -> Column:
@@ -127,27 +131,29 @@ def _score(hashes: Column, weights: tuple[int, ...]) -> Column:
     return total / F.greatest(2 * F.size(hashes) - 1, F.lit(1)) / _UNITS_PER_NAT
 
 
-def _with_repeat_words(rows: DataFrame) -> DataFrame:
-    """Add `n_repeat_words`. Sorting hashes finds the few suspect runs, which are then compared by their words."""
-    words, hashes, keys, suspects = map(F.col, ("words", "hashes", "keys", "suspects"))
+def _n_repeat_words(words: Column, hashes: Column) -> Column:
+    """Sorting the runs by hash finds the few that may repeat; those are then compared by their words."""
 
     def hash_and_place(third: Column, place: Column) -> Column:
         return F.shiftleft(F.xxhash64(hashes[place], hashes[place + 1], third), 32) + place
 
-    def has_twin(sorted_items: Column, content):
-        def test(item: Column, place: Column) -> Column:
-            return content(item).isin(content(F.get(sorted_items, place - 1)), content(F.get(sorted_items, place + 1)))
-
-        return F.filter(sorted_items, test)
-
     def spelled_out(key: Column) -> Column:
         place = key.bitwiseAND(2**32 - 1).cast("int")
         return F.struct(F.concat_ws(" ", *(words[place + step] for step in range(3))).alias("run"), place.alias("at"))
 
-    repeated = has_twin(suspects, lambda suspect: suspect["run"])
-    covered = F.flatten(F.transform(repeated, lambda run: F.array(run["at"], run["at"] + 1, run["at"] + 2)))
-    return (
-        rows.withColumn("keys", F.sort_array(F.transform(F.slice(hashes, 3, F.size(hashes)), hash_and_place)))
-        .withColumn("suspects", F.sort_array(F.transform(has_twin(keys, lambda key: F.shiftright(key, 32)), spelled_out)))
-        .withColumn("n_repeat_words", F.size(F.array_distinct(covered)))
-    )
+    keys = F.transform(F.slice(hashes, 3, F.size(hashes)), hash_and_place)
+    suspects = F.transform(_with_twins(keys, lambda key: F.shiftright(key, 32)), spelled_out)
+    places = _with_twins(suspects, lambda suspect: suspect["run"])["at"]
+    return F.size(F.array_distinct(F.flatten(F.transform(places, lambda at: F.array(at, at + 1, at + 2)))))
+
+
+def _with_twins(items: Column, content: Callable[[Column], Column]) -> Column:
+    """The items whose content, by which they sort, occurs more than once."""
+
+    def twins(ordered: Column) -> Column:
+        def has_twin(item: Column, place: Column) -> Column:
+            return content(item).isin(content(F.get(ordered, place - 1)), content(F.get(ordered, place + 1)))
+
+        return F.filter(ordered, has_twin)
+
+    return _let(F.sort_array(items), twins)
