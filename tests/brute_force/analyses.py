@@ -84,6 +84,56 @@ def omie_merit_order(tables):
     return steps
 
 
+def omie_market_clearing(tables):
+    published = grouped(flat_feeds.omie_marginal_prices(tables), lambda row: (row["for_day"], row["hour_ending"]))
+    markets = grouped(omie_merit_order(tables), lambda row: (row["for_day"], row["hour_ending"], row["country"]))
+    rows = []
+    for (day, hour, country), steps in markets.items():
+        price, volume = min(_crossings(steps), default=(None, 0))
+        prices = [row["pt" if country == "PT" else "es"] for row in published.get((day, hour), ())]
+        prices = [each for each in prices if each is not None]
+        rows.append(
+            {"for_day": day, "hour_ending": hour, "country": country}
+            | {"clearing_price": price if volume > 0 else None, "cleared_volume": max(volume, 0.0)}
+            | {"published_price": sum(prices) / len(prices) if prices else None}
+        )
+    return rows
+
+
+def _crossings(steps):
+    def volume(side, counts):
+        return round(sum(step["volume"] for step in steps if step["offer_type"] == side and counts(step["price"])), 3)
+
+    for price in {step["price"] for step in steps}:
+        if (supply := volume("V", price.__ge__)) >= volume("C", price.__lt__):
+            yield price, min(supply, volume("C", price.__le__))
+
+
+def generation_daily_load(tables):
+    return xml_feeds.entsoe_generation_load(tables)
+
+
+def raw_zone_to_tables_job(tables):
+    folders = grouped(tables["market_xml_files"], lambda file: (file["dataset"], file["for_day"], file["region"]))
+    last = [file for own in folders.values() for file in own if file["landed_at"] == max(f["landed_at"] for f in own)]
+    last.sort(key=lambda file: -file["file_id"])
+    loads = {
+        xml_feeds.entsoe_generation_load: "generation_mw bidding_zone psr_type flow_type",
+        xml_feeds.entsoe_demand_load: "load_mw out_bidding_zone_mrid - -",
+        xml_feeds.entsoe_prices_load: "price bidding_zone resolution -",
+        xml_feeds.entsoe_unit_generation_load: "value registered_resource psr_mrid -",
+        xml_feeds.entsoe_exchanges_load: "value exchange_type in_domain out_domain",
+    }
+    rows = (
+        {"load_name": load.__name__, "for_date": row["for_date"], "file_id": file["file_id"]}
+        | dict(zip(("value", "key_1", "key_2", "key_3"), map(row.get, names.split()), strict=True))
+        for file in first_per_key(last, "dataset", "for_day", "region", "file_name", null_keys=True)
+        for load, names in loads.items()
+        for row in load({"market_xml_files": [file]})
+    )
+    return first_per_key(rows, "load_name", "for_date", "key_1", "key_2", "key_3", null_keys=True)
+
+
 def omie_unit_offers_vs_schedule(tables):
     headers = [header for header in flat_feeds.omie_bid_headers(tables) if header["version"] is not None]
     headers.sort(key=lambda header: (-header["version"], -header["file_id"], header["line_no"]))

@@ -18,8 +18,7 @@ from tests.brute_force.common import (
     number,
     or_none,
 )
-from wattloom.feeds.eco2mix import MEASURES
-from wattloom.feeds.ren import POWER_BALANCE
+from tests.brute_force.published import MIX_MEASURES, POWER_BALANCE_MEASURES
 
 MARKET_HOUR = {"year": integer, "month": integer, "day": integer, "hour_ending": integer}
 
@@ -78,6 +77,24 @@ def omie_monthly_job(tables):
     return [row for member in members for row in _curves(member)]
 
 
+def omie_archive_bids_schedules_job(tables):
+    schedule = omie_unit_schedules, "for_day hour_ending unit_code assigned_energy bilateral_counterparty_id offer_type"
+    kinds = {"cab": (omie_bid_headers, "version code cv max_power"), "pdbc": schedule, "pdbf": schedule}
+    kinds["det"] = omie_bid_details, "version period block_number price volume"
+    renamed = {"code": "unit_code", "period": "hour_ending"}
+    blank = dict.fromkeys(renamed.get(name, name) for _, names in kinds.values() for name in names.split())
+    rows = []
+    for member in (member for member in _landed_members(tables) if member["endpoint"] in kinds):
+        (parse, names), numbered = kinds[member["endpoint"]], list(enumerate(_lines(member, "latin-1"), 1))
+        for line_no, line in numbered[1:-1] if parse is omie_unit_schedules else numbered:
+            alone = member | {"dataset": f"omie_{member['endpoint']}", "content": f"\n{line}\n*".encode("latin-1")}
+            origin = {name: member[name] for name in ("endpoint", "folder_month", "member_name")} | {"line_no": line_no}
+            for row in parse({"market_flat_files": [alone]}):
+                fields = {renamed.get(name, name): row[name] for name in ["offer_code", *names.split()]}
+                rows.append(blank | origin | fields)
+    return rows
+
+
 def omie_curves_load(tables):
     return [
         row
@@ -172,7 +189,7 @@ def ren_capacity_load(tables):
 
 
 def ren_power_balance_load(tables):
-    readers = dict.fromkeys(POWER_BALANCE.columns, number)
+    readers = dict.fromkeys(POWER_BALANCE_MEASURES, number)
     readers["date_and_time"] = lambda text: datetime.strptime(text, "%Y-%m-%d %H:%M:%S")
     rows = []
     for file in _files(tables, "ren_power_balance"):
@@ -308,7 +325,7 @@ def _balances(sheet):
         "Date": day,
         "Heures": lambda text: datetime.strptime(text, "%H:%M").time(),
     }
-    readers |= dict.fromkeys(MEASURES, number)
+    readers |= dict.fromkeys(MIX_MEASURES, number)
     places = {name: header.index(name) for name in readers}
     rows = []
     for record in records:
@@ -319,5 +336,5 @@ def _balances(sheet):
             wall_time = datetime.combine(values["Date"], values["Heures"], ZoneInfo("Europe/Paris"))
             when = max(wall_time.replace(fold=fold).astimezone(timezone.utc) for fold in (0, 1))
         labels = {"perimeter": values["Périmètre"], "nature": values["Nature"], "for_date": when}
-        rows.append(labels | {column: values[name] for name, column in MEASURES.items()})
+        rows.append(labels | {column: values[name] for name, column in MIX_MEASURES.items()})
     return rows

@@ -17,7 +17,7 @@ from tests.brute_force.common import (
     number,
     or_none,
 )
-from wattloom.feeds import elia
+from tests.brute_force.published import BELGIAN_DAY_AHEAD, BELGIAN_REALTIME, OUTAGE_FIELDS
 
 READERS = {
     "string": str,
@@ -169,23 +169,23 @@ def ree_day_balances(tables):
 
 
 def elia_realtime_history_job(tables):
-    return [row for feed in elia.REALTIME_FEEDS for row in _elia_measures(tables, feed)]
+    return [row for feed in BELGIAN_REALTIME for row in _elia_measures(tables, feed)]
 
 
 def elia_day_ahead_history_job(tables):
-    return [row for feed in elia.DAY_AHEAD_FEEDS for row in _elia_measures(tables, feed)]
+    return [row for feed in BELGIAN_DAY_AHEAD for row in _elia_measures(tables, feed)]
 
 
 def belgian_readings(tables):
-    feeds = (*elia.REALTIME_FEEDS, *elia.DAY_AHEAD_FEEDS)
-    return [{"dataset": feed.name, **record} for feed in feeds for record in _elia_records(tables, feed)]
+    feeds = BELGIAN_REALTIME | BELGIAN_DAY_AHEAD
+    return [{"dataset": feed, **record} for feed in feeds for record in _elia_records(tables, feed)]
 
 
 def elia_outages_load(tables):
     rows = (
         {"outage_kind": kind, **row}
-        for kind, spec in elia.OUTAGES.items()
-        for row in _records(_files(tables, f"elia_{kind}_outages"), "results", spec.columns)
+        for kind in ("forced", "planned")
+        for row in _records(_files(tables, f"elia_{kind}_outages"), "results", OUTAGE_FIELDS)
     )
     return first_per_key(rows, "outage_kind", "mrid", "version")
 
@@ -298,7 +298,7 @@ def _typed(record, types):
     texts = {
         name: value if isinstance(value, str) else json.dumps(value)
         for name, value in values.items()
-        if value is not None
+        if not isinstance(value, dict | list | None)
     }
     return {name: or_none(READERS[kind], texts[name]) if name in texts else None for name, kind in types.items()}
 
@@ -338,25 +338,33 @@ def _rte_load(tables, dataset):
 
 def _elia_records(tables, feed):
     def dataset_for(file):
-        return f"elia_{feed.name}" + "_old" * (feed.name.endswith("byfuel") and file["for_day"] < date(2024, 5, 22))
+        return f"elia_{feed}" + "_old" * (feed.endswith("byfuel") and file["for_day"] < date(2024, 5, 22))
 
-    files = newest_first(tables["market_json_files"], f"elia_{feed.name}", f"elia_{feed.name}_old")
-    records = _records([file for file in files if file["dataset"] == dataset_for(file)], None, feed.table.columns)
-    return first_per_key(records, "datetime", *feed.series)
+    files = newest_first(tables["market_json_files"], f"elia_{feed}", f"elia_{feed}_old")
+    series, measures = _elia_fields(feed)
+    types = dict.fromkeys(["resolutioncode", *series], "string") | dict.fromkeys(measures, "double")
+    own = [file for file in files if file["dataset"] == dataset_for(file)]
+    records = _records(own, None, {"datetime": "timestamp", **types})
+    return first_per_key(records, "datetime", *series)
+
+
+def _elia_fields(feed):
+    return map(str.split, (BELGIAN_REALTIME | BELGIAN_DAY_AHEAD)[feed])
 
 
 def _elia_measures(tables, feed):
+    series, measures = _elia_fields(feed)
     return [
         {
-            "table_name": feed.name,
+            "table_name": feed,
             "datetime": record["datetime"],
-            "series": "|".join(record[name] for name in feed.series),
+            "series": "|".join(record[name] for name in series),
             "measure": measure,
             "resolutioncode": record["resolutioncode"],
             "value": record[measure],
         }
         for record in _elia_records(tables, feed)
-        for measure in feed.measures
+        for measure in measures
     ]
 
 

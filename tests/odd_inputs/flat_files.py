@@ -5,7 +5,8 @@ import warnings
 import zipfile
 from datetime import date
 
-from wattloom.feeds.eco2mix import LABEL_HEADERS, MEASURES
+from tests.brute_force.published import MIX_MEASURES as MEASURES
+from wattloom.feeds.eco2mix import LABEL_HEADERS
 
 NOVEMBER = date(2024, 11, 2)
 POWER_HEADER = (
@@ -190,4 +191,11 @@ FLAT_FILES = [
         text("T", "U", POWER_HEADER.replace("Wave", "Tide"), "999;2024-10-27 01:00:00;" + ";1" * 12),
     ),
     landed("ren_power_balance", text("T")),
+    landed("omie_zip", zipped(("h", iberian("", header_line(7, 1, "U1", "V"))), ("empty", b"")), region="cab"),
+    landed("omie_zip", zipped(("b.2", iberian(*[block_line(7, 1, 25, -1.5, 10)] * 2, "junk"))), region="det"),
+    landed(
+        "omie_zip",
+        zipped(("s", iberian("T;", "2024;2;30;1;U;1;;1;7;", "2024;10;27;1;U;1;C;1;7;", "*"))),
+        region="pdbf",
+    ),
 ]

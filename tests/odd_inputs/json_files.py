@@ -148,6 +148,13 @@ ITEMS = [
     [6],
 ]
 
+# Objects and arrays, and strings that look like them.
+LOOK_ALIKES = [{"x": 1}, ["y", {"{z": '"['}], '{"x":1}', "[", "{{", 'a"{b\\', "true", 12]
+LOOK_ALIKE_UNITS = [values((SUMMER, 1), unit={"eic_code": label}) for label in LOOK_ALIKES]
+QUOTED_READING = json.dumps(reading(SUMMER, "Q", 999))
+REPEATED_MEMBERS = """{"data": [{"id": 1, "a": 1},
+    {"id": 9, "id": 2, "a": 1, "a": 2, "b": {"c": 1, "c": 2}, "d": 1, "d": null}]}"""
+
 JSON_FILES = [
     landed("rte_units", {"actual_generations_per_unit": UNITS}),
     landed("rte_mix_15min", {"generation_mix_15min_time_scale": MIX[::-1]}),
@@ -225,4 +232,12 @@ JSON_FILES = [
     landed("jao", {"data": ITEMS[1:2]}, region="../odd name*"),
     landed("jao", {"data": ITEMS}),
     *broken("jao", {"data": [{"id": 1, "ram": 999}]}, region="lta"),
+    {"dataset": "jao", "region": "repeats", "content": REPEATED_MEMBERS},
+    landed("jao", {"data": [{"id": n, "label": label} for n, label in enumerate(LOOK_ALIKES)]}, region="labels"),
+    landed("jao", {"data": ['{"id": 9, "quoted": 999}']}, region="labels"),
+    landed("elia_da_gen_byfuel", [reading(WINTER, label, 1) for label in LOOK_ALIKES]),
+    landed("elia_da_gen_byfuel", [*(reading(LAST_HOUR, label, 1) for label in LOOK_ALIKES), QUOTED_READING]),
+    landed("rte_units", {"actual_generations_per_unit": LOOK_ALIKE_UNITS}),
+    {"dataset": "elia_grid_load", "content": f'[7, {{"datetime": "{WINTER}", "eliagridload": 9, "eliagridload": 8}}]'},
+    {"dataset": "elia_grid_load", "content": f'[{{"datetime": "{LAST_HOUR}", "resolutioncode": "\\u005B15]"}}]'},
 ]

@@ -67,11 +67,16 @@ def input_rows(data_dir: str) -> dict[str, list[dict]]:
 
 
 def defined_rows(data_dir: str, name: str) -> list[dict]:
+    """`defined_table` as Python rows."""
+    return defined_table(data_dir, name).to_pylist()
+
+
+def defined_table(data_dir: str, name: str) -> pa.Table:
     """What DuckDB gives for one of the library's SQL definitions."""
     with duckdb.connect() as database:
         for table in SCHEMAS:
             database.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
-        return pa.table(database.sql(definition(name))).to_pylist()
+        return pa.table(database.sql(definition(name)))
 
 
 def rows_of(result: DataFrame) -> list[dict]:

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import at, frame, rows_of, sample_data, tuples_of
-from wattloom.analytics import forecast
+from wattloom.analytics import assets, forecast
 from wattloom.analytics.queries import demand_forecast
 from wattloom.models import zones
 from wattloom.operators.networks import connected_groups, mix_shares
@@ -76,3 +76,18 @@ def test_the_forecast_learns_nothing_from_held_out_hours(spark, areas, warehouse
     assert tuples_of(result.groupBy("bidding_zone").count()) == [("BE", 20), ("NL", 20)]
     assert all(abs(row["predicted_mw"] - row["actual_mw"]) < 70 for row in rows_of(result))
     assert tuples_of(result, *learned) == tuples_of(backtest(100), *learned)
+
+
+def test_a_huge_load_counts_in_the_mean(spark, areas):
+    loads = {"00:00": 100, "01:00": 2e18}
+    rows = [{"out_bidding_zone_mrid": "be", "for_date": at(time), "load_mw": mw} for time, mw in loads.items()]
+    model = forecast.fit(zones.demand(frame(spark, "zone_demand", rows), areas), areas)
+    assert tuples_of(model, "mean_mw") == [(1e18,)]
+
+
+def test_outages_without_a_real_end_cost_only_the_days_with_readings(spark):
+    unending = {"uniteic": "U", "startdatetime": at("0001-01-02"), "enddatetime": at("9999-12-31")}
+    outages = frame(spark, "outage_messages", [unending | {"mrid": str(n)} for n in range(5000)])
+    reading = {"for_date": at("00:00"), "registered_resource": "P", "psr_mrid": "U", "value": 3}
+    readings = frame(spark, "unit_generation", [reading])
+    assert tuples_of(assets.output_during_outages(outages, readings), "readings", "max_mw") == [(1, 3.0)] * 5000

@@ -1,8 +1,8 @@
 """What the load jobs do beyond parsing: selection, reports, failures and loading in several runs."""
 
-from datetime import date
-from pathlib import Path
+from datetime import date, datetime
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,20 +10,17 @@ from tests.brute_force import xml_feeds
 from tests.odd_inputs import flat_files as flat
 from tests.odd_inputs import json_files as responses
 from tests.odd_inputs import xml_files as xml
-from tests.support import DAY, assert_same_rows, at, frame, input_rows, rows_of, tuples_of
+from tests.support import DAY, arrow_input, assert_same_rows, at, frame, input_rows, rows_of, tuples_of
 from wattloom.days import DayRange
-from wattloom.feeds import NoValidInput, jao, ned, raw_zone, rte, spain
+from wattloom.feeds import NoValidInput, jao, ned, rte, spain
 from wattloom.feeds.entsoe import audit, loads
-from wattloom.feeds.omie import archives, bids, results
+from wattloom.feeds.omie import bids, results
 from wattloom.plans.queries import french_load_problems
+from wattloom.session import settings
 from wattloom.sources.inputs import read_input
 from wattloom.sources.text_files import LINES_PER_RUN
 
 
-def files_under(folder: Path) -> dict[str, bytes]:
-    return {str(path.relative_to(folder)): path.read_bytes() for path in folder.rglob("*") if path.is_file()}
-
-
 def test_loading_the_newer_files_first_gives_the_same_table(spark, odd_dir, warehouse):
     files = read_input(spark, odd_dir, "market_xml_files")
     loads.load_generation(files.where("file_id > 1"), warehouse)
@@ -94,7 +91,7 @@ def test_the_french_loads_account_for_everything_that_they_set_aside(spark, odd_
         ("rte_generation_by_type", "null key", 3),
         ("rte_generation_by_type", "repeated key", 1),
         ("rte_generation_by_unit", "no records", 2),
-        ("rte_generation_by_unit", "null key", 2),
+        ("rte_generation_by_unit", "null key", 4),
         ("rte_generation_by_unit", "outside the requested day", 1),
         ("rte_physical_flows", "invalid file: a direction has two values for one instant", 2),
         ("rte_physical_flows", "no records", 1),
@@ -158,17 +155,6 @@ def test_a_price_file_replaces_only_its_own_earlier_download(spark, warehouse):
     assert tuples_of(load.table.read(), "for_date", "es") == [(at("2024-10-26T22:00"), 3.0), (at("23:00"), 2.0)]
 
 
-def test_an_older_archive_overwrites_no_member_and_no_member_leaves_its_folder(spark, warehouse, tmp_path):
-    for file_id, members in ((2, [("a.1", b"new"), ("../../up", b"\xff")]), (1, [("a.1", b"old"), ("b.1", b"old")])):
-        archive = flat.landed("omie_zip", flat.zipped(*members), region="cab", file_id=file_id)
-        archives.land_archives(frame(spark, "market_flat_files", [archive]), warehouse)
-    assert files_under(tmp_path / "warehouse/files") == {
-        "omie/cab/2024-10/a.1": b"new",
-        "omie/cab/2024-10/b.1": b"old",
-        "omie/cab/2024-10/..%2F..%2Fup": b"\xff",
-    }
-
-
 def test_a_long_file_is_parsed_by_several_tasks_and_keeps_its_line_numbers(spark):
     numbers = range(1, 10 * LINES_PER_RUN + 2)
     content = flat.iberian(*(flat.block_line(number, 1, 1, 0, 0) for number in numbers))
@@ -194,18 +180,93 @@ def test_intraday_blocks_are_placed_in_time_and_joined_to_their_header(spark):
     ]
 
 
-def test_a_landing_replaces_its_whole_folder_and_no_other(spark, warehouse, tmp_path):
-    def land(time, *files):
-        rows = [
-            {"dataset": "d", "landed_at": at(time), "region": region, "file_name": name, "content": text}
-            for region, name, text in files
-        ]
-        raw_zone.land_files({"xml": frame(spark, "market_xml_files", rows)}, warehouse)
-
-    land("02:00", ("BE", "a", "old"), ("BE", "b", "old"), ("..", "../../c", "é"), (None, "d", "old"))
-    land("03:00", ("BE", "a", "new"), (None, "d", None))
-    land("01:00", ("BE", "e", "late"))
-    current = rows_of(raw_zone.read_files(warehouse, "xml"))
-    assert {row["file_name"]: row["content"].decode() for row in current} == {"a": "new", "../../c": "é"}
-    assert tuples_of(raw_zone.replaced_files(warehouse), "file_name") == [("a",), ("b",), ("d",), ("e",)]
-    assert len(files_under(tmp_path / "warehouse/files/raw/xml/d/20241027")) == 6
+def test_every_intraday_field_is_read_from_its_published_positions(spark):
+    def line(*pieces):
+        return "".join(text.ljust(end - start) for (start, text), (end, _) in zip(pieces, [*pieces[1:], (0, "")]))
+
+    header = line(
+        *[(1, "##"), (3, "1234567"), (10, "102"), (13, "UNIT-ÑA"), (20, "103"), (23, "D" * 30), (53, "V"), (54, "O")],
+        *[(55, "I"), (56, "NEED"), (60, "1004.5"), (66, "#"), (67, "10005.5"), (74, "10006.5"), (81, "10007.5")],
+        *[(88, "10008.5"), (95, "-1009.5"), (102, "#" * 34), (136, "1000000000010.125"), (153, "1000000000011.125")],
+        *[(170, "S"), (171, "10012.5"), (178, "13"), (180, "20241026080713"), (194, "N#")],
+    )
+    block = line(
+        *[(1, "1234567"), (8, "102"), (11, "UNIT-ÑB"), (18, "104"), (21, "2024"), (25, "10"), (27, "27"), (29, "25")],
+        *[(31, "14"), (33, "#" * 17), (50, "-100000000015.125"), (67, "#"), (68, "10016.5#")],
+    )
+    files = [
+        flat.landed("omie_icab", flat.iberian(header), "ICAB_2024102703.1"),
+        flat.landed("omie_idet", flat.iberian(block), "IDET_2024102703.1"),
+        flat.landed("omie_idet", flat.iberian(block), "IDET_2024102704.1"),
+        flat.landed("omie_icab", flat.iberian(header), "ICAB_2024102705.1"),
+    ]
+    result = bids.intraday_bids(frame(spark, "intraday_bid_files", files))
+    assert tuples_of(result, "session", "header_file_id", "file_id") == [(3, 1, 2), (4, None, 3), (5, 4, None)]
+    assert rows_of(result.where("session = 3").drop("session", "header_file_id", "file_id")) == [
+        dict(for_day=DAY, offer_code=1234567, version=102, line_no=1, header_line_no=1, for_date=at("22:00"))
+        | dict(unit_code="UNIT-ÑB", offer_number=104, offer_year=2024, offer_month=10, offer_day=27, offer_hour=25)
+        | dict(block_number=14, offer_price=-100000000015.125, offer_volume=10016.5)
+        | dict(code="UNIT-ÑA", header_offer_number=103, description="D" * 30, cv="V", offer_type="O", international="I")
+        | dict(type_of_need="NEED", max_ramp_up=1004.5, max_ramp_down=10005.5, startup_ramp=10006.5)
+        | dict(shutdown_ramp=10007.5, min_stable_level=10008.5, max_energy=-1009.5, fixed_term=1000000000010.125)
+        | dict(variable_term=1000000000011.125, is_withdrawable="S", max_potential_energy=10012.5)
+        | dict(min_consecutive_hours=13, last_modified=datetime(2024, 10, 26, 8, 7, 13), is_withdrawn="N")
+    ]
+
+
+def test_a_long_file_is_split_however_many_pieces_its_table_has(spark, tmp_path):
+    long_file = flat.landed("omie_det", flat.iberian(*[flat.block_line(1, 1, 1, 0, 0)] * 20 * LINES_PER_RUN))
+    (tmp_path / "market_flat_files.parquet").mkdir()
+    for piece, file in enumerate([long_file, *[flat.landed("other", b"")] * spark.sparkContext.defaultParallelism]):
+        rows = arrow_input("market_flat_files", [file | {"file_id": piece}])
+        pq.write_table(rows, tmp_path / f"market_flat_files.parquet/{piece}.parquet")
+    blocks = bids.bid_details(read_input(spark, str(tmp_path), "market_flat_files"))
+    assert blocks.select(F.spark_partition_id()).distinct().count() >= min(3, spark.sparkContext.defaultParallelism)
+
+
+def test_a_resource_file_of_over_128_mib_keeps_every_item(spark):
+    described = frame(spark, "market_json_files", [{"dataset": "jao", "region": "lta", "file_id": 140}]).repartition(1)
+    numbers, megabyte = F.sequence(F.lit(1), "file_id"), F.repeat(F.lit("x"), 10**6)
+    items = F.transform(numbers, lambda number: F.format_string('{"id": %d, "a": "%s"}', number, megabyte))
+    large = described.withColumn("content", F.concat(F.lit('{"data": ['), F.array_join(items, ","), F.lit("]}")))
+    assert tuples_of(jao.read_items(large), "id") == [(number,) for number in range(1, 141)]
+
+
+def test_a_day_of_items_rewrites_only_its_own_partition_and_columns_are_limited_per_table(spark, warehouse):
+    def merge(file_id, *ids):
+        items = {"data": [{"id": each, "a": file_id, "b": 1} for each in ids]}
+        files = [responses.landed("jao", items, region=region, file_id=file_id + n) for n, region in enumerate("xy")]
+        with settings(spark, {"spark.sql.pivotMaxValues": 2}):
+            return jao.merge_resources(frame(spark, "market_json_files", files), warehouse)["x"].table.read()
+
+    before, after = merge(10, 1, 50_000, 100_000), merge(20, 100_000, 100_001)
+    assert len(set(before.inputFiles()) & set(after.inputFiles())) == 2
+    assert tuples_of(after, "id", "a") == [(1, 10), (50_000, 10), (100_000, 20), (100_001, 20)]
+
+
+def test_a_point_keeps_its_time_until_the_calendar_ends(spark, warehouse):
+    periods = xml.period((40_000_000, 1), resolution="PT15M"), xml.period((2**31 - 1, 2), resolution=f"PT{2**31 - 1}M")
+    file = xml.landed("A65", xml.document(xml.demand(*periods)))
+    load = loads.load_demand(frame(spark, "market_xml_files", [file]), warehouse)
+    assert tuples_of(load.table.read(), "for_date") == [(at("00:00") + 39_999_999 * (at("00:15") - at("00:00")),)]
+    assert tuples_of(load.rejects(), "load_mw", "problem") == [(2.0, "null key")]
+
+
+def test_an_object_is_no_text_but_a_string_that_looks_like_one_is(spark, warehouse):
+    codes = {"x": 1}, '{"y":2}'
+    units = [responses.values((responses.SUMMER, 1), unit={"eic_code": code, "name": [1]}) for code in codes]
+    files = frame(spark, "market_json_files", [responses.landed("rte_units", {"actual_generations_per_unit": units})])
+    stored = rte.load_unit_generation(files, warehouse).table.read()
+    assert tuples_of(stored, "unit_code", "unit_name") == [('{"y":2}', None)]
+
+
+@pytest.mark.parametrize("newest", [[9], []])
+def test_an_older_download_replaces_nothing_even_if_the_newer_one_was_empty(spark, warehouse, newest):
+    for file_id, numbers in ((9, newest), (1, [1])):
+        content = flat.iberian("TITLE;", *(f"2024;10;27;1;{number};{number};" for number in numbers), "*")
+        file = flat.landed("omie_marginalpdbc", content, file_id=file_id)
+        prices = results.load_marginal_prices(frame(spark, "market_flat_files", [file]), warehouse)
+        file = responses.landed("esios_catalogue", {"indicators": [{"id": n} for n in numbers]}, file_id=file_id)
+        catalogue = spain.refresh_catalogue(frame(spark, "market_json_files", [file]), warehouse)
+    assert tuples_of(prices.table.read(), "es") == list(zip(newest))
+    assert tuples_of(catalogue.table.read(), "indicator_id") == list(zip(newest))

@@ -71,7 +71,7 @@ def test_unit_readings_are_scanned_once_although_used_twice(spark, odd_dir, plan
     ("table", "read", "parser"),
     [
         ("market_xml_files", lambda files: series.read_points(files, series.GENERATION), "from_xml("),
-        ("market_json_files", rte.read_unit_generation, "from_json("),
+        ("market_json_files", rte.read_unit_generation, "from_json(StructField(body,StructType("),
         ("market_flat_files", eco2mix.read_balances, "makeValid("),
     ],
 )

@@ -3,12 +3,13 @@
 from dataclasses import replace
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tests.support import DAY, at, frame, tuples_of
 from wattloom.days import DayRange
 from wattloom.plans import change_sets
-from wattloom.plans.backfills import rebuild_net_generation
+from wattloom.plans.backfills import backfill_demand, rebuild_net_generation, store_first_publications
 from wattloom.plans.bound_sql import run_sql
 from wattloom.plans.change_sets import SYNCED_DEMAND
 from wattloom.plans.model_build import Model, build_models, read_model_inputs
@@ -101,6 +102,31 @@ def test_a_table_parameter_can_only_name_a_table(spark, odd_dir, table):
         )
 
 
+@pytest.mark.parametrize("spelling", ["/* t */ :t", ":t || ''", "concat(:t)"])
+def test_no_spelling_lets_a_parameter_open_a_path(spark, odd_dir, spelling):
+    with pytest.raises(AnalysisException, match="TABLE_OR_VIEW_NOT_FOUND"):
+        run_sql(spark, f"SELECT * FROM IDENTIFIER({spelling})", {"t": f"parquet.`{odd_dir}/areas.parquet`"})
+    assert spark.conf.get("spark.sql.runSQLOnFiles") == "true"
+
+
+def test_a_backfill_leaves_the_files_of_other_zones_and_days(spark, areas, warehouse):
+    points = [("be", "00:00", 1), ("fr", "00:00", 1), ("be", "2024-10-28", 1)]
+    before = store_first_publications(demand(spark, *points), warehouse).table.read()
+    revised = demand(spark, *((zone, time, 2) for zone, time, _ in points))
+    after = backfill_demand(revised, areas, warehouse, DayRange(DAY, DAY), ["BE"]).table.read()
+    assert len(set(before.inputFiles()) & set(after.inputFiles())) == 2
+    assert tuples_of(after, "out_bidding_zone_mrid", "load_mw") == [("be", 1), ("be", 2), ("fr", 1)]
+
+
+def test_long_text_survives_the_database_and_a_long_key_is_refused(spark):
+    long_text = "é " * 40_000
+    with embedded_database(spark) as database:
+        database.upsert(SYNCED_DEMAND, demand(spark, ("be", "00:00", 1)).withColumn("mrid", F.lit(long_text)))
+        with pytest.raises(Exception, match="holds a text of over 2000 characters"):
+            database.upsert(SYNCED_DEMAND, demand(spark, (long_text, "00:00", 1)))
+        assert tuples_of(database.read(SYNCED_DEMAND), "mrid", "curve_type") == [(long_text, None)]
+
+
 def test_the_database_keeps_like_keys_and_both_autumn_hours_apart(spark):
     points = [("BE", "00:30", 1.0), ("be", "00:30", None), ("be", "01:30", 3.0), ("be ", "00:30", 4.0)]
     with embedded_database(spark) as database:

@@ -3,13 +3,15 @@
 import math
 from bisect import bisect_left, bisect_right
 from concurrent.futures import ThreadPoolExecutor
+from datetime import timezone
 
 import pytest
 
 from tests.brute_force import analyses, flat_feeds, json_feeds, xml_feeds
 from tests.brute_force.common import grouped
-from tests.support import assert_same_rows, defined_rows, input_rows, rows_of, write_data_dir
+from tests.support import assert_same_rows, at, defined_rows, defined_table, input_rows, rows_of, write_data_dir
 from wattloom.cli import QUERIES
+from wattloom.plans.model_build import whole_models
 
 BRUTE_FORCE = {
     name: function
@@ -33,6 +35,7 @@ WITH_OWN_TESTS = {
     "files_to_models_job",
     "french_load_problems",
     "generation_quantiles",
+    "models_incremental_refresh",
     "omie_intraday_bids",
     "renewable_flow_tracing",
 }
@@ -99,3 +102,30 @@ def test_models_from_files_equal_models_from_their_parsed_rows(spark, sample_dir
     }
     parsed_dir = write_data_dir(tmp_path, tables | batches)
     assert_same_rows(QUERIES["files_to_models_job"](spark, sample_dir), defined_rows(parsed_dir, "model_summaries"))
+
+
+def test_refreshed_models_equal_models_of_all_batches_so_far(spark, sample_dir, tmp_path):
+    def is_early(row):
+        return "loaded_at" not in row or row["loaded_at"] < at("2024-10-28T06:00")
+
+    early = write_data_dir(tmp_path, {name: filter(is_early, rows) for name, rows in input_rows(sample_dir).items()})
+    expected = [
+        {"stage": stage, "model": model, "utc_day": day, "measure": measure.name}
+        | {"row_count": len(rows), "value_count": len(values)}
+        | {"positive_sum": sum(max(value, 0.0) for value in values)}
+        | {"negative_sum": sum(min(value, 0.0) for value in values)}
+        for stage, data_dir in (("before", early), ("after", sample_dir))
+        for model in whole_models()
+        for table in [defined_table(data_dir, model)]
+        for day, rows in grouped(table.to_pylist(), lambda row: row["for_date"].astimezone(timezone.utc).date()).items()
+        for measure in table.schema
+        if measure.type == "double"
+        for values in [[row[measure.name] for row in rows if row[measure.name] is not None]]
+    ]
+    assert_same_rows(QUERIES["models_incremental_refresh"](spark, sample_dir), expected)
+
+
+def test_every_field_of_the_intraday_bids_is_filled_somewhere(spark, sample_dir):
+    rows = rows_of(QUERIES["omie_intraday_bids"](spark, sample_dir))
+    assert all(sum(row[name] is not None for row in rows) > len(rows) / 4 for name in rows[0])
+    assert sum(row["code"] == row["unit_code"] for row in rows) > 0.8 * len(rows)

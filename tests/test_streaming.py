@@ -1,5 +1,6 @@
 """Streams must end in the batch result however their input is cut, ordered and interrupted."""
 
+import os
 import random
 from pathlib import Path
 
@@ -12,8 +13,7 @@ from tests.support import arrow_input, assert_same_rows, at, defined_rows, input
 from wattloom.feeds.entsoe.loads import GENERATION
 from wattloom.sinks.tables import Table
 from wattloom.sources.inputs import stream_input
-from wattloom.streaming import outages, series
-from wattloom.streaming.windows import settled_hourly_means
+from wattloom.streaming import outages, series, windows
 
 
 class Inbox:
@@ -25,7 +25,9 @@ class Inbox:
         self.stream = stream_input(spark, str(folder), table, files_per_piece=1)
 
     def deliver(self, rows):
-        pq.write_table(arrow_input(self.table, rows), self.folder / f"{len(list(self.folder.iterdir()))}.parquet")
+        number = len(list(self.folder.iterdir())) + 1
+        pq.write_table(arrow_input(self.table, rows), self.folder / f"{number}.parquet")
+        os.utime(self.folder / f"{number}.parquet", (number, number))
 
 
 def halves(data_dir, table):
@@ -102,15 +104,16 @@ def test_a_stream_without_input_gives_an_empty_table(spark, tmp_path, warehouse)
     assert series.upsert_unit_generation(Inbox(spark, tmp_path, "unit_generation").stream, warehouse).isEmpty()
 
 
-def test_an_hour_takes_revisions_until_it_is_settled(spark, tmp_path):
-    inbox = Inbox(spark, tmp_path, "zone_demand")
-    means = settled_hourly_means(inbox.stream, ["out_bidding_zone_mrid"], "load_mw", "2 hours")
-    query = means.writeStream.start(format="memory", queryName="settled", checkpointLocation=str(tmp_path / "progress"))
-    for batch_id, points in enumerate([[("00:00", 1), ("00:15", 3)], [("00:00", 5), ("04:00", 7)], [("00:30", 999)]]):
-        inbox.deliver(
-            {"batch_id": batch_id, "out_bidding_zone_mrid": "be", "for_date": at(time), "load_mw": mw}
-            for time, mw in points
-        )
-        query.processAllAvailable()
-    query.stop()
-    assert tuples_of(spark.table("settled")) == [("be", at("00:00"), 2, 4.0)]
+@pytest.mark.parametrize(("restarts", "day"), [(False, "2024-10-27"), (True, "1969-01-01")])
+def test_an_hour_takes_revisions_until_it_is_settled(spark, tmp_path, warehouse, restarts, day):
+    def settle():
+        return windows.settle_exchange_means(inbox.stream, warehouse, "2 hours", state_partitions=2)
+
+    inbox = Inbox(spark, tmp_path, "border_exchanges")
+    border = {"exchange_type": "flow", "in_domain": "be", "out_domain": "fr"}
+    for batch_id, points in enumerate([[("00:00", 1), ("00:15", 3)], [("00:00", 5), ("03:00", 7)], [("00:30", 999)]]):
+        border["batch_id"] = batch_id
+        inbox.deliver(border | {"for_date": at(f"{day}T{time}"), "value": mw} for time, mw in points)
+        if restarts:
+            settle()
+    assert tuples_of(settle()) == [("flow", "be", "fr", at(day), 2, 4.0)]

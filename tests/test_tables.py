@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from tests.support import tuples_of
 from wattloom.days import DayRange
 from wattloom.folders import Folder
-from wattloom.session import CHECKPOINT_SETTING, scratch_folder
+from wattloom.session import CHECKPOINT_SETTING, scratch_folder, staging
+from wattloom.sinks.snapshots import Snapshot
 from wattloom.sinks.specs import ByPeriod, TableSpec, columns
 from wattloom.sinks.tables import problem_counts
 from wattloom.sinks.warehouse import Warehouse
@@ -53,7 +54,7 @@ def test_a_load_rewrites_only_the_partitions_that_it_touches(spark, table):
     assert table.upsert(batch(spark, (1, "a", 3, 2))).partitions == ["2024-01-01"]
     assert table.read_days(DayRange(date(2024, 1, 2))).inputFiles() == untouched
     assert stored(before) == [(1, "a", 1), (2, "a", 2)]
-    assert [folder.rpartition("=")[2] for folder in table.obsolete_folders()] == ["2024-01-01"] * 2
+    assert [folder.rpartition("=")[2] for folder in table.obsolete_folders()] == ["2024-01-01"]
 
 
 def test_insert_absent_never_changes_a_row(spark, table):
@@ -135,8 +136,26 @@ def test_a_batch_must_fit_the_declaration(spark, warehouse, table):
         warehouse.table(replace(SPEC, partitioning=ByPeriod("day", "year"))).upsert(rows)
 
 
-def test_scratch_space_lies_in_the_shared_checkpoint_folder(spark):
-    first, second = scratch_folder(spark), scratch_folder(spark)
-    shared = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
+def test_the_latest_snapshot_is_found_without_a_listing(spark, tmp_path, monkeypatch):
+    folder = Folder(spark, str(tmp_path))
+    monkeypatch.delattr(Folder, "find")
+    for number in range(10):
+        assert Snapshot.latest(folder).number == number
+        Snapshot(number + 1).publish(folder)
+
+
+def test_scratch_space_lies_in_the_shared_checkpoint_folder_and_staging_frees_only_its_own(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    session.conf.set(CHECKPOINT_SETTING, str(tmp_path))
+    first, second = scratch_folder(session), scratch_folder(session)
     assert first.uri != second.uri
-    assert first.uri.startswith(Folder(spark, shared).uri)
+    assert first.uri.startswith(Folder(spark, str(tmp_path)).uri)
+    with staging(session) as stage:
+        assert stage(session.range(3)).count() == len(list(tmp_path.iterdir())) == 3
+    assert len(list(tmp_path.iterdir())) == 2
+
+
+def test_scratch_space_leaves_the_checkpoint_folder_of_the_session_unset(spark):
+    scratch_folder(spark)
+    assert spark.sparkContext.getCheckpointDir() is None or spark.conf.get(CHECKPOINT_SETTING, None)

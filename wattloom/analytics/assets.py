@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattloom.functions.times import utc_day
-from wattloom.models.outages import OUTAGE
+from wattloom.functions.times import utc_day, utc_hour
 from wattloom.operators.dedupe import current_rows
 from wattloom.operators.intervals import hourly_cover, join_covered
 from wattloom.operators.ordered import as_of_day
@@ -25,29 +24,31 @@ def hourly_unavailability(active_outages: DataFrame) -> DataFrame:
 def output_during_outages(active_outages: DataFrame, unit_generation: DataFrame) -> DataFrame:
     """What each outage's unit generated while it lasted, and how often that exceeded the announced power.
 
-    Outages are never paired with readings, since both may pile up on one unit. Each meets a summary per
-    instant instead, and is then sorted in among that instant's readings to count those above it.
+    Outages meet readings by unit and day and are summed in the same task, so the pairs are never shuffled.
     """
-    instant = ["for_date", "uniteic"]
-    readings = _unit_readings(unit_generation).selectExpr("for_date", "psr_mrid AS uniteic", "value", "value AS level")
-    summaries = readings.groupBy(*instant).agg(
-        F.count("*").alias("readings"), F.sum("value").alias("sum_mw"), F.max("value").alias("max_mw")
+    readings = _unit_readings(unit_generation).selectExpr("for_date", "psr_mrid AS uniteic", "value")
+    covered = join_covered(active_outages, readings, "uniteic", "startdatetime", "enddatetime")
+    return stack([covered, active_outages]).groupBy("outage_kind", "mrid", "uniteic").agg(
+        F.count("value").alias("readings"),
+        F.count_if(F.col("value") > F.col("availablepowerduringoutage")).alias("readings_above"),
+        F.avg("value").alias("avg_mw"),
+        F.max("value").alias("max_mw"),
     )
-    covered = join_covered(active_outages, summaries, "uniteic", "startdatetime", "enddatetime").selectExpr(
-        *OUTAGE, *summaries.columns, "availablepowerduringoutage AS level"
-    )
-    # At equal levels an outage sorts before the readings, and one without a level before all of them.
-    downwards = Window.partitionBy(*instant).orderBy(F.desc_nulls_first("level"), F.asc_nulls_first("value"))
-    higher = F.count("value").over(downwards.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    ranked = stack([covered, readings]).withColumn("above", higher).where("mrid IS NOT NULL")
 
-    uncovered = active_outages.selectExpr(*OUTAGE, "uniteic", "0L AS readings", "0L AS above")
-    return stack([ranked, uncovered]).groupBy("outage_kind", "mrid", "uniteic").agg(
-        F.sum("readings").alias("readings"),
-        F.sum("above").alias("readings_above"),
-        F.expr("try_divide(sum(sum_mw), sum(readings))").alias("avg_mw"),
-        F.max("max_mw").alias("max_mw"),
+
+def units_against_fuels(unit_generation: DataFrame, fuel_generation: DataFrame) -> DataFrame:
+    """How much of each zone's hourly generation by fuel its reporting units explain."""
+    fuel_hour, hour_start = ["bidding_zone_code", "psr_type", "hour_start"], utc_hour("for_date")
+    readings = current_rows(unit_generation, KEYS["unit_generation"], ["domain", "psr_type", "value"]).dropna()
+    readings = readings.withColumns({"bidding_zone_code": F.col("domain"), "hour_start": hour_start})
+    units = readings.groupBy(*fuel_hour, "registered_resource", "psr_mrid").agg(F.avg("value").alias("unit_mw"))
+    published = current_rows(fuel_generation, KEYS["fuel_generation"], ["generation_mw"])
+    fuels = published.where("flow_type = 'generation' AND generation_mw IS NOT NULL")
+    fuels = fuels.withColumns({"bidding_zone_code": F.col("bidding_zone"), "hour_start": hour_start})
+    both = stack([units, fuels]).groupBy(*fuel_hour).agg(
+        F.count("unit_mw").alias("units"), F.sum("unit_mw").alias("units_mw"), F.avg("generation_mw").alias("fuel_mw")
     )
+    return both.withColumn("unexplained_mw", F.col("fuel_mw") - F.col("units_mw"))
 
 
 def capacity_factors(unit_generation: DataFrame, registry: DataFrame) -> DataFrame:

@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.operators.dedupe import has_key, keep_first
-from wattloom.operators.ordered import running_total
+from wattloom.operators.ordered import running_totals
 from wattloom.session import staged
 
 # How the market's files mark selling and buying, and a step as offered rather than as matched.
 SELL, BUY, OFFERED = "V", "C", "O"
 
+_MARKET = ["for_day", "hour_ending", "country"]
 _PRICE_BAND = 10.0
 
 
@@ -18,12 +19,35 @@ def merit_order(curves: DataFrame) -> DataFrame:
 
     `cumulative_volume` is what sellers offer at or below the price, or buyers bid for at or above it.
     """
-    curve = ["for_day", "hour_ending", "country", "offer_type"]
-    offered = curves.where(f"bid_offer = '{OFFERED}' AND offer_type IN ('{SELL}', '{BUY}')")
-    by_price = offered.where(has_key([*curve, "price"])).groupBy(*curve, "price")
-    steps = by_price.agg(F.count("*").alias("bids"), F.sum("volume").alias("volume"))
+    curve = [*_MARKET, "offer_type"]
+    steps = _offered(curves).groupBy(*curve, "price").agg(F.count("*").alias("bids"), F.sum("volume").alias("volume"))
     best_first = F.expr(f"IF(offer_type = '{SELL}', price, -price)")
-    return running_total(staged(steps), curve, best_first, "volume", "cumulative_volume", _PRICE_BAND)
+    return running_totals(staged(steps), curve, best_first, {"cumulative_volume": "volume"}, _PRICE_BAND)
+
+
+def clear_markets(curves: DataFrame, marginal_prices: DataFrame) -> DataFrame:
+    """Clear each hour and country from its offered curves, and set the published price beside the result.
+
+    A market clears at the lowest price at which supply covers the demand that would pay more. If nothing can be
+    traded there, it has no price. Portugal has its own published price; all other countries have the Spanish one.
+    """
+    sides = {"sold": SELL, "bought": BUY}
+    volumes = (F.expr(f"sum(IF(offer_type = '{side}', volume, 0)) AS {name}") for name, side in sides.items())
+    steps = staged(_offered(curves).groupBy(*_MARKET, "price").agg(*volumes))
+    markets = steps.groupBy(*_MARKET).agg(F.sum("bought").alias("all_demand"))
+    totals = {"supply": "sold", "priced_out": "bought"}
+    summed = running_totals(steps, _MARKET, F.col("price"), totals, _PRICE_BAND).join(markets, _MARKET)
+    supply, firm_demand = F.round("supply", 3), F.col("all_demand") - F.col("priced_out")
+    traded = F.struct("price", F.least(supply, F.round(firm_demand + F.col("bought"), 3)).alias("volume"))
+    crossings = summed.groupBy(*_MARKET).agg(F.min(F.when(supply >= F.round(firm_demand, 3), traded)).alias("crossing"))
+
+    published = marginal_prices.groupBy("for_day", "hour_ending").agg(F.avg("pt").alias("pt"), F.avg("es").alias("es"))
+    return crossings.join(published, ["for_day", "hour_ending"], "left").selectExpr(
+        *_MARKET,
+        "IF(crossing.volume > 0, crossing.price, NULL) AS clearing_price",
+        "IF(crossing.volume > 0, crossing.volume, 0) AS cleared_volume",
+        "IF(country = 'PT', pt, es) AS published_price",
+    )
 
 
 def offers_against_schedule(headers: DataFrame, details: DataFrame, schedules: DataFrame) -> DataFrame:
@@ -43,3 +67,8 @@ def offers_against_schedule(headers: DataFrame, details: DataFrame, schedules: D
     )
     matched = schedules.where("schedule = 'pdbc'").groupBy(*unit_hour)
     return offered.join(matched.agg(F.sum("assigned_energy").alias("assigned_energy")), unit_hour, "left")
+
+
+def _offered(curves: DataFrame) -> DataFrame:
+    offered = curves.where(f"bid_offer = '{OFFERED}' AND offer_type IN ('{SELL}', '{BUY}')")
+    return offered.where(has_key([*_MARKET, "price"]))

@@ -1,10 +1,11 @@
 """A calendar model of hourly demand: effects of the hour, the weekday and the month, per zone.
 
 Spark reduces the history to a count and a sum per calendar cell, of which a zone has a few thousand
-at most. Those are sufficient statistics for least squares, so the fit itself is tiny.
+at most. Those are sufficient statistics for least squares, so the fit itself is tiny. How far the
+effects are shrunk is chosen per zone, on the latest of the hours that the model is given to learn from.
 """
 
-from itertools import accumulate
+from itertools import accumulate, product
 from typing import NamedTuple
 
 import numpy as np
@@ -31,19 +32,20 @@ class _Factor(NamedTuple):
 
     level: str
     levels: int
-    # Each effect is pulled to zero as by this many hours of contrary evidence.
-    shrinkage: float
+    within_day: bool
 
 
-# Any day shows the daily pattern. A weekday or a month is trusted only once it has been seen for whole days.
 _FACTORS = (
-    _Factor("local_hour", 24, 0.5),
-    _Factor("utc_hour", 24, 0.5),
-    _Factor("weekend", 2, 2),
-    _Factor("24 * weekend + local_hour", 48, 4),
-    _Factor("weekday(day)", 7, 24),
-    _Factor("month(day) - 1", 12, 24),
+    _Factor("local_hour", 24, True),
+    _Factor("utc_hour", 24, True),
+    _Factor("24 * weekend + local_hour", 48, True),
+    _Factor("weekend", 2, False),
+    _Factor("weekday(day)", 7, False),
+    _Factor("month(day) - 1", 12, False),
 )
+# An effect is pulled to zero as by this many hours of contrary evidence. One of these is chosen for the
+# effects within a day, and one for those of whole days.
+_SHRINKAGES = (256, 64, 16, 4, 1)
 
 
 def split_history(zone_demand: DataFrame) -> DataFrame:
@@ -52,19 +54,16 @@ def split_history(zone_demand: DataFrame) -> DataFrame:
     A zone has at most 8,784 of these rows a year, however many readings it reports.
     """
     hours = hourly_means(zone_demand.where("load_mw IS NOT NULL"), ["bidding_zone"], ["load_mw"])
-    latest_first = Window.partitionBy("bidding_zone").orderBy(F.desc("for_date"))
-    whole = latest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    ranked = hours.withColumns({"age": F.row_number().over(latest_first), "hours": F.count("*").over(whole)})
-    return ranked.where(f"hours >= {LEAST_HOURS}").selectExpr(
-        *hours.columns, f"age <= hours DIV {HELD_OUT_ONE_IN} AS held_out"
-    )
+    return _with_latest_fifth(hours, "held_out").where(f"hours >= {LEAST_HOURS}").drop("hours")
 
 
 def fit(hours: DataFrame, areas: DataFrame) -> DataFrame:
-    """Learn one model per zone from its `load_mw`. Sums are decimal, so that every run gives the same model."""
-    exact_sum = F.expr("DOUBLE(sum(coalesce(try_cast(load_mw AS DECIMAL(27, 9)), 0)))")
-    by_cell = _with_features(hours, areas).groupBy("bidding_zone", "features")
-    cells = by_cell.agg(F.count("*").alias("hours"), exact_sum.alias("mwh"))
+    """Learn one model per zone from its `load_mw`."""
+    # A cell has a few hours a year. They are added in sorted order, so that every run gives the same model.
+    mwh = F.expr("aggregate(sort_array(collect_list(load_mw)), 0D, (total, load) -> total + load)")
+    marked = _with_latest_fifth(hours, "validates")
+    by_cell = _with_features(marked, areas).groupBy("bidding_zone", "validates", "features")
+    cells = by_cell.agg(F.count("*").alias("hours"), mwh.alias("mwh"))
     schema = ", ".join(f"{name} {kind}" for name, kind in MODEL.columns.items())
     return cells.groupBy("bidding_zone").applyInArrow(_fit_zone, schema)
 
@@ -84,6 +83,13 @@ def backtest(zone_demand: DataFrame, areas: DataFrame, warehouse: Warehouse) ->
     return predict(held_out, model, areas)
 
 
+def _with_latest_fifth(hours: DataFrame, name: str) -> DataFrame:
+    """Add the zone's number of `hours`, and mark the latest fifth of them."""
+    latest_first = Window.partitionBy("bidding_zone").orderBy(F.desc("for_date"))
+    count = F.count("*").over(latest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    return hours.withColumns({"hours": count, name: F.row_number().over(latest_first) * HELD_OUT_ONE_IN <= count})
+
+
 def _with_features(hours: DataFrame, areas: DataFrame) -> DataFrame:
     """Add the places of the effects that apply to each hour. An unreadable time zone counts as UTC."""
     zone_or_utc = "min(nvl2(try_to_timestamp('2000-01-01 00:00:00 ' || tz, 'yyyy-MM-dd HH:mm:ss VV'), tz, 'UTC'))"
@@ -107,14 +113,21 @@ def _hour_of_day(instant: Column) -> Column:
 
 def _fit_zone(cells: pa.Table) -> pa.Table:
     """Ridge regression of the deviations from the zone's mean, each cell weighted by its hours."""
-    features = np.array(cells["features"].to_pylist())
-    order = np.lexsort(features.T)
-    hours, mwh = cells["hours"].to_numpy()[order], cells["mwh"].to_numpy()[order]
-    shrinkage = np.concatenate([np.full(factor.levels, factor.shrinkage) for factor in _FACTORS])
-    design = np.zeros((len(order), len(shrinkage)))
+    features, validates = np.array(cells["features"].to_pylist()), cells["validates"].to_numpy()
+    order = np.lexsort([*features.T, validates])
+    hours, mwh, validates = cells["hours"].to_numpy()[order], cells["mwh"].to_numpy()[order], validates[order]
+    within_day = np.concatenate([np.full(factor.levels, factor.within_day) for factor in _FACTORS])
+    design = np.zeros((len(order), len(within_day)))
     np.put_along_axis(design, features[order], 1.0, axis=1)
 
-    mean = mwh.sum() / hours.sum()
-    normal_matrix = design.T @ (design * hours[:, None]) + np.diag(shrinkage)
-    effects = np.linalg.solve(normal_matrix, design.T @ (mwh - mean * hours))
+    def solve(used: np.ndarray, shrinkages: tuple[int, int]) -> tuple[float, np.ndarray]:
+        rows, mean = design[used], mwh[used].sum() / hours[used].sum()
+        normal_matrix = rows.T @ (rows * hours[used, None]) + np.diag(np.where(within_day, *shrinkages))
+        return mean, np.linalg.solve(normal_matrix, rows.T @ (mwh - mean * hours)[used])
+
+    def validation_error(shrinkages: tuple[int, int]) -> float:
+        mean, effects = solve(~validates, shrinkages)
+        return np.abs(mwh - hours * (mean + design @ effects))[validates].sum()
+
+    mean, effects = solve(np.ones_like(validates), min(product(_SHRINKAGES, repeat=2), key=validation_error))
     return pa.table({"bidding_zone": cells["bidding_zone"][:1], "mean_mw": [mean], "effects": [effects]})

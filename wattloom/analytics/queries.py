@@ -75,6 +75,13 @@ def omie_merit_order(spark: SparkSession, data_dir: str) -> DataFrame:
     return bidding.merit_order(usable(results.read_curves(files)))
 
 
+def omie_market_clearing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The price and volume at which each Iberian hour clears from its curves, beside the published price."""
+    files = read_input(spark, data_dir, "market_flat_files")
+    published = results.read_marginal_prices(results.last_downloads(files, "omie_marginalpdbc"))
+    return bidding.clear_markets(usable(results.read_curves(results.curve_files(files))), usable(published))
+
+
 def omie_unit_offers_vs_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each Iberian unit offered per hour, beside the energy that it was assigned."""
     files = read_input(spark, data_dir, "market_flat_files")
@@ -99,6 +106,11 @@ def unit_output_during_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     return assets.output_during_outages(outages.active_outages(messages), unit_generation)
 
 
+def unit_fuel_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hourly generation of each zone and fuel against the sum of its reporting units."""
+    return assets.units_against_fuels(*read_inputs(spark, data_dir, "unit_generation", "fuel_generation"))
+
+
 def plant_capacity_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly capacity factors per plant."""
     unit_generation, xml_files = read_inputs(spark, data_dir, "unit_generation", "market_xml_files")

@@ -21,7 +21,7 @@ from wattloom.feeds.entsoe import audit
 from wattloom.feeds.entsoe import loads as entsoe
 from wattloom.feeds.omie import archives, results
 from wattloom.models import queries as model_queries
-from wattloom.plans import backfills, change_sets, daily, end_to_end, model_build
+from wattloom.plans import backfills, change_sets, daily, end_to_end, model_build, model_refresh
 from wattloom.plans import queries as plan_queries
 from wattloom.plans.bound_sql import run_sql
 from wattloom.session import build_session
@@ -29,9 +29,9 @@ from wattloom.sinks.database import SETTINGS_PREFIX, Database
 from wattloom.sinks.specs import GRAINS
 from wattloom.sinks.tables import Load, problem_counts
 from wattloom.sinks.warehouse import Warehouse
-from wattloom.sources.files import read_download_folder
+from wattloom.sources.files import misplaced_downloads, read_download_folder
 from wattloom.sources.inputs import FILE_TABLES, SCHEMAS, read_file_tables, read_input, stream_input
-from wattloom.streaming import outages, series
+from wattloom.streaming import outages, series, windows
 
 JOBS = {
     "raw-zone": raw_zone.land_files,
@@ -45,6 +45,7 @@ JOBS = {
     "entsoe-unit-generation": entsoe.load_unit_generation,
     "entsoe-plants": entsoe.load_plants,
     "entsoe-exchanges": entsoe.load_exchanges,
+    "entsoe-from-raw-zone": entsoe.load_from_raw_zone,
     "eco2mix-unpack": eco2mix.land_archives,
     "eco2mix-balances": eco2mix.load_balances,
     "eco2mix-archives": eco2mix.load_archives,
@@ -56,6 +57,7 @@ JOBS = {
     "rte-recent-days": daily.load_recent_french_days,
     "omie-unpack": archives.land_archives,
     "omie-archives": archives.load_month_archives,
+    "omie-archive-bids": archives.load_bids_and_schedules,
     "omie-curves": results.load_curves,
     "omie-schedules": results.load_schedules,
     "omie-prices": results.load_marginal_prices,
@@ -78,12 +80,14 @@ JOBS = {
     "backfill-demand": backfills.backfill_demand,
     "net-generation": backfills.rebuild_net_generation,
     "build-models": model_build.build_models,
+    "refresh-models": model_refresh.refresh_from_batches,
     "files-to-models": end_to_end.files_to_models,
 }
 STREAMS = {
     "stream-generation-files": series.ingest_generation_files,
     "stream-unit-generation": series.upsert_unit_generation,
     "stream-exchange-means": series.track_exchange_means,
+    "stream-settled-means": windows.settle_exchange_means,
     "stream-outages": outages.track_outages,
     "stream-belgian-demand": series.track_belgian_demand,
 }
@@ -98,6 +102,7 @@ OPTIONS = {
     "regions": {"nargs": "+", "help": "only files of these regions"},
     "exchange_types": {"nargs": "+", "choices": list(entsoe.EXCHANGES)},
     "months": {"nargs": "+", "metavar": "yyyyMM"},
+    "kinds": {"nargs": "+", "choices": list(archives.LINE_READERS)},
     "groups": {"nargs": "+", "help": "names of indicator groups"},
     "type_codes": {"nargs": "+", "type": int},
     "resources": {"nargs": "+"},
@@ -109,6 +114,7 @@ OPTIONS = {
     "change_set": {"help": "a name for this merge; give the same one to repeat it"},
     "fail_on_repeats": {"action": "store_true"},
     "interval": {"help": "keep running, and look for input this often, e.g. '5 minutes'"},
+    "delay": {"help": "how long an hour stays open, e.g. '24 hours'"},
     "state_partitions": {"type": int},
 }
 
@@ -142,7 +148,7 @@ def _parser() -> argparse.ArgumentParser:
     sql = add_command("sql", _run_sql, _run_sql)
     sql.add_argument("text", help="the query; :name is a parameter")
     sql.add_argument("--parameters", type=json.loads, help="a JSON object")
-    sql.add_argument("--warehouse", help="a warehouse whose tables the query may read")
+    sql.add_argument("--warehouse", help="a warehouse whose tables and lasting models the query may read")
     sql.add_argument("--models", **OPTIONS["selection"], help="models to build for the query")
     for command in (query, sql):
         command.add_argument("--out", help="a new folder for the whole result as Parquet")
@@ -150,7 +156,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _add_job_options(command: argparse.ArgumentParser, job: Callable, is_stream: bool) -> None:
-    command.set_defaults(job=job, downloads=None)
+    command.set_defaults(job=job, downloads=None, selection=None)
     parameters = inspect.signature(job).parameters
     if "warehouse" in parameters:
         command.add_argument("--warehouse", required=True, help="the folder of stored tables")
@@ -169,6 +175,9 @@ def _add_job_options(command: argparse.ArgumentParser, job: Callable, is_stream:
 
 
 def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    if arguments.downloads and not (left_out := misplaced_downloads(spark, arguments.downloads)).isEmpty():
+        print("These files are left out, since their folders name no dataset and day:")
+        left_out.show(_ROWS_SHOWN, truncate=False)
     outcome = arguments.job(*(_argument(spark, arguments, name) for name in inspect.getfullargspec(arguments.job).args))
     if isinstance(outcome, model_build.Build):
         outcome.report().orderBy("model").show(_ROWS_SHOWN, truncate=False)
@@ -210,7 +219,10 @@ def _run_query(spark: SparkSession, arguments: argparse.Namespace) -> None:
 def _run_sql(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run SQL with bound parameters over stored tables and models."""
     if arguments.warehouse:
-        Warehouse(spark, arguments.warehouse).register_views()
+        warehouse = Warehouse(spark, arguments.warehouse)
+        warehouse.register_views()
+        if model_refresh.has_lasting_models(warehouse):
+            model_refresh.open_lasting_models(warehouse)
     if arguments.models:
         inputs = model_build.read_model_inputs(spark, arguments.data, arguments.models)
         model_build.build_models(inputs, Warehouse.scratch(spark), arguments.models).raise_on_failure()

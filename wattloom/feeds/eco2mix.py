@@ -7,12 +7,12 @@ from wattloom.days import ALL_DAYS, DayRange
 from wattloom.functions.parsing import to_day, to_number, to_text, to_wall_time
 from wattloom.functions.text import decode
 from wattloom.functions.times import PARIS, wall_time_to_instant
-from wattloom.operators.records import PROVENANCE, flag, invalid, unnest, usable, with_parsed
+from wattloom.operators.records import PROBLEM, PROVENANCE, flag, invalid, unnest, usable, with_parsed
 from wattloom.sinks.file_store import LOCATION, safe_name
 from wattloom.sinks.specs import ByPeriod, TableSpec, columns
 from wattloom.sinks.tables import Load
 from wattloom.sinks.warehouse import Warehouse
-from wattloom.sources.archives import unpack
+from wattloom.sources.archives import first_members
 from wattloom.sources.files import Regions, in_regions, newest_files, select_files
 from wattloom.sources.text_files import (
     csv_rows_of,
@@ -86,12 +86,12 @@ def land_archives(flat_files: DataFrame, warehouse: Warehouse, days: DayRange =
     """Unpack the last archive of each day and region to `<yyyyMMdd>/<region>.csv`, in UTF-8.
 
     An archive holds tab-separated windows-1252 text with a footer line and filler lines without a
-    date. An unreadable archive is reported and leaves an earlier file in place.
+    date. An unreadable archive is reported, and withdraws the file of an earlier one from the index.
     """
     archives = select_files(flat_files, "eco2mix_zip", days).fillna({"region": WHOLE_COUNTRY})
     index = warehouse.table(CSV_INDEX)
     newest = index.newer_than_stored(newest_files(archives, CSV_INDEX.key), days)
-    members = unpack(newest.select("file_id", "for_day", "region", "content"), first_only=True)
+    members = first_members(newest.select("file_id", "for_day", "region", "content"))
     rows = F.transform(lines_of(decode(F.col("content"), "windows-1252")), lambda line: F.split(line, "\t"))
     converted = with_parsed(members, {"rows": rows}).select(
         *PROVENANCE,
@@ -100,13 +100,16 @@ def land_archives(flat_files: DataFrame, warehouse: Warehouse, days: DayRange =
         F.concat(F.date_format("for_day", "yyyyMMdd/"), safe_name("region"), F.lit(".csv")).alias(LOCATION),
         csv_text_of(_tidy_rows(F.col("rows"))).cast("binary").alias("content"),
     )
-    return index.upsert(warehouse.files(DATASET).write(converted))
+    written = warehouse.files(DATASET).write(converted)
+    written = written.withColumn(LOCATION, F.when(F.isnull(PROBLEM), F.col(LOCATION)))
+    as_entry_and_as_problem = F.explode(F.array_distinct(F.array(F.lit(None), PROBLEM)))
+    return index.upsert_winners(written.withColumn(PROBLEM, as_entry_and_as_problem))
 
 
 def landed_csv_files(warehouse: Warehouse, days: DayRange = ALL_DAYS, regions: Regions = None) -> DataFrame:
     """The files that `land_archives` wrote, with the columns that `load_balances` needs."""
     listed = in_regions(warehouse.table(CSV_INDEX).read_days(days, provenance=True), regions)
-    named = listed.selectExpr(
+    named = listed.where(F.isnotnull(LOCATION)).selectExpr(
         "file_id", f"'{DATASET}' AS dataset", "for_day", "region", "region || '.csv' AS file_name", LOCATION
     )
     return warehouse.files(DATASET).read(named).drop(LOCATION)

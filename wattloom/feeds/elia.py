@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +31,7 @@ class SeriesFeed:
     series: Sequence[str] = ()
     remarks: Sequence[str] = ()
     cut_over: date | None = None
+    grain: str = "year"
 
     @property
     def table(self) -> TableSpec:
@@ -40,7 +42,7 @@ class SeriesFeed:
             **dict.fromkeys(self.measures, "double"),
             **dict.fromkeys(self.remarks, "string"),
         }
-        return TableSpec(f"elia_{self.name}", fields, ("datetime", *self.series), ByPeriod("datetime", "year"))
+        return TableSpec(f"elia_{self.name}", fields, ("datetime", *self.series), ByPeriod("datetime", self.grain))
 
     def files(self, json_files: DataFrame) -> DataFrame:
         """The feed's files. Its old and new edition overlap, so each counts on its side of the cut-over only."""
@@ -51,6 +53,9 @@ class SeriesFeed:
         return json_files.where(early & (F.col("dataset") == f"{dataset}_old") | ~early & (F.col("dataset") == dataset))
 
 
+# Stored models are refreshed from the fuel feeds, so these are partitioned like them.
+_by_fuel = partial(SeriesFeed, series=["fuelcode"], cut_over=FUEL_FEED_CUT_OVER, grain="day")
+
 _RENEWABLE_MEASURES = ("measured", *FORECASTS, "monitoredcapacity", "loadfactor")
 _LOAD_MEASURES = (
     "totalload",
@@ -66,7 +71,7 @@ _LOAD_MEASURES = (
 REALTIME_FEEDS = (
     SeriesFeed("total_load", _LOAD_MEASURES),
     SeriesFeed("grid_load", ["eliagridload"]),
-    SeriesFeed("rt_gen_byfuel", ["generatedpower", "totalgeneratedpower"], ["fuelcode"], cut_over=FUEL_FEED_CUT_OVER),
+    _by_fuel("rt_gen_byfuel", ["generatedpower", "totalgeneratedpower"]),
     SeriesFeed(
         "wind_generation_hist",
         _RENEWABLE_MEASURES,
@@ -78,7 +83,7 @@ REALTIME_FEEDS = (
     SeriesFeed("itc_total_comex", ["import_value", "export_value"], ["country"]),
 )
 DAY_AHEAD_FEEDS = (
-    SeriesFeed("da_gen_byfuel", ["dayaheadgenerationschedule"], ["fuelcode"], cut_over=FUEL_FEED_CUT_OVER),
+    _by_fuel("da_gen_byfuel", ["dayaheadgenerationschedule"]),
     SeriesFeed("itc_da_comex", ["commercialschedule"], ["country", "direction"]),
 )
 

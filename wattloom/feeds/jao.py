@@ -15,14 +15,15 @@ from pyspark.sql import functions as F
 from wattloom.days import ALL_DAYS, DayRange
 from wattloom.functions.parsing import ISO_TIME_WITH_SECONDS, to_instant
 from wattloom.functions.text import distinct_names, quoted
-from wattloom.operators.records import PROVENANCE, unnest
+from wattloom.operators.dedupe import NEWEST_FILE
+from wattloom.operators.records import PROVENANCE, keep_winners
 from wattloom.operators.reshape import LABEL, fetch_column_list, labels_of, stack
 from wattloom.session import side_by_side, staged
 from wattloom.sinks.specs import ByValue, TableSpec
 from wattloom.sinks.tables import RESERVED_COLUMNS, Load, Table
 from wattloom.sinks.warehouse import Warehouse
 from wattloom.sources.files import in_regions, select_files
-from wattloom.sources.json_files import parse_undeclared_json
+from wattloom.sources.json_files import read_undeclared_objects
 
 TABLE_PREFIX = "jao_"
 KIND = "kind"
@@ -34,8 +35,8 @@ KINDS = {
     "json_value": "string",
 }
 
-# Ids rise with time, so runs of ids keep a day's items together; the runs cycle through 64 partitions.
-_BY_ID_RUN = ByValue("pmod(shiftright(id, 24), 64)")
+# Ids rise with time, so a day's items fall into a few runs of 16,384 ids, and a merge rewrites only those.
+_BY_ID_RUN = ByValue("shiftright(id, 14)")
 
 Field = tuple[str, str]
 
@@ -48,16 +49,12 @@ def resource_table(warehouse: Warehouse, resource: str) -> Table:
 def read_items(json_files: DataFrame) -> DataFrame:
     """One record per item: its `resource`, its integer `id`, and a map of its other non-null `fields`."""
     files = select_files(json_files, "jao").where("region IS NOT NULL")
-    members = unnest(parse_undeclared_json(files, "data"), "payload", "item").selectExpr(
-        *PROVENANCE,
-        "region AS resource",
-        "try_variant_get(item, '$.id') AS given_id",
-        "try_cast(item AS MAP<STRING, VARIANT>) AS members",
-    )
-    item_id = F.expr("IF(schema_of_variant(given_id) = 'BIGINT', try_cast(given_id AS BIGINT), NULL)")
-    given = F.expr("map_filter(members, (name, value) -> name != 'id' AND NOT is_variant_null(value))")
+    given_id = F.col("members")["id"]
+    item_id = F.when(~given_id["is_string"], given_id["text"].try_cast("bigint"))
+    given = F.expr("map_filter(members, (name, value) -> name != 'id' AND value.text IS NOT NULL)")
     fields = F.when(item_id.isNotNull(), F.transform_values(given, lambda _, value: _classified(value)))
-    return members.select(*PROVENANCE, "resource", item_id.alias("id"), fields.alias("fields"))
+    items = read_undeclared_objects(files, "data")
+    return items.select(*PROVENANCE, F.col("region").alias("resource"), item_id.alias("id"), fields.alias("fields"))
 
 
 def merge_resources(
@@ -65,22 +62,23 @@ def merge_resources(
 ) -> dict[str, Load]:
     """Merge items on `id` into one table per resource; a newer item replaces an older one whole.
 
-    Files are parsed once, into a staging table from which the fields are listed and each resource is loaded.
+    All resources are parsed and reduced together, into a staging table from which each is then loaded.
     """
-    parsed = read_items(in_regions(days.select(json_files), resources))
+    parsed = keep_winners(read_items(in_regions(days.select(json_files), resources)), ["resource", "id"], NEWEST_FILE)
     # Staged by a hash of the resource, since not every text survives as the name of a partition.
     items = staged(parsed.withColumn("bucket", F.xxhash64("resource")), "bucket")
 
     cells = items.select("resource", F.explode_outer("fields").alias("field", "cell"))
+    columns = cells.select("resource", "field", "cell.kind").distinct()
     fields_of: dict[str, list[Field]] = defaultdict(list)
-    for resource, field, kind in fetch_column_list(cells.select("resource", "field", "cell.kind").distinct()):
+    for resource, field, kind in fetch_column_list(columns, "resource"):
         fields_of[resource] += [(field, kind)] if kind else []
 
     def merge(resource: str) -> tuple[str, Load]:
         table = resource_table(warehouse, resource)
         own = items.where((F.col("bucket") == F.xxhash64(F.lit(resource))) & (F.col("resource") == resource))
         wide = own.select("id", *_typed_columns(table, sorted(fields_of[resource])), *PROVENANCE)
-        return resource, table.upsert(wide)
+        return resource, table.upsert_winners(wide)
 
     return dict(side_by_side(warehouse.spark, merge, sorted(fields_of)))
 
@@ -99,7 +97,7 @@ def stored_fields(warehouse: Warehouse) -> DataFrame:
 
 def _classified(value: Column) -> Column:
     """A JSON value as a struct of its `kind` and one member per kind; objects and arrays become JSON text."""
-    json_type, text = F.schema_of_variant(value), value.try_cast("string")
+    text = value["text"]
     time = F.when(text.rlike(ISO_TIME_WITH_SECONDS), to_instant(text))
 
     def cell(kind: str, content: Column) -> Column:
@@ -107,11 +105,11 @@ def _classified(value: Column) -> Column:
         return F.struct(F.lit(kind).alias(KIND), *members)
 
     return (
-        F.when(json_type.rlike("^(BIGINT|DECIMAL|DOUBLE)"), cell("number_value", value))
-        .when(json_type == "BOOLEAN", cell("flag_value", value))
-        .when(json_type != "STRING", cell("json_value", text))
-        .when(time.isNotNull(), cell("time_value", time))
-        .otherwise(cell("text_value", text))
+        F.when(time.isNotNull(), cell("time_value", time))
+        .when(value["is_string"], cell("text_value", text))
+        .when(text.isin("true", "false"), cell("flag_value", text))
+        .when(text.startswith("{") | text.startswith("["), cell("json_value", text))
+        .otherwise(cell("number_value", text))
     )
 
 

@@ -1,16 +1,23 @@
 """Monthly archives: each holds the daily files of one kind, which its region names."""
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattloom.feeds.omie.results import FIRST_EDITION, Months, in_months, read_curves, replace_curves
-from wattloom.operators.records import PROBLEM, keep_winners
+from wattloom.feeds.omie import layouts
+from wattloom.feeds.omie.bids import read_bid_lines
+from wattloom.feeds.omie.results import FIRST_EDITION, Months, in_months, read_curves, read_schedules, replace_curves
+from wattloom.operators.records import PROBLEM, keep_winners, usable
+from wattloom.operators.reshape import stack
+from wattloom.session import side_by_side, staged
 from wattloom.sinks.file_store import LOCATION, safe_name
-from wattloom.sinks.specs import ByPeriod, TableSpec
+from wattloom.sinks.specs import ByPeriod, ByValue, TableSpec
 from wattloom.sinks.tables import Load
 from wattloom.sinks.warehouse import Warehouse
-from wattloom.sources.archives import unpack
-from wattloom.sources.files import select_files
+from wattloom.sources.archives import list_members
+from wattloom.sources.files import in_regions, select_files
 
 FILE_TREE = "omie"
 CURVES_ENDPOINT = "curva_pbc_uof"
@@ -23,28 +30,63 @@ MEMBERS = TableSpec(
 )
 
 
+def _read_schedule_lines(files: DataFrame) -> DataFrame:
+    lines = read_schedules(files).drop("schedule", "dataset")
+    return lines.withColumn("line_no", (F.col("row_no") + layouts.SCHEDULES.title_lines + 1).cast("int"))
+
+
+# Bid headers, bid blocks, and the matched and the operational schedule.
+LINE_READERS = {
+    "cab": partial(read_bid_lines, fields=layouts.BID_HEADERS),
+    "det": partial(read_bid_lines, fields=layouts.BID_DETAILS),
+    "pdbc": _read_schedule_lines,
+    "pdbf": _read_schedule_lines,
+}
+
+
 def land_archives(flat_files: DataFrame, warehouse: Warehouse, months: Months = None) -> Load:
     """Unpack archives unchanged to `<kind>/<yyyy-MM>/<member>`, and keep an index of the members.
 
-    A later archive replaces the members that it has; those found only in an earlier one stay.
+    A later archive replaces the members that it has; those found only in an earlier one stay. Winners are
+    chosen by name, and only they are unpacked to files.
     """
     archives = in_months(select_files(flat_files, "omie_zip"), months).selectExpr(
         "file_id", "for_day", "region AS endpoint", "date_format(for_day, 'yyyy-MM') AS folder_month", "content"
     )
     index = warehouse.table(MEMBERS)
-    members = index.newer_than_stored(keep_winners(unpack(archives), MEMBERS.key, MEMBERS.precedence))
-    placed = members.withColumns(
-        {
-            LOCATION: F.concat_ws("/", safe_name("endpoint"), "folder_month", safe_name("member_name")),
-            "content": F.when(F.isnull(PROBLEM), F.col("content")),
-        }
-    )
-    return index.upsert(warehouse.files(FILE_TREE).write(placed))
+    members = staged(index.newer_than_stored(keep_winners(list_members(archives), MEMBERS.key, MEMBERS.precedence)))
+    location = F.concat_ws("/", safe_name("endpoint"), "folder_month", safe_name("member_name"))
+    written = warehouse.files(FILE_TREE).extract(usable(members).withColumn(LOCATION, location), archives)
+    return index.upsert_winners(stack([written, members.where(F.isnotnull(PROBLEM))]))
 
 
 def load_month_archives(flat_files: DataFrame, warehouse: Warehouse, months: Months = None) -> Load:
     """Unpack the archives of every kind, then replace their months of bid curves from the unpacked files."""
     members = land_archives(flat_files, warehouse, months).table.read(provenance=True)
     curves = members.where((F.col("endpoint") == CURVES_ENDPOINT) & F.col("member_name").endswith(FIRST_EDITION))
-    listed = in_months(curves, months).select("file_id", "for_day", LOCATION)
-    return replace_curves(read_curves(warehouse.files(FILE_TREE).read(listed)), listed, warehouse)
+    listed = in_months(curves, months).select("file_id", "for_day", "member_name", LOCATION)
+    files = warehouse.files(FILE_TREE).read(listed.withColumnRenamed("member_name", "file_name"))
+    return replace_curves(read_curves(files), listed, warehouse)
+
+
+def load_bids_and_schedules(
+    flat_files: DataFrame, warehouse: Warehouse, kinds: Sequence[str] = tuple(LINE_READERS), months: Months = None
+) -> dict[str, Load]:
+    """Unpack archives of bids and unit schedules, then replace their months in one table per kind.
+
+    The load under 'archives' reports the archives that could not be read.
+    """
+    landing = land_archives(in_regions(flat_files, kinds), warehouse, months)
+    members = in_months(landing.table.read(provenance=True), months)
+
+    def load(kind: str) -> tuple[str, Load]:
+        table = warehouse.table(TableSpec(f"omie_archive_{kind}", partitioning=ByValue("folder_month")))
+        own = members.where(F.col("endpoint") == kind)
+        listed = own.selectExpr("file_id", f"'omie_{kind}' AS dataset", "for_day", "member_name AS file_name", LOCATION)
+        lines = LINE_READERS[kind](warehouse.files(FILE_TREE).read(listed))
+        placed = lines.withColumn("download_day", F.date_format("download_day", "yyyy-MM"))
+        batch = placed.withColumnsRenamed({"download_day": "folder_month", "file_name": "member_name"})
+        landed_months = own.select("folder_month").distinct().collect() if table.exists() else []
+        return kind, table.replace_partitions(batch, emptied=[month for (month,) in landed_months])
+
+    return {"archives": landing, **dict(side_by_side(warehouse.spark, load, dict.fromkeys(kinds)))}

@@ -2,13 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.feeds.omie import layouts
 from wattloom.feeds.omie.results import last_downloads, market_hour_start
-from wattloom.functions.parsing import calendar_day
+from wattloom.functions.parsing import calendar_day, to_int
 from wattloom.operators.dedupe import keep_first
+from wattloom.operators.records import PROVENANCE, flag, usable
 from wattloom.sources.text_files import Field, read_fixed_width
 
 
@@ -22,28 +23,42 @@ def bid_details(flat_files: DataFrame) -> DataFrame:
     return _read_bids(flat_files, "omie_det", layouts.BID_DETAILS)
 
 
-def intraday_headers(flat_files: DataFrame) -> DataFrame:
-    """Intraday offers: the unit, the side, and the technical and economic conditions."""
-    return _read_bids(flat_files, "omie_icab", layouts.INTRADAY_HEADERS)
+def intraday_headers(intraday_bid_files: DataFrame) -> DataFrame:
+    """Intraday offers of each `session`: the unit, the side, and the technical and economic conditions."""
+    return _read_bids(intraday_bid_files, "omie_icab", layouts.INTRADAY_HEADERS, _session())
 
 
-def intraday_details(flat_files: DataFrame) -> DataFrame:
-    """The price and volume blocks of intraday offers."""
-    return _read_bids(flat_files, "omie_idet", layouts.INTRADAY_DETAILS)
+def intraday_details(intraday_bid_files: DataFrame) -> DataFrame:
+    """The price and volume blocks of the intraday offers of each `session`."""
+    return _read_bids(intraday_bid_files, "omie_idet", layouts.INTRADAY_DETAILS, _session())
 
 
-def intraday_bids(flat_files: DataFrame) -> DataFrame:
-    """Every intraday block with the instant of its hour and, if there is one, the header of its offer."""
-    offer = ["for_day", "offer_code", "version"]
-    headers = keep_first(intraday_headers(flat_files), offer, "file_id DESC, line_no")
+def intraday_bids(intraday_bid_files: DataFrame) -> DataFrame:
+    """Every intraday block with the instant of its hour and the first header of its offer, if it has one.
+
+    Offer codes come back in other sessions. The header's unit is `code`, and the block's own is `unit_code`.
+    An offer without blocks gives one row without the fields of a block.
+    """
+    offer = ["for_day", "session", "offer_code", "version"]
+    headers = keep_first(intraday_headers(intraday_bid_files), offer, "file_id DESC, line_no")
+    headers = headers.withColumnsRenamed({name: f"header_{name}" for name in ("file_id", "line_no", "offer_number")})
     delivery_day = calendar_day(F.col("offer_year"), F.col("offer_month"), F.col("offer_day"))
-    blocks = intraday_details(flat_files).withColumn("for_date", market_hour_start(delivery_day, F.col("offer_hour")))
-    return blocks.join(headers.drop("file_id", "line_no", "code", "offer_number"), offer, "left")
+    for_date = market_hour_start(delivery_day, F.col("offer_hour"))
+    return intraday_details(intraday_bid_files).withColumn("for_date", for_date).join(headers, offer, "full")
+
+
+def read_bid_lines(files: DataFrame, fields: Sequence[Field]) -> DataFrame:
+    """One record per line; `line_no` counts all lines of a file from 1. A line needs an offer code."""
+    lines = flag(read_fixed_width(files, fields, layouts.ENCODING), {"no offer code": F.isnull("offer_code")})
+    origin = "for_day AS download_day", "file_name", "CAST(row_no + 1 AS INT) AS line_no"
+    return lines.selectExpr(*PROVENANCE, *origin, *(field.name for field in fields if field.name))
+
+
+def _read_bids(files: DataFrame, dataset: str, fields: Sequence[Field], *further: Column) -> DataFrame:
+    lines = usable(read_bid_lines(last_downloads(files, dataset), fields)).withColumnRenamed("download_day", "for_day")
+    return lines.select("file_id", "line_no", "for_day", *further, *(field.name for field in fields if field.name))
 
 
-def _read_bids(flat_files: DataFrame, dataset: str, fields: Sequence[Field]) -> DataFrame:
-    """One row per line that starts with an offer code; `line_no` counts all lines of the file from 1."""
-    lines = read_fixed_width(last_downloads(flat_files, dataset), fields, layouts.ENCODING)
-    return lines.where("offer_code IS NOT NULL").selectExpr(
-        "file_id", "CAST(row_no + 1 AS INT) AS line_no", "for_day", *(field.name for field in fields if field.name)
-    )
+def _session() -> Column:
+    """The two digits after the day in a file's name, or 0 if it has none."""
+    return F.coalesce(to_int(F.regexp_extract("file_name", r"_\d{8}(\d\d)\b", 1)), F.lit(0)).alias("session")

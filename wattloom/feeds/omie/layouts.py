@@ -2,7 +2,15 @@
 
 from functools import partial
 
-from wattloom.functions.parsing import to_day, to_int, to_long, to_number, to_spanish_number, to_text
+from wattloom.functions.parsing import (
+    to_compact_wall_time,
+    to_day,
+    to_int,
+    to_long,
+    to_number,
+    to_spanish_number,
+    to_text,
+)
 from wattloom.sources.text_files import UNUSED, Delimited, Field
 
 ENCODING = "latin-1"
@@ -117,7 +125,7 @@ INTRADAY_HEADERS = [
     Field("is_withdrawable", to_text, 1),
     Field("max_potential_energy", to_number, 7),
     Field("min_consecutive_hours", to_int, 2),
-    Field("last_modified", to_text, 14),
+    Field("last_modified", to_compact_wall_time, 14),
     Field("is_withdrawn", to_text, 1),
 ]
 

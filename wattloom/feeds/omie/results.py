@@ -18,7 +18,7 @@ from wattloom.functions.parsing import calendar_day
 from wattloom.functions.times import HOUR, MADRID, local_hour_start, plus_seconds
 from wattloom.operators.records import PROBLEM, PROVENANCE, flag, keep_where
 from wattloom.sinks.specs import ByPeriod, ByValue, TableSpec, columns
-from wattloom.sinks.tables import Load, Table
+from wattloom.sinks.tables import Load
 from wattloom.sinks.warehouse import Warehouse
 from wattloom.sources.files import newest_files
 from wattloom.sources.text_files import Delimited, read_delimited
@@ -88,7 +88,7 @@ def curve_files(flat_files: DataFrame) -> DataFrame:
 
 def read_curves(files: DataFrame) -> DataFrame:
     """One record per step of a unit's offered or matched curve. Lines without volume are filler."""
-    lines = read_delimited(files.select("file_id", _partition_month(), "content"), layouts.CURVES)
+    lines = read_delimited(files.select("file_id", "file_name", _partition_month(), "content"), layouts.CURVES)
     return keep_where(lines, F.isnotnull("volume")).select(*PROVENANCE, *CURVES.columns)
 
 
@@ -134,23 +134,33 @@ def replace_curves(curves: DataFrame, files: DataFrame, warehouse: Warehouse) ->
 def load_schedules(flat_files: DataFrame, warehouse: Warehouse, days: DayRange = ALL_DAYS) -> Load:
     """Load both Iberian unit schedules."""
     files = last_downloads(days.select(flat_files), *SCHEDULE_DATASETS)
-    return _replace_files(files, read_schedules, warehouse.table(SCHEDULES))
+    return _replace_files(files, read_schedules, SCHEDULES, warehouse)
 
 
 def load_marginal_prices(flat_files: DataFrame, warehouse: Warehouse, days: DayRange = ALL_DAYS) -> Load:
     """Load the cleared Iberian prices."""
     files = last_downloads(days.select(flat_files), "omie_marginalpdbc")
-    return _replace_files(files, read_marginal_prices, warehouse.table(MARGINAL_PRICES))
+    return _replace_files(files, read_marginal_prices, MARGINAL_PRICES, warehouse)
 
 
 def load_totals(flat_files: DataFrame, warehouse: Warehouse, days: DayRange = ALL_DAYS) -> Load:
     """Load the Iberian market totals by technology."""
     files = last_downloads(days.select(flat_files), "omie_pdbc_stota")
-    return _replace_files(files, read_totals, warehouse.table(TOTALS))
+    return _replace_files(files, read_totals, TOTALS, warehouse)
 
 
-def _replace_files(files: DataFrame, read: Callable[[DataFrame], DataFrame], table: Table) -> Load:
-    """Put the rows of the files in place of those from any other download of them."""
+def _replace_files(
+    files: DataFrame, read: Callable[[DataFrame], DataFrame], spec: TableSpec, warehouse: Warehouse
+) -> Load:
+    """Put the rows of the files in place of those from an older download; one that is outdated is passed over.
+
+    A download may have left no row behind, so the newest ones are listed in a table of their own.
+    """
+    table = warehouse.table(spec)
+    index = warehouse.table(TableSpec(f"{spec.name}_downloads", None, _DOWNLOAD, spec.partitioning, "file_id DESC"))
+    listed = index.upsert_winners(_with_download_day(files).select(*_DOWNLOAD, "file_id"))
+    newest = index.read(listed.partitions, provenance=True)
+    files = files.join(newest.select("file_id"), "file_id", "left_semi")
     downloads = _with_download_day(files).select(*_DOWNLOAD)
     if not table.exists() or downloads.isEmpty():
         return table.replace_partitions(read(files))

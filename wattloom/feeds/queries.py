@@ -144,6 +144,16 @@ def omie_monthly_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return archives.load_month_archives(_flat(spark, data_dir), Warehouse.scratch(spark)).table.read()
 
 
+def omie_archive_bids_schedules_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main fields of the Iberian bids and unit schedules that the monthly archives hold, a row per line."""
+    loads = archives.load_bids_and_schedules(_flat(spark, data_dir), Warehouse.scratch(spark))
+    renamed = {"code": "unit_code", "period": "hour_ending"}
+    tables = {kind: loads[kind].table.read().withColumnsRenamed(renamed) for kind in archives.LINE_READERS}
+    shown = """endpoint folder_month member_name line_no offer_code version unit_code cv max_power for_day hour_ending
+        block_number price volume assigned_energy bilateral_counterparty_id offer_type"""
+    return stack_named(tables, "endpoint").select(shown.split())
+
+
 def omie_bid_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headers of Iberian day-ahead offers."""
     return bids.bid_headers(_flat(spark, data_dir))
@@ -156,7 +166,7 @@ def omie_bid_details(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def omie_intraday_bids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The blocks of Iberian intraday offers with their headers."""
-    return bids.intraday_bids(_flat(spark, data_dir))
+    return bids.intraday_bids(read_input(spark, data_dir, "intraday_bid_files"))
 
 
 def omie_unit_schedules(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from wattloom.sinks.specs import ByPeriod, TableSpec, columns
 from wattloom.sinks.tables import Load
 from wattloom.sinks.warehouse import Warehouse
 from wattloom.sources.files import select_files
-from wattloom.sources.json_files import array_of, object_of, parse_json
+from wattloom.sources.json_files import array_of, leaf_text, object_of, parse_json, scalar_text
 from wattloom.sources.text_files import (
     UNUSED,
     WRONG_FIELD_COUNT,
@@ -147,7 +147,8 @@ def _with_series(charts: DataFrame) -> DataFrame:
     """Add each chart's typed `series`, the last of each name, and flag charts whose series do not line up."""
 
     def typed(sent: Column) -> Column:
-        return F.struct(F.coalesce(sent["name"], F.lit(PUMPING)).alias("name"), _numbers(sent["data"]).alias("data"))
+        name = F.coalesce(scalar_text(sent["name"]), F.lit(PUMPING))
+        return F.struct(name.alias("name"), _numbers(leaf_text(sent["data"])).alias("data"))
 
     last_first = with_parsed(charts, {"sent": F.reverse(F.transform("payload", typed))})
     distinct = F.expr("filter(sent, (s, place) -> array_position(sent.name, s.name) = place + 1)")

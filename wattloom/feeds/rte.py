@@ -6,7 +6,7 @@ a number.
 
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattloom.days import ALL_DAYS, DayRange
@@ -28,7 +28,7 @@ from wattloom.sinks.specs import ByPeriod, TableSpec, columns
 from wattloom.sinks.tables import Load
 from wattloom.sinks.warehouse import Warehouse
 from wattloom.sources.files import newest_files, select_files
-from wattloom.sources.json_files import array_of, object_of, parse_json, read_fields
+from wattloom.sources.json_files import array_of, object_of, parse_json, read_fields, scalar_text
 
 OUTSIDE_DAY = "outside the requested day"
 HOME = "France"
@@ -76,16 +76,16 @@ def read_unit_generation(json_files: DataFrame) -> DataFrame:
     files = select_files(json_files, "rte_units")
     series = _read_series(files, "actual_generations_per_unit", object_of((), unit | _VALUES))
     labels = {
-        "production_type": "series.unit.production_type",
-        "unit_name": "series.unit.name",
-        "unit_code": "series.unit.eic_code",
+        "production_type": _label("unit.production_type"),
+        "unit_name": _label("unit.name"),
+        "unit_code": _label("unit.eic_code"),
     }
     return _trim_to_day(_read_values(series, labels, "bigint")).drop("for_day")
 
 
 def read_generation_15min(json_files: DataFrame) -> DataFrame:
     """The quarter-hour generation mix by type and subtype, totals included."""
-    labels = {name: f"series.{name}" for name in ("production_type", "production_subtype")}
+    labels = {name: _label(name) for name in ("production_type", "production_subtype")}
     files = select_files(json_files, "rte_mix_15min")
     series = _read_series(files, "generation_mix_15min_time_scale", object_of(labels, _VALUES))
     return _read_values(series, labels).drop("for_day")
@@ -93,7 +93,7 @@ def read_generation_15min(json_files: DataFrame) -> DataFrame:
 
 def read_generation_by_type(json_files: DataFrame) -> DataFrame:
     """Hourly generation by type, without the series that sums the others."""
-    labels = {"production_type": "series.production_type"}
+    labels = {"production_type": _label("production_type")}
     files = select_files(json_files, "rte_by_type")
     series = _read_series(files, "actual_generations_per_production_type", object_of(labels, _VALUES))
     return _read_values(series.where("series.production_type IS DISTINCT FROM 'TOTAL'"), labels).drop("for_day")
@@ -102,7 +102,7 @@ def read_generation_by_type(json_files: DataFrame) -> DataFrame:
 def read_consumption(json_files: DataFrame) -> DataFrame:
     """Observed real-time consumption: the first series of each response; the others are forecasts."""
     series = _read_first_series(select_files(json_files, "rte_consumption"), "short_term")
-    return _read_values(series, {"data_type": "'observed'"}).drop("for_day")
+    return _read_values(series, {"data_type": F.lit("observed")}).drop("for_day")
 
 
 def read_physical_flows(json_files: DataFrame) -> DataFrame:
@@ -112,7 +112,8 @@ def read_physical_flows(json_files: DataFrame) -> DataFrame:
     """
     files = select_files(json_files, "rte_flows").where(F.col("region") != SKIPPED_COUNTERPARTY)
     series = _read_series(files, "physical_flows", object_of(["receiver_country_name"], _VALUES))
-    values = _read_values(series, {"counterparty": "region", "inward": f"series.receiver_country_name <=> '{HOME}'"})
+    inward = _label("receiver_country_name").eqNullSafe(HOME)
+    values = _read_values(series, {"counterparty": F.col("region"), "inward": inward})
     instants = (
         flag(values, {NULL_KEY: F.isnull("start_date")})
         .withColumns({"for_date": F.col("start_date"), "apart": F.nvl2(PROBLEM, "row_no", F.lit(None))})
@@ -196,10 +197,14 @@ def _read_first_series(files: DataFrame, member: str) -> DataFrame:
     return parse_json(files, array_of(object_of((), _VALUES)), member).withColumn("series", F.get("payload", 0))
 
 
-def _read_values(series: DataFrame, labels: Mapping[str, str], value_type: str = "double") -> DataFrame:
-    """One record per value of column `series`; `labels` gives further columns as SQL."""
+def _label(path: str) -> Column:
+    return scalar_text(F.col(f"series.{path}"))
+
+
+def _read_values(series: DataFrame, labels: Mapping[str, Column], value_type: str = "double") -> DataFrame:
+    """One record per value of column `series`; `labels` gives further columns."""
     kept = [*PROVENANCE, "for_day"]
-    labelled = series.selectExpr(*kept, "series.values", *(f"{sql} AS {name}" for name, sql in labels.items()))
+    labelled = series.select(*kept, "series.values", *(label.alias(name) for name, label in labels.items()))
     values = with_parsed(unnest(labelled, "values", "entry"), read_fields("entry", _VALUE | {"value": value_type}))
     return values.select(*kept, *labels, *_VALUE)
 

@@ -11,6 +11,7 @@ from wattloom.functions.parsing import to_wall_time, to_written_time
 from wattloom.functions.text import strip_markup
 from wattloom.operators.dedupe import has_key, keep_first
 from wattloom.operators.records import MALFORMED, NULL_KEY, PROBLEM, PROVENANCE, keep_where, unnest, usable, with_parsed
+from wattloom.operators.reshape import stack
 from wattloom.sinks.specs import ByPeriod, TableSpec, columns
 from wattloom.sinks.tables import Load
 from wattloom.sinks.warehouse import Warehouse
@@ -74,11 +75,17 @@ def load_indicators(
 
 
 def refresh_catalogue(json_files: DataFrame, warehouse: Warehouse) -> Load:
-    """Replace the Spanish indicator catalogue by its newest readable download, without markup."""
-    files = select_files(json_files, "esios_catalogue")
+    """Replace the Spanish indicator catalogue by its newest readable download, without markup.
+
+    Downloads older than the stored one are passed over.
+    """
+    files, table = select_files(json_files, "esios_catalogue"), warehouse.table(CATALOGUE)
+    if table.exists():
+        loaded = stack([table.read(provenance=True), table.rejects().where(F.col(PROBLEM) != MALFORMED)])
+        (stored,) = loaded.agg(F.max("file_id")).first()
+        files = files if stored is None else files.where(F.col("file_id") >= stored)
     readable = _read_catalogues(files).where(~F.col(PROBLEM).eqNullSafe(MALFORMED))
     (newest,) = readable.agg(F.max("file_id")).first()
-    table = warehouse.table(CATALOGUE)
     if newest is None:
         return table.replace_partitions(_read_catalogues(files))
     return table.overwrite(_read_catalogues(files.where(F.col("file_id") >= newest)))

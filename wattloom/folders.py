@@ -24,10 +24,9 @@ class Folder:
         """The sorted paths, relative to the folder, that match a glob; a missing folder has none."""
         return sorted(map(self._relative, self._files.globStatus(self._child(pattern)) or ()))
 
-    def find_last(self, pattern: str) -> str | None:
-        """The last path that `find` would give, without copying all the others out of the JVM."""
-        matches = self._files.globStatus(self._child(pattern))
-        return self._relative(matches[-1]) if matches else None
+    def has(self, name: str) -> bool:
+        """Tell whether the folder holds a file of that name."""
+        return self._files.exists(self._child(name))
 
     def read_text(self, name: str) -> str:
         """Read a small UTF-8 file."""

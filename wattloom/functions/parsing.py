@@ -57,6 +57,12 @@ def to_wall_time(text: Column, pattern: str) -> Column:
     return _shaped_like(text, pattern).try_cast("timestamp_ntz")
 
 
+def to_compact_wall_time(text: Column) -> Column:
+    """A zoneless time written as the 14 digits of yyyyMMddHHmmss."""
+    digits = _shaped_like(text, "yyyyMMddHHmmss")
+    return F.regexp_replace(digits, "(....)(..)(..)(..)(..)(..)", "$1-$2-$3 $4:$5:$6").try_cast("timestamp_ntz")
+
+
 def to_instant(text: Column) -> Column:
     """An ISO date and time. Seconds may be missing, and a missing offset means UTC."""
     with_seconds = F.regexp_replace(text, rf"^\s*({_TO_THE_MINUTE})(?!:)", "$1:00")

@@ -1,6 +1,6 @@
 """The Belgian grid operator's quarter-hour readings, cleaned and brought to the common fuel types."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,11 +19,19 @@ WIND, SOLAR = "wind_generation_hist", "solar_generation_hist"
 SOLAR_TYPE, OFFSHORE_TYPE, ONSHORE_TYPE = "B16", "B18", "B19"
 
 FUEL_PIVOTS = {
-    dataset: TableSpec(f"{dataset}_wide", partitioning=ByPeriod("for_date", "year"), sorted_by=("psr_type", "for_date"))
+    dataset: TableSpec(f"{dataset}_wide", partitioning=ByPeriod("for_date"), sorted_by=("psr_type", "for_date"))
     for dataset in (REAL_TIME, DAY_AHEAD)
 }
 
 _WIND_SERIES = ("offshoreonshore", "region", "gridconnectiontype")
+# What identifies a reading besides its dataset and its instant.
+READING_SERIES = {
+    REAL_TIME: ("fuelcode",),
+    DAY_AHEAD: ("fuelcode",),
+    "itc_phys_flow": ("controlarea",),
+    WIND: _WIND_SERIES,
+    SOLAR: ("region",),
+}
 _RENEWABLE_MEASURES = ("measured", *FORECASTS, "monitoredcapacity", "loadfactor")
 
 
@@ -49,10 +57,10 @@ def fuel_generation(readings: DataFrame, code_lists: DataFrame) -> DataFrame:
     return mapped.selectExpr("dataset", "for_date", "fuelcode AS elia_fuel_code", "psr_type", "generation")
 
 
-def fuel_pivot(fuels: DataFrame, dataset: str) -> DataFrame:
+def fuel_pivot(fuels: DataFrame, dataset: str, labels: Mapping[str, str] | None = None) -> DataFrame:
     """One dataset of `fuel_generation` per instant and fuel type, with a column per fuel code and a total."""
     own = fuels.where(F.col("dataset") == dataset)
-    wide = pivot_with_total(own, ["for_date", "psr_type"], "elia_fuel_code", "generation", "total_generation")
+    wide = pivot_with_total(own, ["for_date", "psr_type"], "elia_fuel_code", "generation", "total_generation", labels)
     return wide.where("psr_type IS NOT NULL")
 
 

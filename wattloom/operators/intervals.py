@@ -7,16 +7,22 @@ long interval, or a key with many intervals, over many tasks.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattloom.functions.times import HOUR, utc_day
+from wattloom.functions.times import HOUR, plus_seconds, utc_day
 
 _HOUR_MICROS = HOUR * 1_000_000
 
 
 def join_covered(intervals: DataFrame, points: DataFrame, key: str, start: str, end: str) -> DataFrame:
-    """Pair each interval with the points of its key whose `for_date` it covers."""
+    """Pair each interval with the points of its key whose `for_date` it covers.
+
+    Intervals are first clipped to the time in which their key has points, so an open end costs nothing.
+    """
+    spans = points.groupBy(key).agg(F.min("for_date").alias("_first"), F.max("for_date").alias("_last"))
+    clipped = {"_first": F.greatest(start, "_first"), "_last": F.least(end, plus_seconds("_last", 1))}
+    bounded = intervals.where(f"{start} < {end}").join(spans, key).withColumns(clipped)
+    days = _by_day(bounded, "_first", "_last").withColumnRenamed(key, "_key").drop("_first", "_last")
     same_day = F.col("_day") == F.unix_date(utc_day("for_date"))
     covers = F.expr(f"_key = {key} AND for_date >= {start} AND for_date < {end}")
-    days = _by_day(intervals, start, end).withColumnRenamed(key, "_key")
     return days.join(points, same_day & covers).drop("_key", "_day")
 
 

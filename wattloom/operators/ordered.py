@@ -1,6 +1,6 @@
 """Operations that depend on order within a group, arranged so that no group has to fit one task."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from wattloom.operators.reshape import stack
 
 
-def running_total(
-    rows: DataFrame, key: Sequence[str], order: Column, value: str, total: str, band_width: float
+def running_totals(
+    rows: DataFrame, key: Sequence[str], order: Column, values: Mapping[str, str], band_width: float
 ) -> DataFrame:
-    """Add `total`: the sum of `value` over the key's rows up to and including this one in numeric `order`.
+    """Add each of `values`' totals: the sum of its column over the key's rows up to this one in numeric `order`.
 
     Each band of the order is summed on its own and then raised by the bands before it, so a large
     group is split over as many tasks as it has bands. Keys and the order must not be null. The rows are
@@ -20,9 +20,10 @@ def running_total(
     band = [*key, "_band"]
     banded = rows.withColumn("_band", F.floor(order / band_width))
     before = Window.partitionBy(*key).orderBy("_band").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = banded.groupBy(*band).agg(F.coalesce(F.sum(F.sum(value)).over(before), F.lit(0)).alias("_offset"))
-    within_band = F.sum(value).over(Window.partitionBy(*band).orderBy(order))
-    return banded.join(offsets, band).select(*rows.columns, (F.col("_offset") + within_band).alias(total))
+    offsets = [F.coalesce(F.sum(F.sum(value)).over(before), F.lit(0)).alias(total) for total, value in values.items()]
+    within_band = Window.partitionBy(*band).orderBy(order)
+    totals = [(F.col(total) + F.sum(value).over(within_band)).alias(total) for total, value in values.items()]
+    return banded.join(banded.groupBy(*band).agg(*offsets), band).select(*rows.columns, *totals)
 
 
 def as_of_day(daily: DataFrame, changes: DataFrame, key: str, day: str, value: str) -> DataFrame:

@@ -5,7 +5,7 @@ Parsers keep bad input. Every record has a `file_id`, a `row_no` that rises thro
 holds only its problem. So a single pass over the files produces both the data and the report.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -83,3 +83,8 @@ def with_parsed(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     would parse a document several times. It leaves the output of a generator alone.
     """
     return rows.select("*", F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items())))))
+
+
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)` with the value computed once, even where it is named several times or inside a lambda."""
+    return F.transform(F.array(value), lambda bound: use(bound))[0]

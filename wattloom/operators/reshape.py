@@ -45,25 +45,35 @@ def sum_where(value: str, column: str, equals: str) -> Column:
     return F.sum(F.when(F.col(column) == equals, F.col(value)))
 
 
-def fetch_column_list(candidates: DataFrame) -> list[Row]:
-    """Fetch the rows that describe a wide table's columns, or fail if there are too many for a table."""
+def fetch_column_list(candidates: DataFrame, *table: str) -> list[Row]:
+    """Fetch the rows that describe the columns of wide tables, or fail if any `table` would get too many."""
     most = int(candidates.sparkSession.conf.get(_MAX_COLUMNS_SETTING))
     rows = candidates.take(most + 1)
-    if len(rows) > most:
+    if len(rows) <= most:
+        return rows
+    if not candidates.groupBy(*table).count().where(F.col("count") > most).isEmpty():
         raise ValueError(f"the data asks for over {most} columns; raise {_MAX_COLUMNS_SETTING} if that is intended")
-    return rows
+    return candidates.collect()
 
 
-def pivot_with_total(rows: DataFrame, key: Sequence[str], code: str, value: str, total: str) -> DataFrame:
-    """Sum `value` per key into one labelled column per code in the data, most frequent first, and a total.
+def pivot_labels(frequencies: DataFrame, code: str, taken: Sequence[str]) -> dict[str, str]:
+    """A column name for each code, most frequent first, given rows with a `code` and its `count`."""
+    totals = frequencies.where(F.col(code).isNotNull()).groupBy(code).agg(F.sum("count").alias("count"))
+    codes = fetch_column_list(totals.orderBy(F.desc("count"), code).select(code, snake_case(code)))
+    names = distinct_names((name for _, name in codes), taken)
+    return {name: label for name, (label, _) in zip(names, codes, strict=True)}
+
+
+def pivot_with_total(
+    rows: DataFrame, key: Sequence[str], code: str, value: str, total: str, labels: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Sum `value` per key into one labelled column per code, by default for those in the data, and a total.
 
     Rows of other codes count as 0 in a cell, so an absent code gives 0 rather than null.
     """
-    frequencies = rows.where(F.col(code).isNotNull()).groupBy(code).count()
-    codes = fetch_column_list(frequencies.orderBy(F.desc("count"), code).select(code, snake_case(code)))
-    names = distinct_names((name for _, name in codes), taken=[*key, total])
+    labels = pivot_labels(rows.groupBy(code).count(), code, [*key, total]) if labels is None else labels
     cells = [
         F.sum(F.when(F.col(code) == label, F.col(value)).otherwise(0.0)).alias(name, metadata={LABEL: label})
-        for (label, _), name in zip(codes, names, strict=True)
+        for name, label in labels.items()
     ]
     return rows.groupBy(*key).agg(*cells, F.sum(value).alias(total))

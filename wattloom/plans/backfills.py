@@ -11,7 +11,7 @@ from wattloom.models import zones
 from wattloom.operators.dedupe import OLDEST_BATCH, current_rows, has_key, keep_first
 from wattloom.operators.lookups import in_zones
 from wattloom.operators.reshape import stack_named
-from wattloom.sinks.specs import ByPeriod, TableSpec, columns
+from wattloom.sinks.specs import ByPeriodAndCode, TableSpec, columns
 from wattloom.sinks.tables import Load
 from wattloom.sinks.warehouse import Warehouse
 from wattloom.sources.inputs import KEYS
@@ -25,8 +25,7 @@ DEMAND_HISTORY = TableSpec(
     "demand_history",
     columns("for_day date, out_bidding_zone_mrid string, for_date timestamp, load_mw double, batch_id bigint"),
     KEYS["zone_demand"],
-    ByPeriod("for_day"),
-    sorted_by=("out_bidding_zone_mrid", "for_date"),
+    ByPeriodAndCode("for_day", code="out_bidding_zone_mrid"),
 )
 
 
@@ -58,13 +57,14 @@ def store_first_publications(zone_demand: DataFrame, warehouse: Warehouse) -> Lo
 def backfill_demand(
     zone_demand: DataFrame, areas: DataFrame, warehouse: Warehouse, days: DayRange, zone_names: Sequence[str]
 ) -> Load:
-    """Bring some days of some zones in the demand history up to date; all other rows stay as they are."""
+    """Bring some days of some zones in the demand history up to date; the files of all others stay as they are."""
     zone = "out_bidding_zone_mrid"
     chosen = in_zones(days.select_instants(zone_demand, "for_date"), zone, areas, zone_names)
     current = _as_history(current_rows(chosen, DEMAND_HISTORY.key, ["load_mw", "batch_id"]))
-    codes = areas.where(F.col("name").isin(*zone_names)).select("code").toDF(zone)
+    codes = areas.where(F.col("name").isin(*zone_names)).select("code").collect()
     history = warehouse.table(DEMAND_HISTORY)
-    return history.rewrite_days(days, current, kept=lambda stored: stored.join(codes, zone, "left_anti"))
+    own = [name for name in history.partitions(days) if ByPeriodAndCode.holds(name, (row.code for row in codes))]
+    return history.rewrite_days(days, current, kept=lambda stored: stored.limit(0), within=own)
 
 
 def rebuild_net_generation(

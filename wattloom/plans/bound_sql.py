@@ -7,15 +7,18 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattloom.session import settings
+
 _TABLE_PARAMETER = re.compile(r"\bIDENTIFIER\s*\(\s*:(\w+)\s*\)", re.IGNORECASE)
+_PATHS_AS_TABLES = "spark.sql.runSQLOnFiles"
 
 
 def run_sql(spark: SparkSession, text: str, parameters: Mapping[str, object] | None = None) -> DataFrame:
     """Run SQL with named parameters such as `:threshold`.
 
     A list is bound as an array, for use as `array_contains(:zones, bidding_zone)`. A table is named as
-    `IDENTIFIER(:table)` and has to be a table or view of the catalogue; Spark alone would also accept
-    the path of any file there.
+    `IDENTIFIER(:table)` and has to be a table or view of the catalogue. Spark would also take the path of a
+    file for a table, so that is switched off while the text is analysed, however the parameter is spelled.
     """
     parameters = parameters or {}
     for name in _TABLE_PARAMETER.findall(text):
@@ -25,7 +28,8 @@ def run_sql(spark: SparkSession, text: str, parameters: Mapping[str, object] | N
         name: F.lit(list(value)) if isinstance(value, list | tuple | set) else value
         for name, value in parameters.items()
     }
-    return spark.sql(text, args=bound)
+    with settings(spark, {_PATHS_AS_TABLES: "false"}):
+        return spark.sql(text, args=bound)
 
 
 def _is_table(spark: SparkSession, name: object) -> bool:

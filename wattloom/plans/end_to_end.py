@@ -1,14 +1,17 @@
 """The whole chain in one job: landed files to keyed tables to models."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from wattloom.days import ALL_DAYS, DayRange
 from wattloom.feeds import elia
 from wattloom.feeds.entsoe import loads as entsoe
-from wattloom.operators.reshape import stack_named
-from wattloom.plans.model_build import Build, build_models
+from wattloom.feeds.entsoe import series
+from wattloom.models.belgian_feeds import DAY_AHEAD, REAL_TIME
+from wattloom.plans.model_build import Build, whole_models
+from wattloom.plans.model_refresh import lasting_models, refresh_stored_models
 from wattloom.session import side_by_side
-from wattloom.sinks.specs import TableSpec
 from wattloom.sinks.warehouse import Warehouse
 
 
@@ -20,26 +23,18 @@ def files_to_models(
     warehouse: Warehouse,
     days: DayRange = ALL_DAYS,
 ) -> Build:
-    """Load the European and Belgian files of some days, then build all models from the loaded tables."""
-    xml_loads = (entsoe.load_generation, entsoe.load_exchanges, entsoe.load_demand, entsoe.load_prices)
-    json_loads = (elia.load_realtime_history, elia.load_day_ahead_history)
-    files_of = dict.fromkeys(xml_loads, xml_files) | dict.fromkeys(json_loads, json_files)
-    side_by_side(warehouse.spark, lambda load: load(files_of[load], warehouse, days), files_of)
-    return build_models({**loaded_batches(warehouse), "areas": areas, "code_lists": code_lists}, warehouse)
-
-
-def loaded_batches(warehouse: Warehouse) -> dict[str, DataFrame]:
-    """The loaded tables in the shape of the batch tables that models read; each file counts as a batch."""
-
-    def batches(spec: TableSpec) -> DataFrame:
-        return warehouse.table(spec).read(provenance=True).withColumnRenamed("file_id", "batch_id")
-
-    exchanges = {exchange_type: batches(spec) for exchange_type, spec in entsoe.EXCHANGES.items()}
-    readings = {feed.name: batches(feed.table) for feed in (*elia.REALTIME_FEEDS, *elia.DAY_AHEAD_FEEDS)}
-    return {
-        "fuel_generation": batches(entsoe.GENERATION),
-        "zone_demand": batches(entsoe.DEMAND),
-        "day_ahead_prices": batches(entsoe.PRICES),
-        "border_exchanges": stack_named(exchanges, "exchange_type"),
-        "belgian_readings": stack_named(readings, "dataset"),
-    }
+    """Load the European and Belgian files of some days, refresh the lasting models, and report on those days."""
+    doc_kinds = entsoe.SERIES_TABLES.keys() - {series.UNIT_GENERATION}
+    loads = (
+        partial(entsoe.load_series, lambda _: days.select(xml_files), warehouse, doc_kinds),
+        partial(elia.load_realtime_history, json_files, warehouse, days),
+        partial(elia.load_day_ahead_history, json_files, warehouse, days),
+    )
+    european, real_time, day_ahead = side_by_side(warehouse.spark, lambda load: load(), loads)
+    fuel_readings = {*real_time[REAL_TIME].partitions, *day_ahead[DAY_AHEAD].partitions}
+    touched = {"fuel_generation": european[entsoe.GENERATION.name].partitions, "belgian_readings": fuel_readings}
+    refresh_stored_models(warehouse, touched, {"areas": areas, "code_lists": code_lists})
+
+    models, build = lasting_models(warehouse, days), Build(warehouse.spark)
+    side_by_side(warehouse.spark, lambda name: build.summarise(name, models[name]), whole_models())
+    return build

@@ -1,6 +1,7 @@
 """Building the models together: each after those that it reads, and each readable by name afterwards."""
 
 import logging
+from collections import Counter
 from collections.abc import Callable, Container, Iterable, Mapping, Sequence
 from concurrent.futures import Future
 from dataclasses import dataclass, field
@@ -9,6 +10,7 @@ from functools import partial
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from wattloom.days import DayRange
 from wattloom.models import belgian_balance, belgian_feeds, transmission, zones
 from wattloom.models.belgian_feeds import DAY_AHEAD, FUEL_PIVOTS, REAL_TIME
 from wattloom.operators.flows import net_imports
@@ -32,23 +34,14 @@ class Model:
         derive: Takes the DataFrames of `reads`, in that order.
         reads: Names of input tables and of other models.
         table: Where it is stored; without one it is a view.
-        shared: Whether it is a costly view with several readers, and so computed once into scratch space.
         part: Whether it is a piece of another model, and so not reported unless selected.
     """
 
     derive: Callable[..., DataFrame]
     reads: Sequence[str]
     table: TableSpec | None = None
-    shared: bool = False
     part: bool = False
 
-    def build(self, sources: Sequence[DataFrame], warehouse: Warehouse) -> DataFrame:
-        """The model's rows, as later models should read them."""
-        rows = self.derive(*sources)
-        if self.table:
-            return warehouse.table(self.table).overwrite(rows).table.read()
-        return staged(rows) if self.shared else rows
-
 
 def _sources_from_pivots(real_time: DataFrame, day_ahead: DataFrame, wind: DataFrame, solar: DataFrame) -> DataFrame:
     return belgian_feeds.generation_sources(belgian_feeds.fuel_pivot_totals(real_time, day_ahead), wind, solar)
@@ -59,26 +52,26 @@ def _pivot(dataset: str) -> Model:
     return Model(derive, ["elia_fuel_staging"], FUEL_PIVOTS[dataset], part=True)
 
 
-def _netted(*flow_types: str, **traits: bool) -> Model:
-    return Model(partial(transmission.netted_flows, flow_types=flow_types), ["border_exchanges", "areas"], **traits)
+def _netted(flow_type: str, part: bool = False) -> Model:
+    return Model(lambda history: history.where(history["flow_type"] == flow_type), ["historic_transmission"], part=part)
 
 
 MODELS = {
     "net_generation_by_fuel": Model(
         zones.net_generation, ["fuel_generation", "areas", "code_lists"], zones.NET_GENERATION
     ),
-    "elia_fuel_staging": Model(belgian_feeds.fuel_generation, ["belgian_readings", "code_lists"], shared=True),
+    "elia_fuel_staging": Model(belgian_feeds.fuel_generation, ["belgian_readings", "code_lists"]),
     "elia_renewables_staging": Model(belgian_feeds.renewables, ["belgian_readings"]),
     "elia_wind_clean": Model(belgian_feeds.wind_totals, ["belgian_readings"]),
     "elia_solar_clean": Model(belgian_feeds.solar_totals, ["belgian_readings"]),
     "elia_demand": Model(belgian_feeds.loads, ["belgian_readings"]),
     "elia_border_flows": Model(transmission.belgian_border_flows, ["belgian_readings"]),
-    "physical_flows_netted": _netted("physical_flow", shared=True),
+    "physical_flows_netted": _netted("physical_flow"),
     "rt_gen_byfuel_wide": _pivot(REAL_TIME),
     "da_gen_byfuel_wide": _pivot(DAY_AHEAD),
     "da_comex_netted": _netted("da_comex", part=True),
     "da_total_comex_netted": _netted("da_total_comex", part=True),
-    "historic_transmission": _netted(*transmission.FLOW_TYPES),
+    "historic_transmission": Model(transmission.netted_flows, ["border_exchanges", "areas"]),
     "prices_by_zone": Model(zones.prices, ["day_ahead_prices", "areas"]),
     "demand_by_zone": Model(zones.demand, ["zone_demand", "areas"]),
     "interchange_multisource": Model(transmission.reconciled_flows, ["physical_flows_netted", "elia_border_flows"]),
@@ -104,6 +97,11 @@ class Build:
     failed: dict[str, Exception] = field(default_factory=dict)
     skipped: list[str] = field(default_factory=list)
 
+    def summarise(self, name: str, rows: DataFrame) -> None:
+        """Add a model to the report."""
+        summary = rows.selectExpr("count(*)", "unix_micros(min(for_date))", "unix_micros(max(for_date))").first()
+        self.summaries.append(dict(zip(_SUMMARY, (name, *summary), strict=True)))
+
     def report(self) -> DataFrame:
         """The number of rows and the span of time of each model that was built."""
         return self.spark.createDataFrame(pa.Table.from_pylist(self.summaries, pa.schema(_SUMMARY))).selectExpr(
@@ -121,6 +119,22 @@ class Build:
         return self
 
 
+def whole_models(models: Mapping[str, Model] = MODELS) -> list[str]:
+    """The names of the models that are no mere part of another."""
+    return [name for name, model in models.items() if not model.part]
+
+
+def model_views(inputs: Mapping[str, DataFrame], warehouse: Warehouse, days: DayRange) -> dict[str, DataFrame]:
+    """All models without computing any: some days of the stored ones, and views on those and on the inputs."""
+    frames = dict(inputs)
+    for name in _in_reading_order(MODELS, MODELS, inputs):
+        if spec := MODELS[name].table:
+            frames[name] = warehouse.table(spec).read_days(days)
+        else:
+            frames[name] = MODELS[name].derive(*(frames[source] for source in MODELS[name].reads))
+    return {name: frames[name] for name in MODELS}
+
+
 def read_model_inputs(spark: SparkSession, data_dir: str, selection: Selection = None) -> dict[str, DataFrame]:
     """Read the input tables that the selected models need."""
     reads = {read for name in _in_reading_order(selection or MODELS, MODELS, SCHEMAS) for read in MODELS[name].reads}
@@ -136,10 +150,12 @@ def build_models(
 ) -> Build:
     """Build the selected models, by default all, and those that they read; each becomes a temporary view.
 
-    Independent models run side by side. A failure stops only the models that depend on it.
+    Independent models run side by side, and a view with several uses is computed once into scratch space.
+    A failure stops only the models that depend on it.
     """
-    reported = set(selection or (name for name, model in models.items() if not model.part))
+    reported = set(selection or whole_models(models))
     built: dict[str, Future] = {name: Future() for name in _in_reading_order(selection or models, models, inputs)}
+    uses = Counter([*reported, *(source for name in built for source in models[name].reads)])
     build = Build(warehouse.spark)
 
     def make(name: str) -> DataFrame | None:
@@ -148,10 +164,13 @@ def build_models(
         if any(source is None for source in sources):
             build.skipped.append(name)
             return None
-        rows = model.build(sources, warehouse)
+        rows = model.derive(*sources)
+        if model.table:
+            rows = warehouse.table(model.table).overwrite(rows).table.read()
+        elif uses[name] > 1:
+            rows = staged(rows)
         if name in reported:
-            summary = rows.selectExpr("count(*)", "unix_micros(min(for_date))", "unix_micros(max(for_date))").first()
-            build.summaries.append(dict(zip(_SUMMARY, (name, *summary), strict=True)))
+            build.summarise(name, rows)
         rows.createOrReplaceTempView(name)
         return rows
 

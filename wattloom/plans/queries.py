@@ -11,14 +11,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattloom.days import DayRange
+from wattloom.feeds import raw_zone
+from wattloom.feeds.entsoe import loads as entsoe
+from wattloom.feeds.entsoe import series
+from wattloom.feeds.entsoe.documents import named_as
 from wattloom.models.queries import hourly_prices
-from wattloom.plans import backfills, change_sets, daily, end_to_end, model_build
+from wattloom.operators.reshape import stack_named
+from wattloom.plans import backfills, change_sets, daily, end_to_end, model_build, model_refresh
 from wattloom.plans.bound_sql import run_sql
 from wattloom.session import staged
 from wattloom.sinks.database import Database, embedded_database
 from wattloom.sinks.tables import problem_counts
 from wattloom.sinks.warehouse import Warehouse
-from wattloom.sources.inputs import read_file_tables, read_input, read_inputs
+from wattloom.sources.inputs import KEYS, read_file_tables, read_input, read_inputs
 
 LAST_MERGE = datetime(2024, 10, 28, 6, tzinfo=timezone.utc)
 RUN_DAY = date(2024, 10, 31)
@@ -52,6 +57,52 @@ def files_to_models_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return end_to_end.files_to_models(*inputs, Warehouse.scratch(spark)).raise_on_failure().report()
 
 
+def models_incremental_refresh(spark: SparkSession, data_dir: str, last_merge: datetime = LAST_MERGE) -> DataFrame:
+    """Build lasting models from the batches before `last_merge`, refresh them with the rest, and measure both."""
+    warehouse, inputs = Warehouse.scratch(spark, "day"), model_build.read_model_inputs(spark, data_dir)
+    halves = {name: _split_deliveries(inputs[name], last_merge) for name in model_refresh.BATCH_INPUTS}
+
+    def measures_after(deliveries: dict[str, DataFrame]) -> DataFrame:
+        model_refresh.refresh_from_batches(deliveries, warehouse)
+        model_refresh.open_lasting_models(warehouse)
+        return staged(model_refresh.daily_measures({name: spark.table(name) for name in model_build.whole_models()}))
+
+    before = measures_after(inputs | {name: earlier for name, (earlier, _) in halves.items()})
+    after = measures_after({name: later for name, (_, later) in halves.items()})
+    return stack_named({"before": before, "after": after}, "stage")
+
+
+def raw_zone_to_tables_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the market documents in the raw zone, load the time series from there, and give their keys and values."""
+    warehouse = Warehouse.scratch(spark)
+    raw_zone.land_files({"xml": read_input(spark, data_dir, "market_xml_files")}, warehouse)
+    stored = {name: load.table.read(provenance=True) for name, load in entsoe.load_from_raw_zone(warehouse).items()}
+    exchanges = stack_named({kind: stored[spec.name] for kind, spec in entsoe.EXCHANGES.items()}, "exchange_type")
+
+    def keyed(rows: DataFrame, like: str, value: str) -> DataFrame:
+        key = (*KEYS[like], "STRING(NULL)", "STRING(NULL)")[:4]
+        return rows.selectExpr(*key, value, "file_id").toDF("for_date", "key_1", "key_2", "key_3", "value", "file_id")
+
+    loads = {
+        "entsoe_generation_load": keyed(stored[entsoe.GENERATION.name], "fuel_generation", "generation_mw"),
+        "entsoe_demand_load": keyed(stored[entsoe.DEMAND.name], "zone_demand", "load_mw"),
+        "entsoe_prices_load": keyed(stored[entsoe.PRICES.name], "day_ahead_prices", "price"),
+        "entsoe_unit_generation_load": keyed(stored[entsoe.UNIT_GENERATION.name], "unit_generation", "value"),
+        "entsoe_exchanges_load": keyed(exchanges, "border_exchanges", "value"),
+    }
+    return stack_named(loads, "load_name")
+
+
+def generation_daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store generation by day from all documents but the last day's, then upsert that day as a daily run does."""
+    table = Warehouse.scratch(spark, "day").table(entsoe.GENERATION)
+    files = read_input(spark, data_dir, "market_xml_files").where(named_as([series.GENERATION]))
+    is_last_day = F.col("for_day").eqNullSafe(files.agg(F.max("for_day")).first()[0])
+    for delivery in (files.where(~is_last_day), files.where(is_last_day)):
+        table.upsert(series.read_points(delivery, series.GENERATION))
+    return table.read()
+
+
 def french_load_problems(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the six French loads on all files, and count what each has set aside and why."""
     files = read_inputs(spark, data_dir, "market_json_files", "market_flat_files")

@@ -33,12 +33,25 @@ _SETTINGS = {
 }
 
 
-def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
+def build_session(master: str | None = None, overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session tuned for these jobs. No result depends on its settings, the time zone included."""
-    builder = SparkSession.builder.appName("wattloom").config(map={**_SETTINGS, **(settings or {})})
+    builder = SparkSession.builder.appName("wattloom").config(map={**_SETTINGS, **(overrides or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str | int]) -> Iterator[None]:
+    """Change some of the session's settings until the block ends."""
+    earlier = {name: spark.conf.get(name) for name in values}
+    try:
+        for name, value in values.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in earlier.items():
+            spark.conf.set(name, value)
+
+
 def runs_in_one_process(spark: SparkSession) -> bool:
     """Tell whether tasks run in the session's own process rather than on a cluster."""
     return spark.sparkContext.master.partition("[")[0] == "local"

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from wattloom.operators.dedupe import has_key, keep_first
@@ -28,42 +28,49 @@ class Dialect:
     """What differs between databases.
 
     Attributes:
-        text: The type of text columns, compared exactly.
+        text: The type of text of any length.
+        key_text: The type of text in a key, compared exactly. Databases index only short texts.
+        key_length: The most characters that `key_text` holds.
+        serial: The definition of a column that numbers the rows as they come.
         instant: The type of instants; None stores microseconds, for want of a type that ignores local time.
         quote: The character around identifiers.
         pads_text: Whether trailing spaces are ignored in comparisons, so that keys need their length too.
-        nullable_text: The type in which to stage text that may be null, if Spark cannot send that as `text`.
     """
 
     text: str
+    key_text: str
+    key_length: int
+    serial: str
     instant: str | None
     quote: str = '"'
     pads_text: bool = False
-    nullable_text: str | None = None
 
     def names(self, *names: str) -> str:
         """A list of quoted identifiers."""
         return ", ".join(self.quote + name.replace(self.quote, self.quote * 2) + self.quote for name in names)
 
-    def columns(self, rows: DataFrame, key: Sequence[str], nullable_text: str | None = None) -> str:
+    def columns(self, rows: DataFrame, key: Sequence[str]) -> str:
         """The column definitions of a table for these rows."""
-        key_types = {**_COMMON_TYPES, "string": self.text, "timestamp": self.instant}
-        other_types = {**key_types, "string": nullable_text or self.text}
+        key_types = {**_COMMON_TYPES, "string": self.key_text, "timestamp": self.instant}
+        other_types = {**key_types, "string": self.text}
         return ", ".join(
             f"{self.names(name)} {key_types[kind] + ' NOT NULL' if name in key else other_types[kind]}"
             for name, kind in rows.dtypes
         )
 
-    def unstaged(self, name: str, kind: str) -> str:
-        """A column of a staging table in the type that the target has."""
-        convert = kind == "string" and self.nullable_text
-        return f"CAST({self.names(name)} AS {self.text})" if convert else self.names(name)
+    def checked_key(self, name: str) -> Column:
+        """A text column of the key that fails the load, rather than being cut, where it is too long."""
+        complaint = F.raise_error(f"the key column {name} holds a text of over {self.key_length} characters")
+        return F.when(F.length(name) > self.key_length, complaint).otherwise(F.col(name))
 
 
+_IDENTITY = "BIGINT GENERATED ALWAYS AS IDENTITY"
 DIALECTS = {
-    "derby": Dialect("VARCHAR(32672)", None, pads_text=True, nullable_text="CLOB"),
-    "mysql": Dialect("VARCHAR(255) COLLATE utf8mb4_0900_bin", "TIMESTAMP(6)", quote="`"),
-    "postgresql": Dialect("TEXT", "TIMESTAMP WITH TIME ZONE"),
+    "derby": Dialect("CLOB", "VARCHAR(4000)", 2000, _IDENTITY, None, pads_text=True),
+    "mysql": Dialect(
+        "LONGTEXT", "VARCHAR(255) COLLATE utf8mb4_0900_bin", 255, "BIGINT AUTO_INCREMENT UNIQUE", "TIMESTAMP(6)", "`"
+    ),
+    "postgresql": Dialect("TEXT", "TEXT", 2000, _IDENTITY, "TIMESTAMP WITH TIME ZONE"),
 }
 
 
@@ -128,22 +135,24 @@ class Database:
             self._transaction(f"CREATE TABLE {target} ({sql.columns(rows, key)}, PRIMARY KEY ({sql.names(*key)}))")
 
         same_key = " AND ".join(f"sent.{name} = {target}.{name}" for name in map(sql.names, key))
-        values = ", ".join(sql.unstaged(name, kind) for name, kind in rows.dtypes)
+        same_row = " AND ".join(f"sent.{name} = again.{name}" for name in map(sql.names, key))
+        names = sql.names(*rows.columns)
         with self._staged(rows, key) as staging:
             replaced = "" if replace_all else f"WHERE EXISTS (SELECT 1 FROM {staging} sent WHERE {same_key})"
+            # A task that is repeated after it has committed leaves its rows in the staging table twice.
+            copies = f"SELECT 1 FROM {staging} again WHERE {same_row} AND again.arrival > sent.arrival"
             self._transaction(
                 f"DELETE FROM {target} {replaced}",
-                # A task that is repeated after it has committed leaves its rows in the staging table twice.
-                f"INSERT INTO {target} ({sql.names(*rows.columns)}) SELECT DISTINCT {values} FROM {staging}",
+                f"INSERT INTO {target} ({names}) SELECT {names} FROM {staging} sent WHERE NOT EXISTS ({copies})",
             )
 
     def _as_stored(self, spec: TableSpec, batch: DataFrame) -> tuple[DataFrame, list[str]]:
         """One row per key in the form that this database stores, and the columns of its primary key."""
         winners = keep_first(batch.where(has_key(spec.key)), spec.key, spec.precedence).select(*spec.columns)
-        padded = [name for name in spec.key if self._dialect.pads_text and spec.columns[name] == "string"]
-        lengths = {f"{name}_length": F.length(name) for name in padded}
+        texts = {name: self._dialect.checked_key(name) for name in spec.key if spec.columns[name] == "string"}
+        lengths = {f"{name}_length": F.length(name) for name in texts if self._dialect.pads_text}
         micros = {name: F.unix_micros(name) for name in self._stored_as_micros(spec)}
-        return winners.withColumns(lengths | micros), [*spec.key, *lengths]
+        return winners.withColumns(texts | lengths | micros), [*spec.key, *lengths]
 
     def _stored_as_micros(self, spec: TableSpec) -> list[str]:
         return [name for name, kind in spec.columns.items() if kind == "timestamp" and not self._dialect.instant]
@@ -152,7 +161,7 @@ class Database:
     def _staged(self, rows: DataFrame, key: Sequence[str]) -> Iterator[str]:
         """Copy rows to a new table, which is dropped afterwards whatever happens."""
         sql, table = self._dialect, f"staging_{uuid.uuid4().hex}"
-        self._transaction(f"CREATE TABLE {table} ({sql.columns(rows, key, sql.nullable_text)})")
+        self._transaction(f"CREATE TABLE {table} ({sql.columns(rows, key)}, arrival {sql.serial})")
         try:
             rows.write.option("numPartitions", self._connections).jdbc(self.url, table, "append", self._properties)
             self._transaction(f"CREATE INDEX {table}_key ON {table} ({sql.names(*key)})")

@@ -1,30 +1,37 @@
 """Plain files with names of our choosing, which Spark's writers cannot give. Tasks write them through Arrow."""
 
+import hashlib
 import posixpath
 import uuid
+import zipfile
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import reduce
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattloom.sources.files import spread
+from wattloom.sources.files import as_dealt_out, spread
 
 LOCATION = "location"
 
-# File systems allow 255 bytes in a name, and a SHA-256 in hexadecimal takes 64.
-_LONGEST_PLAIN_NAME = 180
+# File systems allow 255 bytes in a name. A longer one is stored under its first characters and its SHA-256.
+_LONGEST_NAME_BYTES = 250
+_KEPT_CHARACTERS = 45
+_ESCAPES = {"%": "%25", "/": "%2F", "\0": "%00"}
+_COPY_BYTES = 2**20
 
 
 def safe_name(text: Column | str) -> Column:
-    """Text as one path component that cannot leave its folder. Different texts give different names."""
-    escaped = F.replace(F.url_encode(text), F.lit("*"), F.lit("%2A"))
-    shortened = F.concat(F.substring(escaped, 1, _LONGEST_PLAIN_NAME), F.sha2(escaped, 256))
+    """Text as one path component that cannot leave its folder. Ordinary names stay, and no two become equal."""
+    escaped = reduce(lambda name, escape: F.replace(name, *map(F.lit, escape)), _ESCAPES.items(), text)
+    shortened = F.concat(F.substring(escaped, 1, _KEPT_CHARACTERS), F.sha2(escaped, 256))
     return (
         F.when(escaped.isin("", ".", ".."), F.concat(F.lit("%"), escaped))
-        .when(F.length(escaped) > _LONGEST_PLAIN_NAME, shortened)
+        .when(F.octet_length(escaped) > _LONGEST_NAME_BYTES, shortened)
         .otherwise(escaped)
     )
 
@@ -47,14 +54,42 @@ class FileStore:
 
     def read(self, files: DataFrame) -> DataFrame:
         """Add the `content` of each row's file."""
-        return spread(files).mapInArrow(self._read_batches, f"{files.schema.toDDL()}, content BINARY")
+        return as_dealt_out(spread(files).mapInArrow(self._read_batches, f"{files.schema.toDDL()}, content BINARY"))
+
+    def extract(self, members: DataFrame, archives: DataFrame) -> DataFrame:
+        """Like `write`, for the members at place `row_no` of the zip archives with their `file_id`.
+
+        Archives travel packed, and each member is streamed to its file.
+        """
+        wanted = members.groupBy("file_id").agg(F.collect_list(F.struct("*")).alias("members"))
+        packed = spread(archives.select("file_id", "content").join(wanted, "file_id"))
+        return packed.mapInArrow(self._extract_batches, f"{members.schema.toDDL()}, size_bytes BIGINT, sha256 STRING")
+
+    def _extract_batches(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, root = self._connect()
+
+        def copy(archive: zipfile.ZipFile, member: dict) -> tuple[int, str]:
+            entry, digest = archive.infolist()[member["row_no"]], hashlib.sha256()
+            with archive.open(entry) as source, _whole_file(system, _inside(root, member[LOCATION])) as target:
+                while chunk := source.read(_COPY_BYTES):
+                    digest.update(chunk)
+                    target.write(chunk)
+                return target.tell(), digest.hexdigest()
+
+        for batch in batches:
+            for content, members in zip(batch["content"], batch["members"], strict=True):
+                with zipfile.ZipFile(pa.BufferReader(content.as_buffer())) as archive:
+                    sizes, digests = zip(*(copy(archive, member) for member in members.as_py()), strict=True)
+                rows = pa.RecordBatch.from_struct_array(members.values)
+                yield rows.append_column("size_bytes", pa.array(sizes)).append_column("sha256", pa.array(digests))
 
     def _write_batches(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = self._connect()
         for batch in batches:
             for location, content in zip(batch.column(LOCATION).to_pylist(), batch.column("content"), strict=True):
                 if content.is_valid:
-                    _write_whole(system, _inside(root, location), content.as_buffer())
+                    with _whole_file(system, _inside(root, location)) as target:
+                        target.write(content.as_buffer())
             yield batch.drop_columns("content")
 
     def _read_batches(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -76,10 +111,11 @@ def _inside(root: str, location: str) -> str:
     return f"{root}/{location}"
 
 
-def _write_whole(system: fs.FileSystem, path: str, content: pa.Buffer) -> None:
+@contextmanager
+def _whole_file(system: fs.FileSystem, path: str) -> Iterator[pa.NativeFile]:
     folder = posixpath.dirname(path)
     draft = f"{folder}/.{uuid.uuid4().hex}.draft"
     system.create_dir(folder)
     with system.open_output_stream(draft, compression=None) as stream:
-        stream.write(content)
+        yield stream
     system.move(draft, path)

@@ -9,6 +9,7 @@ partition. Readers see all of a load or none of it, and nothing has to be delete
 """
 
 import json
+from bisect import bisect
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 
@@ -39,17 +40,20 @@ class Snapshot:
 
     @classmethod
     def latest(cls, table: Folder) -> "Snapshot":
-        """The current state of the table in a folder."""
-        published = table.find_last("snapshots/*.json")
-        if not published:
+        """The current state of the table in a folder. Numbers have no gaps, so a search replaces a listing."""
+        beyond = 1
+        while table.has(_file_name(beyond)):
+            beyond *= 2
+        number = bisect(range(beyond), False, beyond // 2 + 1, key=lambda each: not table.has(_file_name(each))) - 1
+        if not number:
             return cls()
-        state = json.loads(table.read_text(published))
+        state = json.loads(table.read_text(_file_name(number)))
         return cls(**{**state, "schema": StructType.fromJson(state["schema"])})
 
     def publish(self, table: Folder) -> None:
         """Make this the current state; fail if another load has taken its number in the meantime."""
         state = {**vars(self), "schema": self.schema.jsonValue()}
-        table.publish_text(f"snapshots/{self.number:010d}.json", json.dumps(state))
+        table.publish_text(_file_name(self.number), json.dumps(state))
 
     def schema_with(self, new: StructType) -> StructType:
         """The stored columns and those that are new; older files read null for the new ones."""
@@ -69,3 +73,7 @@ def locations(loads: Mapping[str, str], partitions: Iterable[str] | None = None)
     """The folders of all partitions in `loads`, or of those among `partitions`."""
     names = loads.keys() if partitions is None else loads.keys() & partitions
     return [location(loads[name], name) for name in sorted(names)]
+
+
+def _file_name(number: int) -> str:
+    return f"snapshots/{number:010d}.json"

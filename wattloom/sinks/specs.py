@@ -1,8 +1,9 @@
 """Declarations of stored tables: columns, key, partitioning and who wins a key."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import date
+from hashlib import sha1
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,7 +35,23 @@ class ByPeriod:
     def overlaps(self, name: str, days: DayRange) -> bool:
         """Tell whether the named partition holds any of the days."""
         first = (days.first or date.min).replace(**_START_OF[self.grain])
-        return first.isoformat() <= name <= (days.last or date.max).isoformat()
+        return first.isoformat() <= name.partition("_")[0] <= (days.last or date.max).isoformat()
+
+
+@dataclass(frozen=True, kw_only=True)
+class ByPeriodAndCode(ByPeriod):
+    """One partition per period and value of the text column `code`, which its name holds as a digest."""
+
+    code: str
+
+    def name(self, rows: DataFrame) -> Column:
+        """The partition of each row."""
+        return F.concat(super().name(rows).cast("string"), F.lit("_"), F.sha1(self.code))
+
+    @staticmethod
+    def holds(name: str, codes: Iterable[str]) -> bool:
+        """Tell whether the named partition is for one of the codes."""
+        return any(name.endswith(sha1(code.encode()).hexdigest()) for code in codes)
 
 
 @dataclass(frozen=True)

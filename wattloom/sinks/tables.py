@@ -1,16 +1,17 @@
 """Parquet tables with upsert, insert-if-absent, partition replacement and full refresh.
 
-A load computes its batch once. Usable rows go to their partitions and problems to a folder of rejects
-in the same write; then only the partitions that held rows already are merged. The load takes effect
-when its snapshot is published. A table takes one writer at a time.
+A load computes its batch once and writes once: the touched partitions, merged with what they held, and a
+folder of rejects for the problems. It takes effect when its snapshot is published. A table takes one
+writer at a time.
 """
 
 import logging
 import uuid
 from collections.abc import Callable, Iterable
+from contextlib import ExitStack
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -78,6 +79,8 @@ class Table:
 
     def read_days(self, days: DayRange, provenance: bool = False) -> DataFrame:
         """The rows of some days, without opening the partitions of other days."""
+        if days == ALL_DAYS:
+            return self.read(provenance=provenance)
         rows = self.read(self.partitions(days), provenance=True)
         chosen = rows.where(days.covers(self.spec.periods.day(rows)))
         return chosen if provenance else chosen.drop(*self._published().hidden)
@@ -108,14 +111,25 @@ class Table:
 
         Precedence is stored with the rows, so neither the order of loads nor repeating one matters.
         """
-        place = [PARTITION, *self.spec.key]
+        return self.upsert_winners(keep_winners(batch, self.spec.key, self.spec.precedence))
 
-        def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
-            # No key has over two rows here, so one range shuffle can both pick the winners and lay out the files.
-            in_order = self._with_partition(stored.union(new)).repartitionByRange(*place)
-            return keep_first(in_order, place, self.spec.precedence)
+    def upsert_winners(self, winners: DataFrame) -> Load:
+        """`upsert` for a batch that has one usable row per key already."""
+        return self._commit(self._as_declared(), winners, lambda stored, new: self.pick(stored.union(new)))
+
+    def merge_versions(self, versions: DataFrame, combine: Combine) -> Load:
+        """Give every touched partition `combine(stored, new)`, for a batch with a few rows per key."""
+        return self._commit(self._as_declared(), versions, combine, always_combine=True)
+
+    def pick(self, rows: DataFrame, order: str | None = None, **shared: str) -> DataFrame:
+        """Keep the first of each key's few rows, in one range shuffle that also lays out the files.
 
-        return self.merge(batch, combine)
+        `shared` gives columns that are set by an SQL aggregate over all rows of the key.
+        """
+        place = [PARTITION, *self.spec.key]
+        over_key = {name: F.expr(value).over(Window.partitionBy(*place)) for name, value in shared.items()}
+        in_order = self._with_partition(rows).repartitionByRange(*place).withColumns(over_key)
+        return keep_first(in_order, place, order or self.spec.precedence)
 
     def insert_absent(self, batch: DataFrame) -> Load:
         """Add the keys that the table lacks; a stored row never changes."""
@@ -130,37 +144,53 @@ class Table:
         """Replace the partitions that the batch has rows for, and those in `emptied` even if it has none."""
         return self._commit(self._as_declared(), batch, also_touched=emptied)
 
-    def rewrite_days(self, days: DayRange, batch: DataFrame, kept: Callable[[DataFrame], DataFrame]) -> Load:
-        """Let the rows of `days` be the batch together with `kept(their stored rows)`; other days stay."""
+    def rewrite_days(
+        self, days: DayRange, batch: DataFrame, kept: Callable[[DataFrame], DataFrame], within: list[str] | None = None
+    ) -> Load:
+        """Let the rows of `days` be the batch together with `kept(their stored rows)`; other days stay.
+
+        With `within`, only those partitions and the batch's own are touched.
+        """
 
         def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
             in_range = days.covers(self.spec.periods.day(stored))
             return stack([stored.where(~in_range), kept(stored.where(in_range)), new])
 
-        return self._commit(self._as_declared(), batch, combine, also_touched=self.partitions(days))
+        return self._commit(self._as_declared(), batch, combine, self.partitions(days) if within is None else within)
 
     def overwrite(self, batch: DataFrame) -> Load:
         """Replace the whole table, its columns included."""
         return self._commit(Snapshot(Snapshot.latest(self.folder).number), batch)
 
     def _commit(
-        self, base: Snapshot, batch: DataFrame, combine: Combine | None = None, also_touched: Iterable[str] = ()
+        self,
+        base: Snapshot,
+        batch: DataFrame,
+        combine: Combine | None = None,
+        also_touched: Iterable[str] = (),
+        always_combine: bool = False,
     ) -> Load:
         """Write the batch, and publish it in place of the touched partitions or combined with them."""
         batch, hidden = self._conform(batch)
-        schema = base.schema_with(batch.drop(PROBLEM).schema)
-        load, written = self._write(batch)
-
-        contested = {*written, *also_touched} & base.loads.keys()
-        loads = _without(base.loads, contested) | written
-        if combine and contested:
-            stored, new = (self._scan(locations(side, contested), schema) for side in (base.loads, written))
-            _, merged = self._write(combine(stored, new))
-            loads = _without(loads, contested) | merged
-
-        hidden = sorted({*base.hidden, *hidden})
+        schema, touched, own = base.schema_with(batch.drop(PROBLEM).schema), set(also_touched), None
+        with ExitStack() as cleanup:
+            if combine and (base.loads or always_combine):
+                cleanup.callback(batch.persist().unpersist)
+                own = {name for (name,) in self._with_partition(batch).select(PARTITION).distinct().collect()}
+                if always_combine or not base.loads.keys().isdisjoint(touched | own):
+                    stored = self._scan(locations(base.loads, touched | own), schema)
+                    batch = self._combined(stored, batch, combine, has_problems=_REJECTED in own)
+            load, written = self._write(batch)
+
+        own = set(written) if own is None else own - {_REJECTED}
+        loads, hidden = _without(base.loads, touched | own) | written, sorted({*base.hidden, *hidden})
         Snapshot(base.number + 1, schema, hidden, self._partitioning, loads).publish(self.folder)
-        return Load(self, load, sorted(written))
+        return Load(self, load, sorted(own))
+
+    def _combined(self, stored: DataFrame, batch: DataFrame, combine: Combine, has_problems: bool) -> DataFrame:
+        new = stack([stored.limit(0), batch.where(F.isnull(PROBLEM)) if has_problems else batch])
+        merged = self._arranged(combine(stored, new.select(*map(quoted, stored.columns))))
+        return stack([merged, self._with_partition(batch.where(F.isnotnull(PROBLEM)))]) if has_problems else merged
 
     def _conform(self, batch: DataFrame) -> tuple[DataFrame, list[str]]:
         """Check a batch against the declared columns; return it in their order, and its further columns."""
@@ -178,19 +208,18 @@ class Table:
         name = partitioning.name(rows).cast("string") if partitioning else F.lit(_WHOLE_TABLE)
         return rows.withColumn(PARTITION, F.nvl2(PROBLEM, F.lit(_REJECTED), name) if PROBLEM in rows.columns else name)
 
-    def _write(self, rows: DataFrame) -> tuple[str, dict[str, str]]:
-        """Write rows to a new folder; return its name, and that name by partition written.
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        """Rows with their partition, dealt out for writing; those that carry it have been arranged already."""
+        if PARTITION in rows.columns:
+            return rows
+        rows = self._with_partition(rows)
+        # Rebalancing gathers each partition into files of a good size, and splits a large one over many tasks.
+        return rows.hint("rebalance", PARTITION) if self.spec.partitioning and not self.spec.arrives_grouped else rows
 
-        Rows that carry their partition have been arranged for writing already.
-        """
-        if PARTITION not in rows.columns:
-            rows = self._with_partition(rows)
-            if self.spec.partitioning and not self.spec.arrives_grouped:
-                # Gathers each partition into files of a good size, and splits a large one over many tasks.
-                rows = rows.hint("rebalance", PARTITION)
-        ordered = rows.sortWithinPartitions(PARTITION, *map(quoted, self.spec.sorted_by or self.spec.key))
-
-        load = uuid.uuid4().hex
+    def _write(self, rows: DataFrame) -> tuple[str, dict[str, str]]:
+        """Write rows to a new folder; return its name, and that name by partition written."""
+        load, order = uuid.uuid4().hex, map(quoted, self.spec.sorted_by or self.spec.key)
+        ordered = self._arranged(rows).sortWithinPartitions(PARTITION, *order)
         ordered.write.partitionBy(PARTITION).parquet(f"{self.folder.uri}/data/{load}")
         written = {path.partition("=")[2]: load for path in self.folder.find(location(load, "*"))}
         if written.pop(_REJECTED, None):

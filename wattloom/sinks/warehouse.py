@@ -23,12 +23,12 @@ class Warehouse:
         self.grain = grain
 
     @classmethod
-    def scratch(cls, spark: SparkSession) -> "Warehouse":
+    def scratch(cls, spark: SparkSession, grain: str = "month") -> "Warehouse":
         """An empty warehouse in the cluster's checkpoint folder, which lasts as long as the application.
 
-        It gets no daily loads, so it is partitioned by month.
+        Most get no daily loads, so by default it is partitioned by month.
         """
-        return cls(spark, scratch_folder(spark).uri, grain="month")
+        return cls(spark, scratch_folder(spark).uri, grain)
 
     def table(self, spec: TableSpec) -> Table:
         """The table with this declaration; its first load creates it."""

@@ -4,7 +4,7 @@ import io
 import lzma
 import zipfile
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -15,37 +15,54 @@ from wattloom.sources.files import spread
 _MEMBER_COLUMNS = f"row_no BIGINT, {PROBLEM} STRING, member_name STRING, content BINARY"
 _MEMBER_TYPES = {"row_no": pa.int64(), PROBLEM: pa.string(), "member_name": pa.string(), "content": pa.binary()}
 _DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, OSError, RuntimeError, ValueError, OverflowError)
+_CHECK_BYTES = 2**20
 
+_Member = tuple[int, str | None, str | None, bytes | None]
 
-def unpack(archives: DataFrame, first_only: bool = False) -> DataFrame:
-    """One record per member that is not a directory, with its `member_name` and unpacked `content`.
 
-    `row_no` is the member's place in stored order. A damaged archive is malformed as a whole. A task
-    holds one unpacked archive at a time.
+def list_members(archives: DataFrame) -> DataFrame:
+    """One record per member that is not a directory, with its `member_name`; `row_no` is its place in stored order.
+
+    Members are checked as a stream and not kept. A damaged archive is malformed as a whole.
     """
+    return _records(archives, _checked_names).drop("content")
+
+
+def first_members(archives: DataFrame) -> DataFrame:
+    """Like `list_members` for each archive's first member alone, with its unpacked `content`."""
+    return _records(archives, _first_member)
+
+
+def _checked_names(archive: zipfile.ZipFile) -> Iterator[_Member]:
+    for place, entry in enumerate(archive.infolist()):
+        if not entry.is_dir():
+            with archive.open(entry) as member:
+                while member.read(_CHECK_BYTES):
+                    pass
+            yield place, None, entry.filename, None
+
+
+def _first_member(archive: zipfile.ZipFile) -> Iterator[_Member]:
+    return ((0, None, entry.filename, archive.read(entry)) for entry in archive.infolist()[:1] if not entry.is_dir())
+
+
+def _records(archives: DataFrame, read: Callable[[zipfile.ZipFile], Iterator[_Member]]) -> DataFrame:
     kept = archives.drop("content")
     names = [*kept.columns, *_MEMBER_TYPES]
 
-    def unpack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def members_of(content: bytes | None) -> list[_Member]:
+        try:
+            with zipfile.ZipFile(io.BytesIO(content or b"")) as archive:
+                return list(read(archive)) or [(0, NO_RECORDS, None, None)]
+        except _DAMAGE:
+            return [(0, MALFORMED, None, None)]
+
+    def read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             descriptions = batch.drop_columns("content")
             for index, content in enumerate(batch.column("content")):
-                members = _members(content.as_py(), first_only)
+                members = members_of(content.as_py())
                 added = map(pa.array, zip(*members, strict=True), _MEMBER_TYPES.values())
                 yield pa.record_batch([*descriptions.take([index] * len(members)).columns, *added], names=names)
 
-    return spread(archives).mapInArrow(unpack_batches, f"{kept.schema.toDDL()}, {_MEMBER_COLUMNS}")
-
-
-def _members(content: bytes | None, first_only: bool) -> list[tuple[int, str | None, str | None, bytes | None]]:
-    try:
-        with zipfile.ZipFile(io.BytesIO(content or b"")) as archive:
-            entries = archive.infolist()[:1] if first_only else archive.infolist()
-            members = [
-                (place, None, entry.filename, archive.read(entry))
-                for place, entry in enumerate(entries)
-                if not entry.is_dir()
-            ]
-    except _DAMAGE:
-        return [(0, MALFORMED, None, None)]
-    return members or [(0, NO_RECORDS, None, None)]
+    return spread(archives).mapInArrow(read_batches, f"{kept.schema.toDDL()}, {_MEMBER_COLUMNS}")

@@ -2,14 +2,17 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattloom.days import ALL_DAYS, DayRange
 from wattloom.folders import Folder
 from wattloom.functions.parsing import to_day
 
+TASKS_SETTING = "spark.wattloom.parsing.tasks"
+
 _PATH_HASH_BITS = 30
+_DEALT_OUT = {"dealt_out": True}
 
 Regions = Sequence[str] | None
 
@@ -30,38 +33,63 @@ def newest_files(files: DataFrame, key: Sequence[str]) -> DataFrame:
     return files.join(winners.select("file_id"), "file_id", "left_semi")
 
 
-def spread(files: DataFrame, identity: Sequence[str] = ("file_id",)) -> DataFrame:
-    """Deal files out to all cores if their table is stored in fewer pieces than there are cores.
+def spread(files: DataFrame) -> DataFrame:
+    """Deal files out evenly before parsing, which costs far more than moving them.
 
-    Documents compress so well that one small Parquet file can hold minutes of parsing; so can one
-    piece of a stream. A table of many pieces is parsed where it is read, without a shuffle.
+    Setting `spark.wattloom.parsing.tasks` to 0 has them parsed where they are read instead. That suits a table
+    of many pieces in which the chosen files are spread evenly already.
     """
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    # Counted on the JVM's side: a large table has too many paths to copy.
-    pieces = len(files._jdf.inputFiles())
-    return files.repartition(cores, *identity) if pieces < cores else files
+    is_dealt_out = any(field.metadata == _DEALT_OUT for field in files.schema)
+    stays_in_place = files.sparkSession.conf.get(TASKS_SETTING, None) == "0"
+    return files if is_dealt_out or stays_in_place else deal_out(files, "content")
+
+
+def deal_out(rows: DataFrame, payload: str) -> DataFrame:
+    """Shuffle rows by all columns but their payload, to as many tasks as the setting says or else to one per core."""
+    spark = rows.sparkSession
+    tasks = int(spark.conf.get(TASKS_SETTING, "0")) or spark.sparkContext.defaultParallelism
+    return rows.repartition(tasks, *rows.drop(payload).columns)
+
+
+def as_dealt_out(files: DataFrame) -> DataFrame:
+    """Note that files were spread before their content was read, so that `spread` leaves them where they are."""
+    return files.withMetadata("content", _DEALT_OUT)
 
 
 def read_download_folder(spark: SparkSession, root: str) -> DataFrame:
     """Read loose files laid out as `<root>/<dataset>/<yyyyMMdd>[/<region>]/<name>` like a file table.
 
     `file_id` is made of the second of modification and a hash of the path, so it is the same on every
-    read and greater for later downloads. Files that lie elsewhere under the root are left out.
+    read and greater for later downloads. `misplaced_downloads` lists the files that are left out.
     """
-    root = Folder(spark, root).uri
-    found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
-    # Filters on columns that stem from the metadata skip files without opening them; those on `path` do not.
-    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-    relative = F.substr(path, F.lit(len(root) + 2))
+    found, relative = _loose_files(spark, root)
     parts = F.split(relative, "/")
     tie_breaker = F.pmod(F.xxhash64(relative), F.lit(2**_PATH_HASH_BITS))
-    files = found.where(F.size(parts).between(3, 4)).select(
+    return found.where(_folder_day(relative).isNotNull()).select(
         (F.shiftleft(F.unix_seconds("modificationTime"), _PATH_HASH_BITS) + tie_breaker).alias("file_id"),
         F.get(parts, 0).alias("dataset"),
-        to_day(F.get(parts, 1), "yyyyMMdd").alias("for_day"),
+        _folder_day(relative).alias("for_day"),
         F.when(F.size(parts) == 4, F.get(parts, 2)).alias("region"),
         F.element_at(parts, -1).alias("file_name"),
         F.col("modificationTime").alias("landed_at"),
         "content",
     )
-    return files.where("for_day IS NOT NULL")
+
+
+def misplaced_downloads(spark: SparkSession, root: str) -> DataFrame:
+    """The `path` of each file under the root that lies at another depth, or in a folder that names no day."""
+    found, relative = _loose_files(spark, root)
+    return found.where(_folder_day(relative).isNull()).select(relative.alias("path"))
+
+
+def _loose_files(spark: SparkSession, root: str) -> tuple[DataFrame, Column]:
+    root = Folder(spark, root).uri
+    found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
+    # Filters on columns that stem from the metadata skip files without opening them; those on `path` do not.
+    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    return found, F.substr(path, F.lit(len(root) + 2))
+
+
+def _folder_day(relative_path: Column) -> Column:
+    parts = F.split(relative_path, "/")
+    return F.when(F.size(parts).between(3, 4), to_day(F.get(parts, 1), "yyyyMMdd"))

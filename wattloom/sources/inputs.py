@@ -20,6 +20,7 @@ SCHEMAS = {
     "market_xml_files": f"{_FILE}, content STRING",
     "market_json_files": f"{_FILE}, content STRING",
     "market_flat_files": f"{_FILE}, content BINARY",
+    "intraday_bid_files": f"{_FILE}, content BINARY",
     "fuel_generation": f"""{_BATCH}, for_date TIMESTAMP, generation_mw DOUBLE, bidding_zone STRING, unit STRING,
         psr_type STRING, doc_type STRING, flow_type STRING""",
     "zone_demand": f"""{_BATCH}, for_date TIMESTAMP, load_mw DOUBLE, mrid STRING, business_type STRING,

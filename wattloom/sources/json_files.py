@@ -1,28 +1,45 @@
 """JSON files as records.
 
 Schemas declare every leaf as text and `read_fields` types it afterwards, so that one unreadable
-field becomes null instead of costing its whole file.
+field becomes null instead of costing its whole file. Spark gives an object or array in such a leaf as its
+JSON text, so strings that could be mistaken for one are marked before parsing; `leaf_text` undoes that.
 """
 
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 from wattloom.functions.parsing import Reader, to_day, to_flag, to_instant, to_int, to_long, to_number
 from wattloom.functions.text import quoted
-from wattloom.operators.records import MALFORMED, PROVENANCE, as_records, flag, unnest, with_parsed
+from wattloom.operators.records import MALFORMED, PROVENANCE, as_records, flag, once, unnest, with_parsed
 from wattloom.sources.files import spread
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "misfit"}
 
+# No JSON text starts with this mark. A quote that is followed by a bracket can only open a string.
+_MARK = "{{"
+_BRACKETED_STRING = r'"(?=[{\[]|\\u00[57][bB])(?<!\\")'
+_STRING_REST = r'((?:[^"\\]++|\\.)*+")'
+
+
+def leaf_text(leaf: Column) -> Column:
+    """A leaf's string as it is, or the JSON text of any other value."""
+    return F.when(leaf.startswith(_MARK), F.substr(leaf, F.lit(len(_MARK) + 1))).otherwise(leaf)
+
+
+def scalar_text(leaf: Column) -> Column:
+    """Like `leaf_text`, but an object or an array is unreadable, and so null."""
+    return F.when(leaf.startswith(_MARK) | ~(leaf.startswith("{") | leaf.startswith("[")), leaf_text(leaf))
+
 
 def _without_zero_fraction(text: Column) -> Column:
     return F.regexp_replace(text, r"\.0+$", "")
 
 
 _READERS: dict[str, Reader] = {
-    "string": lambda text: text,
+    "string": scalar_text,
     "double": to_number,
     "int": lambda text: to_int(_without_zero_fraction(text)),
     "bigint": lambda text: to_long(_without_zero_fraction(text)),
@@ -49,17 +66,37 @@ def parse_json(files: DataFrame, schema: str, member: str | None = None) -> Data
     A file that is not well-formed JSON, or lacks a payload of the declared shape, is malformed.
     """
     document_schema = object_of(nested={member: schema}) if member else schema
-    envelope = F.from_json(_enveloped(), f"body {document_schema}, closed BOOLEAN, misfit STRING", _STRICT)
-    parsed = with_parsed(as_records(spread(files)), {"_envelope": envelope})
-    # The fast parser gives up a whole array over one element of the wrong shape; the slow one only nulls it.
-    fits = F.expr("_envelope.closed AND _envelope.misfit IS NULL")
-    document = F.when(fits, F.col("_envelope.body")).otherwise(_variant_at("$.body", document_schema))
+    text = F.regexp_replace(F.col("content").cast("string"), _BRACKETED_STRING, f'"{_MARK}')
+    parsed = with_parsed(as_records(spread(files)), {"_envelope": _in_envelope(text, document_schema)})
+    # One pass gives up a whole array over an element of the wrong shape; such a file is read level by level.
+    slowly = once(_in_envelope(text, "STRING"), lambda envelope: _by_levels(_body(envelope), document_schema))
+    document = F.coalesce(_body(F.col("_envelope")), slowly)
     return _with_payload(parsed, document[member] if member else document).drop("_envelope")
 
 
-def parse_undeclared_json(files: DataFrame, member: str) -> DataFrame:
-    """`parse_json` for an array whose elements have no declared schema and stay VARIANT values."""
-    return _with_payload(as_records(spread(files)), _variant_at(f"$.body.{member}", array_of("VARIANT")))
+def read_undeclared_objects(files: DataFrame, member: str) -> DataFrame:
+    """One record per element of a top-level array, with a map `members` that is null unless it is an object.
+
+    Each member has its `text` and tells whether it `is_string`; that of any other value is JSON. Of a repeated
+    name the last value counts. Elements are parsed one by one, so a file has no size limit of its own.
+    """
+    text = F.regexp_replace(F.col("content").cast("string"), f'"{_STRING_REST}', f'"{_MARK}$1')
+    envelope = _in_envelope(text, object_of(nested={_MARK + member: array_of("STRING")}))
+    parsed = with_parsed(as_records(spread(files)), {"_envelope": envelope})
+    elements = unnest(_with_payload(parsed, _body(F.col("_envelope"))[_MARK + member]), "payload", "_element")
+    entries = F.map_entries(F.from_json("_element", "MAP<STRING, STRING>"))
+    objects = with_parsed(elements.drop("_envelope", "payload"), {"_entries": F.reverse(entries)})
+
+    def unmarked(entry: Column) -> Column:
+        is_string = entry["value"].startswith(_MARK)
+        nested = F.regexp_replace(entry["value"], rf'"\Q{_MARK}\E{_STRING_REST}', '"$1')
+        content = F.when(is_string, leaf_text(entry["value"])).otherwise(nested)
+        return F.struct(leaf_text(entry["key"]), F.struct(content.alias("text"), is_string.alias("is_string")))
+
+    last_of_each = F.expr("filter(_entries, (entry, place) -> array_position(_names, entry.key) = place + 1)")
+    members = F.map_from_entries(F.transform(last_of_each, unmarked))
+    named = with_parsed(objects, {"_names": F.col("_entries.key")})
+    return with_parsed(named, {"members": members}).drop("_element", "_entries", "_names")
 
 
 def read_json_records(files: DataFrame, types: Mapping[str, str], member: str | None = None) -> DataFrame:
@@ -73,14 +110,29 @@ def read_fields(record: str, types: Mapping[str, str]) -> dict[str, Column]:
     return {name: _READERS[kind](F.col(f"{record}.{quoted(name)}")) for name, kind in types.items()}
 
 
-def _enveloped() -> Column:
-    """Spark's parsers ignore whatever follows a complete value. Inside an envelope it is an error."""
-    return F.expr("""concat('{"body":', CAST(content AS STRING), ',"closed":true}')""")
+def _in_envelope(text: Column, schema: str) -> Column:
+    """Parse a document as a member of another. Spark ignores what follows a complete value; there it is an error."""
+    enveloped = F.concat(F.lit('{"body":'), text, F.lit(',"closed":true}'))
+    return F.from_json(enveloped, f"body {schema}, closed BOOLEAN, misfit STRING", _STRICT)
+
+
+def _body(envelope: Column) -> Column:
+    return F.when(envelope["closed"] & envelope["misfit"].isNull(), envelope["body"])
+
+
+def _by_levels(text: Column, schema: str | DataType) -> Column:
+    """Parse well-formed JSON so that a value of the wrong shape is null and costs nothing else."""
+    shape = DataType.fromDDL(schema) if isinstance(schema, str) else schema
+    if isinstance(shape, ArrayType):
+        return F.transform(F.from_json(text, array_of("STRING")), lambda item: _by_levels(item, shape.elementType))
+    if not isinstance(shape, StructType):
+        return text
 
+    def parsed(texts: Column) -> Column:
+        return F.struct(*(_by_levels(texts[field.name], field.dataType).alias(field.name) for field in shape))
 
-def _variant_at(path: str, schema: str) -> Column:
-    envelope = F.try_parse_json(_enveloped())
-    return F.when(F.try_variant_get(envelope, "$.closed", "BOOLEAN"), F.try_variant_get(envelope, path, schema))
+    is_object = text.startswith("{") & ~text.startswith(_MARK)
+    return F.when(is_object, once(F.from_json(text, object_of(shape.names)), parsed))
 
 
 def _with_payload(files: DataFrame, payload: Column) -> DataFrame:

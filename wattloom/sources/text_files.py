@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from wattloom.functions.parsing import Reader, to_text
 from wattloom.functions.text import decode
 from wattloom.operators.records import MALFORMED, as_records, flag, unnest, with_parsed
-from wattloom.sources.files import spread
+from wattloom.sources.files import deal_out, spread
 
 WRONG_FIELD_COUNT = "wrong number of fields"
 LINES_PER_RUN = 2_000
@@ -103,8 +103,7 @@ def fields_at(fields: Column, places: Column) -> Column:
 
 def read_text(files: DataFrame, encoding: str) -> DataFrame:
     """One record per file, with its decoded `text`. A file without content is malformed."""
-    decoded = with_parsed(as_records(spread(files)), {"text": decode(F.col("content"), encoding)})
-    return flag(decoded.drop("content"), {MALFORMED: F.expr("text IS NULL OR text = ''")})
+    return _decoded(spread(files), encoding)
 
 
 def read_lines(
@@ -112,15 +111,16 @@ def read_lines(
 ) -> DataFrame:
     """One record per `line` between the title and the footer; `row_no` counts them from 0.
 
-    With `long_files`, runs of lines are dealt out to the cores, so that one file is not left to one task.
+    With `long_files`, runs of lines are dealt out instead of whole files, so that no file is left to one task.
     """
-    cut = read_text(files, encoding).withColumn("_lines", lines_of(F.col("text"))).drop("text")
+    texts = _decoded(files if long_files else spread(files), encoding)
+    cut = texts.withColumn("_lines", lines_of(F.col("text"))).drop("text")
     bodies = cut.withColumn("_lines", without_ends(F.col("_lines"), title_lines, footer_lines))
     if not long_files:
         return unnest(bodies, "_lines", "line").drop("_lines")
     starts = f"sequence(1, greatest(size(_lines), 1), {LINES_PER_RUN})"
     runs = unnest(bodies, F.expr(f"transform({starts}, start -> slice(_lines, start, {LINES_PER_RUN}))"), "_run")
-    lines = unnest(spread(runs.drop("_lines"), ["file_id", "row_no"]), "_run", "line").drop("_run")
+    lines = unnest(deal_out(runs.drop("_lines"), "_run"), "_run", "line").drop("_run")
     return lines.withColumn("row_no", F.expr(f"shiftright(row_no, 32) * {LINES_PER_RUN} + row_no % {2**32}"))
 
 
@@ -158,6 +158,11 @@ def read_fixed_width(files: DataFrame, fields: Sequence[Field], encoding: str) -
     return read_lines(files, encoding, long_files=True).withColumns(typed).drop("line")
 
 
+def _decoded(files: DataFrame, encoding: str) -> DataFrame:
+    decoded = with_parsed(as_records(files), {"text": decode(F.col("content"), encoding)})
+    return flag(decoded.drop("content"), {MALFORMED: F.expr("text IS NULL OR text = ''")})
+
+
 def _named_with_starts(fields: Sequence[Field]) -> list[tuple[Field, int]]:
     starts = accumulate((field.width for field in fields), initial=0)
     return [(field, start) for field, start in zip(fields, starts, strict=False) if field.name]

@@ -13,7 +13,7 @@ from wattloom.sinks.specs import ByValue, TableSpec
 from wattloom.sinks.tables import Table
 from wattloom.sinks.warehouse import Warehouse
 from wattloom.sources.inputs import KEYS
-from wattloom.streaming.pieces import follow
+from wattloom.streaming.pieces import follow, state_settings
 
 SUMMARY_LOG = TableSpec(
     "outage_summaries", key=("mrid", "outage_kind", "block"), partitioning=ByValue("piece"), arrives_grouped=True
@@ -36,8 +36,7 @@ def track_outages(
         if len(log.partitions()) > PIECES_BEFORE_FOLDING:
             log.overwrite(_current_summaries(log).withColumn("piece", F.lit(-1).cast("bigint")))
 
-    partitions = state_partitions or warehouse.spark.sparkContext.defaultParallelism
-    follow(_summaries(outage_messages), record, log, warehouse, interval, partitions)
+    follow(_summaries(outage_messages), record, log, warehouse, interval, state_settings(warehouse, state_partitions))
     return outage_states(warehouse)
 
 

@@ -1,25 +1,48 @@
-"""Streaming aggregates for live views, where a bound on lateness is acceptable."""
+"""Hourly means that are emitted once and never revised, for consumers that cannot take corrections.
 
-from collections.abc import Sequence
+State is kept only for open hours. `series.track_exchange_means` is the counterpart that never closes an hour.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wattloom.functions.times import DAY, plus_seconds, utc_hour
 from wattloom.operators.dedupe import RECENCY, has_key
+from wattloom.sinks.specs import ByValue, TableSpec
+from wattloom.sinks.warehouse import Warehouse
+from wattloom.sources.inputs import KEYS
+from wattloom.streaming.pieces import follow, state_settings
 
+SETTLED_MEANS = TableSpec("settled_exchange_means", partitioning=ByValue("piece"), sorted_by=("hour_start",))
 
-def settled_hourly_means(batches: DataFrame, series: Sequence[str], value: str, lateness: str) -> DataFrame:
-    """The hourly mean of each series, emitted once in append mode when `lateness` has passed since the hour.
+# Spark's first watermark is the year 1970. Event times are moved ahead, so that none starts out as late.
+_HEAD_START = 2000 * 366 * DAY
+# With several stateful operators allowed, Spark would judge lateness by the watermark of the piece before last.
+_ONE_WATERMARK = {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}
 
-    Until then a point that is published again replaces its earlier value. State is kept only for open
-    hours, and what arrives for a closed one is ignored; `wattloom.streaming.jobs` never closes an hour.
+
+def settle_exchange_means(
+    border_exchanges: DataFrame,
+    warehouse: Warehouse,
+    delay: str = "24 hours",
+    interval: str | None = None,
+    state_partitions: int | None = None,
+) -> DataFrame:
+    """Append the mean of each border's hour once the newest point of any series is `delay` past that hour's end.
+
+    Until then a point that is published again replaces its earlier value. What arrives later is ignored.
     """
-    points = (
-        batches.where(has_key(series))
-        .withColumn("instant", F.unix_micros("for_date"))
-        .withWatermark("for_date", lateness)
-        .groupBy(*series, "instant", F.window("for_date", "1 hour"))
-        .agg(F.max_by(value, F.expr(RECENCY)).alias(value))
-    )
-    hours = points.groupBy(*series, "window").agg(F.count(value).alias("points"), F.avg(value).alias("avg_value"))
-    return hours.select(*series, F.col("window.start").alias("hour_start"), "points", "avg_value")
+    table, key = warehouse.table(SETTLED_MEANS), KEYS["border_exchanges"]
+    timed = border_exchanges.where(has_key(key)).withColumn("event_time", plus_seconds("for_date", _HEAD_START))
+    open_points = timed.withWatermark("event_time", delay).groupBy(*key, F.window("event_time", "1 hour"))
+
+    def append(settled_points: DataFrame, number: int) -> None:
+        # All points of an hour leave the state in the same piece.
+        hours = settled_points.groupBy(*key[1:], utc_hour("for_date").alias("hour_start"))
+        means = hours.agg(F.count("value").alias("points"), F.avg("value").alias("avg_value"))
+        table.replace_partitions(means.withColumn("piece", F.lit(number).cast("bigint")))
+
+    points = open_points.agg(F.max_by("value", F.expr(RECENCY)).alias("value"))
+    stream_settings = state_settings(warehouse, state_partitions) | _ONE_WATERMARK
+    follow(points, append, table, warehouse, interval, stream_settings, output_mode="append")
+    return table.read().drop("piece")
