@@ -27,6 +27,8 @@ _URL = r"://([^/?#]*)([^?#]*)"
 
 # A prior is worth between these numbers of pages.
 _WEAKEST_PRIOR, _STRONGEST_PRIOR = 2, 200
+# In estimating that worth, no node weighs more than this many pages, so one giant host does not decide it.
+_MOST_SAY = 50
 
 
 @dataclass(frozen=True)
@@ -60,10 +62,7 @@ def fit_reputation(outcomes: DataFrame, public_suffixes: Sequence[str] = PUBLIC_
         nodes = hosts.groupBy(parent, level).agg(*totals).join(parents, parent)
         siblings = (F.col("bad_mass") - n_bad) / (F.col("mass") - n)
         nodes = staged(nodes.withColumn("prior", F.least(F.greatest(siblings, F.lit(1e-6)), F.lit(1 - 1e-6))))
-        # Method of moments: a beta-binomial count has 1 + (n - 1) / (strength + 1) times the binomial variance.
-        excess = F.pow(n_bad - n * prior, 2) / (n * prior * (1 - prior)) - 1
-        correlation = nodes.agg(F.coalesce(F.try_divide(F.sum(excess), F.sum(n - 1)), F.lit(1.0))).first()[0]
-        strengths[level] = strength = min(max(1 / max(correlation, 1e-9) - 1, _WEAKEST_PRIOR), _STRONGEST_PRIOR)
+        strengths[level] = strength = _prior_strength(nodes)
         masses = (prior * strength + n_bad).alias("bad_mass"), (n + strength).alias("mass")
         posteriors[level] = parents = nodes.select(level, *masses)
     return Reputation((crawl.n_bad + 1) / (crawl.n + 2), strengths, posteriors, public_suffixes)
@@ -107,12 +106,22 @@ def judge_urls(
         rule_host, slash, rule_path = name.partition("/")
         fits = ((host == rule_host) | host.endswith(f".{rule_host}")) & path.startswith(slash + rule_path)
         rule, ruling = F.when(fits, name).otherwise(rule), F.when(fits, rules[name]).otherwise(ruling)
-    bound = _lower_bound(F.col("bad_share"), 1 / F.col("spread") - 1, confidence)
+    bound = _lower_bound(F.col("bad_share"), F.col("spread"), confidence)
     verdict = F.coalesce(ruling, F.when(bound > max_bad_share, "block").otherwise("allow"))
     results = {"host": host, "path": path, "rule": rule, "verdict": verdict}
     return with_results(rows, "page", {**results, "bad_share": F.col("bad_share"), "bad_share_bound": bound})
 
 
+def _prior_strength(nodes: DataFrame) -> float:
+    """By the method of moments: shares vary around their prior by prior * (1 - prior) / (strength + 1)."""
+    n, n_bad, prior = F.col("n").cast("double"), F.col("n_bad").cast("double"), F.col("prior")
+    squared_deviation = n_bad * (n_bad - 1) / (n * (n - 1)) - 2 * prior * n_bad / n + prior * prior
+    weight = F.least(n - 1, F.lit(_MOST_SAY))
+    ratio = F.sum(weight * squared_deviation) / F.sum(weight * prior * (1 - prior))
+    correlation = nodes.where(n > 1).agg(F.coalesce(ratio, F.lit(1.0))).first()[0]
+    return round(min(max(1 / max(correlation, 1e-9) - 1, _WEAKEST_PRIOR), _STRONGEST_PRIOR), 6)
+
+
 def _url_part(group: int) -> Column:
     return F.regexp_extract(F.coalesce("url", F.lit("")), _URL, group)
 
@@ -138,7 +147,7 @@ def _ancestry(host: Column, public_suffixes: Sequence[str]) -> dict[str, Column]
     }
 
 
-def _lower_bound(mean: Column, mass: Column, confidence: float) -> Column:
-    """Wilson's approximation to a lower quantile of a beta distribution."""
-    margin = NormalDist().inv_cdf(confidence) ** 2 / mass
-    return (mean + margin / 2 - F.sqrt(margin * (mean * (1 - mean) + margin / 4))) / (1 + margin)
+def _lower_bound(mean: Column, spread: Column, confidence: float) -> Column:
+    """A lower quantile of a beta distribution, which is close to normal on the scale of the arcsine of its root."""
+    angle = F.asin(F.sqrt(mean)) - NormalDist().inv_cdf(confidence) * F.sqrt(spread) / 2
+    return F.pow(F.sin(F.greatest(angle, F.lit(0.0))), 2)
