@@ -6,7 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wattloom.session import Stage, staged, staging
+from wattloom.session import Stage, settings, staged, staging
 
 SCHEMAS = {
     "documents": "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT",
@@ -82,10 +82,5 @@ def with_running_total(rows: DataFrame, amount: str, order: Sequence[Column | st
 @contextmanager
 def working_tables(spark: SparkSession) -> Iterator[Stage]:
     """Like `session.staging`, and Spark frees the shuffle files of each step as soon as its table is written."""
-    setting = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        with staging(spark) as stage:
-            yield stage
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, setting)
+    with settings(spark, {_SHUFFLE_CLEANUP: "true"}), staging(spark) as stage:
+        yield stage

@@ -20,7 +20,8 @@ def cycled_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """Give each `source` a `weight`: by code point and with null last, they take those of `cycle` in turn."""
     order = F.col("source").asc_nulls_last()
     sources = docs.select("source").distinct().repartitionByRange(order)
-    ranked = with_running_total(staged(sources.withColumns({"range": F.spark_partition_id(), "one": F.lit(1)})), "one", [order])
+    in_ranges = staged(sources.withColumns({"range": F.spark_partition_id(), "one": F.lit(1)}))
+    ranked = with_running_total(in_ranges, "one", [order])
     return ranked.select("source", F.lit(list(map(float, cycle)))[F.col("before") % len(cycle)].alias("weight"))
 
 
@@ -38,7 +39,9 @@ def plan_mix(docs: DataFrame, weights: DataFrame, share: float = 1.0, max_epochs
     return _plan(identified(docs), weights, share, max_epochs, seed)
 
 
-def mix_sources(docs: DataFrame, weights: DataFrame, share: float = 1.0, max_epochs: int = 3, seed: int = 0) -> DataFrame:
+def mix_sources(
+    docs: DataFrame, weights: DataFrame, share: float = 1.0, max_epochs: int = 3, seed: int = 0
+) -> DataFrame:
     """The mix of `plan_mix`: each document once for every `epoch` (from 0) that takes words of it.
 
     The one copy per source at which the budget ends has its `text` cut after the last word taken.

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.llm.corpus import WORD, bounded_sample, whole_text, with_results
-from wattloom.operators.records import with_parsed
+from wattloom.operators.records import once, with_parsed
 from wattloom.session import staging
 
 MIN_WORDS = 50
@@ -81,7 +81,7 @@ def judge_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     The results replace columns of the same names; an empty table gives an empty result.
     """
     rows = docs.select(F.struct("*").alias("doc"), whole_text().alias("text"))
-    measures = _let(_words(), partial(_measures, F.col("text"), model.weights))
+    measures = once(_words(), partial(_measures, F.col("text"), model.weights))
     rows = with_parsed(rows, {"measures": measures}).select("doc", "measures.*")
     n_words = F.col("n_words")
     failed = (n_words < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * n_words)
@@ -89,11 +89,6 @@ def judge_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     return with_results(rows, "doc", {name: F.col(name) for name in rows.columns[1:]} | verdicts)
 
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """`body(value)` with the value computed once. An array that a lambda names is otherwise rebuilt per element."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def _measures(text: Column, weights: tuple[int, ...], words: Column) -> Column:
     def from_hashes(hashes: Column) -> Column:
         lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
@@ -101,13 +96,13 @@ def _measures(text: Column, weights: tuple[int, ...], words: Column) -> Column:
             "n_words": F.size(words),
             "word_chars": F.length(F.array_join(words, "")),
             "n_symbols": F.regexp_count(text, F.lit(SYMBOLS)),
-            "n_dup_lines": _let(lines, lambda worded: F.size(worded) - F.size(F.array_distinct(worded))),
+            "n_dup_lines": once(lines, lambda worded: F.size(worded) - F.size(F.array_distinct(worded))),
             "n_repeat_words": _n_repeat_words(words, hashes),
         }
         named = (count.cast("bigint").alias(name) for name, count in counts.items())
         return F.struct(*named, _score(hashes, weights).alias("score"))
 
-    return _let(_hashed(words), from_hashes)
+    return once(_hashed(words), from_hashes)
 
 
 def _words() -> Column:
@@ -156,4 +151,4 @@ def _with_twins(items: Column, content: Callable[[Column], Column]) -> Column:
 
         return F.filter(ordered, has_twin)
 
-    return _let(F.sort_array(items), twins)
+    return once(F.sort_array(items), twins)

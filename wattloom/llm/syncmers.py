@@ -103,7 +103,9 @@ def _first_places(fingerprints: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def _match(firsts: pa.Array, seconds: pa.Array) -> pa.StructArray:
     (keys, places), (other_keys, other_places) = _first_places(firsts), _first_places(seconds)
     common, here, there = np.intersect1d(keys, other_keys, assume_unique=True, return_indices=True)
-    n_first, n_second, n_common = (np.bincount(x >> _HASH_BITS, minlength=len(firsts)) for x in (keys, other_keys, common))
+    n_first, n_second, n_common = (
+        np.bincount(anchors >> _HASH_BITS, minlength=len(firsts)) for anchors in (keys, other_keys, common)
+    )
     likeness = n_common / np.maximum(n_first + n_second - n_common, 1)
 
     ballots = (common >> _HASH_BITS << 32) + 2**31 + other_places[there] - places[here]

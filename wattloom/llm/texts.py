@@ -48,10 +48,13 @@ class Texts:
         """Turn the letters A to Z into lower case."""
         self.data |= (self.data - ord("A") < 26).view(np.uint8) * np.uint8(32)
 
+    def blanks(self) -> np.ndarray:
+        """Marks the bytes that are ASCII white space."""
+        return (self.data == ord(" ")) | (self.data - ord("\t") <= ord("\r") - ord("\t"))
+
     def words(self, in_word: np.ndarray | None = None) -> Words:
         """The runs of bytes other than ASCII white space, or else of the bytes that `in_word` marks."""
-        if in_word is None:
-            in_word = (self.data != ord(" ")) & (self.data - ord("\t") > ord("\r") - ord("\t"))
+        in_word = ~self.blanks() if in_word is None else in_word
         starts, ends = np.flatnonzero(np.diff(in_word, prepend=False)).reshape(-1, 2).T.copy()
         return Words(starts, ends, np.append(np.searchsorted(starts, self.starts), len(starts)))
 

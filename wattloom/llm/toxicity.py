@@ -4,8 +4,8 @@ Every token has the log-odds of coming from a toxic rather than a clean document
 maximal scoring segments, so a short passage counts even in a very long text. Extreme-value statistics say
 how often a clean text of that length has such segments, and that chance gives the document's score.
 
-A token is a run of letters and digits in lower case. Its Dirichlet prior is centred on its stem, and the stem's on a
-shorter one, so rare and unseen forms of a toxic word are recognised too.
+A token is a run of letters and digits in lower case. Its Dirichlet prior is centred on its stem, and the
+stem's on a shorter one, so rare and unseen forms of a toxic word are recognised too.
 """
 
 import math
@@ -37,7 +37,8 @@ _TAIL_SCORE = 3.0
 
 _TOKEN_END = " "
 _PASSAGE = pa.struct({"start": pa.int32(), "end": pa.int32(), "log_odds": pa.float64(), "e_value": pa.float64()})
-_SCAN = "n_tokens BIGINT, log_chance DOUBLE, passages ARRAY<STRUCT<start: INT, end: INT, log_odds: DOUBLE, e_value: DOUBLE>>"
+_SCAN = """n_tokens BIGINT, log_chance DOUBLE,
+    passages ARRAY<STRUCT<start: INT, end: INT, log_odds: DOUBLE, e_value: DOUBLE>>"""
 
 
 @dataclass(frozen=True)
@@ -170,8 +171,9 @@ def _calibrated(model: ToxicityModel, clean: DataFrame) -> ToxicityModel:
     scan = _scan_column(model, F.col("text"))
     peaks = F.filter(scan["passages"]["log_odds"], lambda score: score > _TAIL_SCORE)
     overshoot = F.aggregate(peaks, F.lit(0.0), lambda total, score: total + score - _TAIL_SCORE)
-    per_text = clean.select(scan["n_tokens"], F.size(peaks), overshoot.cast("decimal(20, 6)")).toDF("n", "peaks", "over")
-    n_tokens, n_peaks, overshoot = (float(total or 0) for total in per_text.groupBy().sum().first())
+    per_text = clean.select(scan["n_tokens"], F.size(peaks), overshoot.cast("decimal(20, 6)"))
+    totals = per_text.toDF("n_tokens", "n_peaks", "overshoot").groupBy().sum().first()
+    n_tokens, n_peaks, overshoot = (float(total or 0) for total in totals)
     decay = min((n_peaks + 10) / (overshoot + 10), 1.0)
     return replace(model, decay=decay, rate=max(model.rate, n_peaks * math.exp(decay * _TAIL_SCORE) / (n_tokens + 1)))
 
@@ -193,15 +195,13 @@ def _scan_column(model: ToxicityModel, text: Column) -> Column:
 
         n_tokens, chances, passages = np.diff(words.offsets), [], []
         for row, (first, last) in enumerate(pairwise(np.searchsorted(places, words.offsets).tolist())):
-            segments, origin = maximal_segments(gains[first:last]), texts.starts[row]
-            excesses = [decay * segment.score / 1e6 - math.log1p(rate * n_tokens[row]) for segment in segments]
+            origin, excesses, found = texts.starts[row], [], []
+            for segment in maximal_segments(gains[first:last]):
+                start, end, score = words.starts[segment.first], words.ends[segment.last], segment.score / 1e6
+                excesses.append(decay * score - math.log1p(rate * n_tokens[row]))
+                found.append((start - origin, end - origin, score, math.exp(-excesses[-1])))
             chances.append(log_chance(excesses))
-            passages.append(
-                [
-                    (words.starts[found.first] - origin, words.ends[found.last] - origin, found.score / 1e6, math.exp(-excess))
-                    for found, excess in zip(segments, excesses, strict=True)
-                ]
-            )
+            passages.append(found)
         fields = [n_tokens, pa.array(chances), pa.array(passages, pa.list_(_PASSAGE))]
         return pa.StructArray.from_arrays(fields, ["n_tokens", "log_chance", "passages"])
 
