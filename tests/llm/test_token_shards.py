@@ -76,7 +76,7 @@ def test_a_reopened_store_of_many_shards_gives_tokens_counts_and_occurrences(spa
 
 def test_encoding_by_word_equals_encoding_whole_texts(spark, tmp_path):
     chance, parts = random.Random(0), [*"aAsé1 .,!#'\"\n\x0b\x1c\u0301Σ", "'re", "<|endoftext|>", "<|ENDOFTEXT|>"]
-    texts = {n: "".join(chance.choices(parts, k=n % 30)) for n in range(2000)}
+    texts = {n: "".join(chance.choices(parts, k=n % 30)) for n in range(2000)} | {7: "a ^ b^"}
     store = write_token_shards(documents(spark, texts), str(tmp_path), vocabulary_file(WORDS), 1, by_word=True)
     assert tuples_of(store.documents()) == laid_out(texts, WORDS, 1)
 

@@ -49,8 +49,10 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_shard_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the corpus as token shards, read them back, and give each document's position, length and checksum."""
     docs, location = read_table(spark, data_dir, "documents"), scratch_folder(spark).uri
-    stored = write_token_shards(docs, location, vocabulary_file(WORD_VOCABULARY), END_ID, by_word=True).documents()
-    return stored.select("doc_id", "start", _n_tokens(), F.crc32(ids_as_bytes("ids")).alias("ids_crc32"))
+    stored = write_token_shards(docs, location, vocabulary_file(WORD_VOCABULARY), END_ID, by_word=True)
+    return stored.documents(as_bytes=True).selectExpr(
+        "doc_id", "start", "length(ids) DIV 4 AS n_tokens", "crc32(ids) AS ids_crc32"
+    )
 
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +93,7 @@ def byte_pair_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     ranks = read_ranks(vocabulary_file(BYTE_VOCABULARY))
     both = decode_ids(encode_texts(read_table(spark, data_dir, "documents"), ranks), ranks)
     digests = F.sha2(ids_as_bytes("ids"), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
-    return both.select("doc_id", _n_tokens(), *digests)
+    return both.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"), *digests)
 
 
 def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,7 +101,3 @@ def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     cut = remove_repeated_passages(read_table(spark, data_dir, "documents"), min_length=50)
     n_spans = F.size("removed").cast("bigint").alias("n_spans")
     return cut.select("doc_id", "n_bytes", "n_removed", n_spans, F.sha2("kept_bytes", 256).alias("kept_sha256"))
-
-
-def _n_tokens() -> Column:
-    return F.size("ids").cast("bigint").alias("n_tokens")

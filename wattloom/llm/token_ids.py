@@ -16,7 +16,7 @@ from wattloom.llm.arrays import from_lists, to_binaries, to_lists
 Built = TypeVar("Built")
 
 CACHE_BYTES = 64 << 20
-_ENCODE_AT_ONCE = 10_000
+_ENCODE_AT_ONCE = 500
 
 
 def vocabulary_file(name: str, folder: str | None = None) -> Path:
@@ -50,7 +50,7 @@ def ids_as_bytes(ids: Column | str) -> Column:
 class PieceCache:
     """Remembers the ids of pieces of text, so that `encode` sees each distinct piece about once."""
 
-    def __init__(self, encode: Callable[[list[bytes]], list[list[int]]], max_bytes: int = CACHE_BYTES):
+    def __init__(self, encode: Callable[[list[bytes]], list[list[int]] | pa.ListArray], max_bytes: int = CACHE_BYTES):
         self._encode, self._max_bytes = encode, max_bytes
         self._pieces, self._ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.int32()))
 

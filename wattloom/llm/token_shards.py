@@ -7,6 +7,7 @@ A shard's file is a Parquet file of one row. So Spark commits the files all or n
 and reads a shard's description without its planes.
 """
 
+import os
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
 from itertools import groupby, pairwise
@@ -15,14 +16,13 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from wattloom.llm.arrays import from_lists, offsets_of, run_offsets, to_lists
+from wattloom.llm.arrays import from_lists, offsets_of, run_offsets, to_binaries, to_lists
 from wattloom.llm.corpus import identified, whole_text, with_running_total
-from wattloom.llm.texts import batch_slices, limit_arrow_batches
+from wattloom.llm.texts import Texts, batch_slices, limit_arrow_batches
 from wattloom.llm.token_ids import PieceCache, per_worker
 from wattloom.llm.wavelet_matrix import BitPlane, WaveletMatrix
 
@@ -31,6 +31,8 @@ SHARD_TOKENS = 2**23
 _SHARD = """offset BIGINT, n_tokens BIGINT, doc_ids ARRAY<BIGINT>, doc_offsets ARRAY<BIGINT>, alphabet ARRAY<INT>,
     planes ARRAY<BINARY>"""
 _READ_TOKENS = 2**20
+_SEPARATOR = b" ^ "
+_IS_MARK = np.isin(np.arange(256), list(b'!"#$%&)*,.:;?'))
 
 
 def write_token_shards(
@@ -44,7 +46,7 @@ def write_token_shards(
     """Tokenise all texts, end each with `end_id`, and store the ids in a new folder in the order of `doc_id`.
 
     `tokenizer_file` is a file of the tokenizers library; no special tokens are added. Set `by_word` if the
-    tokenizer drops white space and treats each word alone: then each distinct word is encoded just once.
+    tokenizer drops white space and parts words from punctuation: then each distinct word is encoded just once.
     A shard holds whole documents, and about `shard_tokens` ids at most unless one document has more.
 
     A null or empty text is just `end_id`. Rows without an id are left out, repeated rows count once, and
@@ -63,8 +65,8 @@ def write_token_shards(
                 tokens, offsets = tokens.astype(np.min_scalar_type(tokens.max())), offsets + np.arange(len(offsets))
                 doc_ids, shards = batch["doc_id"][rows].to_numpy().copy(), (written + offsets[:-1]) // shard_tokens
                 for first, last in pairwise(run_offsets(shards)):
-                    run = doc_ids[first:last], np.diff(offsets[first : last + 1]), tokens[offsets[first] : offsets[last]]
-                    yield shards[first], written + offsets[first], *run
+                    start, end, lengths = offsets[first], offsets[last], np.diff(offsets[first : last + 1])
+                    yield shards[first], written + start, doc_ids[first:last], lengths, tokens[start:end]
                 written += len(tokens)
 
     def build_shards(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -95,16 +97,20 @@ class TokenShards:
         shards = _read_shards(spark, location).join(starts, "range")
         self._shards = shards.withColumn("start", F.col("start") + F.col("offset"))
 
-    def documents(self) -> DataFrame:
-        """Each document's `doc_id`, the position of its `start`, and its `ids`."""
+    def documents(self, as_bytes: bool = False) -> DataFrame:
+        """Each document's `doc_id`, the position of its `start`, and its `ids`.
+
+        They are an array, or with `as_bytes` little-endian 32-bit integers as a trainer would map them.
+        """
+        cut, ids_type = (to_binaries, "BINARY") if as_bytes else (to_lists, "ARRAY<INT>")
 
         def read(shard: _Shard) -> Iterator[dict]:
             tokens, offsets = shard.matrix.symbols(), shard.doc_offsets
             for first, last in pairwise(run_offsets(offsets[:-1] // _READ_TOKENS)):
-                ids = to_lists(tokens[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first])
+                ids = cut(tokens[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first])
                 yield {"doc_id": shard.doc_ids[first:last], "start": shard.start + offsets[first:last], "ids": ids}
 
-        return _each_shard(self._shards, read, "doc_id BIGINT, start BIGINT, ids ARRAY<INT>")
+        return _each_shard(self._shards, read, f"doc_id BIGINT, start BIGINT, ids {ids_type}")
 
     def tokens_between(self, start: int, end: int) -> DataFrame:
         """The `token` at each `position` from `start` up to, but without, `end`."""
@@ -122,8 +128,8 @@ class TokenShards:
         def read(shard: _Shard) -> Iterator[dict]:
             for token in set(tokens):
                 counts = np.diff(shard.matrix.rank(token, shard.doc_offsets))
-                rows = np.flatnonzero(counts)
-                yield {"token": np.full(len(rows), token, np.int32), "doc_id": shard.doc_ids[rows], "count": counts[rows]}
+                doc_ids, counts = shard.doc_ids[counts > 0], counts[counts > 0]
+                yield {"token": np.full(len(counts), token, np.int32), "doc_id": doc_ids, "count": counts}
 
         return _each_shard(self._shards, read, "token INT, doc_id BIGINT, count BIGINT")
 
@@ -158,22 +164,40 @@ class _Shard:
 
 
 def _encoder(by_word: bool, definition: str) -> Callable[[pa.Array], pa.ListArray]:
+    # Spark runs a worker per core already.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
     def encode(pieces: list[bytes]) -> list[list[int]]:
-        return [tokenizer.encode(piece.decode(), add_special_tokens=False).ids for piece in pieces]
-
-    def word_by_word(texts: pa.Array) -> pa.ListArray:
-        words, offsets = from_lists(pc.ascii_split_whitespace(texts))
-        return cache.ids(words.cast(pa.binary()), offsets)
-
-    def text_by_text(texts: pa.Array) -> pa.ListArray:
-        return pa.array(encode(texts.cast(pa.binary()).to_pylist()), pa.list_(pa.int32()))
-
-    cache = PieceCache(encode)
-    return word_by_word if by_word else text_by_text
+        encodings = tokenizer.encode_batch_fast([piece.decode() for piece in pieces], add_special_tokens=False)
+        return [encoding.ids for encoding in encodings]
+
+    def encode_together(words: list[bytes]) -> pa.ListArray | list[list[int]]:
+        """A call costs more than a word, so words are encoded as one text and parted again at a separator."""
+        ids = np.array(encode([_SEPARATOR.join([*map(bytes.strip, words), b""])])[0], np.int32)
+        ends = np.flatnonzero(np.isin(ids, separator_ids))
+        if len(separator_ids) != 1 or len(ends) != len(words):
+            return encode(words)
+        return to_lists(np.delete(ids, ends), np.append(0, ends - np.arange(len(ends))))
+
+    if not by_word:
+        return lambda texts: pa.array(encode(texts.cast(pa.binary()).to_pylist()), pa.list_(pa.int32()))
+    (separator_ids,), cache = encode([_SEPARATOR]), PieceCache(encode_together)
+    return lambda texts: cache.ids(*_words_and_marks(Texts(texts)))
+
+
+def _words_and_marks(texts: Texts) -> tuple[pa.BinaryArray, np.ndarray]:
+    """Cut before each run of white space, and between a letter and a punctuation mark, for fewer distinct pieces."""
+    data, is_blank = texts.data, texts.blanks()
+    cuts = np.zeros(len(data), bool)
+    cuts[1:] = is_blank[1:] & ~is_blank[:-1] | ((data[:-1] | 32) - ord("a") < 26) & _IS_MARK[data[1:]]
+    # A text's first piece starts with the space before it, like most others.
+    edges = np.append(texts.starts - 1, texts.ends[-1])
+    cuts[edges] = True
+    piece_offsets = np.flatnonzero(cuts)
+    return to_binaries(data, piece_offsets), np.searchsorted(piece_offsets, edges)
 
 
 def _shard_row(offset: int, doc_ids: np.ndarray, lengths: np.ndarray, tokens: np.ndarray) -> pa.RecordBatch:
