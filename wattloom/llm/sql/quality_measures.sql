@@ -1,7 +1,8 @@
 WITH runs AS (
-    SELECT doc_id, unnest(range(1, len(words) - 1)) AS place,
-           unnest([array_to_string(words[i:i + 2], ' ') FOR i IN range(1, len(words) - 1)]) AS run
-    FROM document_words
+    SELECT doc_id, place,
+           string_agg(word, ' ') OVER (
+               PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 2 FOLLOWING) AS run
+    FROM placed_words QUALIFY place + 2 <= n_words
 ), repeated AS (
     SELECT doc_id, place FROM runs QUALIFY count(*) OVER (PARTITION BY doc_id, run) > 1
 ), covered AS (

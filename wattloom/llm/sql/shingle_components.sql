@@ -1,11 +1,8 @@
-WITH RECURSIVE lowered AS (
-    SELECT doc_id,
-           [translate(word, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') FOR word IN words] AS words
-    FROM document_words WHERE len(words) > 0
-), shingles AS (
+WITH RECURSIVE shingles AS (
     SELECT DISTINCT doc_id,
-           unnest([array_to_string(words[i:i + 2], ' ') FOR i IN range(1, greatest(len(words) - 1, 2))]) AS shingle
-    FROM lowered
+           string_agg(translate(word, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), ' ') OVER (
+               PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 2 FOLLOWING) AS shingle
+    FROM placed_words QUALIFY place = 1 OR place + 2 <= n_words
 ), sized AS (
     SELECT *, count(*) OVER (PARTITION BY doc_id) AS size FROM shingles
 ), links AS (

@@ -36,7 +36,8 @@ def fingerprint(text: Column | str, k: int = 32, s: int = 4) -> Column:
     """The fingerprint of each whole text; about one run in (k - s + 1) / 2 is an anchor.
 
     A text's first and last run are anchors too, so every byte counts. A text shorter than k bytes is its own
-    only anchor, and a null text is the empty one. Equal texts have equal fingerprints.
+    only anchor, and a null text is the empty one. Equal texts have equal fingerprints. No other row or
+    column plays a part, so null ids, repeated rows, extra columns and empty tables need no care.
     """
     if not (1 <= s <= 8 and s < k <= 128):
         raise ValueError("s must lie between 1 and 8, and k between s + 1 and 128")
