@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from wattloom.functions.parsing import Reader, to_text
 from wattloom.functions.text import decode
-from wattloom.operators.records import MALFORMED, as_records, flag, unnest, with_parsed
+from wattloom.operators.records import MALFORMED, NO_RECORDS, as_records, flag, keep_where, unnest, with_parsed
 from wattloom.sources.files import deal_out, spread
 
 WRONG_FIELD_COUNT = "wrong number of fields"
@@ -54,7 +54,7 @@ class Delimited:
 
 def lines_of(text: Column) -> Column:
     """Cut text at LF or CRLF; a final line end starts no new line."""
-    return F.split(F.regexp_replace(F.replace(text, F.lit("\r\n"), F.lit("\n")), r"\n\z", ""), "\n")
+    return F.split(_between_lines(text), "\n")
 
 
 def without_ends(items: Column, head: int, tail: int = 0) -> Column:
@@ -113,15 +113,20 @@ def read_lines(
 
     With `long_files`, runs of lines are dealt out instead of whole files, so that no file is left to one task.
     """
-    texts = _decoded(files if long_files else spread(files), encoding)
-    cut = texts.withColumn("_lines", lines_of(F.col("text"))).drop("text")
-    bodies = cut.withColumn("_lines", without_ends(F.col("_lines"), title_lines, footer_lines))
     if not long_files:
-        return unnest(bodies, "_lines", "line").drop("_lines")
-    starts = f"sequence(1, greatest(size(_lines), 1), {LINES_PER_RUN})"
-    runs = unnest(bodies, F.expr(f"transform({starts}, start -> slice(_lines, start, {LINES_PER_RUN}))"), "_run")
-    lines = unnest(deal_out(runs.drop("_lines"), "_run"), "_run", "line").drop("_run")
-    return lines.withColumn("row_no", F.expr(f"shiftright(row_no, 32) * {LINES_PER_RUN} + row_no % {2**32}"))
+        body = without_ends(lines_of(F.col("text")), title_lines, footer_lines)
+        return unnest(read_text(files, encoding), body, "line").drop("text")
+
+    ended = F.concat(_between_lines(F.col("text")), F.lit("\n"))
+    cut = F.regexp_extract_all(ended, F.lit(rf"(?:[^\n]*+\n){{1,{LINES_PER_RUN}}}+"), 0)
+    in_runs = with_parsed(_decoded(files, encoding), {"_runs": cut}).drop("text")
+    n_lines = (F.size("_runs") - 1) * LINES_PER_RUN + F.regexp_count(F.element_at("_runs", -1), F.lit("\n"))
+    sized = with_parsed(in_runs, {"_size": n_lines - title_lines - footer_lines})
+    runs = deal_out(unnest(flag(sized, {NO_RECORDS: F.col("_size") < 1}), "_runs", "_run").drop("_runs"), "_run")
+    lines = unnest(runs, without_ends(F.split("_run", "\n"), 0, 1), "line").withColumn(
+        "row_no", F.expr(f"shiftright(row_no, 32) * {LINES_PER_RUN} + row_no % {2**32} - nvl2(line, {title_lines}, 0)")
+    )
+    return keep_where(lines, F.expr("row_no >= 0 AND row_no < _size")).drop("_run", "_size")
 
 
 def type_fields(lines: DataFrame, fields: Sequence[Field]) -> DataFrame:
@@ -158,6 +163,11 @@ def read_fixed_width(files: DataFrame, fields: Sequence[Field], encoding: str) -
     return read_lines(files, encoding, long_files=True).withColumns(typed).drop("line")
 
 
+def _between_lines(text: Column) -> Column:
+    """The text with LF between its lines and none after the last."""
+    return F.regexp_replace(F.replace(text, F.lit("\r\n"), F.lit("\n")), r"\n\z", "")
+
+
 def _decoded(files: DataFrame, encoding: str) -> DataFrame:
     decoded = with_parsed(as_records(files), {"text": decode(F.col("content"), encoding)})
     return flag(decoded.drop("content"), {MALFORMED: F.expr("text IS NULL OR text = ''")})
