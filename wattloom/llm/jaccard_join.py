@@ -5,8 +5,10 @@
 2. *Light* sets, up to a boundary size, enumerate the two-shingle subsets of their prefix, and meet only sets
    with the same subset. *Heavy* sets would have too many subsets, so they scan the inverted lists of
    their prefix. The boundary is the size with the least estimated cost.
-3. Lists with the same first member are merged into one *group*, so a set travels once per group and not once
-   per shingle. Groups are cut into *tiles* of bounded size, in which overlaps are counted exactly.
+3. A set leaves a list if too few of its shingles come after that one to match even the smallest member.
+4. A list's *leader* is its member with the fewest shingles of its own. Lists with the same leader are merged
+   into one *group*, so a set travels once per group and not once per shingle. Groups are cut into *tiles*
+   of bounded size, in which overlaps are counted exactly.
 
 Candidate pairs are never written out or shuffled.
 """
@@ -29,6 +31,8 @@ from wattloom.session import Stage, staged
 # A tile holds two blocks at most. A set weighs its shingles, but no less than `_LEAST_WEIGHT`.
 BLOCK_WEIGHT = 2**19
 _LEAST_WEIGHT = 256
+# Blocks are kept to this many sets wherever small blocks do not multiply the copies of a set.
+_FEW_SETS = 64
 
 # Shuffling one row of a list costs about as much as scanning this many entries in memory.
 _ROW_COST = 128
@@ -50,8 +54,8 @@ def near_duplicate_groups(
     once, other columns are ignored, and an empty table gives an empty result. `boundary` (chosen by cost
     if None) and `block_weight` affect only the cost.
 
-    A large group is first connected within random blocks. After that, only the members outside its largest
-    component are compared with all others, so many near copies of one text take linear work.
+    A large group is first connected within random blocks, each with the leader. After that, only the members
+    outside its largest component are compared with all others, so near copies of one text take linear work.
     """
     with working_tables(docs.sparkSession) as stage:
         join = _Join(docs, shingle_words, threshold, boundary, block_weight, stage)
@@ -122,7 +126,7 @@ class _Join:
         self._block_weight, self._stage = block_weight, stage
         sets = shingle_sets(identified(docs), shingle_words, self._threshold)
         sets = stage(sets.withColumn("class_key", self._class_key()))
-        alike = [F.any_value(name).alias(name) for name in ("size", "needed", "shared", "prefix", "longest_list")]
+        alike = [F.any_value(name).alias(name) for name in sets.drop("doc_id", "class_key").columns]
         classes = sets.where("class_key IS NOT NULL").groupBy("class_key")
         self._classes = stage(classes.agg(F.min("doc_id").alias("doc_id"), *alike))
 
@@ -135,15 +139,17 @@ class _Join:
     def random_blocks(self) -> DataFrame:
         """Tiles of one block each. A group of several blocks is dealt out twice, so that they overlap."""
         deals = self.groups.withColumn("deal", F.explode(F.sequence(F.lit(1), F.least("n_blocks", F.lit(2)))))
-        tile = F.array("deal", F.pmod(F.xxhash64("doc_id", "deal"), "n_blocks"))
-        return deals.select("leader", tile.alias("tile"), "doc_id", F.lit(True).alias("probes"))
+        everywhere = F.when(F.col("doc_id") == F.col("leader"), F.sequence(F.lit(0), F.col("n_blocks") - 1))
+        blocks = F.coalesce(everywhere, F.array(F.pmod(F.xxhash64("doc_id", "deal"), "n_blocks")))
+        dealt = deals.withColumn("block", F.explode(blocks))
+        return dealt.select("leader", F.array("deal", "block").alias("tile"), "doc_id", F.lit(True).alias("probes"))
 
     def all_tiles(self, members: DataFrame, settled: Column) -> DataFrame:
         """Tiles that bring any two members of a group together, unless both are `settled`."""
         members = members.select("leader", "doc_id", "weight", settled.alias("settled"))
-        counts = members.groupBy("leader").agg(
-            self._n_blocks(~F.col("settled")).alias("n_open"), self._n_blocks(F.col("settled")).alias("n_settled")
-        )
+        weights = {"n_open": F.expr("sum(IF(settled, 0, weight))"), "n_settled": F.expr("sum(IF(settled, weight, 0))")}
+        per_block = F.least(F.greatest(weights["n_open"], F.lit(_FEW_SETS * _LEAST_WEIGHT)), F.lit(self._block_weight))
+        counts = members.groupBy("leader").agg(*(F.ceil(weights[name] / per_block).alias(name) for name in weights))
         n_open, n_settled, block, other = map(F.col, ("n_open", "n_settled", "block", "other"))
         spread = F.xxhash64("doc_id")
         # Open blocks are numbered first, and in each tile the block with the smaller number probes.
@@ -172,7 +178,7 @@ class _Join:
 
     def _class_key(self) -> Column:
         """Equal for similar sets that differ only in shingles that no other set has; null if a set has no link."""
-        n_shared, size = F.length("shared").cast("bigint") / 8, F.col("size")
+        n_shared, size = F.col("n_shared"), F.col("size")
         similar = n_shared * self._threshold.denominator >= (2 * size - n_shared) * self._threshold.numerator
         key = F.concat_ws(" ", F.sha2("shared", 256), size, F.when(~similar, F.col("doc_id")))
         return F.when(n_shared > 0, key)
@@ -181,43 +187,55 @@ class _Join:
         """One row per group (`leader`) and member, with the member's `weight` and the group's `n_blocks`."""
         entries = self._list_entries(boundary)
         lists = entries.groupBy("list").agg(
-            F.min("doc_id").alias("leader"), (F.bool_or("asks") & (F.count("*") > 1)).alias("wanted")
+            F.expr("min_by(doc_id, CAST(n_own AS DECIMAL(10, 0)) * 100000000000000000000BD + doc_id)").alias("leader"),
+            F.min("size").alias("smallest"),
+            F.max("largest_partner").alias("largest_wanted"),
+            (F.bool_or("asks") & (F.count("*") > 1)).alias("is_scanned"),
         )
-        leaders = self._stage(lists.where("wanted").drop("wanted"))
-        members = self._stage(entries.join(leaders, "list").select("leader", "doc_id", "weight").distinct())
-        blocks = members.groupBy("leader").agg(self._n_blocks(F.lit(True)).alias("n_blocks"))
+        leaders = self._stage(lists.where("is_scanned AND smallest <= largest_wanted").drop("is_scanned"))
+        hopeful = entries.join(leaders, "list").where("smallest <= largest_partner AND size <= largest_wanted")
+        weight = F.greatest("size", F.lit(_LEAST_WEIGHT)).alias("weight")
+        members = self._stage(hopeful.select("leader", "doc_id", weight).distinct())
+        n_blocks = F.ceil(F.greatest(F.count("*") / _FEW_SETS, F.sum("weight") / self._block_weight))
+        blocks = members.groupBy("leader").agg(F.when(F.count("*") > 1, n_blocks).alias("n_blocks")).dropna()
         return members.join(self._stage(blocks), "leader")
 
     def _list_entries(self, boundary: int) -> DataFrame:
-        """Which sets are in the list of a subset or of a shingle, and whether they ask for its other members."""
-        size, needed, prefix = F.col("size"), F.col("needed"), F.col("prefix")
+        """Which sets are in the list of a subset or of a shingle, and whether they ask for its other members.
+
+        `largest_partner` is the greatest size of a similar set whose rarest common shingles are the list's.
+        """
+        size, needed, prefix, threshold = F.col("size"), F.col("needed"), F.col("prefix"), self._threshold
 
-        def subsets_from(first: Column, place: Column) -> Column:
-            return F.transform(F.slice(prefix, place + 2, F.size(prefix)), lambda second: F.xxhash64(first, second))
+        def subsets_up_to(second: Column, place: Column) -> Column:
+            return F.transform(F.slice(prefix, 1, place), lambda first: keyed(F.xxhash64(first, second), place - 1))
+
+        def keyed(key: Column, n_passed: Column) -> Column:
+            return F.struct(key.alias("key"), (F.col("n_shared") - n_passed).alias("overlap"))
 
         def size_band(count: Column) -> Column:
-            return F.floor(F.log(count) / max(-2 * math.log(self._threshold), 0.01))
+            return F.floor(F.log(count) / max(-2 * math.log(threshold), 0.01))
 
         def entries(sets: DataFrame, keys: Column, asks: Column) -> DataFrame:
             # Sets of very different sizes cannot be similar: they meet only in the size band of the smaller.
             banded = sets.withColumn("band", F.explode(F.sequence(size_band(needed), size_band(size))))
-            return banded.withColumn("key", F.explode(keys)).select(
+            both_sizes = F.expr(f"overlap * {threshold.numerator + threshold.denominator} DIV {threshold.numerator}")
+            return banded.select("*", F.inline(keys)).select(
                 F.xxhash64("key", "band").alias("list"),
                 "doc_id",
-                F.greatest(size, F.lit(_LEAST_WEIGHT)).alias("weight"),
+                "size",
+                (size - F.col("n_shared")).alias("n_own"),
+                (both_sizes - size).alias("largest_partner"),
                 asks.alias("asks"),
             )
 
         # Sets for which one common shingle can be enough need the inverted lists too. So do the
         # light sets that are large enough for a heavy one to find them there.
         scans = (size > boundary) | (needed == 1)
-        listed = self._classes.where(scans | (size >= math.ceil(self._threshold * (boundary + 1))))
+        listed = self._classes.where(scans | (size >= math.ceil(threshold * (boundary + 1))))
         light = self._classes.where(size <= boundary)
-        subsets = F.flatten(F.transform(prefix, subsets_from))
-        return entries(light, subsets, F.lit(True)).union(entries(listed, prefix, scans))
-
-    def _n_blocks(self, counted: Column) -> Column:
-        return F.ceil(F.sum(F.when(counted, F.col("weight")).otherwise(0)) / self._block_weight)
+        subsets, shingles = F.flatten(F.transform(prefix, subsets_up_to)), F.transform(prefix, keyed)
+        return entries(light, subsets, F.lit(True)).union(entries(listed, shingles, scans))
 
 
 def _largest(name: str) -> Column:

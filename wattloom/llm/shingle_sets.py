@@ -13,7 +13,8 @@ from wattloom.llm.corpus import text_bytes
 from wattloom.llm.packing import BLOCKS, Buckets
 from wattloom.llm.texts import Texts, map_texts
 
-SETS = "doc_id BIGINT, size BIGINT, needed BIGINT, shared BINARY, prefix ARRAY<BIGINT>, longest_list BIGINT"
+SETS = """doc_id BIGINT, size BIGINT, needed BIGINT, n_shared BIGINT, shared BINARY, prefix ARRAY<BIGINT>,
+    longest_list BIGINT"""
 
 _BYTES_PER_WORD = 5
 _BUCKET_SHINGLES = 1_000_000
@@ -102,6 +103,7 @@ def _assemble_sets(threshold: Fraction, records: np.ndarray) -> Iterator[pa.Reco
             "doc_id": doc_ids,
             "size": sizes,
             "needed": needed,
+            "n_shared": n_shared,
             "shared": to_binaries(shingles[shared], offsets),
             "prefix": to_lists(shingles[prefixes].view(np.int64), prefix_offsets),
             "longest_list": longest_lists,
