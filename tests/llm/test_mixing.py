@@ -35,11 +35,11 @@ def test_query_meets_every_budget_to_the_word(spark, corpus_dir):
 
 
 def test_documents_are_taken_in_hash_order_however_they_are_partitioned(spark):
-    docs, weights = documents(spark, [prose(n, 10) for n in range(600)]), weights_of(spark, {"web": 1})
+    docs, weights = documents(spark, [prose(n, 10) for n in range(9000)]), weights_of(spark, {"web": 1})
     order = docs.where("source = 'web'").selectExpr("shiftrightunsigned(xxhash64(7, doc_id), 11) AS key", "doc_id")
-    first = [doc_id for _, doc_id in tuples_of(order)[:151]]
+    first = [doc_id for _, doc_id in tuples_of(order)[:3501]]
     for arranged in (docs, docs.repartition(5, "text")):
-        plan = plan_mix(arranged, weights, share=1504 / 6000, seed=7).where("taken > 0")
+        plan = plan_mix(arranged, weights, share=35_004 / 90_000, seed=7).where("taken > 0")
         assert dict(tuples_of(plan, "doc_id", "taken")) == dict.fromkeys(first, 10) | {first[-1]: 4}
 
 

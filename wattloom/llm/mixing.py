@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from wattloom.llm.corpus import WORD, identified, whole_text, with_results, with_running_total
 from wattloom.session import staged
 
-_MAX_RANGE_DOCUMENTS = 1_000_000
+# Each task gets a few ranges, of between these numbers of documents.
+_SMALLEST_RANGE, _LARGEST_RANGE = 1_000, 1_000_000
 
 
 def cycled_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
@@ -67,7 +68,7 @@ def _plan(docs: DataFrame, weights: DataFrame, share: float, max_epochs: int, se
     n_words, n_docs = (total or 0 for total in sources.agg(F.sum("source_size"), F.sum("n_docs")).first())
 
     n_tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    range_documents = min(n_docs // (4 * n_tasks) + 1, _MAX_RANGE_DOCUMENTS)
+    range_documents = min(max(n_docs // (4 * n_tasks), _SMALLEST_RANGE), _LARGEST_RANGE)
     key = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 11) / 2.0**53
     keyed = sizes.join(sources, "source_key").withColumns(
         {
