@@ -17,28 +17,34 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattloom.llm.arrays import run_offsets
+from wattloom.llm.arrays import offsets_of, run_offsets
 
 BLOCKS = "address BIGINT, n_records BIGINT, block BINARY"
 
 # A task deals its records to this many addresses at most, which keeps blocks large enough to compress.
 FAN_OUT = 8192
+_MOST_BUCKETS_PER_TASK = 64
 
 BucketWork = Callable[[np.ndarray], Iterable[pa.RecordBatch]]
+TextMask = Callable[[np.ndarray], np.ndarray]
 
 
 @dataclass(frozen=True)
 class Buckets:
-    """`count` buckets for NumPy records with a field `bucket`. A field that holds text must be the last."""
+    """`count` buckets for NumPy records of numbers, with a field `bucket`.
+
+    The last field may hold text instead. Then `text_mask` tells from the numbers which of its bytes are in use.
+    """
 
     layout: np.dtype
     count: int
     fan_out: int
+    text_mask: TextMask | None
 
     @classmethod
-    def sized(cls, layout: np.dtype, n_records: float, bucket_records: int) -> "Buckets":
-        """Enough buckets for each to hold about `bucket_records`."""
-        return cls(layout, max(1, math.ceil(n_records / bucket_records)), FAN_OUT)
+    def sized(cls, layout: np.dtype, n_records: float, each: int, text_mask: TextMask | None = None) -> "Buckets":
+        """Enough buckets to hold about `each` records."""
+        return cls(layout, max(1, math.ceil(n_records / each)), FAN_OUT, text_mask)
 
     def records(self, **fields: np.ndarray) -> np.ndarray:
         """Make records from their fields; those not given are zero."""
@@ -53,13 +59,9 @@ class Buckets:
             return
         addresses = records["bucket"] % min(self.fan_out**hop, self.count)
         order = np.argsort(addresses.astype(np.min_scalar_type(self.count)), kind="stable")
-        addresses, numeric = addresses[order], self._numeric_bytes
-        offsets, compressor, blocks = run_offsets(addresses), zstandard.ZstdCompressor(1), []
-        for first, last in pairwise(offsets):
-            rows = records.take(order[first:last]).view(np.uint8).reshape(last - first, -1)
-            # Numbers are stored by byte planes, so that their mostly equal upper bytes form long runs.
-            blocks.append(compressor.compress(rows[:, :numeric].T.tobytes() + rows[:, numeric:].tobytes()))
-        columns = [addresses[offsets[:-1]].astype(np.int64), np.diff(offsets), pa.array(blocks, pa.binary())]
+        offsets, compressor = run_offsets(addresses[order]), zstandard.ZstdCompressor()
+        blocks = [self._block(records.take(order[first:last]), compressor) for first, last in pairwise(offsets)]
+        columns = [addresses[order[offsets[:-1]]].astype(np.int64), np.diff(offsets), pa.array(blocks, pa.binary())]
         yield pa.record_batch(columns, ["address", "n_records", "block"])
 
     def gather(self, blocks: DataFrame, work: BucketWork, schema: str) -> DataFrame:
@@ -69,7 +71,8 @@ class Buckets:
         """
         hop = 1
         while (reached := self.fan_out**hop) < self.count:
-            salt = F.pmod(F.xxhash64("block"), math.ceil(self.count / reached))
+            # The sending task is the salt, since unlike a block's bytes it is the same when the task is run again.
+            salt = F.spark_partition_id().cast("bigint") % math.ceil(self.count / reached)
             hop += 1
             salted = blocks.withColumn("address", F.col("address") + salt * reached)
             blocks = self._by_address(salted, partial(self.pack, hop=hop), BLOCKS)
@@ -85,20 +88,36 @@ class Buckets:
             for _, bucket in groupby(rows, itemgetter("address")):
                 yield from work(self._unpack(list(bucket)))
 
-        return blocks.repartition("address").sortWithinPartitions("address").mapInArrow(task, schema)
+        # Buckets are of equal size, so they are dealt out in turn; a hash would give some tasks several times more.
+        configured = int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        n_tasks = min(self.count, max(configured, self.count // _MOST_BUCKETS_PER_TASK))
+        dealt = blocks.repartitionById(n_tasks, (F.col("address") % n_tasks).cast("int"))
+        return dealt.sortWithinPartitions("address").mapInArrow(task, schema)
+
+    def _block(self, records: np.ndarray, compressor: zstandard.ZstdCompressor) -> bytes:
+        # Numbers are stored by byte planes, so that their mostly equal upper bytes form long runs.
+        planes = _bytes_of(records)[:, : self._numeric_bytes].T.tobytes()
+        text = records[self.layout.names[-1]][self.text_mask(records)].tobytes() if self.text_mask else b""
+        stream = compressor.compressobj(len(planes) + len(text))
+        numbers = stream.compress(planes) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
+        return numbers + stream.compress(text) + stream.flush()
 
     def _unpack(self, blocks: list[dict]) -> np.ndarray:
-        records = np.empty(sum(block["n_records"] for block in blocks), self.layout)
-        unfilled, numeric = records.view(np.uint8).reshape(len(records), -1), self._numeric_bytes
+        offsets = offsets_of(np.array([block["n_records"] for block in blocks]))
+        records, width = np.zeros(offsets[-1], self.layout), self._numeric_bytes
         decompressor = zstandard.ZstdDecompressor()
-        for block in blocks:
-            count, raw = block["n_records"], np.frombuffer(decompressor.decompress(block["block"]), np.uint8)
-            unfilled[:count, :numeric] = raw[: count * numeric].reshape(numeric, count).T
-            unfilled[:count, numeric:] = raw[count * numeric :].reshape(count, -1)
-            unfilled = unfilled[count:]
+        for block, part in zip(blocks, np.split(records, offsets[1:-1]), strict=True):
+            raw = np.frombuffer(decompressor.decompress(block["block"]), np.uint8)
+            _bytes_of(part)[:, :width] = raw[: len(part) * width].reshape(width, -1).T
+            if self.text_mask:
+                part[self.layout.names[-1]][self.text_mask(part)] = raw[len(part) * width :]
         return records
 
 
 def count_records(blocks: DataFrame) -> int:
     """The number of records in a table of `BLOCKS`, without reading the blocks."""
     return blocks.agg(F.sum("n_records")).first()[0] or 0
+
+
+def _bytes_of(records: np.ndarray) -> np.ndarray:
+    return records.view(np.uint8).reshape(len(records), -1)

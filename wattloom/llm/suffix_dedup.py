@@ -13,8 +13,8 @@
 Hashes only choose anchors and buckets; every match is decided on the bytes themselves.
 """
 
+import math
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -60,7 +60,8 @@ def remove_repeated_passages(
     shape = _Shape(min_length, min(anchor_length, min_length))
     docs = identified(docs)
     n_suffixes = text_bytes(docs) * 2 / (shape.lead + 2)
-    buckets = Buckets.sized(shape.layout, min(n_suffixes, MAX_BUCKETS * bucket_suffixes), bucket_suffixes)
+    bucket_suffixes = max(bucket_suffixes, math.ceil(n_suffixes / MAX_BUCKETS))
+    buckets = Buckets.sized(shape.layout, n_suffixes, bucket_suffixes, shape.in_windows)
 
     with working_tables(docs.sparkSession) as stage:
         splitters = docs.sparkSession.sparkContext.broadcast(_splitters(docs, shape, n_suffixes, buckets.count, stage))
@@ -84,24 +85,24 @@ def remove_repeated_passages(
     return cut_bytes(docs, spans)
 
 
-@dataclass(frozen=True)
 class _Shape:
-    """How suffixes are taken for windows of `window` bytes and anchors of `anchor` bytes."""
+    """How suffixes are taken for windows of `window` bytes and anchors of `anchor` bytes.
 
-    window: int
-    anchor: int
+    A window starts up to `lead` bytes before its anchor. Those of one suffix start `min_lead` to `max_lead` bytes
+    before its `place`, and its `context` is zero outside them.
+    """
 
-    @property
-    def lead(self) -> int:
-        """How far a window can start before its anchor."""
-        return self.window - self.anchor
+    def __init__(self, window: int, anchor: int):
+        self.window, self.anchor, self.lead = window, anchor, window - anchor
+        small = np.min_scalar_type(self.lead)
+        numbers = [("bucket", "u4"), ("doc_id", "i8"), ("place", "i4"), ("min_lead", small), ("max_lead", small)]
+        self.layout = np.dtype([*numbers, ("context", "u1", (self.lead + window,))])
+        from_anchor, leads = np.arange(-self.lead, window), np.arange(self.lead + 1)[:, None]
+        self._from_start, self._before_end = from_anchor >= -leads, from_anchor < window - leads
 
-    @property
-    def layout(self) -> np.dtype:
-        """A suffix. Its windows start `min_lead` to `max_lead` bytes before it; `context` is zero outside them."""
-        lead = np.min_scalar_type(self.lead)
-        numbers = [("bucket", "u4"), ("doc_id", "i8"), ("place", "i4"), ("min_lead", lead), ("max_lead", lead)]
-        return np.dtype([*numbers, ("context", "u1", (self.lead + self.window,))])
+    def in_windows(self, suffixes: np.ndarray) -> np.ndarray:
+        """Marks the bytes of each context that lie in a window of its suffix."""
+        return self._from_start.take(suffixes["max_lead"], 0) & self._before_end.take(suffixes["min_lead"], 0)
 
     def ahead(self, suffixes: np.ndarray) -> np.ndarray:
         """The bytes from the anchor on."""
@@ -125,16 +126,12 @@ class _Shape:
         places = anchors - texts.starts[owners]
         wanted = np.flatnonzero((first <= last) & (combine(mix(doc_ids)[owners], places) % one_in == 0))
         contexts = sliding_window_view(texts.data, self.lead + self.window)
-        from_anchor, leads = np.arange(-self.lead, self.window), np.arange(self.lead + 1)[:, None]
         for start in range(0, len(wanted), _PACK_SUFFIXES):
             rows = wanted[start : start + _PACK_SUFFIXES]
             suffixes = np.zeros(len(rows), self.layout)
             suffixes["doc_id"], suffixes["place"] = doc_ids[owners[rows]], places[rows]
             suffixes["min_lead"], suffixes["max_lead"] = anchors[rows] - last[rows], anchors[rows] - first[rows]
-            context = contexts[anchors[rows] - self.lead]
-            context *= (from_anchor >= -leads).view(np.uint8).take(suffixes["max_lead"], axis=0)
-            context *= (from_anchor < self.window - leads).view(np.uint8).take(suffixes["min_lead"], axis=0)
-            suffixes["context"] = context
+            suffixes["context"] = contexts[anchors[rows] - self.lead] * self.in_windows(suffixes).view(np.uint8)
             yield suffixes
 
     def _anchors(self, texts: Texts) -> Iterator[np.ndarray]:
