@@ -11,6 +11,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
 from wattloom.definitions import definition
@@ -79,6 +80,17 @@ def defined_table(data_dir: str, name: str) -> pa.Table:
         return pa.table(database.sql(definition(name)))
 
 
+def dying_once(rows: DataFrame) -> DataFrame:
+    """The same rows, but the first attempt of every task fails after it has passed them all on."""
+
+    def pass_on(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+
+    return rows.mapInArrow(pass_on, rows.schema)
+
+
 def rows_of(result: DataFrame) -> list[dict]:
     """A result as Python rows, with instants that know their time zone."""
     return result.toArrow().to_pylist()

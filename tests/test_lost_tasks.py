@@ -1,25 +1,13 @@
 """Tasks that die after doing their work are run again; that must neither lose nor double anything."""
 
-from pyspark import TaskContext
 from pyspark.sql import DataFrameWriter
 
-from tests.support import at, frame, tuples_of
+from tests.support import at, dying_once, frame, tuples_of
 from wattloom.plans.change_sets import SYNCED_DEMAND
 from wattloom.sinks.database import embedded_database
 from wattloom.sinks.specs import TableSpec
 
 
-def dying_once(rows):
-    """The same rows, but the first attempt of every task fails after it has passed them all on."""
-
-    def pass_on(batches):
-        yield from batches
-        if TaskContext.get().attemptNumber() == 0:
-            raise OSError("executor lost")
-
-    return rows.mapInArrow(pass_on, rows.schema)
-
-
 def test_a_table_holds_each_row_once(spark, warehouse):
     load = warehouse.table(TableSpec("numbers")).overwrite(dying_once(spark.range(100, numPartitions=2)))
     assert tuples_of(load.table.read()) == [(number,) for number in range(100)]

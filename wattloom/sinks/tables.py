@@ -11,14 +11,13 @@ from collections.abc import Callable, Iterable
 from contextlib import ExitStack
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from wattloom.days import ALL_DAYS, DayRange
 from wattloom.folders import Folder
 from wattloom.functions.text import quoted
-from wattloom.operators.dedupe import keep_first
 from wattloom.operators.records import PROBLEM, PROVENANCE, keep_winners
 from wattloom.operators.reshape import stack, stack_named
 from wattloom.sinks.snapshots import PARTITION, Snapshot, location, locations
@@ -127,9 +126,12 @@ class Table:
         `shared` gives columns that are set by an SQL aggregate over all rows of the key.
         """
         place = [PARTITION, *self.spec.key]
-        over_key = {name: F.expr(value).over(Window.partitionBy(*place)) for name, value in shared.items()}
-        in_order = self._with_partition(rows).repartitionByRange(*place).withColumns(over_key)
-        return keep_first(in_order, place, order or self.spec.precedence)
+        window = f"PARTITION BY {', '.join(map(quoted, place))} ORDER BY {order or self.spec.precedence}"
+        whole_key = f"{window} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+        added = {name: F.expr(f"{value} OVER ({whole_key})") for name, value in shared.items()}
+        added["_place"] = F.expr(f"row_number() OVER ({window})")
+        in_ranges = self._with_partition(rows).repartitionByRange(*place)
+        return in_ranges.withColumns(added).where("_place = 1").drop("_place")
 
     def insert_absent(self, batch: DataFrame) -> Load:
         """Add the keys that the table lacks; a stored row never changes."""
