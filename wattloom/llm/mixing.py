@@ -37,7 +37,10 @@ def plan_mix(docs: DataFrame, weights: DataFrame, share: float = 1.0, max_epochs
     text has size 0. Equal hashes are ordered by id. Rows without an id are left out, repeated rows count
     once, other columns are ignored, and an empty table gives an empty result.
     """
-    return _plan(identified(docs), weights, share, max_epochs, seed)
+    size = F.col("size")
+    taken = F.col("epochs") * size + F.least(F.greatest("wanted", F.lit(0)), size)
+    plan = _plan(identified(docs), weights, share, max_epochs, seed)
+    return plan.select("doc_id", "source", "size", "source_size", "target", taken.alias("taken"))
 
 
 def mix_sources(
@@ -46,20 +49,27 @@ def mix_sources(
     """The mix of `plan_mix`: each document once for every `epoch` (from 0) that takes words of it.
 
     The one copy per source at which the budget ends has its `text` cut after the last word taken.
-    Other columns pass through; one named `epoch` is replaced.
+    Other columns pass through; one named `epoch` is replaced. A document only has to compare its own hash with
+    that of its source's cut, so the texts are joined to one row per source and not to the whole plan.
     """
     docs = identified(docs)
-    plan = _plan(docs, weights, share, max_epochs, seed).where("taken > 0").select("doc_id", "size", "taken")
-    copies = docs.select("doc_id", F.struct("*").alias("doc")).join(staged(plan), "doc_id")
-    copies = copies.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.expr("int((taken - 1) div size)"))))
-    text, wanted = F.col("doc.text"), F.col("taken") - F.col("epoch") * F.col("size")
-    text = F.when(wanted >= F.col("size"), text).otherwise(_first_words(text, wanted))
-    return with_results(copies, "doc", {"text": text, "epoch": F.col("epoch")})
+    at_cut = _plan(docs, weights, share, max_epochs, seed).where("wanted >= 0 AND wanted < size")
+    cuts = staged(at_cut.select("source_key", "epochs", "wanted", F.struct("key", "doc_id").alias("cut")))
+
+    place, cut, epochs, epoch = map(F.col, ("place", "cut", "epochs", "epoch"))
+    own_place = F.struct(_random_key(seed).alias("key"), "doc_id").alias("place")
+    worded = docs.where(F.col("text").rlike(WORD)).select(F.struct("*").alias("doc"), _source_key(), own_place)
+    n_copies = epochs + ((place < cut) | (place == cut) & (F.col("wanted") > 0)).cast("int")
+    taken = worded.join(cuts, "source_key").where(n_copies > 0)
+    copies = taken.withColumn("epoch", F.explode(F.sequence(F.lit(0), n_copies.cast("int") - 1)))
+    text = F.col("doc.text")
+    text = F.when((place == cut) & (epoch == epochs), _first_words(text, F.col("wanted"))).otherwise(text)
+    return with_results(copies, "doc", {"text": text, "epoch": epoch})
 
 
 def _plan(docs: DataFrame, weights: DataFrame, share: float, max_epochs: int, seed: int) -> DataFrame:
-    # Unlike the source itself, this key is never null, so joins keep the null source.
-    source_key = F.to_json(F.array("source")).alias("source_key")
+    """Each document with its source's whole `epochs`, and the words still `wanted` when the next one reaches it."""
+    source_key = _source_key()
     size = F.regexp_count(whole_text(), F.lit(WORD)).cast("bigint")
     sizes = staged(docs.select("doc_id", "source", size.alias("size"))).select("*", source_key)
     weights = weights.where("weight > 0").groupBy(source_key).agg(F.max("weight").cast("double").alias("weight"))
@@ -69,7 +79,7 @@ def _plan(docs: DataFrame, weights: DataFrame, share: float, max_epochs: int, se
 
     n_tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     range_documents = min(max(n_docs // (4 * n_tasks), _SMALLEST_RANGE), _LARGEST_RANGE)
-    key = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 11) / 2.0**53
+    key = _random_key(seed)
     keyed = sizes.join(sources, "source_key").withColumns(
         {
             "target": _target(sources, share * n_words, F.col("source_size") * float(max_epochs)),
@@ -80,9 +90,18 @@ def _plan(docs: DataFrame, weights: DataFrame, share: float, max_epochs: int, se
     summed = with_running_total(keyed, "size", ["key", "doc_id"], "source_key")
 
     budget, epoch_size = F.round("target").cast("bigint"), F.greatest("source_size", F.lit(1))
-    last_epoch = F.least(F.greatest(budget % epoch_size - F.col("before"), F.lit(0)), "size")
-    taken = F.call_function("div", budget, epoch_size) * F.col("size") + last_epoch
-    return summed.select("doc_id", "source", "size", "source_size", "target", taken.alias("taken"))
+    epochs, wanted = F.call_function("div", budget, epoch_size), budget % epoch_size - F.col("before")
+    return summed.withColumns({"epochs": epochs, "wanted": wanted})
+
+
+def _source_key() -> Column:
+    """Stands for the source but is never null, so joins keep the null source."""
+    return F.to_json(F.array("source")).alias("source_key")
+
+
+def _random_key(seed: int) -> Column:
+    """A number from 0 up to 1 that depends on nothing but the seed and the id."""
+    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 11) / 2.0**53
 
 
 def _target(sources: DataFrame, budget: float, ceiling: Column) -> Column:
