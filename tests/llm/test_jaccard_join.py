@@ -60,12 +60,12 @@ def test_a_similarity_equal_to_the_threshold_links(spark):
     assert tuples_of(result) == [(0, 9, 0), (1, 10, 0), (2, 8, 2), (3, 9, 3)]
 
 
-def test_long_inverted_lists_raise_the_boundary(spark):
+def test_long_inverted_lists_raise_the_boundary_but_a_flood_of_copies_does_not(spark):
     def boundary(longest_list):
         rows = [(size, [0] * (size // 10 + 2), longest_list) for size in range(10, 400, 10)]
         return choose_boundary(spark.createDataFrame(rows, "size BIGINT, prefix ARRAY<BIGINT>, longest_list BIGINT"))
 
-    assert boundary(2) < boundary(5_000) < boundary(10**6) == 390
+    assert 0 < boundary(2) < boundary(1_000) < boundary(5_000) == boundary(10**9) == 50
 
 
 def test_components_of_a_long_chain_and_a_hub(spark):

@@ -6,9 +6,9 @@
    with the same subset. *Heavy* sets would have too many subsets, so they scan the inverted lists of
    their prefix. The boundary is the size with the least estimated cost.
 3. A set leaves a list if too few of its shingles come after that one to match even the smallest member.
-4. A list's *leader* is its member with the fewest shingles of its own. Lists with the same leader are merged
-   into one *group*, so a set travels once per group and not once per shingle. Groups are cut into *tiles*
-   of bounded size, in which overlaps are counted exactly.
+4. A list's *leader* is its most typical member, such as the original of near copies. Lists with the same
+   leader are merged into one *group*, so a set travels once per group and not once per shingle. Groups are
+   cut into *tiles* of bounded size, in which overlaps are counted exactly.
 
 Candidate pairs are never written out or shuffled.
 """
@@ -55,7 +55,8 @@ def near_duplicate_groups(
     if None) and `block_weight` affect only the cost.
 
     A large group is first connected within random blocks, each with the leader. After that, only the members
-    outside its largest component are compared with all others, so near copies of one text take linear work.
+    outside its largest component are compared with all others. So near copies of one text take linear work,
+    and only texts that narrowly fail to link with many others cost more.
     """
     with working_tables(docs.sparkSession) as stage:
         join = _Join(docs, shingle_words, threshold, boundary, block_weight, stage)
@@ -98,11 +99,13 @@ def choose_boundary(sets: DataFrame) -> int:
     """The size up to which enumerating subsets makes the whole join cheapest.
 
     A light set costs a row per subset. A heavy one costs a row per shingle of its prefix and the scan of
-    their lists, which mostly overlap. Large sizes are rounded up to powers of two, to bound the histogram.
+    their lists. Those mostly overlap, and one longer than a block is mostly copies that need no comparing.
+    Large sizes are rounded up to powers of two, to bound the histogram.
     """
     size, prefix = F.col("size"), F.size("prefix").cast("double")
     step = F.when(size <= _EXACT_SIZES, size).otherwise(F.pow(2, F.ceil(F.log2(size))).cast("bigint"))
-    light, heavy = _ROW_COST * prefix * (prefix - 1) / 2, _ROW_COST * prefix + F.col("longest_list")
+    light = _ROW_COST * prefix * (prefix - 1) / 2
+    heavy = _ROW_COST * prefix + F.least("longest_list", F.lit(BLOCK_WEIGHT // _LEAST_WEIGHT))
     histogram = sorted(sets.groupBy(step).agg(F.sum(light - heavy)).collect())
     sizes, extra_costs = zip((0, 0), *histogram, strict=True)
     return sizes[np.argmin(np.cumsum(extra_costs))]
@@ -137,12 +140,11 @@ class _Join:
         self.groups = self._groups(choose_boundary(self._classes) if boundary is None else boundary)
 
     def random_blocks(self) -> DataFrame:
-        """Tiles of one block each. A group of several blocks is dealt out twice, so that they overlap."""
+        """Tiles of one block and the leader. A group of several blocks is dealt out twice, so that they overlap."""
         deals = self.groups.withColumn("deal", F.explode(F.sequence(F.lit(1), F.least("n_blocks", F.lit(2)))))
-        everywhere = F.when(F.col("doc_id") == F.col("leader"), F.sequence(F.lit(0), F.col("n_blocks") - 1))
-        blocks = F.coalesce(everywhere, F.array(F.pmod(F.xxhash64("doc_id", "deal"), "n_blocks")))
-        dealt = deals.withColumn("block", F.explode(blocks))
-        return dealt.select("leader", F.array("deal", "block").alias("tile"), "doc_id", F.lit(True).alias("probes"))
+        tile = F.array("deal", F.pmod(F.xxhash64("doc_id", "deal"), "n_blocks")).alias("tile")
+        members = deals.select("leader", tile, F.explode(F.array("doc_id", "leader")).alias("doc_id"))
+        return members.distinct().withColumn("probes", F.lit(True))
 
     def all_tiles(self, members: DataFrame, settled: Column) -> DataFrame:
         """Tiles that bring any two members of a group together, unless both are `settled`."""
@@ -187,7 +189,7 @@ class _Join:
         """One row per group (`leader`) and member, with the member's `weight` and the group's `n_blocks`."""
         entries = self._list_entries(boundary)
         lists = entries.groupBy("list").agg(
-            F.expr("min_by(doc_id, CAST(n_own AS DECIMAL(10, 0)) * 100000000000000000000BD + doc_id)").alias("leader"),
+            F.expr("max_by(doc_id, INT(typicality) * 100000000000000000000BD - doc_id)").alias("leader"),
             F.min("size").alias("smallest"),
             F.max("largest_partner").alias("largest_wanted"),
             (F.bool_or("asks") & (F.count("*") > 1)).alias("is_scanned"),
@@ -224,7 +226,7 @@ class _Join:
                 F.xxhash64("key", "band").alias("list"),
                 "doc_id",
                 "size",
-                (size - F.col("n_shared")).alias("n_own"),
+                "typicality",
                 (both_sizes - size).alias("largest_partner"),
                 asks.alias("asks"),
             )

@@ -14,7 +14,7 @@ from wattloom.llm.packing import BLOCKS, Buckets
 from wattloom.llm.texts import Texts, map_texts
 
 SETS = """doc_id BIGINT, size BIGINT, needed BIGINT, n_shared BIGINT, shared BINARY, prefix ARRAY<BIGINT>,
-    longest_list BIGINT"""
+    longest_list BIGINT, typicality BIGINT"""
 
 _BYTES_PER_WORD = 5
 _BUCKET_SHINGLES = 1_000_000
@@ -32,7 +32,8 @@ def shingle_sets(docs: DataFrame, shingle_words: int, threshold: Fraction) -> Da
     A set of `size` shingles has at least `needed` in common with any set that is similar to it. `shared` holds
     those that another document has too; it is empty if they are fewer than that, as in most documents. The
     two rarest shingles that similar sets have in common lie in the `prefix` of both, and no shingle of the
-    prefix is in more than `longest_list` documents.
+    prefix is in more than `longest_list` documents. `typicality` grows with the mean logarithm of the frequency
+    of the set's rarest shingles.
     """
     n_shingles = text_bytes(docs) / _BYTES_PER_WORD
     counting = Buckets.sized(_RECORD, n_shingles, _BUCKET_SHINGLES)
@@ -98,6 +99,7 @@ def _assemble_sets(threshold: Fraction, records: np.ndarray) -> Iterator[pa.Reco
     prefixes = shared[ranges(offsets[:-1], np.diff(prefix_offsets))]
     longest_lists = np.zeros(len(doc_ids), np.int64)
     np.maximum.at(longest_lists, owners_of(prefix_offsets), frequencies[prefixes])
+    logarithms = np.bincount(owners_of(prefix_offsets), np.log(frequencies[prefixes]), len(doc_ids))
     yield pa.record_batch(
         {
             "doc_id": doc_ids,
@@ -107,5 +109,6 @@ def _assemble_sets(threshold: Fraction, records: np.ndarray) -> Iterator[pa.Reco
             "shared": to_binaries(shingles[shared], offsets),
             "prefix": to_lists(shingles[prefixes].view(np.int64), prefix_offsets),
             "longest_list": longest_lists,
+            "typicality": (1000 * logarithms / (sizes - needed + 2)).astype(np.int64),
         }
     )
