@@ -53,8 +53,7 @@ def fit_quality(
         held_out = F.pmod(F.hash("doc_id"), _ONE_HELD_OUT_IN) == 0
         texts = docs.select("doc_id", "text")
         target = F.broadcast(sample.where(~held_out).withColumn("is_target", F.lit(True)))
-        hashed = texts.join(target, "doc_id", "left").select("is_target", _hashed(_words()).alias("hashes"))
-        grams = hashed.select("is_target", F.explode(_grams(F.col("hashes"))).alias("gram"))
+        grams = _gram_rows(texts.join(target, "doc_id", "left"), "is_target")
         counts = grams.groupBy(F.pmod("gram", n_buckets).alias("bucket"))
         counts = stage(counts.agg(F.count("*").alias("raw"), F.count("is_target").alias("target")))
 
@@ -83,10 +82,10 @@ def judge_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     rows = docs.select(F.struct("*").alias("doc"), whole_text().alias("text"))
     measures = once(_words(), partial(_measures, F.col("text"), model.weights))
     rows = with_parsed(rows, {"measures": measures}).select("doc", "measures.*")
-    n_words = F.col("n_words")
+    n_words, score = F.col("n_words"), F.col("score")
     failed = (n_words < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * n_words)
-    verdicts = {"base_failed": failed, "kept": ~failed & (F.col("score") >= model.threshold)}
-    return with_results(rows, "doc", {name: F.col(name) for name in rows.columns[1:]} | verdicts)
+    verdicts = {"base_failed": failed, "kept": ~failed & (score >= model.threshold), "score": score}
+    return with_results(rows, "doc", {name: F.col(name) for name in rows.drop("doc", "score").columns} | verdicts)
 
 
 def _measures(text: Column, weights: tuple[int, ...], words: Column) -> Column:
@@ -119,6 +118,15 @@ def _grams(hashes: Column) -> Column:
     return F.concat(hashes, F.transform(seconds, lambda second, place: F.xxhash64(hashes[place], second)))
 
 
+def _gram_rows(texts: DataFrame, kept: str) -> DataFrame:
+    """The same hashes as `_grams`, a row each. Without lambdas, Spark compiles the hashing into the count."""
+    neighbours = F.arrays_zip("words", F.slice("words", 2, F.size("words")))
+    pairs = texts.withColumn("words", _words()).select(kept, F.inline(neighbours).alias("first", "second"))
+    word = F.xxhash64("first")
+    pair = F.when(F.isnotnull("second"), F.xxhash64(word, F.xxhash64("second")))
+    return pairs.select(kept, F.stack(F.lit(2), word, pair).alias("gram")).where("gram IS NOT NULL")
+
+
 def _score(hashes: Column, weights: tuple[int, ...]) -> Column:
     table = F.from_json(F.lit(json.dumps(weights)), "ARRAY<BIGINT>")
     zero = F.lit(0).cast("bigint")
