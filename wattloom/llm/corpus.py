@@ -17,6 +17,7 @@ SCHEMAS = {
 # In Spark's regular expressions, white space is exactly the space and the characters from tab to carriage return.
 WORD = r"\S+"
 
+_BITMAP_WORDS = 2**22
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -43,6 +44,22 @@ def identified(docs: DataFrame) -> DataFrame:
     return staged(winners.select("row.*"))
 
 
+def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """The rows whose `doc_id` is not among the `unwanted` ones.
+
+    A bitmap of bounded size clears most rows where they are read; only the others are shuffled to be checked.
+    """
+    bit = F.pmod(F.xxhash64(F.col("doc_id").cast("bigint")), 64 * _BITMAP_WORDS)
+    mask = F.call_function("shiftleft", F.lit(1).cast("bigint"), (bit % 64).cast("int"))
+    places = {"word": F.shiftright(bit, 6), "mask": mask}
+    bitmap = unwanted.select("doc_id").withColumns(places).groupBy("word").agg(F.bit_or("mask").alias("bits"))
+    rows = docs.select("doc_id", F.struct("*").alias("row")).withColumns(places)
+    rows = rows.join(F.broadcast(bitmap), "word", "left")
+    is_clear = F.coalesce(F.col("bits").bitwiseAND(F.col("mask")), F.lit(0)) == 0
+    checked = rows.where(~is_clear).join(unwanted, "doc_id", "left_anti")
+    return rows.where(is_clear).unionByName(checked).select("row.*")
+
+
 def with_results(rows: DataFrame, original: str, results: Mapping[str, Column]) -> DataFrame:
     """Unpack the struct `original`, in which the input was kept safe from working columns, and add the results."""
     names = (name for name in rows.schema[original].dataType.names if name.lower() not in results)
