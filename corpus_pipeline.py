@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattloom.llm.byte_bpe import encode_texts, read_ranks
-from wattloom.llm.corpus import identified, read_table
+from wattloom.llm.corpus import identified, read_table, without_documents
 from wattloom.llm.jaccard_join import near_duplicate_groups
 from wattloom.llm.mixing import cycled_weights, mix_sources
 from wattloom.llm.queries import BYTE_VOCABULARY, SOURCE_WEIGHTS, is_held_out
@@ -42,7 +42,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """
     docs = identified(docs.select(*DOCUMENT_COLUMNS))
     groups = near_duplicate_groups(docs, shingle_words=5, threshold=0.8)
-    return docs.join(groups.where("doc_id != component_id"), "doc_id", "left_anti")
+    return without_documents(docs, groups.where("doc_id != component_id"))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
