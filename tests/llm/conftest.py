@@ -1,8 +1,10 @@
-"""The corpus folders that tests share."""
+"""The corpus folders and settings that tests share."""
 
 import pytest
 
 from tests.llm.corpora import ODD_TEXTS, write_corpus
+from wattloom.llm import corpus
+from wattloom.session import settings
 
 
 @pytest.fixture(scope="session")
@@ -22,3 +24,11 @@ def empty_corpus(tmp_path_factory):
 @pytest.fixture(params=["odd_corpus", "sample_dir"])
 def corpus_dir(request):
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def two_broadcast_keys(spark, monkeypatch):
+    """Join as at a scale where lookup tables are too large to broadcast whole."""
+    monkeypatch.setattr(corpus, "_BROADCAST_KEYS", 2)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        yield

@@ -3,10 +3,12 @@
 from itertools import accumulate
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpora import documents, untidy
 from tests.support import tuples_of
 from wattloom.llm import corpus
+from wattloom.session import staged
 
 
 @pytest.mark.parametrize("bitmap_words", [2, 2**22])
@@ -17,6 +19,21 @@ def test_exactly_the_unwanted_rows_go_however_full_the_bitmap_is(spark, monkeypa
     assert tuples_of(kept) == tuples_of(docs.where("doc_id % 3 != 0 OR doc_id IS NULL"))
 
 
+def test_the_rows_of_a_hot_key_stay_in_their_tasks_and_rare_keys_are_joined_too(spark, two_broadcast_keys):
+    rows = spark.range(0, 900, numPartitions=6).selectExpr("id", "IF(id % 3 = 0, 999, id % 100) AS key")
+    table = staged(rows.groupBy("key").count().where("key != 7"))
+    joined = corpus.join_skewed(rows, table, "key", "count")
+    assert tuples_of(joined) == tuples_of(rows.join(table, "key"))
+    tasks = tuples_of(joined.select("key", F.spark_partition_id().alias("task")))
+    assert len({task for key, task in tasks if key == 999}) == 6
+
+
+def test_digests_are_short_and_tell_null_from_empty(spark):
+    values = spark.createDataFrame([(None,), ("",), ("null",), ("x" * 10**6,)], "value STRING")
+    keys = {bytes(key) for (key,) in values.select(corpus.digest("value")).collect()}
+    assert len(keys) == 4 and max(map(len, keys)) == 32
+
+
 def test_a_sample_keeps_its_bound_and_does_not_depend_on_partitions(spark):
     ids = spark.range(5000).toDF("doc_id")
     sample = tuples_of(corpus.bounded_sample(ids, 100))

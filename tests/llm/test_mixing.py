@@ -64,5 +64,14 @@ def test_the_mix_of_untidy_rows_holds_the_planned_words(spark):
     assert found.total() == sum(len(brute_force.words(text)) for text in ODD_TEXTS.values())
 
 
+def test_more_sources_than_can_be_broadcast_all_get_their_share(spark, two_broadcast_keys):
+    docs = spark.range(60).selectExpr("id AS doc_id", "'a b c' AS text", "STRING(nullif(id % 6, 0)) AS source")
+    weights = {None: 1, "1": 1, "2": 2, "3": 3, "4": 4, "5": 7}
+    found = Counter()
+    for source, text in mix_sources(docs, weights_of(spark, weights)).select("source", "text").collect():
+        found[source] += len(text.split())
+    assert found == {source: 10 * weight for source, weight in weights.items()}
+
+
 def test_empty_table(spark, empty_corpus):
     assert rows_of(queries.source_mix_plan(spark, empty_corpus)) == []

@@ -18,6 +18,7 @@ SCHEMAS = {
 WORD = r"\S+"
 
 _BITMAP_WORDS = 2**22
+_BROADCAST_KEYS = 100_000
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -49,15 +50,41 @@ def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
 
     A bitmap of bounded size clears most rows where they are read; only the others are shuffled to be checked.
     """
-    bit = F.pmod(F.xxhash64(F.col("doc_id").cast("bigint")), 64 * _BITMAP_WORDS)
+    rows = with_suspects(docs.select("doc_id", F.struct("*").alias("row")), unwanted, "doc_id")
+    checked = rows.where("is_suspect").join(unwanted, "doc_id", "left_anti")
+    return rows.where("NOT is_suspect").unionByName(checked).select("row.*")
+
+
+def with_suspects(rows: DataFrame, members: DataFrame, key: str) -> DataFrame:
+    """Add `is_suspect`, which is true for every row whose integer `key` a member has too, and for some others.
+
+    The rows are not shuffled: they look their key up in a bitmap of bounded size.
+    """
+    bit = F.pmod(F.xxhash64(F.col(key).cast("bigint")), 64 * _BITMAP_WORDS)
     mask = F.call_function("shiftleft", F.lit(1).cast("bigint"), (bit % 64).cast("int"))
     places = {"word": F.shiftright(bit, 6), "mask": mask}
-    bitmap = unwanted.select("doc_id").withColumns(places).groupBy("word").agg(F.bit_or("mask").alias("bits"))
-    rows = docs.select("doc_id", F.struct("*").alias("row")).withColumns(places)
-    rows = rows.join(F.broadcast(bitmap), "word", "left")
-    is_clear = F.coalesce(F.col("bits").bitwiseAND(F.col("mask")), F.lit(0)) == 0
-    checked = rows.where(~is_clear).join(unwanted, "doc_id", "left_anti")
-    return rows.where(is_clear).unionByName(checked).select("row.*")
+    bitmap = members.select(key).withColumns(places).groupBy("word").agg(F.bit_or("mask").alias("bits"))
+    is_set = F.coalesce(F.col("bits").bitwiseAND(F.col("mask")), F.lit(0)) != 0
+    looked_up = rows.withColumns(places).join(F.broadcast(bitmap), "word", "left")
+    return looked_up.select(*rows.columns, is_set.alias("is_suspect"))
+
+
+def digest(name: str) -> Column:
+    """A join key that stands for a column's value. It has 32 bytes at most and is never null."""
+    return F.unhex(F.coalesce(F.sha2(F.col(name).cast("string"), 256), F.lit("")))
+
+
+def join_skewed(rows: DataFrame, table: DataFrame, key: str, frequency: str) -> DataFrame:
+    """Inner join with a stored table that has one row of bounded size per `key`, however many rows share a key.
+
+    The table's column `frequency` says how many rows have each key. A bounded number of the most frequent keys is
+    broadcast, so their rows are not shuffled, and no key that is shuffled can hold more than a sliver of the rows.
+    """
+    if table.count() <= _BROADCAST_KEYS:
+        return rows.join(F.broadcast(table), key)
+    frequent = F.broadcast(staged(table.orderBy(F.desc(frequency), key).limit(_BROADCAST_KEYS)))
+    rare = rows.join(frequent, key, "left_anti")
+    return rows.join(frequent, key).unionByName(rare.join(table, key))
 
 
 def with_results(rows: DataFrame, original: str, results: Mapping[str, Column]) -> DataFrame:

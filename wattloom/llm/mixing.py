@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattloom.llm.corpus import WORD, identified, whole_text, with_results, with_running_total
+from wattloom.llm.corpus import WORD, digest, identified, join_skewed, whole_text, with_results, with_running_total
 from wattloom.session import staged
 
 # Each task gets a few ranges, of between these numbers of documents.
@@ -54,13 +54,13 @@ def mix_sources(
     """
     docs = identified(docs)
     at_cut = _plan(docs, weights, share, max_epochs, seed).where("wanted >= 0 AND wanted < size")
-    cuts = staged(at_cut.select("source_key", "epochs", "wanted", F.struct("key", "doc_id").alias("cut")))
+    cuts = staged(at_cut.select("source_key", "n_docs", "epochs", "wanted", F.struct("key", "doc_id").alias("cut")))
 
     place, cut, epochs, epoch = map(F.col, ("place", "cut", "epochs", "epoch"))
     own_place = F.struct(_random_key(seed).alias("key"), "doc_id").alias("place")
     worded = docs.where(F.col("text").rlike(WORD)).select(F.struct("*").alias("doc"), _source_key(), own_place)
     n_copies = epochs + ((place < cut) | (place == cut) & (F.col("wanted") > 0)).cast("int")
-    taken = worded.join(cuts, "source_key").where(n_copies > 0)
+    taken = join_skewed(worded, cuts, "source_key", "n_docs").where(n_copies > 0)
     copies = taken.withColumn("epoch", F.explode(F.sequence(F.lit(0), n_copies.cast("int") - 1)))
     text = F.col("doc.text")
     text = F.when((place == cut) & (epoch == epochs), _first_words(text, F.col("wanted"))).otherwise(text)
@@ -80,7 +80,7 @@ def _plan(docs: DataFrame, weights: DataFrame, share: float, max_epochs: int, se
     n_tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     range_documents = min(max(n_docs // (4 * n_tasks), _SMALLEST_RANGE), _LARGEST_RANGE)
     key = _random_key(seed)
-    keyed = sizes.join(sources, "source_key").withColumns(
+    keyed = join_skewed(sizes, sources, "source_key", "n_docs").withColumns(
         {
             "target": _target(sources, share * n_words, F.col("source_size") * float(max_epochs)),
             "key": key,
@@ -96,7 +96,7 @@ def _plan(docs: DataFrame, weights: DataFrame, share: float, max_epochs: int, se
 
 def _source_key() -> Column:
     """Stands for the source but is never null, so joins keep the null source."""
-    return F.to_json(F.array("source")).alias("source_key")
+    return digest("source").alias("source_key")
 
 
 def _random_key(seed: int) -> Column:
