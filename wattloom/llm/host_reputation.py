@@ -8,12 +8,12 @@ by its relatives, and one with many by itself. The strength of each level's prio
 import string
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from statistics import NormalDist
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattloom.llm.corpus import with_results
+from wattloom.llm.beta import beta_quantiles
+from wattloom.llm.corpus import digest, join_skewed, with_results
 from wattloom.session import staged
 
 # Common public suffixes of more than one label. Any other suffix is taken to be a host's last label.
@@ -80,7 +80,8 @@ def judge_urls(
     `rules` maps a host and the start of a path, like 'example.com/en/', to 'allow' or 'block'. A rule fits
     subdomains too; the longest wins, then the first in alphabetical order. Without a rule, a page is blocked if
     the lower posterior bound of its host's share of bad pages is above `max_bad_share`. An unknown host
-    has the prior of its nearest known ancestor.
+    has the prior of its nearest known ancestor. Each host is rated once, and the pages of large hosts
+    are not shuffled.
 
     A null url, or one without '://', has an empty host and path and the reputation of the whole crawl. Every row is
     judged, repeated or not. The results replace columns of the same names; an empty table gives an empty result.
@@ -88,30 +89,42 @@ def judge_urls(
     rules = dict(rules or {})
     if any("/" not in rule or verdict not in ("allow", "block") for rule, verdict in rules.items()):
         raise ValueError("rules map 'host/path' to 'allow' or 'block'")
-    host, path = F.col("host"), F.col("path")
+    if not 0 < confidence < 1:
+        raise ValueError("the confidence must lie between 0 and 1")
+    host, path, host_key = F.col("host"), F.col("path"), digest("host").alias("host_key")
+    hosts = pages.groupBy(_host().alias("host")).agg(F.count("*").alias("n_pages"))
+    ratings = staged(_rated(hosts, reputation, confidence).select(host_key, "n_pages", "bad_share", "bound"))
     rows = pages.select(F.struct("*").alias("page"), _host().alias("host"), _url_part(2).alias("path"))
-    rows = rows.withColumns(_ancestry(host, reputation.public_suffixes))
-    rows = rows.withColumns({"bad_share": F.lit(reputation.bad_share), "spread": F.lit(0.0)})
-    for level in _LEVELS:
-        # `spread` is 1 / (mass + 1) of the beta distribution; each unknown level widens it.
-        widened = 1 - (1 - F.col("spread")) * (1 - 1 / (reputation.strengths[level] + 1))
-        updated = {
-            "bad_share": F.coalesce(F.col("bad_mass") / F.col("mass"), "bad_share"),
-            "spread": F.coalesce(1 / (F.col("mass") + 1), widened),
-        }
-        rows = rows.join(reputation.posteriors[level], level, "left").withColumns(updated).drop("bad_mass", "mass")
+    rows = join_skewed(rows.select("*", host_key), ratings, "host_key", "n_pages")
 
     rule = ruling = F.lit(None).cast("string")
     for name in sorted(sorted(rules, reverse=True), key=len):
         rule_host, slash, rule_path = name.partition("/")
         fits = ((host == rule_host) | host.endswith(f".{rule_host}")) & path.startswith(slash + rule_path)
         rule, ruling = F.when(fits, name).otherwise(rule), F.when(fits, rules[name]).otherwise(ruling)
-    bound = _lower_bound(F.col("bad_share"), F.col("spread"), confidence)
+    bound = F.col("bound")
     verdict = F.coalesce(ruling, F.when(bound > max_bad_share, "block").otherwise("allow"))
     results = {"host": host, "path": path, "rule": rule, "verdict": verdict}
     return with_results(rows, "page", {**results, "bad_share": F.col("bad_share"), "bad_share_bound": bound})
 
 
+def _rated(hosts: DataFrame, reputation: Reputation, confidence: float) -> DataFrame:
+    """Add the mean `bad_share` of each host's posterior, and the `bound` that it exceeds with this confidence."""
+    mean, spread = F.col("bad_share"), F.col("spread")
+    hosts = hosts.withColumns(_ancestry(F.col("host"), reputation.public_suffixes))
+    hosts = hosts.withColumns({"bad_share": F.lit(reputation.bad_share), "spread": F.lit(0.0)})
+    for level in _LEVELS:
+        # `spread` is 1 / (mass + 1) of the beta distribution; each unknown level widens it.
+        widened = 1 - (1 - spread) * (1 - 1 / (reputation.strengths[level] + 1))
+        updated = {
+            "bad_share": F.coalesce(F.col("bad_mass") / F.col("mass"), mean),
+            "spread": F.coalesce(1 / (F.col("mass") + 1), widened),
+        }
+        hosts = hosts.join(reputation.posteriors[level], level, "left").withColumns(updated).drop("bad_mass", "mass")
+    mass = 1 / spread - 1
+    return hosts.withColumn("bound", beta_quantiles(mean * mass, (1 - mean) * mass, 1 - confidence))
+
+
 def _prior_strength(nodes: DataFrame) -> float:
     """By the method of moments: shares vary around their prior by prior * (1 - prior) / (strength + 1)."""
     n, n_bad, prior = F.col("n").cast("double"), F.col("n_bad").cast("double"), F.col("prior")
@@ -145,9 +158,3 @@ def _ancestry(host: Column, public_suffixes: Sequence[str]) -> dict[str, Column]
         "domain": F.when(is_address, site).otherwise(domain),
         "suffix": F.when(is_address, "(address)").otherwise(suffix),
     }
-
-
-def _lower_bound(mean: Column, spread: Column, confidence: float) -> Column:
-    """A lower quantile of a beta distribution, which is close to normal on the scale of the arcsine of its root."""
-    angle = F.asin(F.sqrt(mean)) - NormalDist().inv_cdf(confidence) * F.sqrt(spread) / 2
-    return F.pow(F.sin(F.greatest(angle, F.lit(0.0))), 2)
