@@ -1,11 +1,13 @@
 """Fingerprints from closed syncmers."""
 
+from collections import defaultdict
+
 import pyarrow as pa
 import pytest
 
 from tests.llm.corpora import ODD_TEXTS, documents, prose, untidy
 from tests.support import rows_of, tuples_of
-from wattloom.llm.syncmers import compare, fingerprint, read_anchors
+from wattloom.llm.syncmers import compare, fingerprint, fingerprint_documents, locate_passages, read_anchors
 
 
 def anchors(text, k=32, s=4):
@@ -23,6 +25,11 @@ def compared(spark, pairs):
     return [row[1:] for row in tuples_of(matches)]
 
 
+def located(spark, passages, docs):
+    sought = untidy(documents(spark, passages)).withColumnRenamed("doc_id", "passage_id")
+    return tuples_of(locate_passages(sought, docs))
+
+
 @pytest.mark.parametrize(("k", "s"), [(32, 4), (9, 8), (128, 1)])
 def test_every_untidy_row_gets_the_anchors_of_the_definition(spark, k, s):
     rows = tuples_of(untidy(documents(spark, ODD_TEXTS)).select("text", fingerprint("text", k, s).alias("print")))
@@ -58,7 +65,37 @@ def test_a_change_of_any_one_character_changes_the_fingerprint(spark):
     assert documents(spark, [text, *changed]).select(fingerprint("text")).distinct().count() == len(text) + 1
 
 
+def test_every_untidy_row_is_matched_with_its_versions(spark):
+    docs = untidy(documents(spark, ODD_TEXTS)).selectExpr("*", "text AS same", "'else' AS other", "1 AS same_match")
+    matched = fingerprint_documents(docs, ["same", "other"])
+    found = matched.selectExpr("fingerprint = same_fingerprint", "same_match.likeness", "other_match.likeness")
+    assert tuples_of(found.toDF("equal", "same", "other")) == [(True, 1, 0)] * 3 * len(ODD_TEXTS)
+    assert fingerprint_documents(docs).columns == [*docs.columns, "fingerprint"]
+
+
+def test_passages_are_located_in_untidy_rows_as_by_brute_force(spark):
+    known = {key: anchors(text) for key, text in ODD_TEXTS.items() if len((text or "").encode()) >= 32}
+    hits = defaultdict(list)
+    for passage_id, sought in known.items():
+        firsts = {run: at for at, run in reversed(sought.items())}
+        for doc_id, found in known.items():
+            for at in (at for at, run in found.items() if run in firsts):
+                hits[passage_id, doc_id, at - firsts[found[at]]].append(at)
+    expected = [(*ids, at[0], at[-1] + 32, at[0] - shift, len(at)) for (*ids, shift), at in hits.items() if len(at) > 1]
+    assert located(spark, ODD_TEXTS, untidy(documents(spark, ODD_TEXTS))) == sorted(expected)
+
+
+def test_every_run_of_the_promised_length_is_located(spark):
+    passage, length = prose(7, 150).replace("ö", "o"), 32 + 2 * (32 - 4)
+    texts = {at: f"{'<' * 40}{passage[at : at + length]}{'>' * 40}" for at in range(len(passage) - length)}
+    found = located(spark, [passage], documents(spark, texts))
+    assert [doc_id for _, doc_id, *_ in found] == list(texts)
+    assert all(passage[at:].startswith(texts[doc_id][start:end]) for _, doc_id, start, end, at, _ in found)
+
+
 def test_null_fingerprints_and_empty_tables(spark):
     nulls = spark.createDataFrame([(None, None)], "a STRING, b STRING")
     assert rows_of(nulls.select(compare("a", "b").alias("m"))) == [{"m": {"likeness": 0, "shift": None, "aligned": 0}}]
     assert rows_of(documents(spark, []).select(fingerprint("text"))) == []
+    assert rows_of(fingerprint_documents(documents(spark, []), ["lang"])) == []
+    assert located(spark, [], documents(spark, ["a" * 99])) == located(spark, ["a" * 99], documents(spark, [])) == []

@@ -4,13 +4,17 @@ A run of k bytes is a closed syncmer if the smallest of its inner runs of s byte
 last. That depends on the run alone, so a passage has the same anchors wherever it stands, and no k - s
 consecutive runs are all without one. A fingerprint lists a text's anchors in order, in Base64: for each, one
 byte with the distance from the one before and five bytes of its hash.
+
+`fingerprint_documents` compares the texts of one row. `locate_passages` joins a set of passages to a whole
+corpus on their anchors, and says where in which document each one stands.
 """
 
 import base64
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.llm.arrays import (
@@ -25,13 +29,52 @@ from wattloom.llm.arrays import (
     sliding_min,
     to_binaries,
 )
-from wattloom.llm.texts import Texts, batch_slices, text_function
+from wattloom.llm.corpus import identified, with_suspects
+from wattloom.llm.texts import Texts, batch_slices, map_texts, text_function
+from wattloom.session import staged
 
 _HASH_BITS = 40
 _ANCHOR_BYTES, _ANCHOR_CHARACTERS = 6, 8
 _SCAN_BYTES = 2**16
 
 
+def fingerprint_documents(docs: DataFrame, versions: Sequence[str] = (), k: int = 32, s: int = 4) -> DataFrame:
+    """Add the `fingerprint` of each `text`, and match it with other versions of the text, without a shuffle.
+
+    Each column named in `versions` holds a text, and gets a `<name>_fingerprint` and a `<name>_match` as `compare`
+    gives it. A null text is the empty one. Every row gets its results, repeated or not and whatever its id.
+    They replace columns of the same names; an empty table gives an empty result.
+    """
+    prints = {f"{name}_fingerprint": fingerprint(name, k, s) for name in versions}
+    matches = {f"{name}_match": compare("fingerprint", f"{name}_fingerprint") for name in versions}
+    return docs.withColumns({"fingerprint": fingerprint("text", k, s), **prints}).withColumns(matches)
+
+
+def locate_passages(passages: DataFrame, docs: DataFrame, min_anchors: int = 2, k: int = 32, s: int = 4) -> DataFrame:
+    """Find where the `text` of each passage (`passage_id`), or a part of it, stands in the documents.
+
+    Common anchors that lie equally far apart in both texts make one match. It has `passage_id`, `doc_id`, its
+    `n_anchors`, the bytes from `start` to `end` of the document that they span, and its `passage_start`.
+    A common run of k + min_anchors * (k - s) bytes has enough anchors to be found. An anchor that a passage
+    repeats counts at its first place, so repetitive texts take linear work.
+
+    A text shorter than k bytes, null and empty ones included, matches nothing. In both tables rows without an id
+    are left out, repeated rows count once, and other columns are ignored. An empty table gives an empty result.
+    """
+    _check_lengths(k, s)
+    sought = _anchor_rows(passages.selectExpr("passage_id AS doc_id", "text"), k, s)
+    sought = sought.groupBy(F.col("doc_id").alias("passage_id"), "anchor").agg(F.min("place").alias("passage_place"))
+    sought = staged(sought)
+    hits = with_suspects(_anchor_rows(docs, k, s), sought, "anchor").where("is_suspect").join(sought, "anchor")
+    matches = hits.groupBy("passage_id", "doc_id", F.expr("place - passage_place AS shift")).agg(
+        F.min("place").alias("start"),
+        (F.max("place") + k).alias("end"),
+        F.min("passage_place").alias("passage_start"),
+        F.count("*").alias("n_anchors"),
+    )
+    return matches.where(F.col("n_anchors") >= min_anchors).drop("shift")
+
+
 def fingerprint(text: Column | str, k: int = 32, s: int = 4) -> Column:
     """The fingerprint of each whole text; about one run in (k - s + 1) / 2 is an anchor.
 
@@ -39,16 +82,12 @@ def fingerprint(text: Column | str, k: int = 32, s: int = 4) -> Column:
     only anchor, and a null text is the empty one. Equal texts have equal fingerprints. No other row or
     column plays a part, so null ids, repeated rows, extra columns and empty tables need no care.
     """
-    if not (1 <= s <= 8 and s < k <= 128):
-        raise ValueError("s must lie between 1 and 8, and k between s + 1 and 128")
+    _check_lengths(k, s)
 
     def encode(batch: pa.Array) -> pa.Array:
-        texts = Texts(batch, margin=k + 8)
-        places = _anchor_places(texts, k, s)
-        offsets = np.append(np.searchsorted(places, texts.starts), len(places))
+        hashes, places, offsets = _anchors(batch, k, s)
         gaps = np.diff(places, prepend=0).astype(np.uint64)
         gaps[offsets[:-1]] = 0
-        hashes = hash_slices(texts.data, places, np.minimum(places + k, np.repeat(texts.ends, np.diff(offsets))))
         packed = (hashes << 8 | gaps).astype("<u8").view(np.uint8).reshape(-1, 8)[:, :_ANCHOR_BYTES]
         characters = np.frombuffer(base64.b64encode(packed.tobytes()), np.uint8)
         return to_binaries(characters, offsets * _ANCHOR_CHARACTERS).view(pa.string())
@@ -81,6 +120,32 @@ def read_anchors(fingerprints: pa.Array) -> tuple[np.ndarray, np.ndarray, np.nda
     return owners, hashes, places[1:] - places[offsets[owners]]
 
 
+def _check_lengths(k: int, s: int) -> None:
+    if not (1 <= s <= 8 and s < k <= 128):
+        raise ValueError("s must lie between 1 and 8, and k between s + 1 and 128")
+
+
+def _anchor_rows(docs: DataFrame, k: int, s: int) -> DataFrame:
+    """The `doc_id` and `place` of every `anchor`, with all 64 bits of its hash."""
+
+    def rows(doc_ids: np.ndarray, batch: pa.Array) -> Iterator[pa.RecordBatch]:
+        hashes, places, offsets = _anchors(batch, k, s)
+        yield pa.record_batch({"doc_id": doc_ids[owners_of(offsets)], "anchor": hashes.view(np.int64), "place": places})
+
+    long_enough = identified(docs.select("doc_id", "text")).where(F.octet_length("text") >= k)
+    return map_texts(long_enough, rows, "doc_id BIGINT, anchor BIGINT, place BIGINT")
+
+
+def _anchors(batch: pa.Array, k: int, s: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The hash of each anchor of some texts, its place in its text, and the offsets of each text's anchors."""
+    texts = Texts(batch, margin=k + 8)
+    places = _anchor_places(texts, k, s)
+    offsets = np.append(np.searchsorted(places, texts.starts), len(places))
+    owners = owners_of(offsets)
+    hashes = hash_slices(texts.data, places, np.minimum(places + k, texts.ends[owners]))
+    return hashes, places - texts.starts[owners], offsets
+
+
 def _anchor_places(texts: Texts, k: int, s: int) -> np.ndarray:
     chunks, is_anchor = eight_bytes(texts.data), np.zeros(len(texts.data), bool)
     for start in range(0, texts.ends[-1], _SCAN_BYTES):
