@@ -27,8 +27,8 @@ def corpus_dir(request):
 
 
 @pytest.fixture
-def two_broadcast_keys(spark, monkeypatch):
+def few_broadcast_keys(spark, monkeypatch):
     """Join as at a scale where lookup tables are too large to broadcast whole."""
-    monkeypatch.setattr(corpus, "_BROADCAST_KEYS", 2)
+    monkeypatch.setattr(corpus, "_BROADCAST_KEYS", 4)
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
         yield

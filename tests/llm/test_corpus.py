@@ -19,7 +19,7 @@ def test_exactly_the_unwanted_rows_go_however_full_the_bitmap_is(spark, monkeypa
     assert tuples_of(kept) == tuples_of(docs.where("doc_id % 3 != 0 OR doc_id IS NULL"))
 
 
-def test_the_rows_of_a_hot_key_stay_in_their_tasks_and_rare_keys_are_joined_too(spark, two_broadcast_keys):
+def test_the_rows_of_a_hot_key_stay_in_their_tasks_and_rare_keys_are_joined_too(spark, few_broadcast_keys):
     rows = spark.range(0, 900, numPartitions=6).selectExpr("id", "IF(id % 3 = 0, 999, id % 100) AS key")
     table = staged(rows.groupBy("key").count().where("key != 7"))
     joined = corpus.join_skewed(rows, table, "key", "count")

@@ -64,9 +64,10 @@ def test_the_mix_of_untidy_rows_holds_the_planned_words(spark):
     assert found.total() == sum(len(brute_force.words(text)) for text in ODD_TEXTS.values())
 
 
-def test_more_sources_than_can_be_broadcast_all_get_their_share(spark, two_broadcast_keys):
-    docs = spark.range(60).selectExpr("id AS doc_id", "'a b c' AS text", "STRING(nullif(id % 6, 0)) AS source")
-    weights = {None: 1, "1": 1, "2": 2, "3": 3, "4": 4, "5": 7}
+def test_more_sources_than_can_be_broadcast_all_get_their_share(spark, few_broadcast_keys):
+    source = "IF(id < 50, STRING(id % 5 + 1), NULL) AS source"
+    docs = spark.range(90).selectExpr("id AS doc_id", "'a b' AS text", source)
+    weights = {None: 3, "1": 1, "2": 2, "3": 3, "4": 4, "5": 5}
     found = Counter()
     for source, text in mix_sources(docs, weights_of(spark, weights)).select("source", "text").collect():
         found[source] += len(text.split())

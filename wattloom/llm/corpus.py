@@ -77,12 +77,13 @@ def digest(name: str) -> Column:
 def join_skewed(rows: DataFrame, table: DataFrame, key: str, frequency: str) -> DataFrame:
     """Inner join with a stored table that has one row of bounded size per `key`, however many rows share a key.
 
-    The table's column `frequency` says how many rows have each key. A bounded number of the most frequent keys is
-    broadcast, so their rows are not shuffled, and no key that is shuffled can hold more than a sliver of the rows.
+    The table's column `frequency` says how many rows have each key. Keys with more than one row in
+    `_BROADCAST_KEYS` are broadcast, so their rows are not shuffled; there cannot be that many such keys.
     """
-    if table.count() <= _BROADCAST_KEYS:
+    n_keys, n_rows = table.agg(F.count("*"), F.sum(frequency)).first()
+    if n_keys <= _BROADCAST_KEYS:
         return rows.join(F.broadcast(table), key)
-    frequent = F.broadcast(staged(table.orderBy(F.desc(frequency), key).limit(_BROADCAST_KEYS)))
+    frequent = F.broadcast(table.where(F.col(frequency) > n_rows / _BROADCAST_KEYS))
     rare = rows.join(frequent, key, "left_anti")
     return rows.join(frequent, key).unionByName(rare.join(table, key))
 
