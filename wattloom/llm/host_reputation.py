@@ -49,22 +49,23 @@ def fit_reputation(outcomes: DataFrame, public_suffixes: Sequence[str] = PUBLIC_
     """
     hosts = outcomes.where("bad IS NOT NULL").groupBy(_host().alias("host"))
     hosts = hosts.agg(F.count("*").alias("n"), F.count_if("bad").alias("n_bad")).where("host != ''")
-    hosts = staged(hosts.withColumns({"crawl": F.lit(""), **_ancestry(F.col("host"), public_suffixes)}))
+    hosts = staged(hosts.withColumns(_ancestry(F.col("host"), public_suffixes)))
     totals = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("n", "n_bad")]
     crawl = hosts.agg(*totals).first()
-    parents = hosts.sparkSession.range(1).select(
-        F.lit("").alias("crawl"), F.lit(crawl.n_bad + 1.0).alias("bad_mass"), F.lit(crawl.n + 2.0).alias("mass")
-    )
+    crawl_masses = {"bad_mass": F.lit(crawl.n_bad + 1.0), "mass": F.lit(crawl.n + 2.0)}
 
     n, n_bad, prior = F.col("n"), F.col("n_bad"), F.col("prior")
     strengths, posteriors = {}, {}
-    for parent, level in zip(("crawl", *_LEVELS), _LEVELS, strict=False):
-        nodes = hosts.groupBy(parent, level).agg(*totals).join(parents, parent)
+    for parent, level in zip((None, *_LEVELS), _LEVELS, strict=False):
+        if parent:
+            nodes = hosts.groupBy(parent, level).agg(*totals).join(posteriors[parent], parent)
+        else:
+            nodes = hosts.groupBy(level).agg(*totals).withColumns(crawl_masses)
         siblings = (F.col("bad_mass") - n_bad) / (F.col("mass") - n)
         nodes = staged(nodes.withColumn("prior", F.least(F.greatest(siblings, F.lit(1e-6)), F.lit(1 - 1e-6))))
         strengths[level] = strength = _prior_strength(nodes)
         masses = (prior * strength + n_bad).alias("bad_mass"), (n + strength).alias("mass")
-        posteriors[level] = parents = nodes.select(level, *masses)
+        posteriors[level] = nodes.select(level, *masses)
     return Reputation((crawl.n_bad + 1) / (crawl.n + 2), strengths, posteriors, public_suffixes)
 
 
