@@ -78,6 +78,16 @@ def test_the_forecast_learns_nothing_from_held_out_hours(spark, areas, warehouse
     assert tuples_of(result, *learned) == tuples_of(backtest(100), *learned)
 
 
+def test_a_factor_that_misleads_on_the_latest_training_hours_is_left_out(spark, areas):
+    # Only the first Monday and Tuesday differ from the other days.
+    first_days = {0: 1500, 1: 500}
+    loads = {at("2024-01-01") + timedelta(hours=hour): first_days.get(hour // 24, 1000) for hour in range(35 * 24)}
+    rows = [{"out_bidding_zone_mrid": "be", "for_date": time, "load_mw": mw} for time, mw in loads.items()]
+    hours = zones.demand(frame(spark, "zone_demand", rows), areas)
+    predicted = tuples_of(forecast.predict(hours, forecast.fit(hours, areas), areas), "predicted_mw")
+    assert [mw for (mw,) in predicted] == pytest.approx([1000] * len(loads))
+
+
 def test_a_huge_load_counts_in_the_mean(spark, areas):
     loads = {"00:00": 100, "01:00": 2e18}
     rows = [{"out_bidding_zone_mrid": "be", "for_date": at(time), "load_mw": mw} for time, mw in loads.items()]

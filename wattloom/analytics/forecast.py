@@ -1,12 +1,12 @@
 """A calendar model of hourly demand: effects of the hour, the weekday and the month, per zone.
 
 Spark reduces the history to a count and a sum per calendar cell, of which a zone has a few thousand
-at most. Those are sufficient statistics for least squares, so the fit itself is tiny. How far the
-effects are shrunk is chosen per zone, on the latest of the hours that the model is given to learn from.
+at most. Those are sufficient statistics for least squares, so the fit itself is tiny. Which factors
+count, and how far each is shrunk, is chosen per zone on the latest of the hours that it is given to learn from.
 """
 
-from itertools import accumulate, product
-from typing import NamedTuple
+from collections.abc import Callable
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -26,26 +26,19 @@ MODEL = TableSpec(
     "demand_model", {"bidding_zone": "string", "mean_mw": "double", "effects": "array<double>"}, ("bidding_zone",)
 )
 
+# Each factor is a set of effects, one of which applies to an hour: SQL that says which, and how many there are.
+_FACTORS = {
+    "month(day) - 1": 12,
+    "weekday(day)": 7,
+    "weekend": 2,
+    "24 * weekend + local_hour": 48,
+    "utc_hour": 24,
+    "local_hour": 24,
+}
+# A factor's effects are pulled to zero as by this many hours of contrary evidence. The first value leaves it out.
+_SHRINKAGES = (10**12, 256, 64, 16, 4, 1)
 
-class _Factor(NamedTuple):
-    """A set of effects, one of which applies to each hour."""
-
-    level: str
-    levels: int
-    within_day: bool
-
-
-_FACTORS = (
-    _Factor("local_hour", 24, True),
-    _Factor("utc_hour", 24, True),
-    _Factor("24 * weekend + local_hour", 48, True),
-    _Factor("weekend", 2, False),
-    _Factor("weekday(day)", 7, False),
-    _Factor("month(day) - 1", 12, False),
-)
-# An effect is pulled to zero as by this many hours of contrary evidence. One of these is chosen for the
-# effects within a day, and one for those of whole days.
-_SHRINKAGES = (256, 64, 16, 4, 1)
+_Shrinkages = tuple[int, ...]
 
 
 def split_history(zone_demand: DataFrame) -> DataFrame:
@@ -101,8 +94,8 @@ def _with_features(hours: DataFrame, areas: DataFrame) -> DataFrame:
         "local_hour": _hour_of_day(local),
         "utc_hour": _hour_of_day(F.col("for_date")),
     }
-    offsets = accumulate((factor.levels for factor in _FACTORS), initial=0)
-    places = (F.expr(f"{offset} + {factor.level}") for factor, offset in zip(_FACTORS, offsets, strict=False))
+    offsets = accumulate(_FACTORS.values(), initial=0)
+    places = (F.expr(f"{offset} + {level}") for level, offset in zip(_FACTORS, offsets, strict=False))
     dated = hours.join(clocks, "bidding_zone").withColumns(calendar)
     return dated.select(*hours.columns, F.array(*places).alias("features"))
 
@@ -116,18 +109,26 @@ def _fit_zone(cells: pa.Table) -> pa.Table:
     features, validates = np.array(cells["features"].to_pylist()), cells["validates"].to_numpy()
     order = np.lexsort([*features.T, validates])
     hours, mwh, validates = cells["hours"].to_numpy()[order], cells["mwh"].to_numpy()[order], validates[order]
-    within_day = np.concatenate([np.full(factor.levels, factor.within_day) for factor in _FACTORS])
-    design = np.zeros((len(order), len(within_day)))
+    n_levels = list(_FACTORS.values())
+    design = np.zeros((len(order), sum(n_levels)))
     np.put_along_axis(design, features[order], 1.0, axis=1)
 
-    def solve(used: np.ndarray, shrinkages: tuple[int, int]) -> tuple[float, np.ndarray]:
+    def solve(used: np.ndarray, shrinkages: _Shrinkages) -> tuple[float, np.ndarray]:
         rows, mean = design[used], mwh[used].sum() / hours[used].sum()
-        normal_matrix = rows.T @ (rows * hours[used, None]) + np.diag(np.where(within_day, *shrinkages))
+        normal_matrix = rows.T @ (rows * hours[used, None]) + np.diag(np.repeat(shrinkages, n_levels))
         return mean, np.linalg.solve(normal_matrix, rows.T @ (mwh - mean * hours)[used])
 
-    def validation_error(shrinkages: tuple[int, int]) -> float:
+    def validation_error(shrinkages: _Shrinkages) -> float:
         mean, effects = solve(~validates, shrinkages)
         return np.abs(mwh - hours * (mean + design @ effects))[validates].sum()
 
-    mean, effects = solve(np.ones_like(validates), min(product(_SHRINKAGES, repeat=2), key=validation_error))
+    mean, effects = solve(np.ones_like(validates), _best_shrinkages(validation_error))
     return pa.table({"bidding_zone": cells["bidding_zone"][:1], "mean_mw": [mean], "effects": [effects]})
+
+
+def _best_shrinkages(error: Callable[[_Shrinkages], float]) -> _Shrinkages:
+    """Start from the best shrinkage for all factors together, then improve one factor at a time."""
+    best = min(((value,) * len(_FACTORS) for value in _SHRINKAGES), key=error)
+    for place in range(len(_FACTORS)):
+        best = min(((*best[:place], value, *best[place + 1 :]) for value in _SHRINKAGES), key=error)
+    return best
