@@ -86,6 +86,23 @@ def test_a_stop_between_the_state_and_the_result_is_made_good(spark, odd_dir, tm
     assert_same_rows(result, defined_rows(odd_dir, "hourly_exchange_means"))
 
 
+def test_the_hours_that_a_piece_touches_are_never_broadcast(spark, odd_dir, tmp_path, warehouse, monkeypatch, capsys):
+    replace_partitions = Table.replace_partitions
+
+    def explained(table, rows, emptied):
+        rows.explain()
+        return replace_partitions(table, rows, emptied)
+
+    monkeypatch.setattr(Table, "replace_partitions", explained)
+    inbox = Inbox(spark, tmp_path, "border_exchanges")
+    for piece in halves(odd_dir, "border_exchanges"):
+        inbox.deliver(piece)
+    series.track_exchange_means(inbox.stream, warehouse)
+    plans = capsys.readouterr().out
+    assert "LeftSemi" in plans and "LeftAnti" in plans
+    assert "Broadcast" not in plans
+
+
 def test_versions_are_counted_across_blocks_and_foldings_of_the_log(spark, tmp_path, warehouse, monkeypatch):
     monkeypatch.setattr(outages, "PIECES_BEFORE_FOLDING", 1)
     inbox = Inbox(spark, tmp_path, "outage_messages")
