@@ -63,6 +63,10 @@ def test_every_join_has_equal_keys(spark, odd_dir, plan_of, name):
     assert not re.search("Cartesian|NestedLoop", plan_of(QUERIES[name](spark, odd_dir)))
 
 
+def test_neither_outages_nor_readings_are_broadcast_however_small_their_files(spark, odd_dir, plan_of):
+    assert "Broadcast" not in plan_of(QUERIES["unit_output_during_outages"](spark, odd_dir))
+
+
 def test_unit_readings_are_scanned_once_although_used_twice(spark, odd_dir, plan_of):
     assert plan_of(QUERIES["unit_output_during_outages"](spark, odd_dir)).count("unit_generation.parquet") == 1
 

@@ -16,14 +16,15 @@ def join_covered(intervals: DataFrame, points: DataFrame, key: str, start: str,
     """Pair each interval with the points of its key whose `for_date` it covers.
 
     Intervals are first clipped to the time in which their key has points, so an open end costs nothing.
+    Both joins sort and merge: all their sides grow with the data, however small their compressed files look.
     """
     spans = points.groupBy(key).agg(F.min("for_date").alias("_first"), F.max("for_date").alias("_last"))
     clipped = {"_first": F.greatest(start, "_first"), "_last": F.least(end, plus_seconds("_last", 1))}
-    bounded = intervals.where(f"{start} < {end}").join(spans, key).withColumns(clipped)
+    bounded = intervals.where(f"{start} < {end}").join(spans.hint("merge"), key).withColumns(clipped)
     days = _by_day(bounded, "_first", "_last").withColumnRenamed(key, "_key").drop("_first", "_last")
     same_day = F.col("_day") == F.unix_date(utc_day("for_date"))
     covers = F.expr(f"_key = {key} AND for_date >= {start} AND for_date < {end}")
-    return days.join(points, same_day & covers).drop("_key", "_day")
+    return days.join(points.hint("merge"), same_day & covers).drop("_key", "_day")
 
 
 def hourly_cover(intervals: DataFrame, key: str, start: str, end: str, value: str) -> DataFrame:
