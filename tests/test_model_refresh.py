@@ -9,7 +9,7 @@ from tests.support import at, frame, tuples_of
 from wattloom.days import DayRange
 from wattloom.plans.end_to_end import files_to_models
 from wattloom.plans.model_build import whole_models
-from wattloom.plans.model_refresh import BATCH_INPUTS, open_lasting_models, refresh_from_batches
+from wattloom.plans.model_refresh import BATCH_INPUTS, lasting_models, open_lasting_models, refresh_from_batches
 from wattloom.sinks.tables import Table
 from wattloom.sinks.warehouse import Warehouse
 from wattloom.sources.inputs import read_inputs
@@ -59,6 +59,19 @@ def test_a_refresh_rewrites_only_its_days_unless_a_pivot_gains_or_loses_a_column
     assert tuples_of(warehouse.read(STORED[0]), "generation_mw") == [(1,), (2,), (4,)]
 
 
+def test_lasting_models_do_not_shuffle_merged_inputs_to_find_their_current_rows(
+    spark, areas, code_lists, warehouse, capsys
+):
+    point = {"for_date": at("00:00"), "out_bidding_zone_mrid": "be"}
+    versions = frame(spark, "zone_demand", [point | {"batch_id": n, "load_mw": n} for n in (1, 3, 2)])
+    inputs = {name: frame(spark, name, []) for name in BATCH_INPUTS} | {"areas": areas, "code_lists": code_lists}
+    refresh_from_batches(inputs | {"zone_demand": versions}, warehouse)
+    demand = lasting_models(warehouse)["demand_by_zone"]
+    demand.explain()
+    assert "- Exchange" not in capsys.readouterr().out
+    assert tuples_of(demand, "load_mw") == [(3,)]
+
+
 def test_a_one_day_run_keeps_the_other_days_and_a_new_session_reads_every_model(spark, odd_dir, warehouse):
     xml_files, *others = read_inputs(spark, odd_dir, "market_xml_files", "market_json_files", "areas", "code_lists")
     counts = dict(tuples_of(files_to_models(xml_files, *others, warehouse).report(), "model", "row_count"))

@@ -48,6 +48,20 @@ def test_upserts_give_the_same_table_in_any_order_and_when_repeated(spark, table
     assert stored(table.read()) == [(1, "a", None), (1, "b", 11), (2, "a", 12), (3, "a", 22)]
 
 
+@pytest.mark.parametrize("order", list(permutations(range(2))))
+def test_batches_are_merged_in_any_order_without_a_cache(spark, table, monkeypatch, order):
+    monkeypatch.setattr(type(spark.range(0)), "persist", None)
+    batches = [
+        [(1, "a", 10, 1), (1, "b", 11, 1), (2, "a", 12, 1), (2, "a", 13, 1)],
+        [(1, "a", None, 2), (1, "a", 21, 2), (3, "a", 22, 2), (4, None, 23, 2), (4, None, 23, 2)],
+    ]
+    loads = {index: table.upsert_batches(batch(spark, *batches[index])) for index in (*order, order[0])}
+    assert stored(table.read()) == [(1, "a", None), (1, "b", 11), (2, "a", 12), (3, "a", 22)]
+    assert table.read(provenance=True).columns == [*SPEC.columns, "file_id", "row_no"]
+    assert loads[1].partitions == ["2024-01-01", "2024-01-03"]
+    assert tuples_of(table.rejects(), "row_no", "problem") == [(3, "null key"), (4, "null key")]
+
+
 def test_a_load_rewrites_only_the_partitions_that_it_touches(spark, table):
     table.upsert(batch(spark, (1, "a", 1, 1), (2, "a", 2, 1)))
     before, untouched = table.read(), table.read(["2024-01-02"]).inputFiles()

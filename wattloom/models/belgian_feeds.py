@@ -19,7 +19,9 @@ WIND, SOLAR = "wind_generation_hist", "solar_generation_hist"
 SOLAR_TYPE, OFFSHORE_TYPE, ONSHORE_TYPE = "B16", "B18", "B19"
 
 FUEL_PIVOTS = {
-    dataset: TableSpec(f"{dataset}_wide", partitioning=ByPeriod("for_date"), sorted_by=("psr_type", "for_date"))
+    dataset: TableSpec(
+        f"{dataset}_wide", partitioning=ByPeriod("for_date"), sorted_by=("psr_type", "for_date"), small_partitions=True
+    )
     for dataset in (REAL_TIME, DAY_AHEAD)
 }
 

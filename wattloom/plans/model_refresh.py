@@ -39,7 +39,7 @@ BATCH_INPUTS = {
 CODE_INPUTS = {name: TableSpec(f"model_input_{name}") for name in ("areas", "code_lists")}
 
 # Tells whether a pivot's columns change, without reading the whole history.
-FUEL_CODES = TableSpec("elia_fuel_codes_by_day", partitioning=ByPeriod("for_day"))
+FUEL_CODES = TableSpec("elia_fuel_codes_by_day", partitioning=ByPeriod("for_day"), small_partitions=True)
 
 # Some partitions of a table by name, or None for all.
 Partitions = Collection[str] | None
@@ -53,7 +53,7 @@ def refresh_from_batches(inputs: Mapping[str, DataFrame], warehouse: Warehouse)
 
     def merge(name: str) -> tuple[str, Load]:
         batches = _with_series(inputs[name]) if name == "belgian_readings" else inputs[name]
-        return name, warehouse.table(BATCH_INPUTS[name]).upsert(batches)
+        return name, warehouse.table(BATCH_INPUTS[name]).upsert_batches(batches)
 
     loads = dict(side_by_side(warehouse.spark, merge, BATCH_INPUTS.keys() & inputs.keys()))
     refresh_stored_models(warehouse, {name: load.partitions for name, load in loads.items()}, inputs)
@@ -124,7 +124,8 @@ def _input(warehouse: Warehouse, name: str, choose: Callable[[Table], DataFrame]
         return choose(warehouse.table(spec)).withColumnRenamed("file_id", "batch_id")
 
     if warehouse.table(BATCH_INPUTS[name]).exists():
-        return read(BATCH_INPUTS[name])
+        # The merge has left one row per key, so the models have no versions to choose from.
+        return read(BATCH_INPUTS[name]).drop("batch_id", "row_no")
     if name == "border_exchanges":
         return stack_named({kind: read(spec) for kind, spec in entsoe.EXCHANGES.items()}, "exchange_type")
     if name == "belgian_readings":
