@@ -4,11 +4,12 @@ import re
 
 import pytest
 
-from tests.support import DAY, tuples_of
+from tests.support import DAY, assert_same_rows, defined_rows, tuples_of
 from wattloom.cli import QUERIES
 from wattloom.days import DayRange
 from wattloom.feeds import eco2mix, rte
 from wattloom.feeds.entsoe import series
+from wattloom.operators import sizing
 from wattloom.operators.records import usable
 from wattloom.sources.files import read_download_folder, select_files
 from wattloom.sources.inputs import read_input
@@ -31,6 +32,15 @@ def plan_of(spark, capsys):
         spark.conf.set(name, value)
 
 
+@pytest.fixture
+def many_tasks(spark, sample_dir, monkeypatch):
+    """Makes the sample's generation too much for one task per core, and gives the number of tasks that it needs."""
+    rows = read_input(spark, sample_dir, "fuel_generation").count()
+    monkeypatch.setattr(sizing, "SMALL_BYTES", 0)
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", rows // (spark.sparkContext.defaultParallelism + 9))
+    return -(-rows // sizing.ROWS_PER_TASK)
+
+
 def shuffles(plan):
     return len(re.findall(r"- Exchange ", plan))
 
@@ -44,6 +54,14 @@ def test_copies_of_a_key_are_reduced_before_the_shuffle(spark, odd_dir, plan_of,
     assert shuffles(plan) == 1
 
 
+def test_revisions_of_a_large_table_are_found_in_as_many_tasks_as_its_rows_need(spark, sample_dir, plan_of, many_tasks):
+    revisions = QUERIES["generation_revisions"](spark, sample_dir)
+    _, before_shuffle = plan_of(revisions).split("- Exchange ")
+    assert f", {many_tasks}), REPARTITION_BY_NUM" in before_shuffle
+    assert "Aggregate" not in before_shuffle
+    assert_same_rows(revisions, defined_rows(sample_dir, "generation_revisions"))
+
+
 def test_netting_takes_one_scan_and_one_shuffle_after_the_revisions(spark, odd_dir, plan_of):
     plan = plan_of(QUERIES["historic_transmission"](spark, odd_dir))
     assert (plan.count("border_exchanges.parquet"), shuffles(plan)) == (1, 2)

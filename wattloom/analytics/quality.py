@@ -9,18 +9,20 @@ from wattloom.functions.times import HOUR, utc_day, utc_hour, utc_month
 from wattloom.models.belgian_balance import BELGIUM, NATIONAL_SOURCES
 from wattloom.operators.dedupe import RECENCY, SENIORITY, has_key
 from wattloom.operators.reshape import melt, stack_named
+from wattloom.operators.sizing import clustered, tasks_needed
 from wattloom.sources.inputs import FORECAST_HORIZONS, KEYS
 
 
 def revisions(fuel_generation: DataFrame) -> DataFrame:
     """How often and how far generation was revised per zone and day, which tells how many days to reload."""
-    key = KEYS["fuel_generation"]
-    points = fuel_generation.where(has_key(key)).groupBy(*key).agg(
+    key, zone_day = KEYS["fuel_generation"], ["bidding_zone", "for_day"]
+    versions = fuel_generation.where(has_key(key)).withColumn("for_day", utc_day("for_date"))
+    points = clustered(versions, zone_day, tasks_needed(fuel_generation)).groupBy(*key, "for_day").agg(
         F.expr(f"max_by(generation_mw, {SENIORITY})").alias("first_mw"),
         F.expr(f"max_by(generation_mw, {RECENCY})").alias("last_mw"),
         F.expr("min(batch_id) < max(batch_id)").alias("is_republished"),
     )
-    return points.groupBy("bidding_zone", utc_day("for_date").alias("for_day")).agg(
+    return points.groupBy(*zone_day).agg(
         F.count("*").alias("points"),
         F.count_if("is_republished").alias("republished"),
         F.expr("count_if(first_mw IS DISTINCT FROM last_mw)").alias("revised"),
