@@ -62,6 +62,16 @@ def test_revisions_of_a_large_table_are_found_in_as_many_tasks_as_its_rows_need(
     assert_same_rows(revisions, defined_rows(sample_dir, "generation_revisions"))
 
 
+def test_a_large_table_is_reduced_and_averaged_in_as_many_tasks_as_its_rows_need(
+    spark, sample_dir, plan_of, many_tasks
+):
+    prices = QUERIES["fuel_capture_prices"](spark, sample_dir)
+    plan = plan_of(prices)
+    assert plan.count(f", {many_tasks}), REPARTITION_BY_NUM") == 2
+    assert not re.search(r"- Exchange .*\n.*partial_max_by", plan)
+    assert_same_rows(prices, defined_rows(sample_dir, "fuel_capture_prices"))
+
+
 def test_netting_takes_one_scan_and_one_shuffle_after_the_revisions(spark, odd_dir, plan_of):
     plan = plan_of(QUERIES["historic_transmission"](spark, odd_dir))
     assert (plan.count("border_exchanges.parquet"), shuffles(plan)) == (1, 2)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from wattloom.functions.times import utc_hour
 from wattloom.operators.dedupe import current_rows
 from wattloom.operators.lookups import first_entries, with_meaning, with_zone_name
+from wattloom.operators.sizing import tasks_needed
 from wattloom.sinks.specs import ByPeriod, TableSpec
 from wattloom.sources.inputs import KEYS
 
@@ -46,7 +47,9 @@ def hourly_net_generation(fuel_generation: DataFrame, areas: DataFrame, code_lis
     """
     current = current_rows(fuel_generation, KEYS["fuel_generation"], ["generation_mw"])
     signed = signed_generation(current, areas, code_lists).withColumnRenamed("for_date", "instant")
-    hours = signed.withColumn("for_date", utc_hour("instant")).repartition("bidding_zone", "for_date")
+    hours, zone_hour = signed.withColumn("for_date", utc_hour("instant")), ["bidding_zone", "for_date"]
+    tasks = tasks_needed(fuel_generation)
+    hours = hours.repartition(tasks, *zone_hour) if tasks else hours.repartition(*zone_hour)
     fuel_hour = ["bidding_zone", "psr_type", "for_date"]
     net = hours.groupBy(*fuel_hour, "instant").agg(F.sum("generation_mw").alias("generation_mw"))
     return net.groupBy(*fuel_hour).agg(F.avg("generation_mw").alias("generation_mw"))
