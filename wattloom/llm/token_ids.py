@@ -17,6 +17,7 @@ Built = TypeVar("Built")
 
 CACHE_BYTES = 64 << 20
 _ENCODE_AT_ONCE = 500
+_IDS = pa.list_(pa.int32())
 
 
 def vocabulary_file(name: str, folder: str | None = None) -> Path:
@@ -47,12 +48,18 @@ def ids_as_bytes(ids: Column | str) -> Column:
     return F.arrow_udf(pack, "BINARY")(ids)
 
 
+def encode_in_parts(encode: Callable[[list[bytes]], list[list[int]] | pa.ListArray], pieces: pa.Array) -> pa.ListArray:
+    """The ids of each piece, of which only a few hundred are Python objects at a time."""
+    parts = (pieces[start : start + _ENCODE_AT_ONCE] for start in range(0, len(pieces), _ENCODE_AT_ONCE))
+    return pa.chunked_array([pa.array(encode(part.to_pylist()), _IDS) for part in parts], _IDS).combine_chunks()
+
+
 class PieceCache:
     """Remembers the ids of pieces of text, so that `encode` sees each distinct piece about once."""
 
     def __init__(self, encode: Callable[[list[bytes]], list[list[int]] | pa.ListArray], max_bytes: int = CACHE_BYTES):
         self._encode, self._max_bytes = encode, max_bytes
-        self._pieces, self._ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.int32()))
+        self._pieces, self._ids = pa.array([], pa.binary()), pa.array([], _IDS)
 
     def ids(self, pieces: pa.BinaryArray, offsets: np.ndarray) -> pa.ListArray:
         """The ids of some texts, given their pieces and the offsets of each text's pieces."""
@@ -71,7 +78,15 @@ class PieceCache:
         return to_lists(values, piece_offsets[offsets])
 
     def _add(self, pieces: pa.BinaryArray) -> None:
-        parts = (pieces[start : start + _ENCODE_AT_ONCE] for start in range(0, len(pieces), _ENCODE_AT_ONCE))
-        encoded = [pa.array(self._encode(part.to_pylist()), self._ids.type) for part in parts]
-        self._ids = pa.concat_arrays([self._ids, *encoded])
+        self._ids = pa.concat_arrays([self._ids, self._encoded(pieces)])
         self._pieces = pa.concat_arrays([self._pieces, pieces])
+
+    def _encoded(self, pieces: pa.BinaryArray) -> pa.ListArray:
+        return encode_in_parts(self._encode, pieces)
+
+
+class ArrowPieceCache(PieceCache):
+    """A `PieceCache` whose `encode` takes all new pieces of a batch as one Arrow array."""
+
+    def _encoded(self, pieces: pa.BinaryArray) -> pa.ListArray:
+        return self._encode(pieces)

@@ -22,8 +22,9 @@ from tokenizers import Tokenizer
 
 from wattloom.llm.arrays import from_lists, offsets_of, run_offsets, to_binaries, to_lists
 from wattloom.llm.corpus import identified, whole_text, with_running_total
+from wattloom.llm.plain_words import with_plain_words
 from wattloom.llm.texts import Texts, batch_slices, limit_arrow_batches
-from wattloom.llm.token_ids import PieceCache, per_worker
+from wattloom.llm.token_ids import ArrowPieceCache, encode_in_parts, per_worker
 from wattloom.llm.wavelet_matrix import BitPlane, WaveletMatrix
 
 SHARD_TOKENS = 2**23
@@ -184,7 +185,8 @@ def _encoder(by_word: bool, definition: str) -> Callable[[pa.Array], pa.ListArra
 
     if not by_word:
         return lambda texts: pa.array(encode(texts.cast(pa.binary()).to_pylist()), pa.list_(pa.int32()))
-    (separator_ids,), cache = encode([_SEPARATOR]), PieceCache(encode_together)
+    (separator_ids,) = encode([_SEPARATOR])
+    cache = ArrowPieceCache(with_plain_words(tokenizer, definition, partial(encode_in_parts, encode_together)))
     return lambda texts: cache.ids(*_words_and_marks(Texts(texts)))
 
 
@@ -192,7 +194,9 @@ def _words_and_marks(texts: Texts) -> tuple[pa.BinaryArray, np.ndarray]:
     """Cut before each run of white space, and between a letter and a punctuation mark, for fewer distinct pieces."""
     data, is_blank = texts.data, texts.blanks()
     cuts = np.zeros(len(data), bool)
-    cuts[1:] = is_blank[1:] & ~is_blank[:-1] | ((data[:-1] | 32) - ord("a") < 26) & _IS_MARK[data[1:]]
+    cuts[1:] = is_blank[1:] & ~is_blank[:-1]
+    signs = np.flatnonzero(data - ord("!") <= ord("?") - ord("!"))
+    cuts[signs] = _IS_MARK[data[signs]] & ((data[signs - 1] | 32) - ord("a") < 26)
     # A text's first piece starts with the space before it, like most others.
     edges = np.append(texts.starts - 1, texts.ends[-1])
     cuts[edges] = True

@@ -73,23 +73,29 @@ class WaveletMatrix:
         alphabet = np.argsort(-counts, kind="stable")[: np.count_nonzero(counts)]
         numbers = np.zeros(len(counts), np.min_scalar_type(len(alphabet)))
         numbers[alphabet] = np.arange(len(alphabet))
-        codes, planes = numbers[symbols], []
+        codes, planes = _looked_up(numbers, symbols), []
+        spare, bits = np.empty_like(codes), np.empty(len(codes), bool)
         for level in reversed(range(max(len(alphabet) - 1, 0).bit_length())):
-            bits = (codes & (1 << level)) != 0
+            for part in _parts(len(codes)):
+                np.not_equal(codes[part] & (1 << level), 0, out=bits[part])
             planes.append(BitPlane.of(bits))
-            codes = np.concatenate([codes[part].take(places) for part, places in _partition(bits)])
+            if level:
+                for part, places, moved in _partition(bits):
+                    codes[part].take(places, out=spare[moved], mode="wrap")
+                codes, spare = spare, codes
         return cls(len(symbols), alphabet.astype(np.int32), planes)
 
     def symbols(self) -> np.ndarray:
         """The whole sequence, by undoing each plane's partition from the last one up."""
         codes = np.zeros(self.length, np.min_scalar_type(len(self.alphabet)))
+        spare = np.empty_like(codes)
         for level, (plane, n_zeros) in enumerate(zip(self.planes[::-1], self._n_zeros[::-1], strict=True)):
             codes[n_zeros:] |= 1 << level
-            remaining, codes = codes, np.empty_like(codes)
             bits = np.unpackbits(plane.words.view(np.uint8), count=self.length, bitorder="little")
-            for part, places in _partition(bits.view(bool)):
-                codes[part][places], remaining = remaining[: len(places)], remaining[len(places) :]
-        return self.alphabet[codes]
+            for part, places, moved in _partition(bits.view(bool)):
+                spare[part][places] = codes[moved]
+            codes, spare = spare, codes
+        return _looked_up(self.alphabet, codes)
 
     def access(self, places: np.ndarray) -> np.ndarray:
         """The symbols at some places."""
@@ -127,6 +133,23 @@ class WaveletMatrix:
 
 
 def _partition(bits: np.ndarray):
-    """The places of all zeros and then of all ones, in parts that fit the processor's cache."""
-    parts = [slice(start, start + _STEP) for start in range(0, len(bits), _STEP)]
-    return ((part, np.flatnonzero(side[part])) for side in (~bits, bits) for part in parts)
+    """Each part with the places of its zeros, then of its ones, and where a stable partition moves them to."""
+    starts = [0, len(bits) - np.count_nonzero(bits)]
+    for part in _parts(len(bits)):
+        for bit, side in enumerate((~bits[part], bits[part])):
+            (places,) = side.nonzero()
+            yield part, places, slice(starts[bit], starts[bit] + len(places))
+            starts[bit] += len(places)
+
+
+def _looked_up(table: np.ndarray, indices: np.ndarray) -> np.ndarray:
+    values = np.empty(len(indices), table.dtype)
+    for part in _parts(len(indices)):
+        # In the default mode, `take` would write through a buffer.
+        table.take(indices[part], out=values[part], mode="wrap")
+    return values
+
+
+def _parts(length: int) -> list[slice]:
+    """Parts of a sequence that fit the processor's cache."""
+    return [slice(start, start + _STEP) for start in range(0, length, _STEP)]
