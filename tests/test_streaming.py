@@ -2,6 +2,7 @@
 
 import os
 import random
+from datetime import timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -9,8 +10,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.brute_force import xml_feeds
-from tests.support import arrow_input, assert_same_rows, at, defined_rows, input_rows, tuples_of
+from tests.support import arrow_input, assert_same_rows, at, defined_rows, input_rows, tuples_of, write_data_dir
 from wattloom.feeds.entsoe.loads import GENERATION
+from wattloom.functions.times import utc_month
 from wattloom.sinks.tables import Table
 from wattloom.sources.inputs import stream_input
 from wattloom.streaming import outages, series, windows
@@ -134,3 +136,80 @@ def test_an_hour_takes_revisions_until_it_is_settled(spark, tmp_path, warehouse,
         if restarts:
             settle()
     assert tuples_of(settle()) == [("flow", "be", "fr", at(day), 2, 4.0)]
+
+
+def flow(time, value, **others):
+    border = {"exchange_type": "flow", "in_domain": "be", "out_domain": "fr"}
+    return border | {"for_date": at(time), "value": value} | others
+
+
+@pytest.mark.parametrize(("files_per_piece", "pieces"), [(1, 6), (4, 2), (None, 1)])
+def test_each_delivery_has_its_own_watermark_however_many_share_a_piece(
+    spark, tmp_path, tmp_path_factory, warehouse, files_per_piece, pieces
+):
+    inbox, draw, rows = Inbox(spark, tmp_path, "border_exchanges"), random.Random(0), []
+    for month, hours in [(1, 30), (2, 12), (3, 40), (4, 40), (5, 55), (None, 70)]:
+        delivery = [
+            flow(
+                "00:00",
+                draw.choice([None, *range(9)]),
+                for_date=at("00:00") + timedelta(minutes=15 * draw.randrange(4 * hours)),
+                in_domain=draw.choice(["be", "nl", None]),
+                loaded_at=month and at(f"2025-0{month}-01"),
+                batch_id=draw.randrange(3),
+                row_no=len(rows) + place,
+            )
+            for place in range(400)
+        ]
+        inbox.deliver(delivery + delivery[:50])
+        rows += delivery
+    stream = stream_input(spark, str(tmp_path), inbox.table, files_per_piece)
+    result = windows.settle_exchange_means(stream, warehouse, delivery=utc_month("loaded_at"))
+    undated_last = [row | {"loaded_at": row["loaded_at"] or at("2025-06-01")} for row in rows]
+    whole = write_data_dir(tmp_path_factory.mktemp("whole"), {inbox.table: undated_last})
+    assert_same_rows(result, defined_rows(whole, "settled_exchange_means"))
+    assert warehouse.table(windows.OPEN_POINTS).partitions() == [str(number) for number in range(pieces)][-2:]
+
+
+@pytest.mark.parametrize("last_written", ["settled_exchange_means", "open_exchange_points"])
+def test_a_stop_within_a_piece_neither_loses_nor_rewrites_a_mean(spark, tmp_path, warehouse, monkeypatch, last_written):
+    replace_partitions = Table.replace_partitions
+
+    def write_and_stop(table, *args, **options):
+        replace_partitions(table, *args, **options)
+        if table.spec.name == last_written:
+            raise OSError("stopped")
+
+    def settle():
+        return windows.settle_exchange_means(inbox.stream, warehouse, "2 hours")
+
+    inbox = Inbox(spark, tmp_path, "border_exchanges")
+    assert settle().isEmpty()
+    inbox.deliver([flow("00:00", 1), flow("03:00", 2)])
+    settle()
+    inbox.deliver([flow("00:15", 999), flow("03:15", 4), flow("06:00", 5)])
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(Table, "replace_partitions", write_and_stop)
+        settle()
+    written = warehouse.table(windows.SETTLED_MEANS).read().inputFiles()
+    inbox.deliver([flow("23:00", 999, in_domain=None)])
+    inbox.deliver([flow("03:30", 999), flow("09:00", 6)])
+    result = settle()
+    expected = [(at("00:00"), 1, 1.0), (at("03:00"), 2, 3.0), (at("06:00"), 1, 5.0)]
+    assert tuples_of(result, "hour_start", "points", "avg_value") == expected
+    assert set(written) < set(result.inputFiles())
+
+
+def test_a_large_piece_is_settled_by_more_tasks_and_only_open_points_are_kept(spark, tmp_path, warehouse, monkeypatch):
+    monkeypatch.setattr(windows, "ROWS_PER_TASK", 60)
+    inbox = Inbox(spark, tmp_path, "border_exchanges")
+    inbox.deliver(flow(f"{hour:02}:00", hour, in_domain=str(zone)) for hour in range(24) for zone in range(10))
+    result = windows.settle_exchange_means(inbox.stream, warehouse, "1 hour 30 minutes", state_partitions=2)
+    assert (result.count(), len(result.inputFiles())) == (210, 4)
+    assert warehouse.table(windows.OPEN_POINTS).read().count() == 30
+
+
+@pytest.mark.parametrize("delay", ["soon", "-1 hour"])
+def test_a_delay_must_be_a_length_of_time(spark, tmp_path, warehouse, delay):
+    with pytest.raises(ValueError, match="is no delay"):
+        windows.settle_exchange_means(Inbox(spark, tmp_path, "border_exchanges").stream, warehouse, delay)

@@ -116,6 +116,7 @@ OPTIONS = {
     "interval": {"help": "keep running, and look for input this often, e.g. '5 minutes'"},
     "delay": {"help": "how long an hour stays open, e.g. '24 hours'"},
     "state_partitions": {"type": int},
+    "delivery": {"help": "an SQL expression that orders the deliveries within a piece, e.g. 'batch_id'"},
 }
 
 _FILE_INPUTS = {f"{source}_files": table for source, table in FILE_TABLES.items()}

@@ -1,24 +1,30 @@
 """Hourly means that are emitted once and never revised, for consumers that cannot take corrections.
 
-State is kept only for open hours. `series.track_exchange_means` is the counterpart that never closes an hour.
+State is kept only for open hours, in a table: a point whose hour settles in the piece that brings it is never
+stored. `series.track_exchange_means` is the counterpart that never closes an hour.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wattloom.functions.times import DAY, plus_seconds, utc_hour
+from wattloom.functions.times import DAY, HOUR, MINUTE, plus_seconds, utc_hour
 from wattloom.operators.dedupe import RECENCY, has_key
+from wattloom.operators.sizing import ROWS_PER_TASK
 from wattloom.sinks.specs import ByValue, TableSpec
 from wattloom.sinks.warehouse import Warehouse
 from wattloom.sources.inputs import KEYS
 from wattloom.streaming.pieces import follow, state_settings
 
-SETTLED_MEANS = TableSpec("settled_exchange_means", partitioning=ByValue("piece"), sorted_by=("hour_start",))
+SETTLED_MEANS = TableSpec(
+    "settled_exchange_means", partitioning=ByValue("piece"), sorted_by=("hour_start",), arrives_grouped=True
+)
+# What each of the last two pieces left open, so that a piece that comes again starts from the same points.
+OPEN_POINTS = TableSpec("open_exchange_points", partitioning=ByValue("piece"), arrives_grouped=True)
 
-# Spark's first watermark is the year 1970. Event times are moved ahead, so that none starts out as late.
-_HEAD_START = 2000 * 366 * DAY
-# With several stateful operators allowed, Spark would judge lateness by the watermark of the piece before last.
-_ONE_WATERMARK = {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}
+_POINT = KEYS["border_exchanges"]
+_SERIES_HOUR = (*_POINT[1:], "hour_start")
+_DELIVERY = ("comes_last", "delivery")
+_UNIT_SECONDS = {"year": 12 * 31 * DAY, "month": 31 * DAY, "day": DAY, "hour": HOUR, "minute": MINUTE, "second": 1}
 
 
 def settle_exchange_means(
@@ -27,22 +33,82 @@ def settle_exchange_means(
     delay: str = "24 hours",
     interval: str | None = None,
     state_partitions: int | None = None,
+    delivery: Column | str | None = None,
 ) -> DataFrame:
     """Append the mean of each border's hour once the newest point of any series is `delay` past that hour's end.
 
     Until then a point that is published again replaces its earlier value. What arrives later is ignored.
+
+    The watermark moves after each delivery, which by default is one piece of the stream. If `delivery` tells the
+    deliveries apart, in ascending order with null last, a piece may hold several whole ones: a backlog then takes
+    few pieces, and gives the same means as if they had come one by one. It is a column or an SQL expression.
     """
-    table, key = warehouse.table(SETTLED_MEANS), KEYS["border_exchanges"]
-    timed = border_exchanges.where(has_key(key)).withColumn("event_time", plus_seconds("for_date", _HEAD_START))
-    open_points = timed.withWatermark("event_time", delay).groupBy(*key, F.window("event_time", "1 hour"))
-
-    def append(settled_points: DataFrame, number: int) -> None:
-        # All points of an hour leave the state in the same piece.
-        hours = settled_points.groupBy(*key[1:], utc_hour("for_date").alias("hour_start"))
-        means = hours.agg(F.count("value").alias("points"), F.avg("value").alias("avg_value"))
-        table.replace_partitions(means.withColumn("piece", F.lit(number).cast("bigint")))
-
-    points = open_points.agg(F.max_by("value", F.expr(RECENCY)).alias("value"))
-    stream_settings = state_settings(warehouse, state_partitions) | _ONE_WATERMARK
-    follow(points, append, table, warehouse, interval, stream_settings, output_mode="append")
-    return table.read().drop("piece")
+    means, open_points = warehouse.table(SETTLED_MEANS), warehouse.table(OPEN_POINTS)
+    delay_seconds = _seconds(warehouse.spark, delay)
+
+    def advance(points: DataFrame, number: int) -> None:
+        if open_points.exists():
+            carried = open_points.read([str(number - 1)]).drop("piece")
+            points = points.unionByName(carried, allowMissingColumns=True)
+        # Points get the piece's number and watermark by a join; as literals, they would need new code for each piece.
+        deliveries = _deliveries(points, delay_seconds).withColumn("piece", F.lit(number).cast("bigint")).persist()
+        try:
+            n_points, open_from = deliveries.agg(F.sum("n_points"), F.unix_seconds(F.max("open_at_end"))).first()
+            in_time = _in_time(points, deliveries)
+            if str(number) not in means.partitions():
+                means.replace_partitions(_hourly_means(in_time.where("for_date < open_at_end"), n_points or 0))
+            # Here a literal pays: it lets the scan skip row groups that hold only settled hours.
+            still_open = in_time.where(F.col("for_date") >= F.timestamp_seconds(F.lit(open_from or 0)))
+            open_points.replace_partitions(_last_published(still_open), emptied=[str(number - 2)])
+        finally:
+            deliveries.unpersist()
+
+    order = delivery if isinstance(delivery, Column) else F.expr(delivery or "0")
+    added = {"recency": F.expr(RECENCY), "comes_last": order.isNull(), "delivery": order}
+    stream = border_exchanges.where(has_key(_POINT)).withColumns(added).select(*_POINT, "value", *added)
+    follow(stream, advance, means, warehouse, interval, state_settings(warehouse, state_partitions), "append")
+    return means.read().drop("piece")
+
+
+def _seconds(spark: SparkSession, delay: str) -> int:
+    """The length of a delay, rounded up. As in Spark's own watermarks, a month counts as 31 days."""
+    length = F.lit(delay).try_cast("interval")
+    total = sum(F.date_part(F.lit(unit), length).cast("double") * each for unit, each in _UNIT_SECONDS.items())
+    (seconds,) = spark.range(1, numPartitions=1).select(F.ceil(total)).first()
+    if seconds is None or seconds < 0:
+        raise ValueError(f"{delay!r} is no delay; give one such as '24 hours'")
+    return seconds
+
+
+def _deliveries(points: DataFrame, delay_seconds: int) -> DataFrame:
+    """One row per delivery, with the first hour that is open before it and the first that is open after them all.
+
+    Carried points have a null `comes_last`, which sorts first. The newest point so far is always among them,
+    so they bring the watermark along.
+    """
+    open_after = utc_hour(plus_seconds(F.max("for_date"), -delay_seconds))
+    totals = points.groupBy(*_DELIVERY).agg(F.count("*").alias("n_points"), open_after.alias("open_after"))
+    earlier = Window.orderBy(*_DELIVERY).rowsBetween(Window.unboundedPreceding, -1)
+    whole, latest = earlier.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing), F.max("open_after")
+    return totals.withColumns({"open_before": latest.over(earlier), "open_at_end": latest.over(whole)})
+
+
+def _in_time(points: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """The points whose hour was not settled before their delivery."""
+    same = [F.col(f"points.{name}").eqNullSafe(F.col(f"deliveries.{name}")) for name in _DELIVERY]
+    judged = points.alias("points").join(F.broadcast(deliveries).alias("deliveries"), same)
+    return judged.where("open_before IS NULL OR for_date >= open_before")
+
+
+def _last_published(points: DataFrame, *also_by: str) -> DataFrame:
+    versions = points.groupBy(*_POINT, "piece", *also_by)
+    return versions.agg(F.max_by("value", "recency").alias("value"), F.max("recency").alias("recency"))
+
+
+def _hourly_means(points: DataFrame, n_points: int) -> DataFrame:
+    """Choose and average each hour's points after one shuffle, in tasks of about `ROWS_PER_TASK` rows at most."""
+    timed, tasks = points.withColumn("hour_start", utc_hour("for_date")), -(-n_points // ROWS_PER_TASK)
+    is_large = tasks > int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = timed.repartition(tasks, *_SERIES_HOUR) if is_large else timed.repartition(*_SERIES_HOUR)
+    hours = _last_published(dealt, "hour_start").groupBy(*_SERIES_HOUR, "piece")
+    return hours.agg(F.count("value").alias("points"), F.avg("value").alias("avg_value"))
