@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from wattloom.llm.arrays import from_binaries, offsets_of, owners_of, ranges
 from wattloom.llm.components import LINKS, star_links, with_component
-from wattloom.llm.corpus import identified, working_tables
+from wattloom.llm.corpus import identified, in_few_files, text_bytes, working_tables
 from wattloom.llm.shingle_sets import shingle_sets
 from wattloom.session import Stage, staged
 
@@ -60,6 +60,7 @@ def near_duplicate_groups(
     """
     with working_tables(docs.sparkSession) as stage:
         join = _Join(docs, shingle_words, threshold, boundary, block_weight, stage)
+        stage = in_few_files(stage, join.n_bytes)
         stars = star_links(join.links(join.random_blocks(), spanning=True), stage)
         large = join.groups.where("n_blocks > 1")
         if not large.isEmpty():
@@ -68,7 +69,7 @@ def near_duplicate_groups(
             tiles = join.all_tiles(members.join(main, "leader"), settled=F.col("component") == F.col("largest"))
             stars = star_links(stars.union(join.links(tiles, spanning=True)), stage)
         found = with_component(join.membership, stars, "class_id", "component_id")
-        return staged(found.select("doc_id", "n_shingles", "component_id"))
+        return in_few_files(staged, join.n_bytes)(found.select("doc_id", "n_shingles", "component_id"))
 
 
 def similar_pairs(
@@ -126,12 +127,14 @@ class _Join:
         if shingle_words < 1 or not 0 < threshold <= 1:
             raise ValueError("a shingle needs at least one word, and the threshold must lie in (0, 1]")
         self._threshold = Fraction(threshold).limit_denominator(10**6)
-        self._block_weight, self._stage = block_weight, stage
-        sets = shingle_sets(identified(docs), shingle_words, self._threshold)
+        docs = identified(docs)
+        self.n_bytes = text_bytes(docs)
+        self._block_weight, self._stage = block_weight, in_few_files(stage, self.n_bytes)
+        sets = shingle_sets(docs, shingle_words, self._threshold, self.n_bytes)
         sets = stage(sets.withColumn("class_key", self._class_key()))
         alike = [F.any_value(name).alias(name) for name in sets.drop("doc_id", "class_key").columns]
         classes = sets.where("class_key IS NOT NULL").groupBy("class_key")
-        self._classes = stage(classes.agg(F.min("doc_id").alias("doc_id"), *alike))
+        self._classes = self._stage(classes.agg(F.min("doc_id").alias("doc_id"), *alike))
 
         class_ids = self._classes.select("class_key", F.col("doc_id").alias("class_id"))
         members = sets.select("doc_id", F.col("size").alias("n_shingles"), "class_key")

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.llm.arrays import offsets_of, run_offsets
+from wattloom.llm.texts import release_freed_memory
 
 BLOCKS = "address BIGINT, n_records BIGINT, block BINARY"
 
@@ -87,6 +88,7 @@ class Buckets:
             rows = (row for batch in batches for row in batch.to_pylist())
             for _, bucket in groupby(rows, itemgetter("address")):
                 yield from work(self._unpack(list(bucket)))
+            release_freed_memory()
 
         # Buckets are of equal size, so they are dealt out in turn; a hash would give some tasks several times more.
         configured = int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))

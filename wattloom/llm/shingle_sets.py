@@ -9,7 +9,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from wattloom.llm.arrays import mix, offsets_of, owners_of, ranges, run_offsets, to_binaries, to_lists
-from wattloom.llm.corpus import text_bytes
 from wattloom.llm.packing import BLOCKS, Buckets
 from wattloom.llm.texts import Texts, map_texts
 
@@ -26,16 +25,16 @@ _RECORD = np.dtype(
 _FIRST_IN_BATCH, _AGAIN_IN_BATCH, _SET_SIZE = range(3)
 
 
-def shingle_sets(docs: DataFrame, shingle_words: int, threshold: Fraction) -> DataFrame:
+def shingle_sets(docs: DataFrame, shingle_words: int, threshold: Fraction, n_bytes: int) -> DataFrame:
     """One row of `SETS` per document. Shingles are 64-bit hashes of words with A to Z in lower case.
 
     A set of `size` shingles has at least `needed` in common with any set that is similar to it. `shared` holds
     those that another document has too; it is empty if they are fewer than that, as in most documents. The
     two rarest shingles that similar sets have in common lie in the `prefix` of both, and no shingle of the
     prefix is in more than `longest_list` documents. `typicality` grows with the mean logarithm of the frequency
-    of the set's rarest shingles.
+    of the set's rarest shingles. `n_bytes`, the size of all texts, affects only the cost.
     """
-    n_shingles = text_bytes(docs) / _BYTES_PER_WORD
+    n_shingles = n_bytes / _BYTES_PER_WORD
     counting = Buckets.sized(_RECORD, n_shingles, _BUCKET_SHINGLES)
     # Batches pick their homes by hash. With many more homes than batches, few have to share one.
     homes = Buckets.sized(_RECORD, 16 * n_shingles, _BUCKET_SHINGLES)

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.llm.arrays import owners_of, run_offsets, to_binaries
-from wattloom.llm.corpus import bounded_sample, whole_text, working_tables
+from wattloom.llm.corpus import bounded_sample, in_few_files, whole_text, working_tables
 from wattloom.llm.segments import log_chance, maximal_segments
 from wattloom.llm.texts import Texts, Words, batch_slices, text_function
 from wattloom.session import Stage
@@ -35,6 +35,7 @@ _LEAST_EVIDENCE = 4.5
 # The tail of clean documents is fitted on segments above this score.
 _TAIL_SCORE = 3.0
 
+_EXAMPLES_PER_FILE = 5_000
 _TOKEN_END = " "
 _PASSAGE = pa.struct({"start": pa.int32(), "end": pa.int32(), "log_odds": pa.float64(), "e_value": pa.float64()})
 _SCAN = """n_tokens BIGINT, log_chance DOUBLE,
@@ -70,11 +71,13 @@ def fit_toxicity(
         sample = texts.join(F.broadcast(bounded_sample(known, max_labels)), "doc_id")
         copies = sample.select("doc_id", "is_toxic", text_function(_min_hashes, "BIGINT")("text").alias("min_hash"))
         chosen = copies.groupBy("min_hash", "is_toxic").agg(F.min("doc_id").alias("doc_id"))
-        chosen = stage(chosen.select("doc_id", "is_toxic").distinct())
+        # The examples' ids are few enough to broadcast, so one file holds them.
+        chosen = stage(chosen.select("doc_id", "is_toxic").distinct().repartition(1))
+        n_docs, n_toxic = chosen.agg(F.count("*"), F.count_if("is_toxic")).first()
+        stage = in_few_files(stage, n_docs, _EXAMPLES_PER_FILE)
         examples = texts.join(F.broadcast(chosen), "doc_id").select("is_toxic", "text")
         counts = examples.mapInArrow(_count_tokens, "token STRING, toxic BIGINT, clean BIGINT")
         log_odds, other = _fit_log_odds(stage(_summed(counts, "token")), prior, max_terms, stage)
-        n_docs, n_toxic = chosen.agg(F.count("*"), F.count_if("is_toxic")).first()
         model = ToxicityModel(log_odds, other, toxic_share=min((n_toxic + 1) / (n_docs + 2), 0.5), rate=-other)
         return _calibrated(model, examples.where("NOT is_toxic"))
 
