@@ -1,6 +1,7 @@
 """The plain quality rules and the likelihood ratio."""
 
 import math
+import random
 from collections import Counter
 from itertools import pairwise
 
@@ -9,6 +10,7 @@ import pytest
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_TEXTS, defined_rows, documents, prose, stored_rows, untidy
 from tests.support import assert_same_rows, rows_of, sample_data, tuples_of
+from wattloom import session
 from wattloom.llm import queries
 from wattloom.llm.corpus import read_table
 from wattloom.llm.quality import QualityModel, fit_quality, judge_quality
@@ -56,6 +58,39 @@ def test_every_untidy_row_is_judged_in_place_and_a_tie_is_kept(spark):
     assert "Exchange" not in plan and "Python" not in plan
 
 
+def test_repeats_are_exact_where_they_overlap_and_where_hashes_collide(spark):
+    chance = random.Random(1)
+    texts = [" ".join(chance.choices("abcde"[: 1 + n % 5], k=n % 41)) for n in range(205)]
+    # Among this many different runs, some share the 32 bits by which they are sorted.
+    texts.append(" ".join(map(str, [*range(300_000), 7, 8, 9])))
+
+    def n_repeat_words(words):
+        runs = list(zip(words, words[1:], words[2:], strict=False))
+        counts = Counter(runs)
+        return len({place + step for place, run in enumerate(runs) if counts[run] > 1 for step in range(3)})
+
+    judged = judge_quality(documents(spark, texts), QualityModel((0,), threshold=0.0))
+    expected = {n: n_repeat_words(text.split()) for n, text in enumerate(texts)}
+    assert dict(tuples_of(judged, "doc_id", "n_repeat_words")) == expected
+
+
+def test_weights_are_neither_spelled_out_in_a_plan_nor_copied_into_rows(spark, monkeypatch):
+    docs = documents(spark, [prose(n, 60) for n in range(40)]).selectExpr("doc_id", "upper(text) AS text")
+    through_table, steps = session._through_table, []
+
+    def recorded(rows, *arguments):
+        steps.append(rows)
+        return through_table(rows, *arguments)
+
+    monkeypatch.setattr(session, "_through_table", recorded)
+    model = fit_quality(docs, docs)
+    judged = judge_quality(docs, model)
+    for rows in (*steps, judged, judged.where("kept").select("doc_id")):
+        plan = rows._jdf.queryExecution().optimizedPlan().toString()
+        assert len(plan) < len(model.weights)
+        assert "weights#" not in plan
+
+
 def test_without_trusted_documents_only_the_plain_rules_reject(spark):
     docs = untidy(documents(spark, ODD_TEXTS))
     judged = judge_quality(docs, fit_quality(docs, docs.where("doc_id IS NULL")))
